@@ -7,7 +7,7 @@ the mark comes out as the second and last element.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +21,15 @@ _STRICT = {
 _LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def parse_value(text: Column | str) -> Column:
     """The text as a variant if it is exactly one JSON value, else null."""
     values = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
-    whole = F.filter(F.array(values), lambda pair: (F.size(pair) == 2) & (as_text(F.get(pair, 1)) == _END))
-    return F.get(F.get(whole, 0), 0)
+    return _let(values, lambda pair: F.when((F.size(pair) == 2) & (as_text(F.get(pair, 1)) == _END), F.get(pair, 0)))
 
 
 def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
@@ -36,11 +40,13 @@ def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
     members = ",".join(f"`{name}`:{kind}" for name, kind in fields.items())
     schema = f"{_END} array<struct<{members},{_END}:boolean>>, unreadable string"
     wrapped = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    whole = F.filter(
-        F.array(F.from_json(wrapped, schema, _STRICT)),
-        lambda read: F.isnull(read["unreadable"]) & (F.size(read[_END]) == 2) & F.get(read[_END], 1)[_END],
-    )
-    return F.get(F.get(whole, 0)[_END], 0)
+
+    def unwrap(read: Column) -> Column:
+        pair = read[_END]
+        is_whole = F.isnull(read["unreadable"]) & (F.size(pair) == 2) & F.get(pair, 1)[_END]
+        return F.when(is_whole, F.get(pair, 0).dropFields(_END))
+
+    return _let(F.from_json(wrapped, schema, _STRICT), unwrap)
 
 
 def to_json_line(*columns: Column | str) -> Column:

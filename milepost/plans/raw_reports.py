@@ -69,7 +69,8 @@ def _declared_fields(entities: Sequence[Entity]) -> Column:
 
 def field_drift(lines: DataFrame, entities: Sequence[Entity] = RAW_ENTITIES) -> DataFrame:
     """Per entity, run and delivered or declared field: how many lines have it, and with which kinds."""
-    delivered = _members(lines).groupBy("entity", "run", "field", "kind").agg(F.count("*").alias("lines"))
+    members = _members(lines.where("run IS NOT NULL"))
+    delivered = members.groupBy("entity", "run", "field", "kind").agg(F.count("*").alias("lines"))
     declared = _declared_fields(entities)
     # Each count also vouches for its run's declared fields, which so get a row without a second scan.
     own_and_declared = F.posexplode(F.concat(F.array("field"), declared)).alias("place", "field")

@@ -24,6 +24,10 @@ LOADED_AT = "loaded_at"
 _RELEASES = "_releases"
 
 
+def _release_number(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
 class Warehouse:
     """The stored tables under one location, named like 'silver/crm_deals'. A table has one writer."""
 
@@ -35,14 +39,17 @@ class Warehouse:
         self._written_schemas: dict[str, StructType] = {}
 
     def versions(self, *tables: str) -> dict[str, str]:
-        """The current versions, as of one moment, of those tables that exist. Later ones sort higher."""
+        """The current versions, as of one moment, of those tables that exist."""
         released = self._names_in(_RELEASES)
         readable = {table: self._names_in(table) & released for table in tables}
         return {table: max(versions) for table, versions in readable.items() if versions}
 
+    def read_versions(self, versions: Mapping[str, str]) -> dict[str, DataFrame]:
+        return {table: self._read(table, version) for table, version in versions.items()}
+
     def read_existing(self, *tables: str) -> dict[str, DataFrame]:
         """Those of the tables that exist, all as of one moment."""
-        return {table: self._read(table, version) for table, version in self.versions(*tables).items()}
+        return self.read_versions(self.versions(*tables))
 
     def read(self, table: str) -> DataFrame:
         found = self.read_existing(table)
@@ -56,10 +63,13 @@ class Warehouse:
         return found[table].drop(LOADED_AT) if found else None
 
     @contextmanager
-    def release(self) -> Iterator[Release]:
-        """Collect table writes, and make them current together if the block ends without an error."""
-        number = max((int(name.split("-")[0]) for name in self._names_in(_RELEASES)), default=0) + 1
-        release = Release(self, f"{number:010d}-{uuid.uuid4().hex[:12]}")
+    def release(self, label: str = "load") -> Iterator[Release]:
+        """Collect table writes, and make them current together if the block ends without an error.
+
+        The version's name ends with `label`, which can so record what the tables were made from.
+        """
+        number = max(map(_release_number, self._names_in(_RELEASES)), default=0) + 1
+        release = Release(self, f"{number:010d}-{uuid.uuid4().hex[:12]}-{label}")
         yield release
         self._folder.touch(f"{_RELEASES}/{release.version}")
 
@@ -80,8 +90,9 @@ class Warehouse:
 
     def superseded(self, table: str) -> list[str]:
         """The locations of a table's earlier and abandoned versions, for a retention policy to expire."""
-        current = self.versions(table).get(table, "")
-        older = sorted(version for version in self._names_in(table) if version < current)
+        current = self.versions(table).get(table, "0")
+        others = sorted(self._names_in(table) - {current})
+        older = [version for version in others if _release_number(version) <= _release_number(current)]
         return [self._folder.locate(f"{table}/{version}") for version in older]
 
     def _names_in(self, folder: str) -> set[str]:

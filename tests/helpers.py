@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from milepost import crosscheck
 from milepost.entities import RAW_ENTITIES, ddl
 from milepost.sources import tables
 
@@ -31,6 +33,18 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows given as tuples, or as dicts whose missing columns are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -63,19 +77,35 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def sql_records(name: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's cross-check statements."""
+    return records(run_sql(crosscheck.statement(name), data_dir))
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dicts, with all times as UTC instants whatever the machine's time zone is."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [
-        {name: value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value for name, value in row.items()}
-        for row in table.to_pylist()
-    ]
+    return [{name: _in_utc(value) for name, value in row.items()} for row in table.to_pylist()]
+
+
+def _in_utc(value: object) -> object:
+    return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in records(result)]
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
+    """An expression over the column `value`, for each of the values in order."""
+    rows = frame(spark, f"place int, value {kind}", enumerate(values))
+    return [result for _, result in sorted(tuples(rows.select("place", expression)))]
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows equally often; floats may differ in their last digits."""
     actual = tuples(actual) if isinstance(actual, (DataFrame, pa.Table)) else list(actual)
