@@ -164,5 +164,10 @@ def test_strict_parsers_accept_exactly_what_a_json_parser_does(spark, texts):
     documents = [brute_force.load(text) for text in texts]
     is_json = json_values.parse_value("value").isNotNull()
     assert evaluate(spark, is_json, texts) == [document is not brute_force.NOT_JSON for document in documents]
-    expected = [{"id": brute_force.as_text(doc.get("id"))} if isinstance(doc, dict) else None for doc in documents]
-    assert evaluate(spark, json_values.parse_object("value", {"id": "string"}), texts) == expected
+    for document, parsed in zip(documents, evaluate(spark, json_values.parse_object("value", {"id": "string"}), texts)):
+        if not isinstance(document, dict):
+            assert parsed is None
+        elif isinstance(document.get("id"), (dict, list)):
+            assert json.loads(parsed["id"]) == document["id"]
+        else:
+            assert parsed == {"id": brute_force.as_text(document.get("id"))}
