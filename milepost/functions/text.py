@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,13 @@ def strip(text: Column | str) -> Column:
 
 def is_filled(text: Column | str) -> Column:
     """Whether the text holds anything but white space; null for null."""
-    return F.length(strip(text)) > 0
+    return F.rlike(text, F.lit(f"[^{WHITE_SPACE}]"))
+
+
+def is_among(text: Column, values: Collection[str | None]) -> Column:
+    """Like `isin`, except that null is a value like any other and the answer is never null."""
+    is_listed = text.isin([value for value in values if value is not None])
+    return F.when(text.isNull(), None in values).otherwise(is_listed)
 
 
 def non_empty(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.operators.joins import union_all
 
 
-def asof_join(events: DataFrame, versions: DataFrame, on: str, time: str, period: str = "hour") -> DataFrame:
+def asof_join(events: DataFrame, versions: DataFrame, on: str, time: str, period: str = "minute") -> DataFrame:
     """Add to each event the struct `version`: its key's latest row of `versions` at or before its time.
 
     Ties in time go to the greatest values in the other columns of `versions`, and an event with nothing

@@ -32,7 +32,7 @@ def fits_one_task(rows: DataFrame) -> bool:
 def spread(rows: DataFrame, *row_key: str) -> DataFrame:
     """Share an input of few splits among all cores before heavy per-row work; leave a large one as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _input_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes():
+    if _input_bytes(rows) >= cores * _settings(rows).filesOpenCostInBytes():
         return rows
     return rows.repartition(cores, *row_key)
 

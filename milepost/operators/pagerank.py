@@ -1,12 +1,19 @@
-"""Weighted PageRank by power iteration.
+"""Weighted PageRank by power iteration with extrapolation.
 
 Random jumps, and the score of nodes without outgoing edges, flow through one extra node, the hub, which
-hands them on evenly. A step is then just a join and a sum with no global total, so that several steps
-run as one Spark plan. The real nodes' shares of the final distribution are their PageRank.
+hands them on evenly. A step is then just a join and a sum with no global total, so a cycle of several
+steps runs as one Spark plan. The real nodes' shares of the final distribution are their PageRank.
+
+After each cycle its steps are blended so that their changes cancel as far as possible (reduced rank
+extrapolation). That removes the slow drift caused by closed groups, and with it most of the steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +21,11 @@ from milepost.operators.joins import LOOKUP_SLICE_ROWS, lookup, union_all
 from milepost.operators.layout import fits_broadcast
 from milepost.sources.scratch import materialize
 
-STEPS_PER_PLAN = 16
-MAX_STEPS = 2_000
+STEPS_PER_CYCLE = 8
+MAX_CYCLES = 200
 
-# The hub is the node whose id is null. It keeps this share of its score, which stops it oscillating.
+# The hub is the node whose id is null. It keeps a share of its score, which stops it from oscillating.
+_HUB = "CAST(NULL AS string)"
 _HUB_KEEPS = 0.25
 
 
@@ -28,70 +36,100 @@ def pagerank(
     tolerance: float = 1e-9,
     slice_rows: int = LOOKUP_SLICE_ROWS,
 ) -> DataFrame:
-    """Each `node` with its `score`, once no score changes by more than `tolerance` of itself in a step.
+    """Each `node` with its `score`, once a step changes no score by more than `tolerance` of itself.
 
     `edges` has one row per `source` and `target`, both among the nodes, with a positive `weight`.
     """
-    flows = materialize(_flows(nodes.select("node"), edges, damping, slice_rows), "rank-flows")
-    scores = flows.where("own_slices IS NOT NULL").selectExpr("target AS node", "own_slices AS slices", "1D AS score")
+    flows = materialize(_flows(nodes, edges, damping, slice_rows), "rank-flows")
+    scores = flows.where("own_slices > 0").selectExpr("target AS node", "own_slices AS slices", "1D AS score_0")
     if fits_broadcast(flows):
         flows = F.broadcast(flows)
-    for _ in range(0, MAX_STEPS, STEPS_PER_PLAN):
-        for _ in range(STEPS_PER_PLAN):
-            scores = _step(scores, flows)
-        scores = materialize(scores, "rank-scores")
-        real = scores.where("node IS NOT NULL")
-        total, change = real.selectExpr("sum(score)", "max(abs(score - previous) / score)").first()
-        if total is None or change <= tolerance:
-            return real.select("node", (F.col("score") / F.lit(total)).alias("score"))
-    raise RuntimeError(f"scores still change by {change:.1e} after {MAX_STEPS} steps")
+    for _ in range(MAX_CYCLES):
+        for done in range(STEPS_PER_CYCLE):
+            scores = _step(scores, flows, done)
+        trail = materialize(scores, "rank-scores")
+        score, total, change = _best_blend(trail.where("node IS NOT NULL"))
+        if change <= tolerance:
+            return trail.where("node IS NOT NULL").selectExpr("node", f"{score} / {total!r}D AS score")
+        scores = trail.selectExpr("node", "slices", f"{score} AS score_0")
+    raise RuntimeError(f"scores still change by {change:.1e} after {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 
 def _flows(nodes: DataFrame, edges: DataFrame, damping: float, slice_rows: int) -> DataFrame:
     """The `share` of a `source`'s score that each `target` gets in a step.
 
     The flows of a source with very many targets, the hub above all, are cut into slices. Each node also
-    has a flow to itself, which alone has `own_slices` and so tells the node how many slices to feed.
+    has a flow to itself. Only that one has `own_slices`, which tells the node how many slices to feed.
     """
-    hub, node_count = F.lit(None).cast("string"), nodes.count()
+
+    def flow(source: str, target: str, share: object, slices: object = 1, own_slices: object = "NULL") -> str:
+        return (
+            f"struct({source} AS source, pmod(xxhash64({target}), {slices}) AS slice, {target} AS target, "
+            f"double({share}) AS share, bigint({own_slices}) AS own_slices)"
+        )
+
+    node_count = max(nodes.count(), 1)
     hub_slices = node_count // slice_rows + 1
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("sent"), F.count("*").alias("targets"))
     sources = (
-        nodes.withColumnRenamed("node", "source")
+        nodes.selectExpr("node AS source")
         .join(outgoing, "source", "left")
         .selectExpr("source", "sent", f"coalesce(targets, 0) div {slice_rows:d} + 1 AS slices")
     )
-
-    def flow(source, target, share, slices=F.lit(1), own_slices=F.lit(None)):
-        place = F.pmod(F.xxhash64(target), slices)
-        columns = {"source": source, "slice": place, "target": target, "share": share}
-        return F.struct(*(value.alias(name) for name, value in columns.items()), own_slices.cast("bigint").alias("own_slices"))
-
-    node, slices = F.col("source"), F.col("slices")
-    along_edge = flow(node, F.col("target"), damping * F.col("weight") / F.col("sent"), slices)
-    per_node = F.array(
-        flow(node, node, F.lit(0.0), own_slices=slices),
-        flow(node, hub, F.when(F.isnull("sent"), 1.0).otherwise(1 - damping)),
-        flow(hub, node, F.lit((1 - _HUB_KEEPS) / max(node_count, 1)), F.lit(hub_slices)),
-    )
-    within_hub = flow(hub, hub, F.lit(_HUB_KEEPS), own_slices=F.lit(hub_slices))
-    return union_all(
-        [
-            lookup(edges, sources, "source", row_key="target").select(F.inline(F.array(along_edge))),
-            sources.select(F.inline(per_node)),
-            nodes.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(within_hub))),
-        ]
-    )
-
-
-def _step(scores: DataFrame, flows: DataFrame) -> DataFrame:
+    per_edge = [flow("source", "target", f"weight / sent * {damping}", "slices")]
+    per_node = [
+        flow("source", "source", 0, own_slices="slices"),
+        flow("source", _HUB, f"if(sent IS NULL, 1, 1 - {damping})"),
+        flow(_HUB, "source", (1 - _HUB_KEEPS) / node_count, hub_slices),
+    ]
+    once = [flow(_HUB, _HUB, _HUB_KEEPS, own_slices=hub_slices)]
+    kinds = [
+        (lookup(edges, sources, "source", row_key="target"), per_edge),
+        (sources, per_node),
+        (nodes.sparkSession.range(1, numPartitions=1), once),
+    ]
+    return union_all(rows.selectExpr(f"inline(array({', '.join(flows)}))") for rows, flows in kinds)
+
+
+def _step(scores: DataFrame, flows: DataFrame, done: int) -> DataFrame:
+    """Add the scores after one more step. The earlier ones come along on each node's flow to itself."""
+    earlier = [f"max(score_{step}) FILTER (WHERE own_slices > 0) AS score_{step}" for step in range(done + 1)]
+    figures = ["max(own_slices) AS slices", *earlier, f"sum(share * score_{done}) AS score_{done + 1}"]
     return (
-        scores.selectExpr("node", "score", "explode(sequence(0L, slices - 1)) AS fed_slice")
+        scores.selectExpr("*", "explode(sequence(0L, slices - 1)) AS fed_slice")
         .join(flows, F.expr("node <=> source AND fed_slice = slice"))
         .groupBy(F.expr("target AS node"))
-        .agg(
-            F.expr("max(own_slices) AS slices"),
-            F.expr("sum(share * score) AS score"),
-            F.expr("max(score) FILTER (WHERE own_slices IS NOT NULL) AS previous"),
-        )
+        .agg(*map(F.expr, figures))
     )
+
+
+def _best_blend(trail: DataFrame) -> tuple[str, float, float]:
+    """An expression for the best scores that a cycle offers, their total, and their greatest relative change.
+
+    The extrapolated blend is taken only if it changes less than the plain last step, so it cannot stall.
+    """
+
+    def blend(weights: Sequence[float], terms: Sequence[str]) -> str:
+        return "abs(" + " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(weights, terms)) + ")"
+
+    scores = [f"score_{step + 1}" for step in range(STEPS_PER_CYCLE)]
+    changes = [f"(score_{step + 1} - score_{step})" for step in range(STEPS_PER_CYCLE)]
+    weights = _cancelling_weights(trail, [f"{change} / {scores[-1]}" for change in changes])
+    options = [(scores[-1], f"abs{changes[-1]}"), (blend(weights, scores), blend(weights, changes))]
+    measures = [f"struct(sum({change}), sum({score}), max({change} / {scores[-1]}))" for score, change in options]
+    results = [[value or 0.0 for value in result] for result in trail.selectExpr(*measures).first()]
+    (_, total, greatest_change), (score, _) = min(zip(results, options))
+    return score, total, greatest_change
+
+
+def _cancelling_weights(trail: DataFrame, changes: Sequence[str]) -> np.ndarray:
+    """The weights, adding up to 1, with which the columns of changes have the least sum of squares."""
+    pairs = list(combinations_with_replacement(range(len(changes)), 2))
+    sums = trail.selectExpr(*(f"sum({changes[row]} * {changes[column]})" for row, column in pairs)).first()
+    products = np.zeros((len(changes), len(changes)))
+    for (row, column), value in zip(pairs, sums):
+        products[row, column] = products[column, row] = value or 0.0
+    sizes = np.sqrt(products.diagonal()) + 1e-30
+    scaled = products / np.outer(sizes, sizes) + 1e-13 * np.eye(len(changes))
+    weights = np.linalg.solve(scaled, 1 / sizes) / sizes
+    return weights / weights.sum()

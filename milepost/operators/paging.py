@@ -17,7 +17,7 @@ from milepost.functions.classify import first_true
 from milepost.functions.json_values import as_array, as_text, is_object, parse_value
 from milepost.functions.text import non_empty
 from milepost.operators.joins import lookup
-from milepost.operators.layout import computed_once, spread
+from milepost.operators.layout import computed_once, fits_broadcast, spread
 from milepost.operators.snapshots import newest
 from milepost.sources.scratch import materialize
 
@@ -121,6 +121,8 @@ def chain_outcomes(pages: DataFrame) -> DataFrame:
 def valid_pages(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """The responses that a page index finds valid and not without records, each with its `items_path`."""
     valid = with_chain_stop(pages).where("is_valid AND records > 0").select("response_id", "items_path")
+    # Ids are unique, so the join is even. Either hint spares the bodies from being sorted or broadcast.
+    valid = valid.hint("broadcast" if fits_broadcast(pages) else "shuffle_hash")
     return spread(responses.where("status < 400"), "response_id").join(valid, "response_id")
 
 

@@ -1,7 +1,8 @@
 """The history that full refreshes lose, recovered from the snapshots of all kept runs.
 
 Windows here are per record and run over snapshots, which hold one row per record and run. So a window
-is never longer than the number of runs, however many raw copies a record has.
+is never longer than the number of runs, however many raw copies a record has. The only tables that are
+broadcast have one row per run.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def _with_neighbours(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each snapshot row as the struct `now`, with the same record's row in the run before as `before`."""
     rows = all_snapshots(raw, "id", "run", *columns).select("id", "run", F.struct(*columns).alias("now"))
     by_run = Window.partitionBy("id").orderBy("run")
-    return rows.join(run_sequence(raw), "run").withColumns(
+    return rows.join(F.broadcast(run_sequence(raw)), "run").withColumns(
         {
             "before": F.when(F.lag("run").over(by_run) == F.col("previous_run"), F.lag("now").over(by_run)),
             "is_gone_next": ~F.lead("run").over(by_run).eqNullSafe(F.col("next_run")),
@@ -118,7 +119,7 @@ def status_history(raws: Mapping[SilverTable, DataFrame]) -> DataFrame:
 
     def as_of(table: SilverTable, *columns: str) -> DataFrame:
         runs = in_force.select("as_of_run", F.col(table.entity.name).alias("run"))
-        return table.per_run(raws[table], *columns).join(runs, "run").drop("run")
+        return table.per_run(raws[table], *columns).join(F.broadcast(runs), "run").drop("run")
 
     customer, company = ["crm_company_id", "as_of_run"], ["pm_company_id", "as_of_run"]
     tasks = with_milestone_type(as_of(silver.TASKS, "pm_company_id", "task_title", "completed_at"))

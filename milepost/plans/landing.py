@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from milepost.entities import PM_TASKS, RAW_ENTITIES, Entity
 from milepost.functions.json_values import to_json_line
 from milepost.functions.paths import parent_folder
+from milepost.functions.text import is_among
 from milepost.functions.times import parse_time
-from milepost.operators.layout import spread, text_table
+from milepost.operators.layout import spread
 from milepost.sources.archive import archived_path, restore
 from milepost.sources.landing import LandedRun, LandingZone
 from milepost.sources.raw import MAX_BAD_LINES, good_rows, parse_lines, register_raw_tables, runs_over_budget
@@ -28,9 +29,7 @@ def publish_rows(rows: DataFrame, entity: Entity, zone: LandingZone) -> list[Lan
 
 def with_committed(rows: DataFrame, zone: LandingZone) -> DataFrame:
     """Add `committed`: whether each row's `folder` has its marker."""
-    marked = text_table(zone.spark, "marked_folder", zone.committed_folders())
-    flagged = rows.join(marked, F.expr("folder = marked_folder"), "left")
-    return flagged.withColumn("committed", F.isnotnull("marked_folder")).drop("marked_folder")
+    return rows.withColumn("committed", is_among(F.col("folder"), zone.committed_folders()))
 
 
 def load_report(zone: LandingZone, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
@@ -60,8 +59,7 @@ def read_within_budget(zone: LandingZone, entity: Entity, max_bad_lines: int = M
     refused = runs_over_budget(parse_lines(lines, [entity]), max_bad_lines)
     for row in refused:
         log.warning("refused run %s of %s: %d bad lines", row.run, row.entity, row.bad_lines)
-    refused_runs = text_table(zone.spark, "refused_run", [row.run for row in refused])
-    accepted = lines.join(refused_runs, F.expr("run <=> refused_run"), "left_anti")
+    accepted = lines.where(~is_among(F.col("run"), [row.run for row in refused]))
     return good_rows(parse_lines(accepted, [entity]), entity)
 
 

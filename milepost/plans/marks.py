@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from milepost.entities import PM_ENDPOINTS, TEXT, Entity, ddl
 from milepost.functions.paths import parent_folder
-from milepost.functions.text import non_empty
+from milepost.functions.text import is_among, non_empty
 from milepost.functions.times import days, parse_time, run_time
 from milepost.operators.joins import union_all
-from milepost.operators.layout import text_table
 from milepost.operators.paging import is_offset_paged, page_records
 from milepost.plans.pm_extract import extract_pm, landing_name
 from milepost.sources.landing import LandingZone
@@ -98,9 +97,8 @@ def sync_pm(
     committed run that the log lacks moves the marks, so a stop at any point loses and doubles nothing.
     """
     finished = [f"{landed.entity}/{landed.run}" for landed in zone.committed_runs()]
-    is_finished = F.concat_ws("/", landing_name("resource"), "run") == F.col("finished")
-    unfinished = responses.join(text_table(zone.spark, "finished", finished), is_finished, "left_anti")
-    extract_pm(unfinished, zone, endpoints)
+    is_finished = is_among(F.concat_ws("/", landing_name("resource"), "run"), finished)
+    extract_pm(responses.where(~is_finished), zone, endpoints)
 
     run_log = state.read_state(RUN_LOG_TABLE)
     logged = set() if run_log is None else {row.folder for row in run_log.select("folder").collect()}

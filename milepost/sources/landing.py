@@ -24,7 +24,7 @@ MARKER = "_SUCCESS"
 DATA_SUFFIX = ".json.gz"
 
 # A gzip file is read by a single task, so files are kept short.
-LINES_PER_FILE = 250_000
+LINES_PER_FILE = 100_000
 GZIP_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 GZIP_TEXT_SUFFIX = ".txt.gz"
 
