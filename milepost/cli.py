@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.catalog import jobs
-from milepost.entities import ddl
+from milepost.entities import Entity, ddl
 from milepost.plans import refresh, silver
 from milepost.plans.crm_extract import CrmSettings, extract_crm
 from milepost.plans.landing import load_report
 from milepost.plans.marks import sync_pm
-from milepost.session import build_session, prepare
+from milepost.session import build_session
 from milepost.sources.landing import LandingZone
 from milepost.sources.raw import MAX_BAD_LINES
 from milepost.sources.tables import InputTables
@@ -44,7 +44,7 @@ OPTIONS = {
     "--landing-root": {"help": "the root of the landing zone"},
     "--warehouse-dir": {"help": "the folder of the stored tables"},
     "--model-dir": {"help": "the folder that models are saved under"},
-    "--inbox": {"help": "a folder with a subfolder of arriving Parquet files per raw table"},
+    "--inbox": {"help": "Parquet files arrive under its crm_deals, crm_companies, pm_companies and pm_tasks"},
     "--checkpoint": {"help": "the folder in which the stream saves its progress"},
     "--output": {"help": "the Parquet folder to write"},
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
@@ -103,23 +103,30 @@ def journey_command(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.stored_journey(Warehouse(spark, args.warehouse_dir))
 
 
-def follow_command(spark: SparkSession, args: Arguments) -> None:
-    """Refresh silver and gold whenever raw deals, companies or tasks arrive in an inbox."""
-    streams = {
-        table: read_inbox(spark, f"{args.inbox}/{table.entity.name}", ddl(table.entity.raw_columns))
-        for table in silver.JOURNEY_TABLES
-    }
-    job = follow_journey(streams, Warehouse(spark, args.warehouse_dir))
-    start(spark, job, args.checkpoint, args.every).awaitTermination()
+def _ingested_tables(spark: SparkSession, args: Arguments) -> IngestedTables:
+    return IngestedTables(spark, f"{args.warehouse_dir}/raw/ingested")
 
 
 def ingest_command(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append newly landed files to typed raw tables, and their bad lines to a quarantine."""
-    tables = IngestedTables(spark, f"{args.warehouse_dir}/raw/ingested")
-    start(spark, tables.job(LandingZone(spark, args.landing_root)), args.checkpoint, args.every).awaitTermination()
+    tables = _ingested_tables(spark, args)
+    start(tables.job(LandingZone(spark, args.landing_root)), args.checkpoint, args.every).awaitTermination()
     return tables.load_counts()
 
 
+def follow_command(spark: SparkSession, args: Arguments) -> None:
+    """Refresh silver and gold whenever raw rows have been ingested, or have arrived in an inbox."""
+
+    def arrivals(entity: Entity) -> DataFrame:
+        if args.inbox:
+            return read_inbox(spark, f"{args.inbox}/{entity.name}", ddl(entity.raw_columns))
+        return _ingested_tables(spark, args).stream(entity)
+
+    followed = silver.JOURNEY_TABLES if args.inbox else refresh.SILVER_TABLES
+    job = follow_journey({table: arrivals(table.entity) for table in followed}, Warehouse(spark, args.warehouse_dir))
+    start(job, args.checkpoint, args.every).awaitTermination()
+
+
 def run_command(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any ready-made job or report on the input tables."""
     job = jobs().get(args.job)
@@ -153,8 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh-silver", refresh_silver_command, "tables --data-dir --warehouse-dir", "--with-extras")
     add("refresh-gold", refresh_gold_command, "--warehouse-dir")
     add("journey", journey_command, "--warehouse-dir", "--output")
-    add("follow", follow_command, "--inbox --warehouse-dir --checkpoint", "--every")
     add("ingest", ingest_command, "--landing-root --warehouse-dir --checkpoint", "--every")
+    add("follow", follow_command, "--warehouse-dir --checkpoint", "--inbox --every")
     add("run", run_command, "job --data-dir", "--output --warehouse-dir --landing-root --model-dir --as-of --cutoff")
     return parser
 
@@ -168,7 +175,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
-    result = args.command(prepare(SparkSession.getActiveSession() or build_session(args.master)), args)
+    result = args.command(SparkSession.getActiveSession() or build_session(args.master), args)
     if args.output:
         result.write.parquet(args.output)
     elif result is not None:

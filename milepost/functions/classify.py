@@ -106,6 +106,11 @@ def implementation_status() -> Column:
     return first_true(((F.isnotnull(date), status) for status, date in STATUS_DATES.items()), UNKNOWN)
 
 
+def presence(date: str) -> Column:
+    """True in place of a date that is set, which is all that the implementation status depends on."""
+    return F.when(F.isnotnull(date), True).alias(date)
+
+
 def is_overdue(completed_at: Column | str, due_date: Column | str, as_of: datetime) -> Column:
     """Whether a task is still open after its due date; never null."""
     now = F.lit(as_of)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from milepost.functions.classify import size_cohort
 from milepost.models.training import TRAINING_CUTOFF, fit_and_store, split_at
 from milepost.operators.joins import lookup
-from milepost.plans import gold, silver
-from milepost.plans.journey import load_milestone_tasks, with_progress
+from milepost.plans import silver
+from milepost.plans.journey import load_company_progress, with_progress
 from milepost.plans.marts import EXPECTED_GOLIVE_DAYS
 from milepost.plans.onboarding import days_to_golive
 from milepost.sources.tables import InputTables
@@ -83,7 +83,7 @@ def predict_golive_days(
     software = silver.CRM_COMPANIES.load(tables, "crm_company_id", "current_software")
     deals = lookup(silver.DEALS.load(tables), software, "crm_company_id", row_key="deal_id")
     known_at_sale = ("close_date", "daily_routes", "deal_amount", "pipeline", "deal_name", "current_software")
-    onboardings = with_progress(deals, gold.load_customers(tables), load_milestone_tasks(tables)).select(
+    onboardings = with_progress(deals, load_company_progress(tables)).select(
         "deal_id", "pm_company_id", days_to_golive().alias("actual_days"), *known_at_sale
     )
     forecasts = forecast(onboardings, cutoff, model_dir).drop(*known_at_sale)

@@ -41,7 +41,7 @@ def enrich(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, Keys]], *, ro
         keys = _as_list(on)
         if fits_broadcast(dimension):
             joined = joined.join(F.broadcast(dimension), keys, "left")
-        elif fits_one_task(facts):
+        elif _as_list(row_key) == keys or fits_one_task(facts):
             joined = joined.join(dimension, keys, "left")
         else:
             sizes = facts.groupBy(*keys).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))

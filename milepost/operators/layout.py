@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +46,20 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie in the same Arrow batch, without a shuffle.
+
+    Unlike a batch query, a stream does not combine copies before it shuffles them to be deduplicated,
+    so without this step all copies of one row would meet in a single task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def text_table(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
     """A one-column table of a few known texts, such as table or folder names."""
     return spark.createDataFrame(pa.table({column: pa.array(values, pa.string())}))

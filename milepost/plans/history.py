@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.entities import CRM_DEALS, PM_TASKS
-from milepost.functions.classify import STATUS_DATES, implementation_status
+from milepost.functions.classify import STATUS_DATES, implementation_status, presence
 from milepost.operators.joins import enrich, union_all
 from milepost.operators.snapshots import all_snapshots, run_sequence
 from milepost.plans import silver
@@ -127,14 +127,14 @@ def status_history(raws: Mapping[SilverTable, DataFrame]) -> DataFrame:
     progress = (
         as_of(silver.PM_COMPANIES, "pm_company_id", "crm_company_id")
         .join(milestone_dates(tasks, company), company, "left")
-        .groupBy(*customer, *(_presence(date) for date in reached))
+        .groupBy(*customer, *(presence(date) for date in reached))
         .agg(F.count("*").alias("companies"))
         .join(as_of(silver.CRM_COMPANIES, "crm_company_id"), customer, "left_semi")
         .withColumn("rows_per_deal", F.col("companies") * F.sum("companies").over(Window.partitionBy(*customer)))
     )
     deals = (
         as_of(silver.DEALS, "crm_company_id", "close_date")
-        .groupBy(*customer, _presence("close_date"))
+        .groupBy(*customer, presence("close_date"))
         .agg(F.count("*").alias("deals"))
     )
     return (
@@ -146,11 +146,6 @@ def status_history(raws: Mapping[SilverTable, DataFrame]) -> DataFrame:
     )
 
 
-def _presence(date: str) -> Column:
-    """True in place of a date that is set, which is all that the implementation status depends on."""
-    return F.when(F.isnotnull(date), True).alias(date)
-
-
 def task_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed derived from full snapshots: the tasks added, changed or removed from run to run."""
     compared = [name for name in PM_TASKS.fields if name not in ("id", "updated_at", "is_archived")]

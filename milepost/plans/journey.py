@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.functions.classify import MILESTONE_DATES, implementation_status
 from milepost.functions.times import days_between
@@ -29,41 +32,59 @@ JOURNEY_COLUMNS = (
 )
 
 
+def company_progress(
+    customers: DataFrame, milestone_facts: DataFrame, dates: Mapping[str, str] = MILESTONE_DATES
+) -> DataFrame:
+    """One row per customer that both systems know, with its milestone dates."""
+    reached = milestone_dates(milestone_facts, dates=dates)
+    return lookup(gold.linked_companies(customers), reached, "pm_company_id", row_key="pm_company_id")
+
+
+def with_progress(deals: DataFrame, companies: DataFrame, row_key: Keys = "deal_id") -> DataFrame:
+    """Pair rows of deals with those of `company_progress`, and add the status and the two cycle times."""
+    return fan_out(deals, companies, "crm_company_id", left_key=row_key, right_key="pm_company_id").withColumns(
+        {
+            "implementation_status": implementation_status(),
+            "days_close_to_golive": days_between("close_date", "golive_date"),
+            "days_golive_to_cs": days_between("golive_date", "cs_handoff_date"),
+        }
+    )
+
+
 def journey_summary(deal_facts: DataFrame, customers: DataFrame, milestone_facts: DataFrame) -> DataFrame:
     """The dashboard's view: each row of the deal fact with the progress of each of its PM companies.
 
     The deal fact already has a row per PM company, so k of them on one CRM company give a deal k times
-    k rows here. Count and sum over `onboardings` instead.
+    k rows here. Count and average over `onboardings` instead.
     """
-    progress = with_progress(deal_facts, customers, milestone_facts, row_key=["deal_id", "customer_name"])
-    return progress.select(*JOURNEY_COLUMNS)
+    companies = company_progress(customers, milestone_facts)
+    return with_progress(deal_facts, companies, row_key=["deal_id", "customer_name"]).select(*JOURNEY_COLUMNS)
 
 
-def onboardings(deals: DataFrame, customers: DataFrame, milestone_facts: DataFrame) -> DataFrame:
+def onboardings(deals: DataFrame, companies: DataFrame) -> DataFrame:
     """The journey with exactly one row per silver deal and PM company, or per deal that has none."""
-    return with_progress(gold.with_cohort(deals), customers, milestone_facts).select(*ONBOARDING_COLUMNS)
-
-
-def with_progress(
-    deals: DataFrame, customers: DataFrame, milestone_facts: DataFrame, row_key: Keys = "deal_id"
-) -> DataFrame:
-    """Pair rows of deals with their PM companies, and add milestone dates, status and cycle times."""
-    # Tasks shrink to one row per company, and meet the companies one to one, before any row multiplies.
-    companies = gold.linked_companies(customers)
-    dated = lookup(companies, milestone_dates(milestone_facts), "pm_company_id", row_key="pm_company_id")
-    return fan_out(deals, dated, "crm_company_id", left_key=row_key, right_key="pm_company_id").withColumns(
-        {
-            "implementation_status": implementation_status(),
-            "days_close_to_golive": days_between("close_date", "golive_date"),
-            "days_golive_to_cs": days_between("golive_date", "cs_handoff_date"),
-        }
+    return with_progress(gold.with_cohort(deals), companies).select(*ONBOARDING_COLUMNS)
+
+
+def handoff_lags(deals: DataFrame, customers: DataFrame, milestone_facts: DataFrame) -> DataFrame:
+    """Per onboarding, the days from the sale to the sales handoff and on to the first word to the customer."""
+    dates = {**MILESTONE_DATES, "Sales Handoff": "sales_handoff_date"}
+    first_contact = F.least("welcome_email_date", "welcome_call_date")
+    return with_progress(deals, company_progress(customers, milestone_facts, dates)).select(
+        "deal_id",
+        "pm_company_id",
+        "close_date",
+        "sales_handoff_date",
+        first_contact.alias("first_contact_date"),
+        days_between("close_date", "sales_handoff_date").alias("days_close_to_handoff"),
+        days_between("sales_handoff_date", first_contact).alias("days_handoff_to_contact"),
     )
 
 
 def publish_view(journey: DataFrame) -> DataFrame:
     """Offer the journey to SQL users as a named view, which is computed when it is read."""
     journey.createOrReplaceTempView(JOURNEY_VIEW)
-    return journey.sparkSession.table(JOURNEY_VIEW)
+    return journey
 
 
 def load_milestone_tasks(tables: InputTables) -> DataFrame:
@@ -71,9 +92,13 @@ def load_milestone_tasks(tables: InputTables) -> DataFrame:
     return load_typed_tasks(tables, "pm_company_id", "completed_at")
 
 
-def load_onboardings(tables: InputTables) -> DataFrame:
-    deals = silver.DEALS.load(tables, "deal_id", "crm_company_id", *_DEAL_FIGURES)
-    return onboardings(deals, gold.load_customers(tables), load_milestone_tasks(tables))
+def load_deal_figures(tables: InputTables) -> DataFrame:
+    """The current deals' ids, amounts, fleet size and close date."""
+    return silver.DEALS.load(tables, "deal_id", "crm_company_id", *_DEAL_FIGURES)
+
+
+def load_company_progress(tables: InputTables) -> DataFrame:
+    return company_progress(gold.load_customers(tables), load_milestone_tasks(tables))
 
 
 def customer_journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +111,14 @@ def customer_journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_onboardings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journey with one row per deal and PM company, which is safe to count and average."""
-    return load_onboardings(InputTables(spark, data_dir))
+    tables = InputTables(spark, data_dir)
+    return onboardings(load_deal_figures(tables), load_company_progress(tables))
+
+
+def sales_handoff_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers wait between sales and onboarding, by the one milestone the journey leaves out."""
+    tables = InputTables(spark, data_dir)
+    return handoff_lags(load_deal_figures(tables), gold.load_customers(tables), load_milestone_tasks(tables))
 
 
 def company_milestone_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,14 @@ from milepost.functions.times import parse_time
 from milepost.operators.layout import spread
 from milepost.sources.archive import archived_path, restore
 from milepost.sources.landing import LandedRun, LandingZone
-from milepost.sources.raw import MAX_BAD_LINES, good_rows, parse_lines, register_raw_tables, runs_over_budget
+from milepost.sources.raw import (
+    MAX_BAD_LINES,
+    enforce_budget,
+    good_rows,
+    parse_lines,
+    register_raw_tables,
+    runs_over_budget,
+)
 from milepost.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
@@ -86,9 +93,16 @@ def landing_publish_runs(spark: SparkSession, data_dir: str, landing_root: str |
     return with_committed(task_run_checksums(zone.read_runs(landed)), zone)
 
 
-def raw_tables_load(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Restore the archived landing zone, declare the nine raw tables on it and check every run's budget."""
+def raw_tables_load(
+    spark: SparkSession, data_dir: str, landing_root: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Restore the archived landing zone, declare the nine raw tables on it and check every run's budget.
+
+    A run over budget is flagged in the returned report or, with `strict`, fails the load.
+    """
     zone = restore(InputTables(spark, data_dir).landing_lines(), landing_root)
+    if strict:
+        enforce_budget(parse_lines(zone.read_entities(RAW_ENTITIES)))
     register_raw_tables(zone)
     return load_report(zone)
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.entities import PM_ENDPOINTS, TEXT, Entity, ddl
+from milepost.entities import TEXT, Entity, ddl
 from milepost.functions.paths import parent_folder
 from milepost.functions.text import is_among, non_empty
 from milepost.functions.times import days, parse_time, run_time
@@ -89,21 +89,20 @@ def sync_pm(
     zone: LandingZone,
     state: Warehouse,
     initial_marks: DataFrame,
-    endpoints: Sequence[Entity] = PM_ENDPOINTS,
+    endpoints: Sequence[Entity] | None = None,
 ) -> DataFrame:
     """The restartable PM extraction: data, then markers, then marks. Returns the log of landed runs.
 
     What is left to do is read from storage alone. A run without a marker is landed afresh, and a
     committed run that the log lacks moves the marks, so a stop at any point loses and doubles nothing.
     """
-    finished = [f"{landed.entity}/{landed.run}" for landed in zone.committed_runs()]
+    finished = [f"{landed.entity}/{landed.run}" for landed in zone.committed_runs("pm")]
     is_finished = is_among(F.concat_ws("/", landing_name("resource"), "run"), finished)
     extract_pm(responses.where(~is_finished), zone, endpoints)
 
     run_log = state.read_state(RUN_LOG_TABLE)
     logged = set() if run_log is None else {row.folder for row in run_log.select("folder").collect()}
-    names = {endpoint.landing_name for endpoint in endpoints}
-    unlogged = [run for run in zone.committed_runs() if run.entity in names and run.folder not in logged]
+    unlogged = [landed for landed in zone.committed_runs("pm") if landed.folder not in logged]
     marks = stored_marks(state, initial_marks)
     entries = materialize(marks_after_runs(zone.read_runs(unlogged), marks), "run-log")
     offered = marks.unionByName(entries.selectExpr("entity", "mark_after AS updated_after"))

@@ -40,11 +40,13 @@ def milestones_only(typed_tasks: DataFrame) -> DataFrame:
     return typed_tasks.where(F.col("milestone_type") != OTHER)
 
 
-def milestone_dates(typed_tasks: DataFrame, keys: Sequence[str] = ("pm_company_id",)) -> DataFrame:
-    """The latest completion of each of the nine milestones, for every company with a milestone task."""
+def milestone_dates(
+    typed_tasks: DataFrame, keys: Sequence[str] = ("pm_company_id",), dates: Mapping[str, str] = MILESTONE_DATES
+) -> DataFrame:
+    """For every company with a milestone task, the latest completion of each milestone that `dates` names."""
     latest = [
         F.expr(f"max(completed_at) FILTER (WHERE milestone_type = '{label}') AS {column}")
-        for label, column in MILESTONE_DATES.items()
+        for label, column in dates.items()
     ]
     return milestones_only(typed_tasks).groupBy(*keys).agg(*latest)
 

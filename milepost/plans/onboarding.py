@@ -1,4 +1,8 @@
-"""Dashboard reports on sales and onboarding. An onboarding is one deal with one of its PM companies."""
+"""Dashboard reports on sales and onboarding. An onboarding is one deal with one of its PM companies.
+
+The reports take silver deals and the companies' progress. A customer with many deals and many PM
+companies has the product of the two as onboardings, so the summaries count them without listing them.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.classify import MILESTONE_DATES, STATUS_DATES, is_overdue
+from milepost.functions.classify import MILESTONE_DATES, STATUS_DATES, implementation_status, is_overdue, presence
 from milepost.functions.times import REPORT_TIME, days, days_between, period_start
-from milepost.operators.joins import lookup
+from milepost.operators.joins import fan_out, lookup
 from milepost.plans import gold, silver
-from milepost.plans.journey import load_onboardings
+from milepost.plans.journey import load_company_progress, load_deal_figures, onboardings
 from milepost.plans.marts import EXPECTED_GOLIVE_DAYS
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import InputTables
@@ -39,59 +43,155 @@ def has_reached(status: str) -> Column:
     return F.col("implementation_status").isin(statuses[: statuses.index(status) + 1])
 
 
-def cycle_times(onboardings: DataFrame) -> DataFrame:
+def alike_onboardings(deals: DataFrame, companies: DataFrame, *deal_traits: Column) -> DataFrame:
+    """Groups of a customer's onboardings that agree in cohort, day of sale, day of go-live and status.
+
+    `weight` is a group's size. Of these, `handoffs` were handed off on or after their go-live, after
+    `handoff_days` in all. `deal_traits` are further columns that the groups must agree in.
+    """
+    sales = (
+        gold.with_cohort(deals)
+        .groupBy("crm_company_id", COHORT, F.to_date("close_date").alias("close_date"), *deal_traits)
+        .agg(F.count("*").alias("deals"))
+    )
+    wait = days_between("golive_date", "cs_handoff_date")
+    reached = map(presence, ("cs_handoff_date", "welcome_call_date", "welcome_email_date"))
+    progress = companies.groupBy("crm_company_id", F.to_date("golive_date").alias("golive_date"), *reached).agg(
+        F.count("*").alias("companies"),
+        F.count_if(wait >= 0).alias("handoffs"),
+        F.sum(F.when(wait >= 0, wait.cast("double"))).alias("handoff_days"),
+    )
+    return fan_out(sales, progress, "crm_company_id", left_key=sales.columns, right_key="golive_date").withColumns(
+        {
+            "weight": F.expr("deals * coalesce(companies, 1)"),
+            "handoffs": F.expr("deals * handoffs"),
+            "handoff_days": F.expr("deals * handoff_days"),
+            "implementation_status": implementation_status(),
+            "days_close_to_golive": days_between("close_date", "golive_date"),
+        }
+    )
+
+
+def _count(condition: Column) -> Column:
+    """The number of onboardings in the groups that meet a condition."""
+    return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
+
+def _mean(value: Column) -> Column:
+    """The mean over onboardings of a value of their groups, where it is not null."""
+    return F.try_divide(F.sum(value.cast("double") * F.col("weight")), _count(value.isNotNull()))
+
+
+def cycle_times(deals: DataFrame, companies: DataFrame) -> DataFrame:
     """Per cohort, the mean, median and 90th percentile of days to go-live, and the mean days to handoff.
 
     The exact percentiles keep one counter per distinct number of days, so their state stays small.
     """
-    quantiles = F.percentile(days_to_golive(), [0.5, 0.9])
-    return onboardings.groupBy(COHORT).agg(
-        F.count("*").alias("onboardings"),
-        F.count(days_to_golive()).alias("live"),
-        F.expr("count_if(days_close_to_golive < 0) AS live_before_close"),
-        F.avg(days_to_golive()).alias("avg_days_to_golive"),
-        F.get(quantiles, 0).alias("median_days_to_golive"),
-        F.get(quantiles, 1).alias("p90_days_to_golive"),
-        F.expr("avg(days_golive_to_cs) FILTER (WHERE days_golive_to_cs >= 0) AS avg_days_to_cs"),
+    quantiles = F.percentile(days_to_golive(), [0.5, 0.9], F.col("weight"))
+    return (
+        alike_onboardings(deals, companies)
+        .groupBy(COHORT)
+        .agg(
+            F.sum("weight").alias("onboardings"),
+            _count(F.expr("days_close_to_golive >= 0")).alias("live"),
+            _count(F.expr("days_close_to_golive < 0")).alias("live_before_close"),
+            _mean(days_to_golive()).alias("avg_days_to_golive"),
+            F.get(quantiles, 0).alias("median_days_to_golive"),
+            F.get(quantiles, 1).alias("p90_days_to_golive"),
+            F.try_divide(F.sum("handoff_days"), F.sum("handoffs")).alias("avg_days_to_cs"),
+        )
     )
 
 
-def monthly_funnel(onboardings: DataFrame) -> DataFrame:
+def monthly_funnel(deals: DataFrame, companies: DataFrame) -> DataFrame:
     """Per month of sale, how many onboardings have taken each step."""
-    steps = [F.count_if(has_reached(status)).alias(step) for step, status in FUNNEL_STEPS.items()]
+    steps = [_count(has_reached(status)).alias(step) for step, status in FUNNEL_STEPS.items()]
     return (
-        onboardings.groupBy(period_start("close_date", "month").alias("close_month"))
-        .agg(F.count("*").alias("onboardings"), *steps)
+        alike_onboardings(deals, companies)
+        .groupBy(period_start("close_date", "month").alias("close_month"))
+        .agg(F.sum("weight").alias("onboardings"), *steps)
         .withColumn("golive_rate", F.expr("reached_golive / onboardings"))
     )
 
 
-def bookings(deals: DataFrame) -> DataFrame:
-    """Silver deals added up per month and cohort, per month, and in total."""
-    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'month_cohort' WHEN 1 THEN 'month' ELSE 'total' END")
-    figures = {
-        "deals": F.count("*"),
-        "companies": F.count_distinct("crm_company_id"),
-        "priced_deals": F.count("deal_amount"),
-        "total_amount": F.sum("deal_amount"),
-        "total_implementation_cost": F.sum("implementation_cost"),
-    }
+def forecast_accuracy(
+    deals: DataFrame, companies: DataFrame, as_of: datetime, forecast_days: int = EXPECTED_GOLIVE_DAYS
+) -> DataFrame:
+    """Per cohort and quarter of sale, how far actual go-lives were from a flat forecast."""
+    error = days_to_golive() - forecast_days
+    is_due = F.col("close_date") + days(forecast_days) < F.lit(as_of)
     return (
-        gold.with_cohort(deals)
-        .withColumn("close_month", period_start("close_date", "month"))
-        .rollup("close_month", COHORT)
-        .agg(grain.alias("grain"), *(figure.alias(name) for name, figure in figures.items()))
-        .where("deals > 0")
-        .select("grain", "close_month", COHORT, *figures)
+        alike_onboardings(deals.where("close_date IS NOT NULL"), companies, is_due.alias("is_due"))
+        .groupBy(COHORT, period_start("close_date", "quarter").alias("close_quarter"))
+        .agg(
+            _count(error.isNotNull()).alias("measured"),
+            _count(error <= 0).alias("on_time"),
+            _mean(error).alias("mean_error_days"),
+            _mean(F.abs(error)).alias("mean_abs_error_days"),
+            _count(F.expr("is_due AND golive_date IS NULL")).alias("past_due"),
+        )
+    )
+
+
+def survival_curve(deals: DataFrame, companies: DataFrame, as_of: datetime) -> DataFrame:
+    """Per cohort, the Kaplan-Meier estimate of the share not yet live by days since the sale."""
+    duration = days_between("close_date", F.coalesce("golive_date", F.to_date(F.lit(as_of))))
+    by_duration = (
+        alike_onboardings(deals, companies)
+        .groupBy(COHORT, duration.alias("days_since_close"))
+        .agg(F.sum("weight").alias("ended"), _count(F.isnotnull("golive_date")).alias("went_live"))
+        .where("days_since_close >= 0")
+    )
+    cohort = Window.partitionBy(COHORT)
+    share_waiting = F.product(F.expr("1 - went_live / at_risk")).over(cohort.orderBy("days_since_close"))
+    return (
+        by_duration.withColumn("at_risk", F.sum("ended").over(cohort.orderBy(F.desc("days_since_close"))))
+        .where("went_live > 0")
+        .select(COHORT, "days_since_close", "at_risk", "went_live", share_waiting.alias("share_waiting"))
+    )
+
+
+def _first_rows(rows: DataFrame, count: int, keys: list[str], *order: Column | str) -> DataFrame:
+    """The first rows per key, with their `place`. Each task keeps only its own first few before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def slowest_golives(deals: DataFrame, companies: DataFrame, top: int = 10) -> DataFrame:
+    """Each cohort's slowest go-lives, and by how much they exceed the mean of all its go-lives.
+
+    Only a customer's `top` earliest deals and `top` latest go-lives are paired. Any other pair has that
+    many slower ones within the same customer, so the result is exact.
+    """
+    live = materialize(companies.where("golive_date IS NOT NULL"), "live-companies")
+    averages = alike_onboardings(deals, live).groupBy(COHORT).agg(_mean(days_to_golive()).alias("average"))
+    sales = gold.with_cohort(deals).where("close_date IS NOT NULL")
+    earliest = _first_rows(sales, top, ["crm_company_id", COHORT], F.to_date("close_date"), "deal_id")
+    latest = _first_rows(live, top, ["crm_company_id"], F.to_date("golive_date").desc(), "pm_company_id")
+    candidates = (
+        earliest.drop("place")
+        .join(latest.drop("place"), "crm_company_id")
+        .withColumn("days_close_to_golive", days_between("close_date", "golive_date"))
+        .where("days_close_to_golive >= 0")
+    )
+    slowest = _first_rows(candidates, top, [COHORT], F.desc("days_close_to_golive"), "deal_id", "pm_company_id")
+    return slowest.join(averages, COHORT).selectExpr(
+        COHORT,
+        "place",
+        "deal_id",
+        "pm_company_id",
+        "days_close_to_golive",
+        "days_close_to_golive - average AS days_over_average",
     )
 
 
 def stalled(
-    onboardings: DataFrame, tasks: DataFrame, as_of: datetime, max_idle_days: int = MAX_IDLE_DAYS
+    deals: DataFrame, companies: DataFrame, tasks: DataFrame, as_of: datetime, max_idle_days: int = MAX_IDLE_DAYS
 ) -> DataFrame:
     """The onboardings that are not live and have been idle for too long, with their overdue tasks."""
     idle = (
-        onboardings.where(has_reached("Pending Start") & ~has_reached("Go Live Complete"))
+        onboardings(deals, companies)
+        .where(has_reached("Pending Start") & ~has_reached("Go Live Complete"))
         .withColumn("last_progress_at", F.greatest("close_date", *MILESTONE_DATES.values()))
         .withColumn("idle_days", days_between("last_progress_at", F.lit(as_of)))
         .where(F.col("idle_days") > max_idle_days)
@@ -108,94 +208,62 @@ def stalled(
     )
 
 
-def slowest_golives(onboardings: DataFrame, top: int = 10) -> DataFrame:
-    """Each cohort's slowest go-lives. Every task keeps only its own slowest few before the shuffle."""
-    columns = ("deal_id", "pm_company_id", "days_close_to_golive")
-    live = materialize(onboardings.where("days_close_to_golive >= 0").select(COHORT, *columns), "golives")
-    averages = live.groupBy(COHORT).agg(F.avg("days_close_to_golive").alias("average"))
-    slowest_first = Window.partitionBy(COHORT).orderBy(F.desc("days_close_to_golive"), "deal_id", "pm_company_id")
+def bookings(deals: DataFrame) -> DataFrame:
+    """Deals added up per month and cohort, per month, and in total."""
+    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'month_cohort' WHEN 1 THEN 'month' ELSE 'total' END")
+    figures = {
+        "deals": F.count("*"),
+        "companies": F.count_distinct("crm_company_id"),
+        "priced_deals": F.count("deal_amount"),
+        "total_amount": F.sum("deal_amount"),
+        "total_implementation_cost": F.sum("implementation_cost"),
+    }
     return (
-        live.withColumn("place", F.row_number().over(slowest_first))
-        .where(F.col("place") <= top)
-        .join(averages, COHORT)
-        .selectExpr(COHORT, "place", *columns, "days_close_to_golive - average AS days_over_average")
+        gold.with_cohort(deals)
+        .withColumn("close_month", period_start("close_date", "month"))
+        .rollup("close_month", COHORT)
+        .agg(grain.alias("grain"), *(figure.alias(name) for name, figure in figures.items()))
+        .where("deals > 0")
+        .select("grain", "close_month", COHORT, *figures)
     )
 
 
-def forecast_accuracy(
-    onboardings: DataFrame, as_of: datetime, forecast_days: int = EXPECTED_GOLIVE_DAYS
-) -> DataFrame:
-    """Per cohort and quarter of sale, how far actual go-lives were from a flat forecast."""
-    error = days_to_golive() - forecast_days
-    is_past_due = is_overdue("golive_date", F.col("close_date") + days(forecast_days), as_of)
-    return (
-        onboardings.where("close_date IS NOT NULL")
-        .groupBy(COHORT, period_start("close_date", "quarter").alias("close_quarter"))
-        .agg(
-            F.count(error).alias("measured"),
-            F.count_if(error <= 0).alias("on_time"),
-            F.avg(error).alias("mean_error_days"),
-            F.avg(F.abs(error)).alias("mean_abs_error_days"),
-            F.count_if(is_past_due).alias("past_due"),
-        )
-    )
-
-
-def survival_curve(onboardings: DataFrame, as_of: datetime) -> DataFrame:
-    """Per cohort, the Kaplan-Meier estimate of the share not yet live by days since the sale."""
-    duration = days_between("close_date", F.coalesce("golive_date", F.lit(as_of)))
-    by_duration = (
-        onboardings.groupBy(COHORT, duration.alias("days_since_close"))
-        .agg(F.count("*").alias("ended"), F.count("golive_date").alias("went_live"))
-        .where("days_since_close >= 0")
-    )
-    cohort = Window.partitionBy(COHORT)
-    return (
-        by_duration.withColumn("at_risk", F.sum("ended").over(cohort.orderBy(F.desc("days_since_close"))))
-        .where("went_live > 0")
-        .select(
-            COHORT,
-            "days_since_close",
-            "at_risk",
-            "went_live",
-            F.product(F.expr("1 - went_live / at_risk")).over(cohort.orderBy("days_since_close")).alias("share_waiting"),
-        )
-    )
+def _load_both_sides(tables: InputTables) -> tuple[DataFrame, DataFrame]:
+    return load_deal_figures(tables), load_company_progress(tables)
 
 
 def cycle_times_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow times from sale to go-live and on to handoff, per fleet-size cohort."""
-    return cycle_times(load_onboardings(InputTables(spark, data_dir)))
+    return cycle_times(*_load_both_sides(InputTables(spark, data_dir)))
 
 
 def onboarding_funnel_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month of sale, how far its customers have come through onboarding."""
-    return monthly_funnel(load_onboardings(InputTables(spark, data_dir)))
+    return monthly_funnel(*_load_both_sides(InputTables(spark, data_dir)))
 
 
-def bookings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Won deals, amounts and implementation costs by month and cohort, counting each deal once."""
-    columns = ("crm_company_id", "close_date", "daily_routes", "deal_amount", "implementation_cost")
-    return bookings(silver.DEALS.load(InputTables(spark, data_dir), *columns))
+def golive_forecast_accuracy(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """The flat 30-day go-live forecast tested against what happened, per cohort and quarter of sale."""
+    return forecast_accuracy(*_load_both_sides(InputTables(spark, data_dir)), as_of)
 
 
-def stalled_implementations(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Sold customers that are not live and have reached no milestone for over 30 days."""
-    tables = InputTables(spark, data_dir)
-    tasks = silver.TASKS.load(tables, "pm_company_id", "completed_at", "due_date")
-    return stalled(load_onboardings(tables), tasks, as_of)
+def golive_survival_curve(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """The share of customers still waiting for go-live, counting unfinished onboardings fairly."""
+    return survival_curve(*_load_both_sides(InputTables(spark, data_dir)), as_of)
 
 
 def slowest_golives_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten slowest go-lives in each cohort, and how far they exceed the cohort's average."""
-    return slowest_golives(load_onboardings(InputTables(spark, data_dir)))
+    return slowest_golives(*_load_both_sides(InputTables(spark, data_dir)))
 
 
-def golive_forecast_accuracy(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """The flat 30-day go-live forecast tested against what happened, per cohort and quarter of sale."""
-    return forecast_accuracy(load_onboardings(InputTables(spark, data_dir)), as_of)
+def stalled_implementations(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """Sold customers that are not live and have reached no milestone for over 30 days."""
+    tables = InputTables(spark, data_dir)
+    tasks = silver.TASKS.load(tables, "pm_company_id", "completed_at", "due_date")
+    return stalled(*_load_both_sides(tables), tasks, as_of)
 
 
-def golive_survival_curve(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """The share of customers still waiting for go-live, counting unfinished onboardings fairly."""
-    return survival_curve(load_onboardings(InputTables(spark, data_dir)), as_of)
+def bookings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Won deals, amounts and implementation costs by month and cohort, counting each deal once."""
+    return bookings(load_deal_figures(InputTables(spark, data_dir)))

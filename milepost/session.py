@@ -18,13 +18,22 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-RECOMMENDED_SETTINGS = {
+# Tuning that a session gets unless it has a value of its own.
+DEFAULT_SETTINGS = {
+    # The JVM never compiles a longer method to machine code, and parsing wide records generates some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # No streaming job may drop a late row, so state is never evicted and belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which hides skew unless this is set.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,13 +45,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("milepost")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}).getOrCreate()
+    return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply the required and default settings to a session, which may have been started elsewhere."""
+    for name, value in {**DEFAULT_SETTINGS, **REQUIRED_SETTINGS}.items():
+        if name in REQUIRED_SETTINGS or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

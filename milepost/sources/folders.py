@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# By default a file stream skips any file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def literal_glob(path: str) -> str:
     """A glob pattern that matches exactly this path."""

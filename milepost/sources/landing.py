@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from milepost.entities import Entity
 from milepost.functions.paths import path_segment, path_value, run_day, run_hour
 from milepost.session import concurrently, prepare
-from milepost.sources.folders import Folder, literal_glob
+from milepost.sources.folders import ANY_FILE_AGE, Folder, literal_glob
 from milepost.sources.scratch import scratch_folder
 
 MARKER = "_SUCCESS"
@@ -84,20 +84,19 @@ class LandingZone:
     def commit(self, run: LandedRun) -> None:
         self.files.touch(f"{run.folder}/{MARKER}")
 
-    def committed_folders(self, entity: Entity | None = None) -> list[str]:
-        """The folders with a marker, of one entity or of all."""
-        markers = self.files.find(literal_glob(entity.folder) if entity else "raw/*/*", MARKER)
-        return [marker.rpartition("/")[0] for marker in markers]
+    def committed_folders(self, source: str = "*", entity: str = "*") -> list[str]:
+        """The folders with a marker, by default of all sources and entities."""
+        return [marker.rpartition("/")[0] for marker in self.files.find(f"raw/{source}/{entity}", MARKER)]
 
-    def committed_runs(self, entity: Entity | None = None) -> list[LandedRun]:
+    def committed_runs(self, source: str = "*", entity: str = "*") -> list[LandedRun]:
         """The committed run folders, oldest first. A run that crossed the hour has two."""
-        named = ((folder, re.search("run=([^/]*)", folder)) for folder in self.committed_folders(entity))
+        named = ((folder, re.search("run=([^/]*)", folder)) for folder in self.committed_folders(source, entity))
         return sorted(LandedRun(run[1], folder.split("/")[2], folder) for folder, run in named if run)
 
     def latest_committed_run(self, entity: Entity) -> list[LandedRun]:
         """The committed folders of the entity's greatest run with data, found without opening a file."""
         folders_by_run = defaultdict(list)
-        for landed in reversed(self.committed_runs(entity)):
+        for landed in reversed(self.committed_runs(entity.source, entity.landing_name)):
             folders_by_run[landed.run].append(landed)
         for folders in folders_by_run.values():
             if with_data := [landed for landed in folders if self.files.matches(self._data_in(landed))]:
@@ -118,7 +117,7 @@ class LandingZone:
     def stream_entities(self, entities: Iterable[Entity], files_per_batch: int | None = None) -> DataFrame:
         """Like `read_entities`, as a stream that picks up each file once, however old it is."""
         self.files.make("raw")
-        reader = self.spark.readStream.options(maxFileAge="36500d", **_READ_OPTIONS)
+        reader = self.spark.readStream.options(**ANY_FILE_AGE, **_READ_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         lines = self._with_lineage(reader.format("text").load(literal_glob(self.files.locate("raw"))))

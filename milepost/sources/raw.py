@@ -97,6 +97,13 @@ def runs_over_budget(parsed: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> l
     return counts.where(F.col("bad_lines") > max_bad_lines).collect()
 
 
+def enforce_budget(parsed: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> None:
+    """Raise `TooManyBadLines`, naming the runs concerned, if any run is over budget."""
+    if refused := runs_over_budget(parsed, max_bad_lines):
+        findings = "; ".join(f"run {row.run} of {row.entity} has {row.bad_lines}" for row in refused)
+        raise TooManyBadLines(f"at most {max_bad_lines} bad lines are allowed per run, but {findings}")
+
+
 def read_strictly(
     zone: LandingZone,
     runs: Iterable[LandedRun],
@@ -110,9 +117,7 @@ def read_strictly(
     """
     lines = parse_lines(zone.read_runs(runs), entities)
     parsed = materialize(lines.select("source_file", "run", "reason", "record", "entity"), "raw", "entity")
-    if refused := runs_over_budget(parsed, max_bad_lines):
-        findings = "; ".join(f"run {row.run} of {row.entity} has {row.bad_lines}" for row in refused)
-        raise TooManyBadLines(f"at most {max_bad_lines} bad lines are allowed per run, but {findings}")
+    enforce_budget(parsed, max_bad_lines)
     return {entity: good_rows(parsed, entity).select(*entity.raw_columns) for entity in entities}
 
 

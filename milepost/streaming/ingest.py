@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.entities import RAW_ENTITIES, TEXT, Entity, ddl
 from milepost.sources.archive import archived_path, deliver_files, stage_files
+from milepost.sources.folders import ANY_FILE_AGE, literal_glob
 from milepost.sources.landing import LandingZone
 from milepost.sources.raw import merged_fields, parse_lines
 from milepost.sources.scratch import scratch_folder
@@ -33,6 +34,7 @@ class IngestedTables:
         self.spark = spark
         self.location = str(location)
         self.entities = entities
+        self._schema = ddl({**dict.fromkeys(_ORIGIN + _COMPLAINT, TEXT), **merged_fields(entities), "table": TEXT})
 
     def job(self, zone: LandingZone, files_per_batch: int | None = None) -> DataStreamWriter:
         """A job that ingests every data file of a run, committed or not, with no budget for bad lines."""
@@ -51,6 +53,11 @@ class IngestedTables:
         """An entity's raw table, with the `source_file` of each row."""
         return self._rows().where(F.col("table") == entity.landing_name).select(*entity.raw_columns, "source_file")
 
+    def stream(self, entity: Entity) -> DataFrame:
+        """An entity's raw rows as they are ingested, for the other streaming jobs to read."""
+        rows = self.spark.readStream.schema(self._schema).options(**ANY_FILE_AGE).parquet(literal_glob(self.location))
+        return rows.where(F.col("table") == entity.landing_name).select(*entity.raw_columns)
+
     def quarantine(self) -> DataFrame:
         return self._rows().where(F.col("table") == QUARANTINE).select(*_ORIGIN, *_COMPLAINT)
 
@@ -68,8 +75,7 @@ class IngestedTables:
         )
 
     def _rows(self) -> DataFrame:
-        columns = {**dict.fromkeys(_ORIGIN + _COMPLAINT, TEXT), **merged_fields(self.entities), "table": TEXT}
-        return self.spark.read.schema(ddl(columns)).parquet(self.location)
+        return self.spark.read.schema(self._schema).parquet(literal_glob(self.location))
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +86,5 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = tables.job(zone)
     for wave in range(DELIVERIES):
         deliver_files(files[wave::DELIVERIES], zone)
-        drain(spark, job, f"{work}/checkpoint")
+        drain(job, f"{work}/checkpoint")
     return tables.load_counts()

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.entities import PM_TASKS
 from milepost.functions.times import period_start
+from milepost.operators.layout import without_nearby_copies
 from milepost.operators.snapshots import identified, live
 from milepost.plans.milestones import milestones_only, with_milestone_type
 from milepost.sources.scratch import scratch_folder
@@ -27,10 +28,15 @@ API_ERRORS_TABLE = "gold/api_error_windows"
 _VERSION_COLUMNS = ("id", "updated_at", "is_archived", "status_id", "assigned_user_id", "close_date")
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it."""
+    return without_nearby_copies(rows).dropDuplicates()
+
+
 def task_versions(raw_tasks: DataFrame) -> DataFrame:
     """Each distinct state of a task's modification time, archiving, status, assignee and completion."""
     versions = identified(raw_tasks).select(*_VERSION_COLUMNS).fillna({"is_archived": False})
-    return versions.withColumnRenamed("id", "task_id").dropDuplicates()
+    return first_sightings(versions.withColumnRenamed("id", "task_id"))
 
 
 def weekly_completions(raw_tasks: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def weekly_completions(raw_tasks: DataFrame) -> DataFrame:
         milestones_only(with_milestone_type(completed))
         .select(period_start("close_date", "week").alias("week_start"), "milestone_type", names)
         .where("name IS NOT NULL")
-        .dropDuplicates()
+        .transform(first_sightings)
         .groupBy("week_start", "milestone_type")
         .agg(F.expr("count_if(kind = 'task') AS tasks"), F.expr("count_if(kind = 'company') AS companies"))
     )
@@ -53,14 +59,11 @@ def weekly_completions(raw_tasks: DataFrame) -> DataFrame:
 
 def api_error_windows(responses: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Per resource and sliding window of `fetched_at`: its responses, rate limits and errors."""
-    return (
-        responses.groupBy("resource", F.window("fetched_at", length, slide)["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("responses"),
-            F.expr("count_if(status = 429) AS rate_limited"),
-            F.expr("count_if(status >= 500) AS server_errors"),
-            F.expr("count_if(status >= 400) / count(*) AS error_share"),
-        )
+    return responses.groupBy("resource", F.window("fetched_at", length, slide)["start"].alias("window_start")).agg(
+        F.count("*").alias("responses"),
+        F.expr("count_if(status = 429) AS rate_limited"),
+        F.expr("count_if(status >= 500) AS server_errors"),
+        F.expr("count_if(status >= 400) / count(*) AS error_share"),
     )
 
 

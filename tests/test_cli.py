@@ -28,6 +28,10 @@ def test_from_captured_responses_to_the_dashboard(spark, sample_dir, tmp_path, c
     run("refresh", landing_root=landing, warehouse_dir=warehouse)
     run("journey", warehouse_dir=warehouse, output=tmp_path / "journey")
     assert_same_table(spark.read.parquet(str(tmp_path / "journey")), refresh.journey_from_responses(spark, sample_dir))
+    run("follow", warehouse_dir=warehouse, checkpoint=tmp_path / "following")
+    followed = Warehouse(spark, str(warehouse))
+    assert len(followed.superseded(refresh.FACT_DEALS)) == 1
+    assert_same_table(refresh.stored_journey(followed), spark.read.parquet(str(tmp_path / "journey")))
     printed = capsys.readouterr().out
     assert all(column in printed for column in ("mark_after", "within_budget", "loaded_rows", "distinct_keys"))
 

@@ -160,6 +160,11 @@ def test_the_budget_allows_one_hundred_bad_lines_and_no_more(spark):
         read_strictly(zone, over)
 
 
+def test_a_strict_load_fails_on_a_run_over_budget(spark, large_sample_dir):
+    with pytest.raises(TooManyBadLines, match="of tasks_search"):
+        landing.raw_tables_load(spark, large_sample_dir, strict=True)
+
+
 def test_a_run_over_budget_replaces_nothing(spark, tmp_path):
     root, warehouse = str(tmp_path / "landing"), Warehouse(spark)
     refresh.refresh_from_landing(restore(archive(spark, deal_run("1", ['{"id": 1}'])), root), warehouse)

@@ -13,6 +13,7 @@ JOINS_ON_HOT_KEYS = [
     "crm_extract_deals",
     "customer_journey_summary",
     "customer_link_audit",
+    "cycle_times_by_cohort",
     "deal_milestone_attribution",
     "gold_fact_milestones",
     "milestone_step_durations",
