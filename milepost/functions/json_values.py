@@ -1,8 +1,11 @@
 """Strict JSON parsing with Spark's own parsers.
 
 Spark stops reading after the first value, so it accepts `{"id": 1} and more` and two records run
-together. Both parsers here put the text into an array in front of an end mark, and accept it only if
+together. The parsers here put the text into an array in front of an end mark, and accept it only if
 the mark comes out as the second and last element.
+
+Reading under a schema skips what is not asked for and is several times faster than going through a
+variant, so variants are for values of unknown shape and for the few texts that break their schema.
 """
 
 from __future__ import annotations
@@ -33,9 +36,9 @@ def parse_value(text: Column | str) -> Column:
 
 
 def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
-    """A struct of some top-level fields if the text is exactly one JSON object, else null.
+    """A struct of some top-level fields if the text is exactly one JSON object that fits their types, else null.
 
-    Each field is read as 'string' or as 'variant', both of which take a value of any kind.
+    The types 'string' and 'variant' take a value of any kind.
     """
     members = ",".join(f"`{name}`:{kind}" for name, kind in fields.items())
     schema = f"{_END} array<struct<{members},{_END}:boolean>>, unreadable string"
@@ -49,6 +52,16 @@ def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
     return _let(F.from_json(wrapped, schema, _STRICT), unwrap)
 
 
+def parse_leniently(text: Column | str, fields: Mapping[str, str]) -> Column:
+    """Like `parse_object`, but null only if the text is not JSON: whatever does not fit its type reads as null."""
+
+    def what_fits(value: Column) -> Column:
+        members = (F.try_variant_get(value, f"$.{name}", kind).alias(name) for name, kind in fields.items())
+        return F.when(value.isNotNull(), F.struct(*members))
+
+    return F.coalesce(parse_object(text, fields), _let(parse_value(text), what_fits))
+
+
 def to_json_line(*columns: Column | str) -> Column:
     """The columns as one compact JSON object that keeps null fields and microseconds."""
     return F.to_json(F.struct(*columns), _LOSSLESS)
@@ -74,10 +87,6 @@ def as_exactly(value: Column | str, kind: str) -> Column:
     return F.when(F.schema_of_variant(value) == kind.upper(), F.try_variant_get(value, "$", kind))
 
 
-def is_object(value: Column | str) -> Column:
-    return F.isnotnull(F.try_variant_get(value, "$", f"struct<{_END}:boolean>"))
-
-
 def kind_of(value: Column | str) -> Column:
     """A variant's JSON kind: 'array', 'boolean', 'null', 'number', 'object' or 'string'."""
     kinds = {"ARRAY": "array", "BOOLEAN": "boolean", "OBJECT": "object", "STRING": "string", "VOID": "null"}

@@ -16,6 +16,16 @@ def run_hour(run: Column | str) -> Column:
     return F.substring(run, 10, 2)
 
 
+def run_folder(source: str, entity: Column | str, run: Column | str) -> Column:
+    """The folder that a run of an entity lands in."""
+    return F.concat(
+        *(F.lit(f"raw/{source}/"), entity),
+        *(F.lit("/dt="), run_day(run)),
+        *(F.lit("/hr="), run_hour(run)),
+        *(F.lit("/run="), run),
+    )
+
+
 def path_segment(path: Column | str, position: int) -> Column:
     """The segment at a position counted from 1."""
     return F.substring_index(F.substring_index(path, "/", position), "/", -1)

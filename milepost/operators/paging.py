@@ -10,11 +10,13 @@ and a long chain is never gathered in one task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.classify import first_true
-from milepost.functions.json_values import as_array, as_text, is_object, parse_value
+from milepost.functions.json_values import parse_leniently, parse_value
 from milepost.functions.text import non_empty
 from milepost.operators.joins import lookup
 from milepost.operators.layout import computed_once, fits_broadcast, spread
@@ -36,35 +38,41 @@ def is_offset_paged() -> Column:
     return F.col("resource").endswith(OFFSET_SUFFIX)
 
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Add each body as the variant `document`, which is null if the request failed or it is not JSON."""
-    return computed_once(responses, "document", F.when(F.col("status") < 400, parse_value("body")))
-
+def with_items(responses: DataFrame, fields: str) -> DataFrame:
+    """Read page bodies under a schema whose records have the given fields.
 
-def with_items(responses: DataFrame) -> DataFrame:
-    """Add `document`, the JSON path `items_path` of the page's items in it, and these `items`."""
-    items_path = first_true(
-        [
-            (is_cursor_paged(), "$.results"),
-            (as_array("document").isNotNull(), "$"),
-            (F.size(as_array("document", "$.data")) > 0, "$.data"),
-        ],
-        "$.items",
+    Adds whether the request `failed`, the page's `items` with null for those that are no object, the JSON
+    path `items_path` that they were found at, and the cursor `after` of the next page.
+    """
+    items = f"array<struct<{fields}>>"
+    envelope = {"results": items, "data": items, "items": items, "paging": "struct<next:struct<after:string>>"}
+    is_answered, is_bare = F.col("status") < 400, is_offset_paged() & F.col("body").rlike(r"\A\s*+\[")
+    bare_items = F.try_variant_get(parse_value("body"), "$", items)
+    read = computed_once(responses, "bare", F.when(is_answered & is_bare, bare_items))
+    read = computed_once(read, "envelope", F.when(is_answered & ~is_bare, parse_leniently("body", envelope)))
+    places = [
+        (is_cursor_paged(), "$.results", "envelope.results"),
+        (F.isnotnull("bare"), "$", "bare"),
+        (F.array_size("envelope.data") > 0, "$.data", "envelope.data"),
+        (F.lit(True), "$.items", "envelope.items"),
+    ]
+    return read.select(
+        *responses.columns,
+        F.expr("bare IS NULL AND envelope IS NULL AS failed"),
+        first_true((applies, F.col(column)) for applies, _, column in places).alias("items"),
+        first_true((applies, path) for applies, path, _ in places).alias("items_path"),
+        non_empty("envelope.paging.next.after").alias("after"),
     )
-    located = with_document(responses).withColumn("items_path", items_path)
-    return located.withColumn("items", F.try_variant_get("document", F.col("items_path"), "array<variant>"))
 
 
-def final_answers(responses: DataFrame, resource: str, **payload: Column) -> DataFrame:
+def final_answers(responses: DataFrame, resource: str, fields: Mapping[str, str]) -> DataFrame:
     """One row per `run` and `request_id` of a resource that is fetched id by id.
 
-    `payload` names what to keep of the final answer's `document`, and `failed` says that it has none.
+    `answer` holds the given fields of the final answer's body, and is null if the request failed.
     """
     asked = responses.where((F.col("resource") == resource) & F.isnotnull("request_id"))
-    kept = [value.alias(name) for name, value in payload.items()]
-    answers = with_document(asked).select(
-        "request_id", "run", "response_id", F.isnull("document").alias("failed"), *kept
-    )
+    answer = F.when(F.col("status") < 400, parse_leniently("body", fields))
+    answers = asked.select("request_id", "run", "response_id", answer.alias("answer"))
     return newest(answers, ["request_id", "run"]).drop("response_id")
 
 
@@ -73,19 +81,14 @@ def page_index(responses: DataFrame) -> DataFrame:
 
     `ending` is 'failed', 'empty' or 'last' if the page would stop its chain, else null.
     """
-    item_count = F.coalesce(F.array_size("items"), F.lit(0))
-    is_last = F.when(is_cursor_paged(), F.isnull(non_empty(as_text("document", "$.paging.next.after"))))
-    ending = first_true(
-        [
-            (F.isnull("document"), "failed"),
-            (item_count == 0, "empty"),
-            (is_last.otherwise(item_count < F.col("page_size")), "last"),
-        ]
-    )
-    records = F.coalesce(F.array_size(F.filter("items", is_object)), F.lit(0))
-    answer = F.struct("response_id", ending.alias("ending"), records.alias("records"), "items_path")
+    item_count = F.expr("coalesce(array_size(items), 0)")
+    is_last = F.when(is_cursor_paged(), F.isnull("after")).otherwise(item_count < F.col("page_size"))
+    ending = first_true([(F.col("failed"), "failed"), (item_count == 0, "empty"), (is_last, "last")])
+    records = F.expr("coalesce(array_size(array_compact(items)), 0) AS records")
+    answer = F.struct("response_id", ending.alias("ending"), records, "items_path")
+    paged = spread(responses.where(is_cursor_paged() | is_offset_paged()), "response_id")
     pages = (
-        with_items(spread(responses.where(is_cursor_paged() | is_offset_paged()), "response_id"))
+        with_items(paged, "id string")
         .select(*CHAIN, "page_no", answer.alias("answer"))
         .groupBy(*CHAIN, "page_no")
         .agg(F.max("answer").alias("answer"), F.count("*").alias("attempts"))
@@ -93,15 +96,19 @@ def page_index(responses: DataFrame) -> DataFrame:
     return materialize(pages.select(*CHAIN, "page_no", "answer.*", "attempts"), "pages")
 
 
-def with_chain_stop(pages: DataFrame) -> DataFrame:
-    """Add to a page index each chain's `stop_page` and `stop_reason`, and whether the page `is_valid`."""
-    stops = (
+def chain_stops(pages: DataFrame) -> DataFrame:
+    """The `stop_page` and `stop_reason` of each chain of a page index that has stopped."""
+    return (
         pages.where("ending IS NOT NULL")
         .groupBy(*CHAIN)
         .agg(F.min("page_no").alias("stop_page"), F.min_by("ending", "page_no").alias("stop_reason"))
     )
+
+
+def with_chain_stop(pages: DataFrame) -> DataFrame:
+    """Add to a page index each chain's `stop_page` and `stop_reason`, and whether the page `is_valid`."""
     is_valid = "stop_page IS NULL OR page_no < stop_page OR (page_no = stop_page AND stop_reason = 'last')"
-    return lookup(pages, stops, CHAIN, row_key="page_no").withColumn("is_valid", F.expr(is_valid))
+    return lookup(pages, chain_stops(pages), CHAIN, row_key="page_no").withColumn("is_valid", F.expr(is_valid))
 
 
 def chain_outcomes(pages: DataFrame) -> DataFrame:
@@ -128,9 +135,8 @@ def valid_pages(responses: DataFrame, pages: DataFrame) -> DataFrame:
 
 def page_records(responses: DataFrame, fields: str) -> DataFrame:
     """One row per record on a valid page, with its `pos` there and a `record` struct of the given fields."""
-    items = F.try_variant_get(F.parse_json("body"), F.col("items_path"), f"array<struct<{fields}>>")
     return (
-        valid_pages(responses, page_index(responses))
-        .select(*CHAIN, "response_id", F.posexplode(items).alias("pos", "record"))
+        with_items(valid_pages(responses, page_index(responses)).drop("items_path"), fields)
+        .select(*CHAIN, "response_id", F.posexplode("items").alias("pos", "record"))
         .where("record IS NOT NULL")
     )

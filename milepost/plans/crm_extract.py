@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from milepost.entities import CRM_COMPANIES, CRM_DEALS, TEXT, ddl
 from milepost.functions.classify import first_true
-from milepost.functions.json_values import as_text
 from milepost.functions.text import non_empty, record_url
 from milepost.functions.times import days, parse_close_date, run_time
 from milepost.operators.joins import lookup
@@ -81,9 +80,9 @@ def qualification_funnel(screened: DataFrame, responses: DataFrame) -> DataFrame
 
 def deal_records(screened: DataFrame, responses: DataFrame, settings: CrmSettings = CrmSettings()) -> DataFrame:
     """The kept deals, each with the first company it is associated with and links to both."""
-    first_company = non_empty(as_text("document", "$.results[0].toObjectId"))
-    answers = final_answers(responses, "associations", company_id=first_company)
-    companies = answers.selectExpr("run", "request_id AS id", "company_id")
+    answers = final_answers(responses, "associations", {"results": "array<struct<toObjectId:string>>"})
+    first_company = non_empty(F.get("answer.results.toObjectId", 0))
+    companies = answers.select("run", F.col("request_id").alias("id"), first_company.alias("company_id"))
     kept = screened.where("verdict = 'kept'")
     return lookup(kept, companies, ["id", "run"], row_key=["response_id", "pos"]).select(
         "run",
@@ -97,15 +96,15 @@ def deal_records(screened: DataFrame, responses: DataFrame, settings: CrmSetting
 
 def company_fetches(deals: DataFrame, responses: DataFrame, settings: CrmSettings = CrmSettings()) -> DataFrame:
     """Each company that a run's deals refer to, under the id it was asked for, and whether it was `fetched`."""
-    shape = f"struct<{ddl(dict.fromkeys(COMPANY_PROPERTIES, TEXT))}>"
-    answers = final_answers(responses, "companies", properties=F.try_variant_get("document", "$.properties", shape))
+    properties = ddl(dict.fromkeys(COMPANY_PROPERTIES, TEXT))
+    answers = final_answers(responses, "companies", {"properties": f"struct<{properties}>"})
     wanted = deals.where("company_id IS NOT NULL").selectExpr("company_id AS request_id", "run").distinct()
     return wanted.join(answers, ["request_id", "run"], "left").select(
         "run",
         F.col("request_id").alias("id"),
         record_url(settings.link_base, COMPANY_TYPE, "request_id").alias("company_url"),
-        "properties.*",
-        F.expr("failed IS FALSE AS fetched"),
+        "answer.properties.*",
+        F.isnotnull("answer").alias("fetched"),
     )
 
 

@@ -22,6 +22,10 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # The JVM never compiles a longer method to machine code, and parsing wide records generates some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Once every partition of a join's small side is measured to be under this, the large side is not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task that writes to a few run folders keeps a file open in each, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # No streaming job may drop a late row, so state is never evicted and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,33 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.session import concurrently
-from milepost.sources.landing import (
-    DATA_SUFFIX,
-    GZIP_TEXT,
-    GZIP_TEXT_SUFFIX,
-    LINES_PER_FILE,
-    MARKER,
-    LandingZone,
-)
+from milepost.sources.landing import DATA_SUFFIX, LINES_PER_FILE, MARKER, LandingZone, StagedFile
 
 _CONTINUED = ".continued-"
 
 
-@dataclass(frozen=True)
-class StagedFile:
-    """A restored file that waits out of the readers' sight, and the path that it belongs at."""
-
-    staged_path: str
-    path: str
-
-
 def stage_files(archive: DataFrame, zone: LandingZone, lines_per_file: int = LINES_PER_FILE) -> list[StagedFile]:
     """Write the archived files, gzipped and with their lines in order, to a hidden folder of the zone.
 
@@ -39,28 +22,20 @@ def stage_files(archive: DataFrame, zone: LandingZone, lines_per_file: int = LIN
     piece = F.expr(f"line_no div {lines_per_file:d}")
     suffix = F.when(F.col("file_path").endswith(DATA_SUFFIX), DATA_SUFFIX).otherwise("")
     continuation = F.concat("file_path", F.lit(_CONTINUED), piece.cast("string"), suffix)
-    staging = zone.files.make_temporary("_restoring")
-    (
-        archive.withColumn("path", F.when(piece > 0, continuation).otherwise(F.col("file_path")))
-        .repartition("path")
-        .sortWithinPartitions("path", "line_no")
-        .select("path", "line_text")
-        .write.mode("append")
-        .options(maxRecordsPerFile=0, **GZIP_TEXT)
-        .partitionBy("path")
-        .text(zone.files.locate(staging))
+    lines = (
+        archive.withColumn("place", F.when(piece > 0, continuation).otherwise(F.col("file_path")))
+        .repartition("place")
+        .sortWithinPartitions("place", "line_no")
+        .select("place", "line_text")
     )
-    return [
-        StagedFile(part, unquote(part.split("/")[1].removeprefix("path=")))
-        for part in zone.files.glob(f"{staging}/path=*/*{GZIP_TEXT_SUFFIX}")
-    ]
+    return zone.stage(lines, zone.files.make_temporary("_restoring"))
 
 
 def deliver_files(files: Sequence[StagedFile], zone: LandingZone) -> None:
     """Move staged files into place, each in one step and the markers last."""
     for markers in (False, True):
-        due = [file for file in files if file.path.endswith(f"/{MARKER}") == markers]
-        concurrently(zone.spark, lambda file: zone.files.move(file.staged_path, file.path), due)
+        due = [file for file in files if file.place.endswith(f"/{MARKER}") == markers]
+        concurrently(zone.spark, lambda file: zone.files.move(file.staged_path, file.place), due)
 
 
 def restore(archive: DataFrame, root: str | None = None) -> LandingZone:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ class Folder:
     """Lists, marks and moves files. Paths that go in and come out are relative to the folder."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._hadoop_path(str(location))
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._files.makeQualified(path)
@@ -47,8 +50,13 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted files and folders that match, including those that Spark's readers hide."""
-        start = len(self.location) + 1
-        return sorted(status.getPath().toString()[start:] for status in self._statuses(pattern))
+        statuses = self._statuses(pattern)
+        if not statuses:
+            return []
+        # Joined into one text, a listing of any length takes a single call to fetch from the JVM.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path[len(self.location) + 1 :] for path in listing.split("\0"))
 
     def find(self, below: str, name: str) -> list[str]:
         """The files and folders that match `name` at any depth under those that match `below`."""
@@ -81,6 +89,16 @@ class Folder:
         self._files.deleteOnExit(self._path(name))
         return name
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Like `make_temporary`, for a subfolder that is removed as soon as the block ends."""
+        name = self.make_temporary(prefix)
+        try:
+            yield name
+        finally:
+            self._files.delete(self._path(name), True)
+            self._files.cancelDeleteOnExit(self._path(name))
+
     def _path(self, relative: str):
         return self._hadoop_path(self.locate(relative))
 

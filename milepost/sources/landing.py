@@ -1,33 +1,37 @@
 """The landing zone: every run of every entity as gzipped JSON lines.
 
 A run's folder is raw/SOURCE/ENTITY/dt=yyyy-MM-dd/hr=HH/run=RUN. The marker file _SUCCESS, written after
-the data, commits the folder that it lies in.
+the data, commits the folder that it lies in. Landed data is never deleted here: when a run is published
+again, its earlier files are kept under _replaced/, where no reader looks.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.entities import Entity
-from milepost.functions.paths import path_segment, path_value, run_day, run_hour
+from milepost.functions.paths import path_segment, path_value, run_folder
 from milepost.session import concurrently, prepare
 from milepost.sources.folders import ANY_FILE_AGE, Folder, literal_glob
 from milepost.sources.scratch import scratch_folder
 
 MARKER = "_SUCCESS"
 DATA_SUFFIX = ".json.gz"
+REPLACED = "_replaced"
 
 # A gzip file is read by a single task, so files are kept short.
 LINES_PER_FILE = 100_000
-GZIP_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-GZIP_TEXT_SUFFIX = ".txt.gz"
 
+_GZIP_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_GZIP_TEXT_SUFFIX = ".txt.gz"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}", "lineSep": "\n"}
 
 
@@ -40,6 +44,20 @@ class LandedRun:
     folder: str
 
 
+@dataclass(frozen=True)
+class StagedFile:
+    """A written file that waits out of the readers' sight, and the place in the zone that it is meant for."""
+
+    staged_path: str
+    place: str
+
+
+def _runs_in(folders: Iterable[str]) -> list[LandedRun]:
+    """The runs of those folders that name one, oldest first."""
+    named = ((folder, re.search("run=([^/]*)", folder)) for folder in folders)
+    return sorted(LandedRun(run[1], folder.split("/")[2], folder) for folder, run in named if run)
+
+
 class LandingZone:
     """Writes and reads the runs under one root."""
 
@@ -58,29 +76,33 @@ class LandingZone:
     def write_runs(self, source: str, records: DataFrame) -> list[LandedRun]:
         """Write each JSON `record` into the folder of its `entity` and `run`, without markers.
 
-        A run that is there already, finished or not, is replaced; other runs are left alone, and nothing
-        is written for a run without records. `records` is read once per entity, so it should be cheap.
+        All entities and runs take one pass and no shuffle. A run that is there already, finished or not,
+        is replaced; other runs are left alone, and nothing is written for a run without records.
         """
-        placed = records.select("entity", run_day("run").alias("dt"), run_hour("run").alias("hr"), "run", "record")
-        landed = sorted(
-            LandedRun(run, entity, f"raw/{source}/{entity}/dt={day}/hr={hour}/run={run}")
-            for entity, day, hour, run in placed.drop("record").distinct().collect()
-        )
-
-        def write_entity(entity: str) -> None:
-            lines = placed.where(F.col("entity") == entity).drop("entity")
-            writer = lines.write.mode("overwrite").partitionBy("dt", "hr", "run")
-            writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=LINES_PER_FILE, **GZIP_TEXT)
-            writer.text(self.files.locate(f"raw/{source}/{entity}"))
 
-        def name_as_json(part: str) -> None:
-            self.files.move(part, part.removesuffix(GZIP_TEXT_SUFFIX) + DATA_SUFFIX)
-
-        concurrently(self.spark, write_entity, {run.entity for run in landed})
-        patterns = [f"{literal_glob(run.folder)}/*{GZIP_TEXT_SUFFIX}" for run in landed]
-        concurrently(self.spark, name_as_json, [part for pattern in patterns for part in self.files.glob(pattern)])
+        def move_into_place(file: StagedFile) -> None:
+            name = file.staged_path.rpartition("/")[2].removesuffix(_GZIP_TEXT_SUFFIX)
+            self.files.move(file.staged_path, f"{file.place}/{name}{DATA_SUFFIX}")
+
+        lines = records.select(run_folder(source, "entity", "run").alias("place"), "record")
+        with self.files.temporary("_publishing") as staging:
+            files = self.stage(lines, staging, LINES_PER_FILE)
+            landed = _runs_in({file.place for file in files})
+            for run in landed:
+                if self.files.matches(literal_glob(run.folder)):
+                    self.files.move(run.folder, f"{REPLACED}/{uuid.uuid4().hex}/{run.folder}")
+            concurrently(self.spark, move_into_place, files)
         return landed
 
+    def stage(self, lines: DataFrame, staging: str, lines_per_file: int = 0) -> list[StagedFile]:
+        """Write a text column as gzipped files into a hidden folder, keeping apart the rows of each `place`."""
+        writer = lines.write.mode("append").partitionBy("place")
+        writer.options(maxRecordsPerFile=lines_per_file, **_GZIP_TEXT).text(self.files.locate(staging))
+        return [
+            StagedFile(path, unquote(path.split("/")[1].removeprefix("place=")))
+            for path in self.files.glob(f"{staging}/place=*/*{_GZIP_TEXT_SUFFIX}")
+        ]
+
     def commit(self, run: LandedRun) -> None:
         self.files.touch(f"{run.folder}/{MARKER}")
 
@@ -90,8 +112,7 @@ class LandingZone:
 
     def committed_runs(self, source: str = "*", entity: str = "*") -> list[LandedRun]:
         """The committed run folders, oldest first. A run that crossed the hour has two."""
-        named = ((folder, re.search("run=([^/]*)", folder)) for folder in self.committed_folders(source, entity))
-        return sorted(LandedRun(run[1], folder.split("/")[2], folder) for folder, run in named if run)
+        return _runs_in(self.committed_folders(source, entity))
 
     def latest_committed_run(self, entity: Entity) -> list[LandedRun]:
         """The committed folders of the entity's greatest run with data, found without opening a file."""

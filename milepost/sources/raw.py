@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from milepost.entities import FLAG, INTEGER, RAW_ENTITIES, TEXT, TIME, Entity
-from milepost.functions.classify import first_true
-from milepost.functions.json_values import as_exactly, parse_object
+from milepost.entities import RAW_ENTITIES, TEXT, TIME, Entity, ddl
+from milepost.functions.json_values import parse_object
 from milepost.functions.paths import path_value
 from milepost.functions.text import is_filled
 from milepost.functions.times import parse_time
 from milepost.operators.layout import computed_once
+from milepost.session import concurrently
 from milepost.sources.archive import archived_path
 from milepost.sources.landing import LandedRun, LandingZone
 from milepost.sources.scratch import materialize
@@ -38,17 +38,22 @@ def parse_lines(lines: DataFrame, entities: Sequence[Entity] = RAW_ENTITIES) ->
     mistyped field by name.
     """
     fields = merged_fields(entities)
-    as_read = {name: TEXT if kind in (TEXT, TIME) else "variant" for name, kind in fields.items()}
-    read = computed_once(lines.where(is_filled("line_text")), "as_read", parse_object("line_text", as_read))
-    record = F.struct(*(_typed(name, kind) for name, kind in fields.items()))
+    as_declared = {name: TEXT if kind == TIME else kind for name, kind in fields.items()}
+    as_given = {name: TEXT if kind == TEXT else "variant" for name, kind in as_declared.items()}
+    times = [parse_time(f"read.`{name}`").alias(name) for name, kind in fields.items() if kind == TIME]
+
+    # Only a line that breaks the declared types is parsed a second time, to see what it holds instead.
+    parsed = computed_once(lines.where(is_filled("line_text")), "read", parse_object("line_text", as_declared))
+    parsed = computed_once(parsed, "given", F.when(F.isnull("read"), parse_object("line_text", as_given)))
+    parsed = parsed.withColumn("read", F.expr(f"coalesce(read, try_cast(given AS struct<{ddl(as_declared)}>))"))
+    parsed = computed_once(parsed, "times", F.struct(*times))
+
+    record = ", ".join(f"{'times' if kind == TIME else 'read'}.`{name}`" for name, kind in fields.items())
     checked = sorted(name for name, kind in fields.items() if kind != TEXT)
-    bad_field = first_true((_is_mistyped(name, fields[name], entities), name) for name in checked)
-    reason = "CASE WHEN as_read IS NULL THEN 'not_object' WHEN bad_field IS NOT NULL THEN 'wrong_type' END"
-    return (
-        computed_once(read, "record", record)
-        .withColumn("bad_field", bad_field.cast("string"))
-        .withColumn("reason", F.expr(reason))
-        .drop("as_read")
+    checks = " ".join(f"WHEN {_is_mistyped(name, fields[name], entities)} THEN '{name}'" for name in checked)
+    reason = "CASE WHEN read IS NULL THEN 'not_object' WHEN bad_field IS NOT NULL THEN 'wrong_type' END"
+    return parsed.withColumn("bad_field", F.expr(f"CASE {checks} END")).selectExpr(
+        *lines.columns, f"struct({record}) AS record", "bad_field", f"{reason} AS reason"
     )
 
 
@@ -62,23 +67,15 @@ def merged_fields(entities: Sequence[Entity]) -> dict[str, str]:
     return merged
 
 
-def _typed(name: str, kind: str) -> Column | str:
-    """A field in its declared type, or null if it holds another kind of value."""
-    value = f"as_read.`{name}`"
-    if kind == TEXT:
-        return value
+def _is_mistyped(name: str, kind: str, entities: Sequence[Entity]) -> str:
+    """SQL for whether a line has a value of the wrong kind in a field that its entity declares."""
     if kind == TIME:
-        return parse_time(value).alias(name)
-    if kind in (FLAG, INTEGER):
-        return as_exactly(value, kind).alias(name)
-    return F.try_variant_get(value, "$", kind).alias(name)
-
-
-def _is_mistyped(name: str, kind: str, entities: Sequence[Entity]) -> Column:
-    """Whether typing lost a value that the line gives for a field that its entity declares."""
-    given = f"as_read.`{name}` != ''" if kind == TIME else f"try_cast(as_read.`{name}` AS string) IS NOT NULL"
+        is_wrong = f"times.`{name}` IS NULL AND read.`{name}` != ''"
+    else:
+        given_kind = f"lower(substring_index(schema_of_variant(given.`{name}`), '<', 1))"
+        is_wrong = f"{given_kind} NOT IN ('void', '{kind.partition('<')[0]}')"
     declaring = ", ".join(f"'{entity.landing_name}'" for entity in entities if name in entity.fields)
-    return F.expr(f"record.`{name}` IS NULL AND {given} AND entity IN ({declaring})")
+    return f"{is_wrong} AND entity IN ({declaring})"
 
 
 def good_rows(parsed: DataFrame, entity: Entity) -> DataFrame:
@@ -123,7 +120,10 @@ def read_strictly(
 
 def register_raw_tables(zone: LandingZone, entities: Sequence[Entity] = RAW_ENTITIES) -> list[str]:
     """Offer the good lines of all runs of each entity as a view such as raw_crm_deals; returns the names."""
-    views = {f"raw_{entity.name}": entity for entity in entities}
-    for name, entity in views.items():
+
+    def register(entity: Entity) -> str:
+        name = f"raw_{entity.name}"
         good_rows(parse_lines(zone.read_entities([entity]), [entity]), entity).createOrReplaceTempView(name)
-    return list(views)
+        return name
+
+    return concurrently(zone.spark, register, entities)
