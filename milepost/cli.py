@@ -54,6 +54,7 @@ OPTIONS = {
     "--lookback-days": {"type": int, "default": CrmSettings.lookback_days, "help": "how long won deals are kept"},
     "--link-base": {"default": CrmSettings.link_base, "help": "the address under which the CRM shows records"},
     "--max-bad-lines": {"type": int, "default": MAX_BAD_LINES, "help": "the budget of bad lines per run"},
+    "--min-row-share": {"type": float, "default": 0.0, "help": "refuse to shrink a table below this share of its rows"},
     "--with-extras": {"action": "store_true", "help": "also store optional columns such as due dates"},
 }
 
@@ -79,15 +80,15 @@ def check_landing_command(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def refresh_command(spark: SparkSession, args: Arguments) -> DataFrame:
     """Refresh silver and gold from the latest committed runs of the landing zone."""
-    warehouse = Warehouse(spark, args.warehouse_dir)
-    refresh.refresh_from_landing(LandingZone(spark, args.landing_root), warehouse, args.max_bad_lines)
+    zone, warehouse = LandingZone(spark, args.landing_root), Warehouse(spark, args.warehouse_dir)
+    refresh.refresh_from_landing(zone, warehouse, args.max_bad_lines, args.min_row_share)
     return refresh.count_gold(warehouse)
 
 
 def refresh_silver_command(spark: SparkSession, args: Arguments) -> DataFrame:
     """Refresh one group of silver tables from the raw input tables."""
     raws = refresh.raw_inputs(InputTables(spark, args.data_dir), SILVER_GROUPS[args.tables])
-    stored = refresh.refresh_silver(raws, Warehouse(spark, args.warehouse_dir), args.with_extras)
+    stored = refresh.refresh_silver(raws, Warehouse(spark, args.warehouse_dir), args.with_extras, args.min_row_share)
     return refresh.account_for_rows(raws, stored)
 
 
@@ -103,6 +104,14 @@ def journey_command(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.stored_journey(Warehouse(spark, args.warehouse_dir))
 
 
+def superseded_command(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of earlier and abandoned table versions, for a retention policy to expire."""
+    warehouse = Warehouse(spark, args.warehouse_dir)
+    for table in warehouse.tables():
+        for location in warehouse.superseded(table):
+            print(location)
+
+
 def _ingested_tables(spark: SparkSession, args: Arguments) -> IngestedTables:
     return IngestedTables(spark, f"{args.warehouse_dir}/raw/ingested")
 
@@ -156,10 +165,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("extract-crm", extract_crm_command, "--data-dir --landing-root", "--run --lookback-days --link-base")
     add("extract-pm", extract_pm_command, "--data-dir --landing-root --warehouse-dir")
     add("check-landing", check_landing_command, "--landing-root", "--max-bad-lines --output")
-    add("refresh", refresh_command, "--landing-root --warehouse-dir", "--max-bad-lines")
-    add("refresh-silver", refresh_silver_command, "tables --data-dir --warehouse-dir", "--with-extras")
+    add("refresh", refresh_command, "--landing-root --warehouse-dir", "--max-bad-lines --min-row-share")
+    add("refresh-silver", refresh_silver_command, "tables --data-dir --warehouse-dir", "--with-extras --min-row-share")
     add("refresh-gold", refresh_gold_command, "--warehouse-dir")
     add("journey", journey_command, "--warehouse-dir", "--output")
+    add("superseded", superseded_command, "--warehouse-dir")
     add("ingest", ingest_command, "--landing-root --warehouse-dir --checkpoint", "--every")
     add("follow", follow_command, "--warehouse-dir --checkpoint", "--inbox --every")
     add("run", run_command, "job --data-dir", "--output --warehouse-dir --landing-root --model-dir --as-of --cutoff")

@@ -13,12 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.layout import fits_broadcast, fits_one_task
+from milepost.operators.layout import fits_broadcast, is_modest
 
 Keys = str | Sequence[str]
 
-LOOKUP_SLICE_ROWS = 200_000
-FAN_OUT_SLICE_ROWS = 2_000
+LOOKUP_SLICE_ROWS = 5_000
+FAN_OUT_SLICE_ROWS = 500
+MAX_SLICES_PER_KEY = 50_000
 # Bounds the broadcast list of sliced keys. A key outside it holds at most 1/10,000 of the work and is
 # joined unsliced, so the bound never affects the result.
 MAX_SLICED_KEYS = 10_000
@@ -31,23 +32,26 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Keys, *, row_key: Keys) -> DataFrame:
     """Left join to a dimension with one row per key. `row_key` tells the facts of one key apart."""
-    return enrich(facts, [(dimension, on)], row_key=row_key)
+    return _look_up_each(facts, [(dimension, on)], row_key)
 
 
 def enrich(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, Keys]], *, row_key: Keys) -> DataFrame:
-    """`lookup` in several dimensions, each by columns that `facts` has from the start."""
-    joined = facts
+    """`lookup` in several dimensions, each by columns that `facts` has from the start.
+
+    The facts are shuffled once at most. Where several dimensions are too large to broadcast, these are
+    joined to the distinct combinations of their keys, and each fact then looks up its combination.
+    """
+    small, large = [], []
     for dimension, on in dimensions:
-        keys = _as_list(on)
-        if fits_broadcast(dimension):
-            joined = joined.join(F.broadcast(dimension), keys, "left")
-        elif _as_list(row_key) == keys or fits_one_task(facts):
-            joined = joined.join(dimension, keys, "left")
-        else:
-            sizes = facts.groupBy(*keys).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
-            slices = _slice_counts(sizes, keys, LOOKUP_SLICE_ROWS)
-            joined = _sliced_left_join(joined, dimension, keys, slices, _as_list(row_key), keys)
-    return joined
+        (small if fits_broadcast(dimension) else large).append((dimension, on))
+    if len(large) < 2 or is_modest(facts):
+        return _look_up_each(facts, large + small, row_key)
+
+    keys = list(dict.fromkeys(key for _, on in large for key in _as_list(on)))
+    combinations = _look_up_each(facts.select(*keys).distinct(), large, keys)
+    described = combinations.withColumn("_keys", F.struct(*keys)).drop(*keys)
+    keyed = facts.withColumn("_keys", F.struct(*keys))
+    return _look_up_each(keyed, [(described, "_keys"), *small], row_key).drop("_keys")
 
 
 def only_known(facts: DataFrame, known: DataFrame, on: Keys, *, row_key: Keys) -> DataFrame:
@@ -61,7 +65,7 @@ def fan_out(left: DataFrame, right: DataFrame, on: Keys, *, left_key: Keys, righ
     keys = _as_list(on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, "left")
-    if fits_one_task(left) and fits_one_task(right):
+    if is_modest(left) and is_modest(right):
         return left.join(right, keys, "left")
     sides = union_all([left.selectExpr(*keys, "1 AS on_left"), right.dropna(subset=keys).select(*keys)])
     sizes = sides.groupBy(*keys).agg(
@@ -86,6 +90,21 @@ def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _look_up_each(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, Keys]], row_key: Keys) -> DataFrame:
+    joined = facts
+    for dimension, on in dimensions:
+        keys = _as_list(on)
+        if fits_broadcast(dimension):
+            joined = joined.join(F.broadcast(dimension), keys, "left")
+        elif _as_list(row_key) == keys or is_modest(facts):
+            joined = joined.join(dimension, keys, "left")
+        else:
+            sizes = facts.groupBy(*keys).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
+            slices = _slice_counts(sizes, keys, LOOKUP_SLICE_ROWS)
+            joined = _sliced_left_join(joined, dimension, keys, slices, _as_list(row_key), keys)
+    return joined
+
+
 def _slice_counts(sizes: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
     """How many slices each side of the heaviest keys is cut into."""
     heaviest = (
@@ -93,11 +112,11 @@ def _slice_counts(sizes: DataFrame, keys: list[str], slice_rows: int) -> DataFra
         .orderBy(F.expr("(left_rows + 1D) * (right_rows + 1D)").desc(), *keys)
         .limit(MAX_SLICED_KEYS)
     )
-    return heaviest.select(
-        F.struct(*keys).alias("_sliced_key"),
-        F.ceil(F.col("left_rows") / slice_rows).alias("_left_slices"),
-        F.ceil(F.col("right_rows") / slice_rows).alias("_right_slices"),
+    counts = (
+        f"least(ceil({side}_rows / {slice_rows:d}), {MAX_SLICES_PER_KEY:d}) AS _{side}_slices"
+        for side in ("left", "right")
     )
+    return heaviest.select(F.struct(*keys).alias("_sliced_key"), *map(F.expr, counts))
 
 
 def _sliced_left_join(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# With Spark's default threshold this makes 120 MB, about what a single scan task is given anyway.
+MODEST_BROADCAST_MULTIPLE = 12
+
 
 def _input_bytes(rows: DataFrame) -> int:
     """The stored size of everything a DataFrame reads. An input of unknown size counts as enormous."""
@@ -24,9 +27,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all that `rows` is made from is no more than Spark gives to a single scan task."""
-    return _input_bytes(rows) <= _settings(rows).filesMaxPartitionBytes()
+def is_modest(rows: DataFrame) -> bool:
+    """Whether `rows` is made from so little that finding its hot keys would cost more than they do."""
+    return _input_bytes(rows) <= MODEST_BROADCAST_MULTIPLE * _settings(rows).autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join's side for broadcasting if it `fits_broadcast`; a larger one is shuffled as usual."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread(rows: DataFrame, *row_key: str) -> DataFrame:
@@ -60,6 +68,6 @@ def without_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct_rows, rows.schema)
 
 
-def text_table(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
-    """A one-column table of a few known texts, such as table or folder names."""
-    return spark.createDataFrame(pa.table({column: pa.array(values, pa.string())}))
+def text_table(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
+    """A table of a few known texts, such as the names of tables."""
+    return spark.createDataFrame(pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()}))

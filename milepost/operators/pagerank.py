@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import LOOKUP_SLICE_ROWS, lookup, union_all
-from milepost.operators.layout import fits_broadcast
+from milepost.operators.layout import broadcast_if_small
 from milepost.sources.scratch import materialize
 
 STEPS_PER_CYCLE = 8
@@ -42,8 +42,7 @@ def pagerank(
     """
     flows = materialize(_flows(nodes, edges, damping, slice_rows), "rank-flows")
     scores = flows.where("own_slices > 0").selectExpr("target AS node", "own_slices AS slices", "1D AS score_0")
-    if fits_broadcast(flows):
-        flows = F.broadcast(flows)
+    flows = broadcast_if_small(flows)
     for _ in range(MAX_CYCLES):
         for done in range(STEPS_PER_CYCLE):
             scores = _step(scores, flows, done)

@@ -43,7 +43,9 @@ def similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) ->
         .select("probe", "target", "probe_size", "target_size")
         .distinct()
     )
-    both_sets = [(texts.selectExpr(f"digest AS {side}", f"grams AS {side}_grams"), side) for side in ("probe", "target")]
+    both_sets = [
+        (texts.selectExpr(f"digest AS {side}", f"grams AS {side}_grams"), side) for side in ("probe", "target")
+    ]
     matches = (
         enrich(candidates, both_sets, row_key=["probe", "target"])
         .withColumn("shared", F.size(F.array_intersect("probe_grams", "target_grams")))

@@ -11,17 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How many consecutive runs of a record one aggregate puts side by side.
+RUNS_PER_BLOCK = 6
+
+
+def _deciding_columns(rows: DataFrame, keys: Sequence[str], wanted: Sequence[str]) -> list[str]:
+    """The columns besides the keys, up to the last one wanted. Later ones cannot change the answer."""
+    order = [name for name in rows.columns if name not in keys]
+    while order and order[-1] not in wanted:
+        order.pop()
+    return order
+
 
 def newest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """The greatest row per key, comparing the other columns from left to right with null lowest.
 
     This is an aggregate, so copies collapse before the shuffle however many there are. Columns after
-    the last one asked for cannot change the answer and are not read.
+    the last one asked for are not read.
     """
     columns = list(columns or rows.columns)
-    order = [name for name in rows.columns if name not in keys]
-    while order and order[-1] not in columns:
-        order.pop()
+    order = _deciding_columns(rows, keys, columns)
     if not order:
         return rows.select(*keys).distinct().select(*columns)
     greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("newest"))
@@ -67,13 +76,39 @@ def all_snapshots(raw: DataFrame, *columns: str) -> DataFrame:
     return newest(live(raw), ["id", "run"], columns)
 
 
-def run_sequence(raw: DataFrame) -> DataFrame:
-    """A table's runs, each with its `previous_run` and `next_run`.
+def kept_runs(raw: DataFrame) -> Column:
+    """The ids of a table's runs in order, as a scalar subquery.
 
     The schedule and the retention period set the number of runs; the volume of data does not.
     """
+    return raw.select("run").distinct().agg(F.sort_array(F.collect_list("run"))).scalar()
+
+
+def consecutive_snapshots(raw: DataFrame, columns: Sequence[str], runs_per_block: int = RUNS_PER_BLOCK) -> DataFrame:
+    """Each record's `columns` in a `run` as the struct `now`, and in the `previous_run` as `before`.
+
+    A struct is null where the run's snapshot lacks the record, and there is no row where both are. A
+    single aggregate deduplicates a block of runs and seats them side by side, so rows are shuffled once
+    and not a second time for a window. A block's last run also takes seat 0 of the next block.
+    """
+    runs, order = kept_runs(raw), _deciding_columns(raw, ["id", "run"], columns)
+    tie_breakers = [name for name in order if name not in columns]
+
+    def snapshot_at(seat: int) -> Column:
+        row = F.expr(f"max(row) FILTER (WHERE place = block * {runs_per_block:d} + {seat})")
+        return (row.dropFields(*tie_breakers) if tie_breakers else row).alias(f"seat_{seat}")
+
+    blocks = f"sequence((place - 1) div {runs_per_block:d}, place div {runs_per_block:d})"
+    neighbours = ", ".join(f"{seat}, seat_{seat}, seat_{seat + 1}" for seat in range(runs_per_block))
+    index = F.expr(f"int(block * {runs_per_block:d} + seat)")
     return (
-        raw.agg(F.sort_array(F.collect_set("run")).alias("runs"))
-        .selectExpr("runs", "posexplode(runs) AS (place, run)")
-        .selectExpr("run", "get(runs, place - 1) AS previous_run", "get(runs, place + 1) AS next_run")
+        live(raw)
+        .select("id", F.array_position(runs, F.col("run")).alias("place"), F.struct(*order).alias("row"))
+        .selectExpr("*", f"explode({blocks}) AS block")
+        .groupBy("id", "block")
+        .agg(*map(snapshot_at, range(runs_per_block + 1)))
+        .selectExpr("id", "block", f"stack({runs_per_block:d}, {neighbours}) AS (seat, before, now)")
+        .where("before IS NOT NULL OR now IS NOT NULL")
+        .select("id", F.get(runs, index).alias("run"), F.get(runs, index - 1).alias("previous_run"), "before", "now")
+        .where("run IS NOT NULL")
     )

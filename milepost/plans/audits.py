@@ -83,7 +83,7 @@ def count_orphans(raws: Mapping[Entity, DataFrame]) -> DataFrame:
             F.expr("count_if(is_orphan) AS orphan_values"),
         )
     )
-    names = text_table(counts.sparkSession, "relation", [relation.name for relation in RELATIONS])
+    names = text_table(counts.sparkSession, relation=[relation.name for relation in RELATIONS])
     return names.join(counts, "relation", "left").fillna(0)
 
 

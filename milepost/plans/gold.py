@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.classify import customer_stage, milestone_status, size_cohort
-from milepost.operators.joins import enrich, fan_out, reconcile, union_all
+from milepost.operators.joins import enrich, fan_out, only_known, reconcile, union_all
 from milepost.plans import silver
 from milepost.plans.milestones import with_milestone_type
 from milepost.sources.tables import InputTables
@@ -92,10 +92,10 @@ def dim_customers(crm_companies: DataFrame, pm_companies: DataFrame) -> DataFram
     return match_companies(crm_companies, pm_companies).select(*CUSTOMER_COLUMNS)
 
 
-def linked_companies(customers: DataFrame, *columns: str) -> DataFrame:
-    """The customers that both systems know, as `pm_company_id`, `crm_company_id` and further columns."""
+def company_links(customers: DataFrame) -> DataFrame:
+    """The `pm_company_id` and `crm_company_id` of the customers that both systems know."""
     known_to_both = customers.where("pm_company_id IS NOT NULL AND crm_company_id IS NOT NULL")
-    return known_to_both.select("pm_company_id", "crm_company_id", *columns)
+    return known_to_both.select("pm_company_id", "crm_company_id")
 
 
 def with_cohort(deals: DataFrame) -> DataFrame:
@@ -152,6 +152,13 @@ def load_customers(tables: InputTables) -> DataFrame:
     )
 
 
+def load_company_links(tables: InputTables) -> DataFrame:
+    """`company_links` computed from the ids in the input tables alone, without building the dimension."""
+    pm_companies = silver.PM_COMPANIES.load(tables, "pm_company_id", "crm_company_id")
+    crm_companies = silver.CRM_COMPANIES.load(tables, "crm_company_id")
+    return only_known(pm_companies, crm_companies, "crm_company_id", row_key="pm_company_id")
+
+
 def load_task_dimensions(tables: InputTables, customers: DataFrame) -> dict[str, DataFrame]:
     """`task_dimensions` with staff, statuses and types computed from the input tables."""
     lookups = (table.load(tables) for table in (silver.USERS, silver.TASK_STATUSES, silver.TASK_TYPES))

@@ -1,8 +1,7 @@
 """The history that full refreshes lose, recovered from the snapshots of all kept runs.
 
 Windows here are per record and run over snapshots, which hold one row per record and run. So a window
-is never longer than the number of runs, however many raw copies a record has. The only tables that are
-broadcast have one row per run.
+is never longer than the number of runs, however many raw copies a record has.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from milepost.entities import CRM_DEALS, PM_TASKS
 from milepost.functions.classify import STATUS_DATES, implementation_status, presence
 from milepost.operators.joins import enrich, union_all
-from milepost.operators.snapshots import all_snapshots, run_sequence
+from milepost.operators.layout import broadcast_if_small
+from milepost.operators.snapshots import consecutive_snapshots
 from milepost.plans import silver
 from milepost.plans.milestones import milestone_dates, with_milestone_type
 from milepost.plans.refresh import raw_inputs
@@ -28,50 +28,36 @@ DEAL_HISTORY_TABLE = "silver/crm_deal_history"
 TRACKED_DEAL_COLUMNS = ("company_id", "closedate", "amount", "daily_routes")
 
 
-def _with_neighbours(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each snapshot row as the struct `now`, with the same record's row in the run before as `before`."""
-    rows = all_snapshots(raw, "id", "run", *columns).select("id", "run", F.struct(*columns).alias("now"))
-    by_run = Window.partitionBy("id").orderBy("run")
-    return rows.join(F.broadcast(run_sequence(raw)), "run").withColumns(
-        {
-            "before": F.when(F.lag("run").over(by_run) == F.col("previous_run"), F.lag("now").over(by_run)),
-            "is_gone_next": ~F.lead("run").over(by_run).eqNullSafe(F.col("next_run")),
-        }
-    )
+def _changes(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The runs in which a record appeared, vanished or took other values."""
+    return consecutive_snapshots(raw, columns).where("now IS DISTINCT FROM before")
 
 
 def change_feed(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per run and id, whether the record was added, removed or changed in `columns` since the run before."""
     differing = ", ".join(f"if(now.`{name}` <=> before.`{name}`, NULL, '{name}')" for name in columns)
-    arrival = F.struct(
-        "run",
-        "previous_run",
-        F.expr("CASE WHEN before IS NULL THEN 'added' WHEN differing != '' THEN 'changed' END AS change_kind"),
-        F.expr("if(before IS NULL, NULL, differing) AS changed_columns"),
-    )
-    departure = F.struct(
-        F.col("next_run").alias("run"),
-        F.col("run").alias("previous_run"),
-        F.expr("if(is_gone_next, 'removed', NULL) AS change_kind"),
-        F.expr("CAST(NULL AS string) AS changed_columns"),
-    )
     return (
-        _with_neighbours(raw, columns)
-        .withColumn("differing", F.expr(f"concat_ws(',', {differing})"))
-        .select("id", F.inline(F.array(arrival, departure)))
-        .where("change_kind IS NOT NULL AND previous_run IS NOT NULL")
+        _changes(raw, columns)
+        .where("previous_run IS NOT NULL")
+        .selectExpr(
+            "run",
+            "id",
+            "previous_run",
+            "CASE WHEN before IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
+            f"if(before IS NULL OR now IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
+        )
     )
 
 
 def version_history(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per id and longest stretch of consecutive runs in which `columns` kept their values."""
     by_run = Window.partitionBy("id").orderBy("run")
+    values = [f"now.`{name}`" for name in columns]
     return (
-        _with_neighbours(raw, columns)
-        .withColumn("version_no", F.count_if(F.expr("NOT now <=> before")).over(by_run))
-        .groupBy("id", "version_no", "now")
-        .agg(F.min("run").alias("from_run"), F.max_by("next_run", "run").alias("to_run"))
-        .selectExpr("id", "version_no", "from_run", "to_run", "to_run IS NULL AS is_current", "now.*")
+        _changes(raw, columns)
+        .withColumns({"version_no": F.count("now").over(by_run), "to_run": F.lead("run").over(by_run)})
+        .where("now IS NOT NULL")
+        .selectExpr("id", "version_no", "run AS from_run", "to_run", "to_run IS NULL AS is_current", *values)
     )
 
 
@@ -103,7 +89,8 @@ def _runs_in_force(raws: Mapping[SilverTable, DataFrame]) -> DataFrame:
     """For each task run, as `as_of_run`, a column per table with its greatest run up to then."""
     runs = union_all(raw.select("run", F.lit(table.entity.name).alias("name")) for table, raw in raws.items())
     names = [table.entity.name for table in raws]
-    listed = runs.distinct().agg(*(F.expr(f"collect_set(run) FILTER (WHERE name = '{name}') AS {name}") for name in names))
+    run_lists = [F.expr(f"collect_list(run) FILTER (WHERE name = '{name}') AS {name}") for name in names]
+    listed = runs.distinct().agg(*run_lists)
     return listed.withColumn("as_of_run", F.explode(PM_TASKS.name)).selectExpr(
         "as_of_run", *(f"array_max(filter({name}, run -> run <= as_of_run)) AS {name}" for name in names)
     )
@@ -119,7 +106,7 @@ def status_history(raws: Mapping[SilverTable, DataFrame]) -> DataFrame:
 
     def as_of(table: SilverTable, *columns: str) -> DataFrame:
         runs = in_force.select("as_of_run", F.col(table.entity.name).alias("run"))
-        return table.per_run(raws[table], *columns).join(F.broadcast(runs), "run").drop("run")
+        return table.per_run(raws[table], *columns).join(broadcast_if_small(runs), "run").drop("run")
 
     customer, company = ["crm_company_id", "as_of_run"], ["pm_company_id", "as_of_run"]
     tasks = with_milestone_type(as_of(silver.TASKS, "pm_company_id", "task_title", "completed_at"))
@@ -149,8 +136,7 @@ def status_history(raws: Mapping[SilverTable, DataFrame]) -> DataFrame:
 def task_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed derived from full snapshots: the tasks added, changed or removed from run to run."""
     compared = [name for name in PM_TASKS.fields if name not in ("id", "updated_at", "is_archived")]
-    changes = change_feed(InputTables(spark, data_dir).raw(PM_TASKS), compared)
-    return changes.selectExpr("run", "id AS task_id", "previous_run", "change_kind", "changed_columns")
+    return change_feed(InputTables(spark, data_dir).raw(PM_TASKS), compared).withColumnRenamed("id", "task_id")
 
 
 def deal_version_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

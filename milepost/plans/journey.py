@@ -33,11 +33,10 @@ JOURNEY_COLUMNS = (
 
 
 def company_progress(
-    customers: DataFrame, milestone_facts: DataFrame, dates: Mapping[str, str] = MILESTONE_DATES
+    links: DataFrame, milestone_facts: DataFrame, dates: Mapping[str, str] = MILESTONE_DATES
 ) -> DataFrame:
-    """One row per customer that both systems know, with its milestone dates."""
-    reached = milestone_dates(milestone_facts, dates=dates)
-    return lookup(gold.linked_companies(customers), reached, "pm_company_id", row_key="pm_company_id")
+    """Each of the `company_links` with its milestone dates."""
+    return lookup(links, milestone_dates(milestone_facts, dates=dates), "pm_company_id", row_key="pm_company_id")
 
 
 def with_progress(deals: DataFrame, companies: DataFrame, row_key: Keys = "deal_id") -> DataFrame:
@@ -57,7 +56,7 @@ def journey_summary(deal_facts: DataFrame, customers: DataFrame, milestone_facts
     The deal fact already has a row per PM company, so k of them on one CRM company give a deal k times
     k rows here. Count and average over `onboardings` instead.
     """
-    companies = company_progress(customers, milestone_facts)
+    companies = company_progress(gold.company_links(customers), milestone_facts)
     return with_progress(deal_facts, companies, row_key=["deal_id", "customer_name"]).select(*JOURNEY_COLUMNS)
 
 
@@ -66,11 +65,11 @@ def onboardings(deals: DataFrame, companies: DataFrame) -> DataFrame:
     return with_progress(gold.with_cohort(deals), companies).select(*ONBOARDING_COLUMNS)
 
 
-def handoff_lags(deals: DataFrame, customers: DataFrame, milestone_facts: DataFrame) -> DataFrame:
+def handoff_lags(deals: DataFrame, links: DataFrame, milestone_facts: DataFrame) -> DataFrame:
     """Per onboarding, the days from the sale to the sales handoff and on to the first word to the customer."""
     dates = {**MILESTONE_DATES, "Sales Handoff": "sales_handoff_date"}
     first_contact = F.least("welcome_email_date", "welcome_call_date")
-    return with_progress(deals, company_progress(customers, milestone_facts, dates)).select(
+    return with_progress(deals, company_progress(links, milestone_facts, dates)).select(
         "deal_id",
         "pm_company_id",
         "close_date",
@@ -98,7 +97,7 @@ def load_deal_figures(tables: InputTables) -> DataFrame:
 
 
 def load_company_progress(tables: InputTables) -> DataFrame:
-    return company_progress(gold.load_customers(tables), load_milestone_tasks(tables))
+    return company_progress(gold.load_company_links(tables), load_milestone_tasks(tables))
 
 
 def customer_journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +117,12 @@ def customer_onboardings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_handoff_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long customers wait between sales and onboarding, by the one milestone the journey leaves out."""
     tables = InputTables(spark, data_dir)
-    return handoff_lags(load_deal_figures(tables), gold.load_customers(tables), load_milestone_tasks(tables))
+    return handoff_lags(load_deal_figures(tables), gold.load_company_links(tables), load_milestone_tasks(tables))
 
 
 def company_milestone_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest completion of the nine milestones, side by side."""
     tables = InputTables(spark, data_dir)
     dates = milestone_dates(load_milestone_tasks(tables))
-    companies = gold.linked_companies(gold.load_customers(tables))
-    linked = lookup(dates, companies, "pm_company_id", row_key="pm_company_id")
+    linked = lookup(dates, gold.load_company_links(tables), "pm_company_id", row_key="pm_company_id")
     return linked.select("pm_company_id", "crm_company_id", *MILESTONE_DATES.values())

@@ -64,11 +64,11 @@ def step_durations(dates: DataFrame) -> DataFrame:
     return means.join(medians.withColumnRenamed("median", "median_hours"), kind)
 
 
-def attribute_to_deals(typed_tasks: DataFrame, customers: DataFrame, deals: DataFrame) -> DataFrame:
+def attribute_to_deals(typed_tasks: DataFrame, links: DataFrame, deals: DataFrame) -> DataFrame:
     """Per deal and milestone type, the completed tasks for which it was the customer's latest deal."""
     completed = milestones_only(typed_tasks).where("completed_at IS NOT NULL")
     completions = (
-        lookup(completed, gold.linked_companies(customers), "pm_company_id", row_key="task_id")
+        lookup(completed, links, "pm_company_id", row_key="task_id")
         .where("crm_company_id IS NOT NULL")
         .groupBy("crm_company_id", F.col("completed_at").alias("time"), "milestone_type")
         .count()
@@ -102,6 +102,6 @@ def deal_milestone_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     return attribute_to_deals(
         load_typed_tasks(tables, "task_id", "pm_company_id", "completed_at"),
-        gold.load_customers(tables),
+        gold.load_company_links(tables),
         silver.DEALS.load(tables, "deal_id", "crm_company_id", "close_date"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.text import non_empty, strip
 from milepost.operators.components import connected_components
 from milepost.operators.joins import lookup, only_known, union_all
+from milepost.operators.layout import computed_once
 from milepost.operators.pagerank import pagerank
 from milepost.operators.similarity import similarity_join
 from milepost.plans import silver
@@ -42,20 +43,27 @@ def identity_clusters(crm_companies: DataFrame, pm_companies: DataFrame, contact
 
 
 def list_groups(lists: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Every list with its group of lists that are tied together by tasks naming several of them."""
-    named = F.expr("array_distinct(array_compact(flatten(array_compact(array(list_ids, foreign_list_ids)))))")
+    """Every list with its group of lists that are tied together by tasks naming several of them.
+
+    All tasks that name the same lists make one tie, so the graph does not grow with the number of tasks.
+    """
+    named = "sort_array(array_distinct(array_compact(flatten(array_compact(array(list_ids, foreign_list_ids))))))"
     mentions = (
-        tasks.select("task_id", named.alias("named"))
-        .selectExpr("task_id", "explode(if(size(named) > 1, named, NULL)) AS list_id")
+        computed_once(tasks, "named", F.expr(named))
+        .where("size(named) > 1")
+        .select("named")
+        .distinct()
+        .withColumn("tie", F.sha2(F.to_json("named"), 224))
+        .select("tie", F.explode("named").alias("list_id"))
     )
-    ties = only_known(mentions, lists, "list_id", row_key="task_id")
+    ties = only_known(mentions, lists, "list_id", row_key="tie")
     figures = (
         F.min("list_id").alias("group_id"),
         F.count("*").alias("group_lists"),
         F.count_distinct("project_id").alias("group_projects"),
     )
     nodes = lists.select("list_id", "project_id", _node("list", "list_id").alias("node"))
-    edges = _edges(ties, _node("list", "list_id"), _node("task", "task_id"))
+    edges = _edges(ties, _node("list", "list_id"), _node("tie", "tie"))
     return connected_components(nodes, edges, *figures).drop("project_id", "node")
 
 
@@ -103,7 +111,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_list_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of project lists that share tasks and so must be planned together."""
     tables = InputTables(spark, data_dir)
-    tasks = silver.TASKS.load(tables, "task_id", "list_ids", "foreign_list_ids")
+    tasks = silver.TASKS.load(tables, "list_ids", "foreign_list_ids")
     return list_groups(silver.LISTS.load(tables, "list_id", "project_id"), tasks)
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from milepost.functions.classify import MILESTONE_DATES, STATUS_DATES, implementation_status, is_overdue, presence
 from milepost.functions.times import REPORT_TIME, days, days_between, period_start
 from milepost.operators.joins import fan_out, lookup
-from milepost.plans import gold, silver
-from milepost.plans.journey import load_company_progress, load_deal_figures, onboardings
+from milepost.plans import gold
+from milepost.plans.journey import company_progress, load_company_progress, load_deal_figures, with_progress
 from milepost.plans.marts import EXPECTED_GOLIVE_DAYS
+from milepost.plans.milestones import load_typed_tasks
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import InputTables
 
@@ -188,13 +189,28 @@ def slowest_golives(deals: DataFrame, companies: DataFrame, top: int = 10) -> Da
 def stalled(
     deals: DataFrame, companies: DataFrame, tasks: DataFrame, as_of: datetime, max_idle_days: int = MAX_IDLE_DAYS
 ) -> DataFrame:
-    """The onboardings that are not live and have been idle for too long, with their overdue tasks."""
+    """The onboardings that are not live and have been idle for too long, with their overdue tasks.
+
+    A customer's companies that are live or moving shrink to one row before they meet its deals, so the
+    work grows with the onboardings listed and not with all of them.
+    """
+
+    def is_recent(time: Column | str) -> Column:
+        return (days_between(time, F.lit(as_of)) <= max_idle_days).eqNullSafe(True)
+
+    is_live = F.expr("golive_date IS NOT NULL OR cs_handoff_date IS NOT NULL")
+    is_waiting = ~is_live & ~is_recent(F.greatest(*MILESTONE_DATES.values()))
+    waiting = F.when(is_waiting, F.struct("pm_company_id", *MILESTONE_DATES.values()))
+    candidates = (
+        companies.select("crm_company_id", waiting.alias("waiting"))
+        .distinct()
+        .selectExpr("crm_company_id", "waiting IS NULL AS is_live_or_moving", "waiting.*")
+    )
     idle = (
-        onboardings(deals, companies)
-        .where(has_reached("Pending Start") & ~has_reached("Go Live Complete"))
+        with_progress(deals.where(~is_recent("close_date")), candidates)
+        .where(has_reached("Pending Start") & F.expr("is_live_or_moving IS NOT TRUE"))
         .withColumn("last_progress_at", F.greatest("close_date", *MILESTONE_DATES.values()))
         .withColumn("idle_days", days_between("last_progress_at", F.lit(as_of)))
-        .where(F.col("idle_days") > max_idle_days)
     )
     overdue = tasks.where(is_overdue("completed_at", "due_date", as_of)).groupBy("pm_company_id").count()
     return lookup(idle, overdue, "pm_company_id", row_key="deal_id").selectExpr(
@@ -260,8 +276,8 @@ def slowest_golives_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def stalled_implementations(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Sold customers that are not live and have reached no milestone for over 30 days."""
     tables = InputTables(spark, data_dir)
-    tasks = silver.TASKS.load(tables, "pm_company_id", "completed_at", "due_date")
-    return stalled(*_load_both_sides(tables), tasks, as_of)
+    tasks = load_typed_tasks(tables, "pm_company_id", "completed_at", "due_date")
+    return stalled(load_deal_figures(tables), company_progress(gold.load_company_links(tables), tasks), tasks, as_of)
 
 
 def bookings_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,10 @@ class Warehouse:
         self.location = self._folder.location
         self._written_schemas: dict[str, StructType] = {}
 
+    def tables(self) -> list[str]:
+        """The names of all tables that have a version, released or not."""
+        return sorted({path.rpartition("/")[0] for path in self._folder.glob("*/*/[0-9]*")})
+
     def versions(self, *tables: str) -> dict[str, str]:
         """The current versions, as of one moment, of those tables that exist."""
         released = self._names_in(_RELEASES)

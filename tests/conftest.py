@@ -57,7 +57,6 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths of huge ones: no broadcasts, many partitions and sliced keys."""
-    monkeypatch.setattr(joins, "fits_one_task", lambda rows: False)
     monkeypatch.setattr(joins, "LOOKUP_SLICE_ROWS", 5)
     monkeypatch.setattr(joins, "FAN_OUT_SLICE_ROWS", 2)
     with settings(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -72,6 +74,7 @@ def read_table(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table()
@@ -106,6 +109,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result: DataFrame) -> list[str]:
+    """The columns that go into each shuffle of a plan that has not run yet; afterwards Spark lists each twice."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows equally often; floats may differ in their last digits."""
     actual = tuples(actual) if isinstance(actual, (DataFrame, pa.Table)) else list(actual)

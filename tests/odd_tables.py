@@ -152,7 +152,7 @@ def _responses(random: Random) -> list[dict]:
     sizes = [4] * 9 + [5, 3, 0]
     for run in RUNS[-2:]:
         for shard, page_no in [(shard, page_no) for shard in range(6) for page_no in (0, 1, 3, 4)]:
-            paging = random.choice([{"next": {"after": "x"}}] * 9 + [{"next": {"after": 0}}, {"next": {"after": ""}}, {}])
+            paging = random.choice([*({"next": {"after": after}} for after in ["x"] * 9 + [0, ""]), {}])
             results = [_deal_item(random) for _ in range(random.choice(sizes))]
             answer({"results": results, "paging": paging}, resource="deals", run=run, shard=shard, page_no=page_no)
             for entity in PM_ENDPOINTS:

@@ -51,6 +51,17 @@ def test_scheduled_and_streaming_refreshes_agree(spark, odd_dir, tmp_path):
         assert_same_table(refresh.stored_journey(warehouse), journey.customer_journey_summary(spark, odd_dir))
 
 
+def test_only_versions_that_no_reader_gets_are_listed_for_expiry(spark, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace_all({"silver/a": spark.range(1), "gold/b": spark.range(1)})
+    earlier = warehouse.versions("silver/a")["silver/a"]
+    warehouse.replace("silver/a", spark.range(2))
+    with warehouse.release() as unfinished:
+        unfinished.write({"gold/b": spark.range(3), "gold/c": spark.range(3)})
+        run("superseded", warehouse_dir=tmp_path)
+    assert capsys.readouterr().out.splitlines() == [f"{warehouse.location}/silver/a/{earlier}"]
+
+
 def test_a_report_can_be_run_as_of_another_time(spark, sample_dir, tmp_path):
     run("run list_progress", data_dir=sample_dir, as_of="2024-06-01", output=tmp_path / "report")
     expected = workload.list_progress(spark, sample_dir, as_of=utc("2024-06-01"))

@@ -36,19 +36,23 @@ def test_duration_quantiles_are_within_half_a_percent_of_their_rank(spark, data_
         for task in sql_records("current_tasks", data_dir)
         if task["close_date"] and task["creation_date"] and task["close_date"] >= task["creation_date"]
     ]
-    durations = {kind: sorted(hours for _, hours in rows) for kind, rows in grouped(finished, lambda row: row[0]).items()}
+    by_kind = grouped(finished, lambda row: row[0])
+    durations = {kind: sorted(hours for _, hours in rows) for kind, rows in by_kind.items()}
     rows = estimates.approx_task_duration_quantiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted((kind, len(hours)) for kind, hours in durations.items())
     for kind, count, *quantiles in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            lowest, highest = max(math.floor((share - 0.005) * count), 1), min(math.ceil((share + 0.005) * count), count)
+            lowest = max(math.floor((share - 0.005) * count), 1)
+            highest = min(math.ceil((share + 0.005) * count), count)
             assert durations[kind][lowest - 1] - 1e-9 <= estimate <= durations[kind][highest - 1] + 1e-9
 
 
 def test_dominant_sources_are_all_found_and_none_is_rare(spark, data_dir):
     tasks = read_table(data_dir, "pm_tasks")
-    exact = Counter((field, task[field]) for task in tasks for field in estimates.TASK_SOURCES if task[field] is not None)
-    found = {(field, value): rows for field, value, rows in estimates.approx_dominant_task_sources(spark, data_dir).collect()}
+    sources = ((field, task[field]) for task in tasks for field in estimates.TASK_SOURCES)
+    exact = Counter((field, value) for field, value in sources if value is not None)
+    reported = estimates.approx_dominant_task_sources(spark, data_dir).collect()
+    found = {(field, value): rows for field, value, rows in reported}
     assert {source for source, rows in exact.items() if rows >= 0.01 * len(tasks)} <= found.keys()
     for source, rows in found.items():
         assert exact[source] >= 0.005 * len(tasks)

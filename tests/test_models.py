@@ -28,7 +28,7 @@ def recent_tasks(data_dir):
 
 def test_golive_forecast_beats_the_flat_rule(spark, data_dir, is_realistic):
     expected = [
-        (row["deal_id"], row["pm_company_id"], days if (days := row["days_close_to_golive"]) is None or days >= 0 else None)
+        (row["deal_id"], row["pm_company_id"], None if ((days := row["days_close_to_golive"]) or 0) < 0 else days)
         for row in sql_records("customer_onboardings", data_dir)
         if row["close_date"] and row["close_date"] >= TRAINING_CUTOFF
     ]
@@ -68,7 +68,8 @@ def test_descriptions_reveal_the_milestone(spark, data_dir, is_realistic):
 
 def test_segments_are_compact(spark, data_dir, is_realistic):
     rows = segments.segment_customers(spark, data_dir).collect()
-    assert_same_rows([row[:5] for row in rows], [list(row.values())[:5] for row in sql_records("customer_engagement", data_dir)])
+    engagement = sql_records("customer_engagement", data_dir)
+    assert_same_rows([row[:5] for row in rows], [list(row.values())[:5] for row in engagement])
     assert {row.segment for row in rows} <= {0, 1, 2, 3}
     assert len({row[1:] for row in rows}) == len({row[1:5] for row in rows})
     if is_realistic:

@@ -120,8 +120,8 @@ def test_streamed_ingest_matches_brute_force(spark, data_dir, lines):
 
 def journey_over(lines, folder):
     """The journey, by SQL, over the good lines of each entity's latest committed run."""
-    tables = {}
-    for entity, group in grouped((line for line in lines if line.is_committed and line.run), lambda x: x.entity).items():
+    tables, committed = {}, [line for line in lines if line.is_committed and line.run]
+    for entity, group in grouped(committed, lambda line: line.entity).items():
         if entity in [table.entity for table in silver.JOURNEY_TABLES]:
             latest = max(line.run for line in group)
             tables[entity.name] = [{**line.record, "run": latest} for line in good(group) if line.run == latest]
@@ -152,7 +152,7 @@ def test_journey_from_responses_matches_brute_force(spark, data_dir, tmp_path):
 
 
 def test_the_budget_allows_one_hundred_bad_lines_and_no_more(spark):
-    files = {**deal_run("1", ['{"id": 1}'] + ["{"] * 100), **deal_run("2", ["{"] * 60), **deal_run("2", ["{"] * 41, "03")}
+    files = deal_run("1", ['{"id": 1}'] + ["{"] * 100) | deal_run("2", ["{"] * 60) | deal_run("2", ["{"] * 41, "03")
     zone = restore(archive(spark, files))
     within, *over = zone.committed_runs()
     assert read_strictly(zone, [within])[CRM_DEALS].count() == 1

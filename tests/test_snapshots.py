@@ -1,6 +1,8 @@
 from random import Random
 
-from milepost.operators.snapshots import all_snapshots, current, newest, run_sequence
+import pytest
+
+from milepost.operators.snapshots import all_snapshots, consecutive_snapshots, current, newest
 from milepost.plans import journey, silver
 from tests.helpers import assert_same_rows, frame, physical_plan
 
@@ -30,7 +32,27 @@ def test_a_latest_run_without_usable_rows_leaves_the_table_empty(spark):
     rows = frame(spark, RAW, [("a", "1", 1, None, "old"), (None, "2", 1, None, "no id")])
     assert current(rows).isEmpty()
     assert_same_rows(all_snapshots(rows, "run", "id"), [("1", "a")])
-    assert_same_rows(run_sequence(rows), [("1", None, "2"), ("2", "1", None)])
+    pairs = consecutive_snapshots(rows, ["name"]).select("run", "previous_run", "now.name")
+    assert_same_rows(pairs, [("1", None, "old"), ("2", "1", None)])
+
+
+@pytest.mark.parametrize("runs_per_block", [1, 3, 6])
+def test_consecutive_snapshots_pair_up_runs_across_blocks(spark, runs_per_block):
+    random, runs = Random(2), [f"r{number:02d}" for number in range(12)]
+    rows = [
+        (random.choice(["hot", "hot", "a", "b", "c", None]), run, time, random.random() < 0.2, random.choice("xy"))
+        for run in runs
+        for time in range(4)
+    ]
+    names = {(key, run): name for key, run, _, is_archived, name in rows if key and not is_archived}
+    expected = [
+        (key, run, previous, names.get((key, previous)), names.get((key, run)))
+        for key in {key for key, _ in names}
+        for previous, run in zip([None, *runs], runs)
+        if (key, previous) in names or (key, run) in names
+    ]
+    pairs = consecutive_snapshots(frame(spark, RAW, rows), ["name"], runs_per_block)
+    assert_same_rows(pairs.selectExpr("id", "run", "previous_run", "before.name AS was", "now.name"), expected)
 
 
 def test_the_run_filter_reaches_the_scan_and_copies_collapse_before_the_shuffle(spark, sample_dir):

@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from milepost.entities import PM_TASKS, PM_USERS
-from milepost.plans import crm_extract, incremental, marks
+from milepost.plans import crm_extract, incremental, marks, refresh, silver
 from milepost.plans.drills import Stopped, ZoneThatStops
 from milepost.plans.landing import publish_rows, read_within_budget
-from milepost.sources.landing import LandingZone
+from milepost.sources.landing import REPLACED, LandingZone
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import InputTables
 from milepost.sources.warehouse import Warehouse
@@ -62,6 +62,21 @@ def test_publishing_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert [landed.run for landed in zone.committed_runs()] == [FIRST, SECOND]
 
 
+def test_a_replaced_run_is_set_aside_and_a_failed_attempt_leaves_it_in_place(spark, tmp_path):
+    zone, users = LandingZone(spark, str(tmp_path)), frame(spark, "id string, run string", [("a", FIRST)])
+    publish_rows(users, PM_USERS, zone)
+    landed = files_under(tmp_path)
+    failing = spark.range(1).select(F.raise_error("lost").cast("string").alias("id"), F.lit(FIRST).alias("run"))
+    with pytest.raises(PySparkException):
+        publish_rows(failing, PM_USERS, zone)
+    assert files_under(tmp_path) == landed
+
+    publish_rows(users.withColumn("id", F.lit("b")), PM_USERS, zone)
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == [REPLACED, "raw"]
+    (kept,) = (tmp_path / REPLACED).rglob("part-*.json.gz")
+    assert gzip.decompress(kept.read_bytes()) == b'{"id":"a"}\n'
+
+
 def test_crm_extraction_lands_what_it_returns_and_reports_the_rest(spark, sample_dir, tmp_path, caplog):
     caplog.set_level("INFO", "milepost")
     settings = crm_extract.CrmSettings(lookback_days=300, link_base="https://other.example/1")
@@ -129,6 +144,19 @@ def test_tables_of_a_release_switch_together_or_not_at_all(spark):
         warehouse.read("t/c")
 
 
+def test_a_run_that_was_cut_short_can_be_kept_out_of_silver(spark):
+    def users(run, count):
+        return {silver.USERS: frame(spark, "pm_users", [{"id": str(number), "run": run} for number in range(count)])}
+
+    warehouse = Warehouse(spark)
+    refresh.refresh_silver(users(FIRST, 10), warehouse, min_row_share=0.8)
+    with pytest.raises(refresh.TableShrank, match="silver/pm_users would shrink from 10 to 7 rows"):
+        refresh.refresh_silver(users(SECOND, 7), warehouse, min_row_share=0.8)
+    assert warehouse.read(silver.USERS.name).count() == 10
+    refresh.refresh_silver(users(THIRD, 8), warehouse, min_row_share=0.8)
+    assert warehouse.read(silver.USERS.name).count() == 8
+
+
 def test_merging_run_by_run_and_again_equals_one_merge(spark, odd_dir):
     tasks, warehouse = InputTables(spark, odd_dir).raw(PM_TASKS), Warehouse(spark)
     runs = sorted(row.run for row in tasks.select("run").distinct().collect())
