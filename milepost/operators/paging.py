@@ -38,6 +38,11 @@ def is_offset_paged() -> Column:
     return F.col("resource").endswith(OFFSET_SUFFIX)
 
 
+def is_paged() -> Column:
+    """Whether a response is a page; the others answer a request for one id."""
+    return is_cursor_paged() | is_offset_paged()
+
+
 def with_items(responses: DataFrame, fields: str) -> DataFrame:
     """Read page bodies under a schema whose records have the given fields.
 
@@ -86,7 +91,7 @@ def page_index(responses: DataFrame) -> DataFrame:
     ending = first_true([(F.col("failed"), "failed"), (item_count == 0, "empty"), (is_last, "last")])
     records = F.expr("coalesce(array_size(array_compact(items)), 0) AS records")
     answer = F.struct("response_id", ending.alias("ending"), records, "items_path")
-    paged = spread(responses.where(is_cursor_paged() | is_offset_paged()), "response_id")
+    paged = spread(responses.where(is_paged()), "response_id")
     pages = (
         with_items(paged, "id string")
         .select(*CHAIN, "page_no", answer.alias("answer"))

@@ -78,13 +78,21 @@ def qualification_funnel(screened: DataFrame, responses: DataFrame) -> DataFrame
     return responses.where(is_cursor_paged()).select("run").distinct().join(counts, "run", "left").fillna(0)
 
 
+def associations(responses: DataFrame) -> DataFrame:
+    """Per `run` and deal `id` asked about: its first `company_id`, and its number of `companies` unless that failed."""
+    answers = final_answers(responses, "associations", {"results": "array<struct<toObjectId:string>>"})
+    return answers.select(
+        "run",
+        F.col("request_id").alias("id"),
+        non_empty(F.get("answer.results.toObjectId", 0)).alias("company_id"),
+        F.expr("if(answer IS NULL, NULL, coalesce(array_size(answer.results), 0L)) AS companies"),
+    )
+
+
 def deal_records(screened: DataFrame, responses: DataFrame, settings: CrmSettings = CrmSettings()) -> DataFrame:
     """The kept deals, each with the first company it is associated with and links to both."""
-    answers = final_answers(responses, "associations", {"results": "array<struct<toObjectId:string>>"})
-    first_company = non_empty(F.get("answer.results.toObjectId", 0))
-    companies = answers.select("run", F.col("request_id").alias("id"), first_company.alias("company_id"))
     kept = screened.where("verdict = 'kept'")
-    return lookup(kept, companies, ["id", "run"], row_key=["response_id", "pos"]).select(
+    return lookup(kept, associations(responses), ["id", "run"], row_key=["response_id", "pos"]).select(
         "run",
         "id",
         "company_id",
@@ -108,6 +116,22 @@ def company_fetches(deals: DataFrame, responses: DataFrame, settings: CrmSetting
     )
 
 
+def association_issues(screened: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run, the kept deals that land without a company, or with just the first of several."""
+    issues = [
+        (F.isnull("was_asked"), "not_asked"),
+        (F.isnull("companies"), "failed"),
+        (F.isnull("company_id"), "no_company"),
+        (F.col("companies") > 1, "several_companies"),
+    ]
+    kept = screened.where("verdict = 'kept' AND id IS NOT NULL").select("id", "run").distinct()
+    return (
+        kept.join(associations(responses).withColumn("was_asked", F.lit(True)), ["id", "run"], "left")
+        .select("run", F.col("id").alias("deal_id"), first_true(issues).alias("issue"), "company_id", "companies")
+        .where("issue IS NOT NULL")
+    )
+
+
 def extract_deals(responses: DataFrame, zone: LandingZone, settings: CrmSettings = CrmSettings()) -> DataFrame:
     """Land every run's recently won deals and log its funnel; returns the landed records."""
     screened = materialize(screen_deals(responses, settings), "screened-deals")
@@ -156,3 +180,9 @@ def deal_qualification_funnel(
     """Per extraction run, how many deals were scanned, kept and rejected, by the first failing rule."""
     responses = InputTables(spark, data_dir).responses()
     return qualification_funnel(screen_deals(responses, settings), responses)
+
+
+def deal_association_audit(spark: SparkSession, data_dir: str, settings: CrmSettings = CrmSettings()) -> DataFrame:
+    """Won deals that reach the journey with no customer or perhaps the wrong one, and why."""
+    responses = InputTables(spark, data_dir).responses()
+    return association_issues(screen_deals(responses, settings), responses)

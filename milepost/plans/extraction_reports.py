@@ -1,11 +1,11 @@
-"""How the extraction runs went: which paging chains got through, and what each run delivered."""
+"""How the extraction runs went: which paging chains got through, what they delivered and what retries cost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.paging import chain_outcomes, page_index
+from milepost.operators.paging import chain_outcomes, is_paged, page_index
 from milepost.sources.tables import InputTables
 
 
@@ -26,6 +26,27 @@ def summarize_runs(chains: DataFrame) -> DataFrame:
     )
 
 
+def retry_costs(responses: DataFrame) -> DataFrame:
+    """Per run and resource, how often requests were repeated, what came of it and how long it took.
+
+    A request counts as refused by the status of its final answer, so no body is read.
+    """
+    request = F.when(is_paged(), F.concat_ws("/", "shard", "page_no")).otherwise(F.col("request_id"))
+    requests = responses.groupBy("run", "resource", request).agg(
+        F.count("*").alias("attempts"),
+        F.expr("max_by(status, response_id) >= 400 AS is_refused"),
+        F.expr("unix_micros(max(fetched_at)) - unix_micros(min(fetched_at)) AS microseconds"),
+    )
+    return requests.groupBy("run", "resource").agg(
+        F.count("*").alias("requests"),
+        F.expr("count_if(attempts > 1) AS retried"),
+        F.expr("count_if(attempts > 1 AND NOT is_refused) AS recovered"),
+        F.expr("count_if(attempts = 1 AND is_refused) AS refused_without_retry"),
+        F.max("attempts").alias("most_attempts"),
+        F.expr("sum(microseconds / 1e6) AS retry_seconds"),
+    )
+
+
 def paging_stop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each paging chain ended, to expose runs that were published incomplete."""
     return chain_outcomes(page_index(InputTables(spark, data_dir).responses()))
@@ -34,3 +55,8 @@ def paging_stop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: the records of each endpoint, their total, and how many endpoints met no failure."""
     return summarize_runs(paging_stop_audit(spark, data_dir))
+
+
+def request_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What retries cost and rescued per run and resource, to tune the request rate and the back-off."""
+    return retry_costs(InputTables(spark, data_dir).responses())

@@ -1,4 +1,4 @@
-"""Further gold tables: linked customers, task timeliness, go-live forecasts and the two bridges."""
+"""Further gold tables: linked customers, staff roles, task timeliness, go-live forecasts and two bridges."""
 
 from __future__ import annotations
 
@@ -82,6 +82,27 @@ def list_owner_bridge(lists: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(pairs, names, "user_id", row_key="list_id").select("list_id", "user_id", "owner_name")
 
 
+def users_with_roles(users: DataFrame, lists: DataFrame) -> DataFrame:
+    """Every user with the lists they own and the roles they hold there; of equally frequent roles the first is main."""
+    owners = memberships(lists.select("owner_user_ids"), "owner_user_ids", "user_id")
+    owned = owners.groupBy("user_id").agg(F.count("*").alias("owned_lists"))
+    held = (
+        memberships(lists.select("roles_users"), "roles_users", "entry")
+        .selectExpr("entry.value AS user_id", "entry.key AS role")
+        .dropna()
+        .groupBy("user_id", "role")
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("role_assignments"),
+            F.count("*").alias("distinct_roles"),
+            F.min_by("role", F.struct(-F.col("count"), "role")).alias("main_role"),
+        )
+    )
+    people = users.select("user_id", "full_name", "email")
+    return people.join(owned, "user_id", "left").join(held, "user_id", "left").fillna(0)
+
+
 def _load_linked_customers(tables: InputTables) -> DataFrame:
     crm_columns = ("crm_company_id", "company_name", "domain", "create_date", "current_software")
     return linked_customers(
@@ -96,6 +117,13 @@ def dim_customers_linked(spark: SparkSession, data_dir: str, warehouse_dir: str
     return Warehouse(spark, warehouse_dir).replace("gold/dim_customers_linked", customers)
 
 
+def dim_user_roles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the user dimension enriched with what each person does on project lists."""
+    tables = InputTables(spark, data_dir)
+    users = users_with_roles(silver.USERS.load(tables), silver.LISTS.load(tables, "owner_user_ids", "roles_users"))
+    return Warehouse(spark, warehouse_dir).replace("gold/dim_user_roles", users)
+
+
 def fact_task_timeliness(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
