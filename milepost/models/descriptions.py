@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +18,35 @@ from milepost.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
 
+VOCABULARY_SIZE = 50_000
 
-def with_features(tasks: DataFrame) -> DataFrame:
-    """Add `features`: which words occur anywhere in the lower-cased description.
 
-    A word counts once, so that a long pasted log does not outweigh many short descriptions.
-    """
+def with_words(tasks: DataFrame) -> DataFrame:
+    """Add the `words` of the whole lower-cased description, after a start mark that even a wordless one has."""
     words = F.regexp_extract_all(F.lower("task_description"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14, binary=True)
-    return hasher.transform(tasks.withColumn("words", words)).drop("words")
+    return tasks.withColumn("words", F.array_prepend(F.array_distinct(words), "^"))
+
+
+def learner() -> Pipeline:
+    """Naive Bayes in which a word counts once, so that a long pasted log does not outweigh many short texts.
+
+    The vocabulary is learned and not hashed: smoothing thousands of unused slots would drown the words of
+    the rarer milestones.
+    """
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="milestone_type", outputCol="label"),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+            NaiveBayes(),
+        ]
+    )
 
 
 def score(model: PipelineModel, tasks: DataFrame) -> DataFrame:
     """Add `predicted_type`."""
-    label_index, classifier = model.stages
+    label_index, vocabulary, classifier = model.stages
     predicted = F.get(F.lit(label_index.labels), F.col("prediction").cast("int")).alias("predicted_type")
-    return classifier.transform(with_features(tasks)).select(*tasks.columns, predicted)
+    return classifier.transform(vocabulary.transform(with_words(tasks))).select(*tasks.columns, predicted)
 
 
 def classify_descriptions(typed_tasks: DataFrame, cutoff: datetime, model_dir: str | None = None) -> DataFrame:
@@ -41,8 +54,7 @@ def classify_descriptions(typed_tasks: DataFrame, cutoff: datetime, model_dir: s
     earlier, later = split_at(typed_tasks.where("task_description != ''"), "created_at", cutoff)
     if earlier.isEmpty():
         return later.withColumn("predicted_type", F.lit(OTHER))
-    stages = [StringIndexer(inputCol="milestone_type", outputCol="label"), NaiveBayes(smoothing=0.1)]
-    return score(fit_and_store(Pipeline(stages=stages), with_features(earlier), "milestone-type", model_dir), later)
+    return score(fit_and_store(learner(), with_words(earlier), "milestone-type", model_dir), later)
 
 
 def predict_milestone_from_description(

@@ -32,11 +32,6 @@ def is_modest(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= MODEST_BROADCAST_MULTIPLE * _settings(rows).autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join's side for broadcasting if it `fits_broadcast`; a larger one is shuffled as usual."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def spread(rows: DataFrame, *row_key: str) -> DataFrame:
     """Share an input of few splits among all cores before heavy per-row work; leave a large one as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.entities import CRM_DEALS, PM_TASKS
 from milepost.functions.classify import STATUS_DATES, implementation_status, presence
-from milepost.operators.joins import enrich, union_all
-from milepost.operators.layout import broadcast_if_small
+from milepost.operators.joins import enrich, fan_out, union_all
 from milepost.operators.snapshots import consecutive_snapshots
 from milepost.plans import silver
 from milepost.plans.milestones import milestone_dates, with_milestone_type
@@ -106,7 +105,8 @@ def status_history(raws: Mapping[SilverTable, DataFrame]) -> DataFrame:
 
     def as_of(table: SilverTable, *columns: str) -> DataFrame:
         runs = in_force.select("as_of_run", F.col(table.entity.name).alias("run"))
-        return table.per_run(raws[table], *columns).join(broadcast_if_small(runs), "run").drop("run")
+        dated = fan_out(table.per_run(raws[table], *columns), runs, "run", left_key=columns, right_key="as_of_run")
+        return dated.where("as_of_run IS NOT NULL").drop("run")
 
     customer, company = ["crm_company_id", "as_of_run"], ["pm_company_id", "as_of_run"]
     tasks = with_milestone_type(as_of(silver.TASKS, "pm_company_id", "task_title", "completed_at"))

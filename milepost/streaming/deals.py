@@ -20,14 +20,14 @@ _DETAILS = ("crm_company_id", "deal_name", "deal_amount", "daily_routes", "close
 
 
 def merge_versions(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """One row per deal and modification time, with the `first_run` that held it and its `last_row`.
+    """Per deal, one bare row for each modification time, and one without a time for its `first_run` and `last_row`.
 
-    Both are a minimum or a maximum, so neither the order of arrival nor a repeated delivery matters.
+    So history adds only a timestamp per version. Everything is a set, a minimum or a maximum, so neither the
+    order of arrival nor a repeated delivery matters.
     """
-    last_row = F.struct(*(name for name in CRM_DEALS.raw_columns if name != "id"))
-    offers = identified(arrived).select(
-        "id", "lastmodifieddate", F.col("run").alias("first_run"), last_row.alias("last_row")
-    )
+    last_row = ", ".join(name for name in CRM_DEALS.raw_columns if name != "id")
+    version_and_deal = f"stack(2, lastmodifieddate, NULL, NULL, NULL, run, struct({last_row}))"
+    offers = identified(arrived).selectExpr("id", f"{version_and_deal} AS (lastmodifieddate, first_run, last_row)")
     if stored is not None:
         offers = offers.unionByName(stored)
     return offers.groupBy("id", "lastmodifieddate").agg(

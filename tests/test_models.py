@@ -66,6 +66,11 @@ def test_descriptions_reveal_the_milestone(spark, data_dir, is_realistic):
         assert np.mean([row.rule_type == row.predicted_type for row in rows]) >= 0.7
 
 
+def test_under_a_thousand_descriptions_are_enough_to_learn_from(spark, sample_dir):
+    rows = descriptions.predict_milestone_from_description(spark, sample_dir).collect()
+    assert np.mean([row.rule_type == row.predicted_type for row in rows]) >= 0.7
+
+
 def test_segments_are_compact(spark, data_dir, is_realistic):
     rows = segments.segment_customers(spark, data_dir).collect()
     engagement = sql_records("customer_engagement", data_dir)
