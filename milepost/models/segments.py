@@ -6,13 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.times import REPORT_TIME
 from milepost.plans.workload import customer_engagement
+from milepost.session import concurrently
 from milepost.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,8 @@ def with_points(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*coordinates)))
 
 
-def assign_segments(rows: DataFrame, counts: Sequence[str], segments: int = 4, seed: int = 1) -> DataFrame:
-    """Add each row's `segment`.
+def assign_segments(rows: DataFrame, counts: Sequence[str], segments: int = 4, starts: int = 3) -> DataFrame:
+    """Add each row's `segment`, from the tightest of several starts because one alone can end up poor.
 
     Many customers have the same counts, so k-means iterates over the distinct points with weights.
     """
@@ -40,9 +41,14 @@ def assign_segments(rows: DataFrame, counts: Sequence[str], segments: int = 4, s
     if rows.isEmpty():
         return rows.withColumn("segment", F.lit(0))
     points = with_points(rows, counts)
-    weighted = points.groupBy("features").agg(F.count("*").cast("double").alias("weight"))
-    k_means = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=60, tol=0.01)
-    return k_means.fit(weighted).transform(points).drop("features")
+    weighted = materialize(points.groupBy("features").agg(F.count("*").cast("double").alias("weight")), "points")
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=60, tol=0.01)
+        return k_means.fit(weighted)
+
+    best = min(concurrently(rows.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def segment_profiles(segmented: DataFrame, counts: Sequence[str]) -> DataFrame:

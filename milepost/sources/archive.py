@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.layout import spread
 from milepost.session import concurrently
 from milepost.sources.landing import DATA_SUFFIX, LINES_PER_FILE, MARKER, LandingZone, StagedFile
 
@@ -22,13 +23,10 @@ def stage_files(archive: DataFrame, zone: LandingZone, lines_per_file: int = LIN
     piece = F.expr(f"line_no div {lines_per_file:d}")
     suffix = F.when(F.col("file_path").endswith(DATA_SUFFIX), DATA_SUFFIX).otherwise("")
     continuation = F.concat("file_path", F.lit(_CONTINUED), piece.cast("string"), suffix)
-    lines = (
-        archive.withColumn("place", F.when(piece > 0, continuation).otherwise(F.col("file_path")))
-        .repartition("place")
-        .sortWithinPartitions("place", "line_no")
-        .select("place", "line_text")
-    )
-    return zone.stage(lines, zone.files.make_temporary("_restoring"))
+    is_continued = (piece > 0) & ~F.col("file_path").endswith(f"/{MARKER}")
+    placed = archive.withColumn("place", F.when(is_continued, continuation).otherwise(F.col("file_path")))
+    in_order = spread(placed.repartition("place"), "place").sortWithinPartitions("place", "line_no")
+    return zone.stage(in_order.select("place", "line_text"), zone.files.make_temporary("_restoring"))
 
 
 def deliver_files(files: Sequence[StagedFile], zone: LandingZone) -> None:

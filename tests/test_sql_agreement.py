@@ -4,6 +4,7 @@ import pytest
 
 from milepost import crosscheck
 from milepost.catalog import jobs
+from milepost.session import concurrently
 from tests.helpers import assert_same_table, physical_plan, run_sql
 
 JOBS = jobs()
@@ -16,17 +17,23 @@ JOINS_ON_HOT_KEYS = [
     "cycle_times_by_cohort",
     "deal_milestone_attribution",
     "gold_fact_milestones",
+    "journey_status_backfill",
     "milestone_step_durations",
     "paging_stop_audit",
+    "stalled_implementations",
 ]
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_agrees_with_sql(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert_same_table(result, run_sql(crosscheck.statement(name), data_dir))
-    for slow_path in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_path not in physical_plan(result)
+def test_job_agrees_with_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def run(data_dir):
+        result = JOBS[name](spark, data_dir)
+        return data_dir, result.toArrow(), physical_plan(result)
+
+    for data_dir, rows, plan in concurrently(spark, run, [sample_dir, odd_dir, empty_dir]):
+        assert_same_table(rows, run_sql(crosscheck.statement(name), data_dir))
+        for slow_path in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert slow_path not in plan
 
 
 @pytest.mark.parametrize("name", JOINS_ON_HOT_KEYS)
