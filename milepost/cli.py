@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.catalog import jobs
-from milepost.entities import Entity, ddl
-from milepost.plans import refresh, silver
+from milepost.entities import RAW_ENTITIES, Entity, ddl
+from milepost.plans import raw_reports, refresh, silver
 from milepost.plans.crm_extract import CrmSettings, extract_crm
 from milepost.plans.landing import load_report
 from milepost.plans.marks import sync_pm
@@ -29,6 +29,12 @@ from milepost.streaming.running import read_inbox, start
 Arguments = argparse.Namespace
 
 SILVER_GROUPS = {"crm": silver.CRM_TABLES, "pm": silver.PM_TABLES, "custom-fields": silver.CUSTOM_FIELD_TABLES}
+LINE_REPORTS = {
+    "bad-lines": raw_reports.bad_lines,
+    "preview": raw_reports.preview,
+    "drift": raw_reports.field_drift,
+    "columns": raw_reports.infer_columns,
+}
 
 
 def utc_time(text: str) -> datetime:
@@ -40,6 +46,8 @@ def utc_time(text: str) -> datetime:
 OPTIONS = {
     "job": {"help": "a name that the 'jobs' command lists"},
     "tables": {"choices": SILVER_GROUPS, "help": "which silver tables"},
+    "report": {"choices": LINE_REPORTS, "help": "what to show"},
+    "query": {"help": "a SELECT over views such as silver_pm_tasks, gold_fact_deals or view_customer_journey_summary"},
     "--data-dir": {"help": "the folder of the input tables"},
     "--landing-root": {"help": "the root of the landing zone"},
     "--warehouse-dir": {"help": "the folder of the stored tables"},
@@ -78,6 +86,11 @@ def check_landing_command(spark: SparkSession, args: Arguments) -> DataFrame:
     return load_report(LandingZone(spark, args.landing_root), args.max_bad_lines)
 
 
+def inspect_landing_command(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what the landed files really hold: bad lines, a record per entity, field drift or inferred columns."""
+    return LINE_REPORTS[args.report](LandingZone(spark, args.landing_root).read_entities(RAW_ENTITIES))
+
+
 def refresh_command(spark: SparkSession, args: Arguments) -> DataFrame:
     """Refresh silver and gold from the latest committed runs of the landing zone."""
     zone, warehouse = LandingZone(spark, args.landing_root), Warehouse(spark, args.warehouse_dir)
@@ -104,6 +117,12 @@ def journey_command(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.stored_journey(Warehouse(spark, args.warehouse_dir))
 
 
+def sql_command(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a query on the stored tables and the journey view."""
+    refresh.register_tables(Warehouse(spark, args.warehouse_dir))
+    return spark.sql(args.query)
+
+
 def superseded_command(spark: SparkSession, args: Arguments) -> None:
     """Print the folders of earlier and abandoned table versions, for a retention policy to expire."""
     warehouse = Warehouse(spark, args.warehouse_dir)
@@ -165,10 +184,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("extract-crm", extract_crm_command, "--data-dir --landing-root", "--run --lookback-days --link-base")
     add("extract-pm", extract_pm_command, "--data-dir --landing-root --warehouse-dir")
     add("check-landing", check_landing_command, "--landing-root", "--max-bad-lines --output")
+    add("inspect-landing", inspect_landing_command, "report --landing-root", "--output")
     add("refresh", refresh_command, "--landing-root --warehouse-dir", "--max-bad-lines --min-row-share")
     add("refresh-silver", refresh_silver_command, "tables --data-dir --warehouse-dir", "--with-extras --min-row-share")
     add("refresh-gold", refresh_gold_command, "--warehouse-dir")
     add("journey", journey_command, "--warehouse-dir", "--output")
+    add("sql", sql_command, "query --warehouse-dir", "--output")
     add("superseded", superseded_command, "--warehouse-dir")
     add("ingest", ingest_command, "--landing-root --warehouse-dir --checkpoint", "--every")
     add("follow", follow_command, "--warehouse-dir --checkpoint", "--inbox --every")

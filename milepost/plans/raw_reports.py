@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.entities import RAW_ENTITIES, Entity
+from milepost.functions.classify import first_true
 from milepost.functions.json_values import as_map, as_text, kind_of, parse_value
 from milepost.functions.paths import path_segment, path_value
 from milepost.functions.times import parse_time
@@ -102,13 +103,14 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         .groupBy("source", "entity", "field", "kind")
         .agg(
             F.count("*").alias("lines"),
-            F.schema_of_variant_agg("value").alias("shape"),
+            F.expr("schema_of_variant_agg(value) FILTER (WHERE kind != 'string') AS shape"),
             F.bool_and(F.when(text.isNotNull(), parse_time(text).isNotNull())).alias("is_time"),
             F.min("run").alias("first_run"),
             F.max("run").alias("last_run"),
         )
     )
-    data_type = F.when(F.col("is_time"), "TIMESTAMP").otherwise(_as_table_type("shape"))
+    text_types = [(F.col("is_time"), "TIMESTAMP"), (F.col("kind") == "string", "STRING")]
+    data_type = first_true(text_types, default=_as_table_type("shape"))
     usual = F.max(F.when(F.col("kind") != "null", F.struct("lines", data_type.alias("data_type"))))
     null_values = F.expr("sum(if(kind = 'null', lines, 0))")
     return kinds.groupBy("source", "entity", "field").agg(

@@ -22,8 +22,6 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # The JVM never compiles a longer method to machine code, and parsing wide records generates some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Once every partition of a join's small side is measured to be under this, the large side is not sorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task that writes to a few run folders keeps a file open in each, instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # No streaming job may drop a late row, so state is never evicted and belongs on disk, not on the heap.
@@ -60,6 +58,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_at_most_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like this one with no more shuffle partitions than given; the original stays as it is."""
+    setting = "spark.sql.shuffle.partitions"
+    if int(spark.conf.get(setting)) <= partitions:
+        return spark
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    sibling.conf.set(setting, str(partitions))
+    return sibling
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

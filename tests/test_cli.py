@@ -4,7 +4,9 @@ import pytest
 
 from milepost.catalog import jobs
 from milepost.cli import main
-from milepost.plans import journey, refresh, silver, workload
+from milepost.plans import gold, journey, raw_reports, refresh, silver, workload
+from milepost.sources.archive import restore
+from milepost.sources.tables import InputTables
 from milepost.sources.warehouse import Warehouse
 from tests.helpers import assert_same_table, utc
 
@@ -51,6 +53,31 @@ def test_scheduled_and_streaming_refreshes_agree(spark, odd_dir, tmp_path):
         assert_same_table(refresh.stored_journey(warehouse), journey.customer_journey_summary(spark, odd_dir))
 
 
+def test_stored_tables_and_the_journey_can_be_queried_with_sql(spark, odd_dir, tmp_path):
+    refresh.gold_star_refresh(spark, odd_dir, str(tmp_path / "warehouse"))
+    spark.catalog.dropTempView(journey.JOURNEY_VIEW)
+    for query, job in [
+        (f"SELECT * FROM {journey.JOURNEY_VIEW}", journey.customer_journey_summary),
+        (
+            "SELECT customer_stage, count(*) AS customer_count FROM gold_dim_customers GROUP BY 1",
+            gold.customer_stage_distribution,
+        ),
+    ]:
+        output = tmp_path / job.__name__
+        main(["sql", query, f"--warehouse-dir={tmp_path / 'warehouse'}", f"--output={output}"])
+        assert_same_table(spark.read.parquet(str(output)), job(spark, odd_dir))
+
+
+def test_a_landing_zone_can_be_inspected_like_its_archive(spark, odd_dir, tmp_path, capsys):
+    restore(InputTables(spark, odd_dir).landing_lines(), str(tmp_path / "landing"))
+    for report, job in [("drift", raw_reports.raw_field_drift), ("columns", raw_reports.raw_schema_inference)]:
+        run(f"inspect-landing {report}", landing_root=tmp_path / "landing", output=tmp_path / report)
+        assert_same_table(spark.read.parquet(str(tmp_path / report)), job(spark, odd_dir))
+    for report, shown in [("bad-lines", "wrong_type"), ("preview", "tasks_search")]:
+        run(f"inspect-landing {report}", landing_root=tmp_path / "landing")
+        assert shown in capsys.readouterr().out
+
+
 def test_only_versions_that_no_reader_gets_are_listed_for_expiry(spark, tmp_path, capsys):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.replace_all({"silver/a": spark.range(1), "gold/b": spark.range(1)})

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from collections import Counter
 
 import pytest
 
@@ -110,6 +111,17 @@ def test_field_drift_matches_brute_force(spark, data_dir, lines):
     assert_same_rows(raw_reports.raw_field_drift(spark, data_dir), expected)
 
 
+def test_inferred_columns_count_what_brute_force_counts(spark, data_dir, lines):
+    members = [(line, field, value) for line in lines for field, value in (line.document or {}).items()]
+    expected = []
+    for (entity, field), group in grouped(members, lambda member: (member[0].entity, member[1])).items():
+        kinds = Counter(brute_force.KINDS[type(value)] for _, _, value in group if value is not None)
+        runs = [line.run for line, _, _ in group if line.run]
+        counts = (len(group), len(group) - kinds.total(), kinds.total() - max(kinds.values(), default=0))
+        expected.append((entity.landing_name, field, *counts, min(runs, default=None), max(runs, default=None)))
+    assert_same_rows(raw_reports.raw_schema_inference(spark, data_dir).drop("source", "data_type"), expected)
+
+
 def test_streamed_ingest_matches_brute_force(spark, data_dir, lines):
     expected = []
     for (entity, run), group in by_run(line for line in lines if line.run):
