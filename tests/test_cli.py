@@ -1,4 +1,6 @@
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == jobs().keys() and all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_every_job_is_documented_once():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)` \|", guide)) == list(jobs())
+
+
 def test_from_captured_responses_to_the_dashboard(spark, sample_dir, tmp_path, capsys):
     landing, warehouse = tmp_path / "landing", tmp_path / "warehouse"
     run("extract-crm", data_dir=sample_dir, landing_root=landing)
