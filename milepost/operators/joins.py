@@ -32,26 +32,23 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Keys, *, row_key: Keys) -> DataFrame:
     """Left join to a dimension with one row per key. `row_key` tells the facts of one key apart."""
-    return _look_up_each(facts, [(dimension, on)], row_key)
+    return enrich(facts, [(dimension, on)], row_key=row_key)
 
 
 def enrich(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, Keys]], *, row_key: Keys) -> DataFrame:
-    """`lookup` in several dimensions, each by columns that `facts` has from the start.
-
-    The facts are shuffled once at most. Where several dimensions are too large to broadcast, these are
-    joined to the distinct combinations of their keys, and each fact then looks up its combination.
-    """
-    small, large = [], []
+    """`lookup` in several dimensions, each by columns that `facts` has from the start."""
+    joined = facts
     for dimension, on in dimensions:
-        (small if fits_broadcast(dimension) else large).append((dimension, on))
-    if len(large) < 2 or is_modest(facts):
-        return _look_up_each(facts, large + small, row_key)
-
-    keys = list(dict.fromkeys(key for _, on in large for key in _as_list(on)))
-    combinations = _look_up_each(facts.select(*keys).distinct(), large, keys)
-    described = combinations.withColumn("_keys", F.struct(*keys)).drop(*keys)
-    keyed = facts.withColumn("_keys", F.struct(*keys))
-    return _look_up_each(keyed, [(described, "_keys"), *small], row_key).drop("_keys")
+        keys = _as_list(on)
+        if fits_broadcast(dimension):
+            joined = joined.join(F.broadcast(dimension), keys, "left")
+        elif _as_list(row_key) == keys or is_modest(facts):
+            joined = joined.join(dimension, keys, "left")
+        else:
+            sizes = facts.groupBy(*keys).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
+            slices = _slice_counts(sizes, keys, LOOKUP_SLICE_ROWS)
+            joined = _sliced_left_join(joined, dimension, keys, slices, _as_list(row_key), keys)
+    return joined
 
 
 def only_known(facts: DataFrame, known: DataFrame, on: Keys, *, row_key: Keys) -> DataFrame:
@@ -90,21 +87,6 @@ def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _look_up_each(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, Keys]], row_key: Keys) -> DataFrame:
-    joined = facts
-    for dimension, on in dimensions:
-        keys = _as_list(on)
-        if fits_broadcast(dimension):
-            joined = joined.join(F.broadcast(dimension), keys, "left")
-        elif _as_list(row_key) == keys or is_modest(facts):
-            joined = joined.join(dimension, keys, "left")
-        else:
-            sizes = facts.groupBy(*keys).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
-            slices = _slice_counts(sizes, keys, LOOKUP_SLICE_ROWS)
-            joined = _sliced_left_join(joined, dimension, keys, slices, _as_list(row_key), keys)
-    return joined
-
-
 def _slice_counts(sizes: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
     """How many slices each side of the heaviest keys is cut into."""
     heaviest = (

@@ -3,8 +3,8 @@ from random import Random
 import pytest
 
 from milepost.operators.snapshots import all_snapshots, consecutive_snapshots, current, newest
-from milepost.plans import journey, silver
-from tests.helpers import assert_same_rows, frame, physical_plan
+from milepost.plans import history, journey, silver
+from tests.helpers import assert_same_rows, frame, physical_plan, shuffled_columns
 
 RAW = "id string, run string, updated_at int, is_archived boolean, name string"
 
@@ -63,3 +63,8 @@ def test_the_run_filter_reaches_the_scan_and_copies_collapse_before_the_shuffle(
 
 def test_the_journey_reads_no_descriptions(spark, sample_dir):
     assert "description" not in physical_plan(journey.customer_journey_summary(spark, sample_dir))
+
+
+def test_the_change_feed_shuffles_its_tasks_once(spark, sample_dir):
+    shuffles = shuffled_columns(history.task_snapshot_changes(spark, sample_dir))
+    assert sum(columns.startswith("[id#") for columns in shuffles) == 1
