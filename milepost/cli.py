@@ -34,6 +34,7 @@ LINE_REPORTS = {
     "preview": raw_reports.preview,
     "drift": raw_reports.field_drift,
     "columns": raw_reports.infer_columns,
+    "schemas": lambda lines: raw_reports.table_schemas(raw_reports.infer_columns(lines)),
 }
 
 
@@ -87,7 +88,7 @@ def check_landing_command(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def inspect_landing_command(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show what the landed files really hold: bad lines, a record per entity, field drift or inferred columns."""
+    """Show what the landed files really hold: bad lines, a record per entity, field drift or inferred types."""
     return LINE_REPORTS[args.report](LandingZone(spark, args.landing_root).read_entities(RAW_ENTITIES))
 
 

@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A side is broadcast only after its size was checked. Beyond that size the heaviest keys are counted and
-cut into slices that go to different tasks. Adaptive execution alone is not relied on, because it does
-not split a join whose other side is already partitioned by the key, as every deduplicated table is.
+A side is broadcast only after its size was checked, and modest inputs are joined plainly. Beyond that the
+heaviest keys are counted and cut into slices that go to different tasks. Adaptive execution alone is not
+relied on, because it does not split a join whose other side is already partitioned by the key, as every
+deduplicated table is.
 """
 
 from __future__ import annotations

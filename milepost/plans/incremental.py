@@ -1,7 +1,8 @@
 """Loading tasks as deltas instead of as full snapshots.
 
 A snapshot shows a removal by leaving the record out. A delta cannot, so here archived rows travel and
-are stored like any other, and are hidden only when the table is read.
+are stored like any other, and are hidden only when the table is read. Ids are random, so any
+delta touches every file of the table, and a merge writes it anew.
 """
 
 from __future__ import annotations

@@ -1,4 +1,8 @@
-"""The last known version of every deal ever landed, including those that runs no longer hold."""
+"""The last known version of every deal ever landed, including those that runs no longer hold.
+
+Every run repeats all recent deals and so moves their `last_run`. A batch therefore changes most rows of the
+table, and writing it anew is cheaper than finding and patching them.
+"""
 
 from __future__ import annotations
 

@@ -80,7 +80,7 @@ def test_a_landing_zone_can_be_inspected_like_its_archive(spark, odd_dir, tmp_pa
     for report, job in [("drift", raw_reports.raw_field_drift), ("columns", raw_reports.raw_schema_inference)]:
         run(f"inspect-landing {report}", landing_root=tmp_path / "landing", output=tmp_path / report)
         assert_same_table(spark.read.parquet(str(tmp_path / report)), job(spark, odd_dir))
-    for report, shown in [("bad-lines", "wrong_type"), ("preview", "tasks_search")]:
+    for report, shown in [("bad-lines", "wrong_type"), ("preview", "tasks_search"), ("schemas", "table_schema")]:
         run(f"inspect-landing {report}", landing_root=tmp_path / "landing")
         assert shown in capsys.readouterr().out
 
