@@ -130,18 +130,26 @@ def chain_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
+def answered(responses: DataFrame) -> DataFrame:
+    """The responses that can be a valid page, shared among all cores for parsing."""
+    return spread(responses.where("status < 400"), "response_id")
+
+
 def valid_pages(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """The responses that a page index finds valid and not without records, each with its `items_path`."""
     valid = with_chain_stop(pages).where("is_valid AND records > 0").select("response_id", "items_path")
     # Ids are unique, so the join is even. Either hint spares the bodies from being sorted or broadcast.
-    valid = valid.hint("broadcast" if fits_broadcast(pages) else "shuffle_hash")
-    return spread(responses.where("status < 400"), "response_id").join(valid, "response_id")
+    return responses.join(valid.hint("broadcast" if fits_broadcast(pages) else "shuffle_hash"), "response_id")
 
 
 def page_records(responses: DataFrame, fields: str) -> DataFrame:
-    """One row per record on a valid page, with its `pos` there and a `record` struct of the given fields."""
+    """One row per record on a valid page, with its `pos` there and a `record` struct of the given fields.
+
+    Bodies are parsed where they are read, so only the fields asked for go into the join.
+    """
+    parsed = with_items(answered(responses), fields).select(*CHAIN, "response_id", "items")
     return (
-        with_items(valid_pages(responses, page_index(responses)).drop("items_path"), fields)
+        valid_pages(parsed, page_index(responses))
         .select(*CHAIN, "response_id", F.posexplode("items").alias("pos", "record"))
         .where("record IS NOT NULL")
     )

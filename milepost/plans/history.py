@@ -1,7 +1,7 @@
 """The history that full refreshes lose, recovered from the snapshots of all kept runs.
 
-Windows here are per record and run over snapshots, which hold one row per record and run. So a window
-is never longer than the number of runs, however many raw copies a record has.
+Most records are the same in every run. So snapshots are reduced to their changes first, and the windows
+here see only those: at most one row per record and run, however many raw copies the record has.
 """
 
 from __future__ import annotations
@@ -60,20 +60,19 @@ def version_history(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def status_transitions(task_snapshots: DataFrame, statuses: DataFrame) -> DataFrame:
+def status_transitions(raw_tasks: DataFrame, statuses: DataFrame) -> DataFrame:
     """Per run, how many tasks moved from one status to another since they were last seen."""
-    by_run = Window.partitionBy("task_id").orderBy("run")
-    moves = task_snapshots.select(
-        "run",
-        F.lag("run").over(by_run).alias("last_seen"),
-        F.lag("task_status_id").over(by_run).alias("from_status_id"),
-        F.col("task_status_id").alias("to_status_id"),
-        (F.lag("completed_at").over(by_run).isNotNull() & F.isnull("completed_at")).alias("is_reopened"),
-    )
+    # A task that returns after a gap was last seen just before the change that removed it.
+    last_seen = F.coalesce("before", F.lag("before").over(Window.partitionBy("id").orderBy("run")))
     counts = (
-        moves.where("last_seen IS NOT NULL AND from_status_id IS DISTINCT FROM to_status_id")
-        .groupBy("run", "from_status_id", "to_status_id")
-        .agg(F.count("*").alias("tasks"), F.count_if("is_reopened").alias("reopened"))
+        _changes(raw_tasks, ["status_id", "close_date"])
+        .withColumn("before", last_seen)
+        .where("before IS NOT NULL AND now IS NOT NULL AND before.status_id IS DISTINCT FROM now.status_id")
+        .groupBy("run", F.expr("before.status_id AS from_status_id"), F.expr("now.status_id AS to_status_id"))
+        .agg(
+            F.count("*").alias("tasks"),
+            F.expr("count_if(before.close_date IS NOT NULL AND now.close_date IS NULL) AS reopened"),
+        )
     )
     states = [
         (statuses.selectExpr(f"status_id AS {end}_status_id", f"status_state AS {end}_state"), f"{end}_status_id")
@@ -148,8 +147,7 @@ def deal_version_history(spark: SparkSession, data_dir: str, warehouse_dir: str
 def task_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tasks move between statuses from run to run, including work that was reopened."""
     tables = InputTables(spark, data_dir)
-    snapshots = silver.TASKS.per_run(tables.raw(PM_TASKS), "task_id", "task_status_id", "completed_at")
-    return status_transitions(snapshots, silver.TASK_STATUSES.load(tables))
+    return status_transitions(tables.raw(PM_TASKS), silver.TASK_STATUSES.load(tables))
 
 
 def journey_status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,10 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Make small tables take the paths of huge ones: no broadcasts, many partitions and sliced keys."""
     monkeypatch.setattr(joins, "LOOKUP_SLICE_ROWS", 5)
     monkeypatch.setattr(joins, "FAN_OUT_SLICE_ROWS", 2)
-    with settings(
-        spark,
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
-    ):
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    with settings(spark, large):
         yield

@@ -5,10 +5,12 @@ from collections import Counter
 
 from milepost.entities import PM_TASKS
 from milepost.operators.nested import normalized_items
+from milepost.operators.paging import page_records
 from milepost.plans import pm_extract
 from milepost.sources.landing import LandingZone
+from milepost.sources.tables import InputTables
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, read_table, records, tuples
+from tests.helpers import assert_same_rows, frame, read_table, records, shuffled_columns, tuples
 
 
 def expected_items(data_dir):
@@ -69,6 +71,12 @@ def test_only_the_catalogued_endpoints_land(spark, odd_dir, tmp_path):
     assert [folder.name for folder in (tmp_path / "raw/pm").iterdir()] == ["tasks_search"]
 
 
+def test_bodies_stay_out_of_shuffles_when_only_some_fields_are_wanted(spark, odd_dir, as_if_large):
+    shuffles = shuffled_columns(page_records(InputTables(spark, odd_dir).responses(), "updated_at string"))
+    assert any("items#" in columns for columns in shuffles)
+    assert not any("body#" in columns for columns in shuffles)
+
+
 def test_keys_lose_one_question_mark_and_flags_gain_a_prefix(spark):
     before = '{"archived?":1,"done?":2,"a?b":3,"hidden??":4,"Active?":5,"x":[{"required\\u003f":"keep?"}]}'
     after = '{"is_archived":1,"done":2,"a?b":3,"hidden?":4,"Active":5,"x":[{"is_required":"keep?"}]}'
