@@ -3,8 +3,8 @@ from random import Random
 import pytest
 
 from milepost.operators.snapshots import all_snapshots, consecutive_snapshots, current, newest
-from milepost.plans import history, journey, silver
-from tests.helpers import assert_same_rows, frame, physical_plan, shuffled_columns
+from milepost.plans import history, incremental, journey, silver
+from tests.helpers import assert_same_rows, assert_same_table, frame, physical_plan, shuffled_columns
 
 RAW = "id string, run string, updated_at int, is_archived boolean, name string"
 
@@ -61,6 +61,13 @@ def test_the_run_filter_reaches_the_scan_and_copies_collapse_before_the_shuffle(
     assert plan.index("Exchange hashpartitioning(id") < plan.index("partial_max(struct(")
 
 
+def test_a_table_partitioned_by_run_gives_the_same_rows_and_is_pruned(spark, odd_dir, tmp_path):
+    spark.read.parquet(f"{odd_dir}/pm_tasks.parquet").write.partitionBy("run").parquet(f"{tmp_path}/pm_tasks.parquet")
+    assert "PartitionFilters: [isnotnull(run" in physical_plan(silver.silver_pm_tasks(spark, str(tmp_path)))
+    for job in (silver.silver_pm_tasks, incremental.tasks_incremental_merge, history.task_snapshot_changes):
+        assert_same_table(job(spark, str(tmp_path)), job(spark, odd_dir))
+
+
 def test_the_journey_reads_no_descriptions(spark, sample_dir):
     assert "description" not in physical_plan(journey.customer_journey_summary(spark, sample_dir))
 
