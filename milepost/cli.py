@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from milepost.catalog import jobs
 from milepost.entities import RAW_ENTITIES, Entity, ddl
 from milepost.plans import raw_reports, refresh, silver
-from milepost.plans.crm_extract import CrmSettings, extract_crm
+from milepost.plans.crm_extract import CrmSettings, extract_crm, unfinished_runs
 from milepost.plans.landing import load_report
 from milepost.plans.marks import sync_pm
 from milepost.session import build_session
@@ -59,7 +59,7 @@ OPTIONS = {
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
     "--as-of": {"type": utc_time, "help": "the time that reports take as now: an ISO time or 'now'"},
     "--cutoff": {"type": utc_time, "help": "models learn from what began before this time"},
-    "--run": {"help": "extract only this run, such as 20250701T140002Z"},
+    "--run": {"help": "extract only this run, such as 20250701T140002Z, even if it has landed"},
     "--lookback-days": {"type": int, "default": CrmSettings.lookback_days, "help": "how long won deals are kept"},
     "--link-base": {"default": CrmSettings.link_base, "help": "the address under which the CRM shows records"},
     "--max-bad-lines": {"type": int, "default": MAX_BAD_LINES, "help": "the budget of bad lines per run"},
@@ -69,11 +69,10 @@ OPTIONS = {
 
 
 def extract_crm_command(spark: SparkSession, args: Arguments) -> None:
-    """Land recently won deals and their companies from captured CRM responses."""
-    responses = InputTables(spark, args.data_dir).responses()
-    if args.run:
-        responses = responses.where(F.col("run") == args.run)
-    extract_crm(responses, LandingZone(spark, args.landing_root), CrmSettings(args.lookback_days, args.link_base))
+    """Land the recently won deals and their companies of the CRM runs that have not landed yet."""
+    responses, zone = InputTables(spark, args.data_dir).responses(), LandingZone(spark, args.landing_root)
+    chosen = responses.where(F.col("run") == args.run) if args.run else unfinished_runs(responses, zone)
+    extract_crm(chosen, zone, CrmSettings(args.lookback_days, args.link_base))
 
 
 def extract_pm_command(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milepost.entities import CRM_COMPANIES, CRM_DEALS, TEXT, ddl
 from milepost.functions.classify import first_true
-from milepost.functions.text import non_empty, record_url
+from milepost.functions.text import is_among, non_empty, record_url
 from milepost.functions.times import days, parse_close_date, run_time
 from milepost.operators.joins import lookup
 from milepost.operators.paging import final_answers, is_cursor_paged, page_records
@@ -160,6 +160,12 @@ def extract_crm(responses: DataFrame, zone: LandingZone, settings: CrmSettings =
     return extract_companies(extract_deals(responses, zone, settings), responses, zone, settings)
 
 
+def unfinished_runs(responses: DataFrame, zone: LandingZone) -> DataFrame:
+    """The responses of the runs that still have to land. Companies land last, so their marker ends a run."""
+    finished = [landed.run for landed in zone.committed_runs(CRM_COMPANIES.source, CRM_COMPANIES.landing_name)]
+    return responses.where(~is_among(F.col("run"), finished))
+
+
 def crm_extract_deals(
     spark: SparkSession, data_dir: str, landing_root: str | None = None, settings: CrmSettings = CrmSettings()
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from milepost.sources.archive import restore
 from milepost.sources.tables import InputTables
 from milepost.sources.warehouse import Warehouse
 from tests.helpers import assert_same_table, utc
+from tests.odd_tables import RUNS
 
 
 def run(command, **options):
@@ -45,6 +46,17 @@ def test_from_captured_responses_to_the_dashboard(spark, sample_dir, tmp_path, c
     assert all(column in printed for column in ("mark_after", "within_budget", "loaded_rows", "distinct_keys"))
 
 
+def test_crm_runs_that_have_landed_are_left_alone(spark, odd_dir, tmp_path):
+    def parts():
+        return set(tmp_path.rglob("part-*.json.gz"))
+
+    run("extract-crm", data_dir=odd_dir, landing_root=tmp_path, run=RUNS[-2])
+    first = parts()
+    run("extract-crm", data_dir=odd_dir, landing_root=tmp_path)
+    assert first < parts() and {part.parent.name for part in first} == {f"run={RUNS[-2]}"}
+    assert {part.parent.name for part in parts() - first} == {f"run={RUNS[-1]}"}
+
+
 def test_scheduled_and_streaming_refreshes_agree(spark, odd_dir, tmp_path):
     run("refresh-silver crm", data_dir=odd_dir, warehouse_dir=tmp_path / "scheduled")
     run("refresh-silver pm --with-extras", data_dir=odd_dir, warehouse_dir=tmp_path / "scheduled")
