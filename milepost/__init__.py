@@ -1,3 +1,10 @@
 """Milepost follows customers from a closed sale through onboarding to go-live, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ships the library's functions with each task that uses them, so that executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -3,26 +3,22 @@
 In each pass every task merges the nodes that its own share of the edges connects. A node that ends up
 under different roots in different tasks links those roots, and these links are the next, smaller graph.
 Roots are picked by a hash that changes from pass to pass, so a constant share of the nodes is expected
-to go each time, and a chain of any length takes a logarithmic number of passes.
+to go each time, and a chain of any length takes a logarithmic number of passes. The last pass is the
+one whose links fit into a single share.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup
-from milepost.sources.scratch import materialize
-
-# Ships the helpers with each task, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from milepost.sources.scratch import materialize, scratch_tables
 
 EDGES_IN_MEMORY = 1_000_000
 
@@ -35,20 +31,26 @@ def connected_components(
     `nodes` has the unique text column `node`, and `edges` has `node` and `neighbour`. An edge may end
     at a connector that is not among the nodes, which links a group without listing its pairs.
     """
-    merges = []
-    while not merges or not edges.isEmpty():
-        merged = materialize(_contract(edges, len(merges), edges_in_memory), "components")
-        merges.append(merged.select("node", "root"))
-        edges = merged.select(F.col("root").alias("node"), F.explode("other_roots").alias("neighbour"))
-    final_roots = reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
-    rooted = _follow(nodes.withColumn("root", F.col("node")), final_roots)
+    rooted = _follow(nodes.withColumn("root", F.col("node")), component_roots(edges, edges_in_memory=edges_in_memory))
     return lookup(rooted, rooted.groupBy("root").agg(*figures), "root", row_key="node").drop("root")
 
 
+def component_roots(edges: DataFrame, *, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
+    """Each `node` that an edge touches, with a `root` that exactly the nodes of its component share."""
+    with scratch_tables(edges.sparkSession, "components") as store:
+        merges = []
+        while not merges or edges.count() > edges_in_memory:
+            merged = store(_contract(edges, len(merges), edges_in_memory))
+            merges.append(merged.select("node", "root"))
+            edges = merged.select(F.col("root").alias("node"), F.explode("other_roots").alias("neighbour"))
+        merges.append(_merge_in_tasks(edges.repartition(1), len(merges), edges_in_memory))
+        return materialize(reduce(lambda later, earlier: _follow(earlier, later), reversed(merges)), "roots")
+
+
 def _follow(nodes: DataFrame, merges: DataFrame) -> DataFrame:
     """Move each node's `root` on to where `merges` took that root."""
     onward = merges.selectExpr("node AS root", "root AS next_root")
-    followed = lookup(nodes, onward, "root", row_key="node")
+    followed = nodes.join(onward, "root", "left")
     return followed.withColumn("root", F.coalesce("next_root", "root")).drop("next_root")
 
 
@@ -58,20 +60,22 @@ def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     Range partitioning keeps an ordinary node's edges in one task and splits those of a hub among many.
     """
     both_ways = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
-    roots = F.sort_array(F.collect_set("root"))
+    shares = edges.selectExpr(both_ways).distinct().repartitionByRange("node", "neighbour")
     return (
-        edges.selectExpr(both_ways)
-        .distinct()
-        .repartitionByRange("node", "neighbour")
-        .sortWithinPartitions("node", "neighbour")
-        .selectExpr("*", f"xxhash64({seed}, node) AS node_rank", f"xxhash64({seed}, neighbour) AS neighbour_rank")
-        .mapInArrow(partial(_merge_shares, edges_in_memory=edges_in_memory), "node string, root string")
+        _merge_in_tasks(shares.sortWithinPartitions("node", "neighbour"), seed, edges_in_memory)
         .groupBy("node")
-        .agg(roots.alias("roots"))
+        .agg(F.sort_array(F.collect_set("root")).alias("roots"))
         .selectExpr("node", "roots[0] AS root", "slice(roots, 2, size(roots)) AS other_roots")
     )
 
 
+def _merge_in_tasks(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
+    kind = edges.schema["node"].dataType.simpleString()
+    ranks = (f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("node", "neighbour"))
+    merge = partial(_merge_shares, edges_in_memory=edges_in_memory)
+    return edges.selectExpr("*", *ranks).mapInArrow(merge, f"node {kind}, root {kind}")
+
+
 def _merge_shares(batches: Iterator[pa.RecordBatch], edges_in_memory: int) -> Iterator[pa.RecordBatch]:
     share: list[pa.RecordBatch] = []
     for batch in batches:

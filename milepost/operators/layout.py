@@ -7,6 +7,11 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MAX_BROADCAST_BYTES = 32 << 20
+# What a row costs in a join's hash table besides its values.
+ROW_OVERHEAD_BYTES = 32
 
 # With Spark's default threshold this makes 120 MB, about what a single scan task is given anyway.
 MODEST_BROADCAST_MULTIPLE = 12
@@ -32,6 +37,28 @@ def is_modest(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= MODEST_BROADCAST_MULTIPLE * _settings(rows).autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its decoded rows are measured to fit; otherwise joins shuffle it.
+
+    Measuring reads the table, so give this a stored one.
+    """
+    row_bytes = _decoded_bytes(F.struct("*"), stored.schema) + ROW_OVERHEAD_BYTES
+    measured = stored.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return F.broadcast(stored) if measured <= MAX_BROADCAST_BYTES else stored
+
+
+def _decoded_bytes(value: Column, kind: T.DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, T.StructType):
+        return sum((_decoded_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType):
+        elements = F.aggregate(value, slot, lambda total, element: total + _decoded_bytes(element, kind.elementType))
+        return F.coalesce(elements, slot)
+    if isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)):
+        return slot
+    return slot + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+
+
 def spread(rows: DataFrame, *row_key: str) -> DataFrame:
     """Share an input of few splits among all cores before heavy per-row work; leave a large one as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

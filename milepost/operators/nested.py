@@ -7,19 +7,14 @@ hand Arrow batches to small Python helpers. Everything around them stays in the
 from __future__ import annotations
 
 import json
-import sys
 from collections import Counter
 from collections.abc import Collection, Iterator
 from json.encoder import encode_basestring_ascii as quoted
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ships the helpers with each task, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The project tool ends its flag keys with '?'. These are the flags that read better as is_NAME.
 FLAG_NAMES = (
     "archived",

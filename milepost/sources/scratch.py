@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.folders import Folder, literal_glob
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,8 +38,18 @@ def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and gives later joins a real
     size to plan with.
     """
-    spark = rows.sparkSession
-    location = scratch_folder(spark, purpose)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose), *partition_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like `materialize` for the steps of one computation; its tables go when the block ends."""
+    shared = Folder(spark, _shared_folder(spark))
+    with shared.temporary(purpose) as folder:
+        yield lambda rows: _write_and_read(rows, shared.locate(f"{folder}/{uuid.uuid4().hex}"))
+
+
+def _write_and_read(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(location)
-    stored = spark.read.schema(rows.schema).parquet(literal_glob(location))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(location))
     return stored.select(*rows.columns) if partition_by else stored
