@@ -81,7 +81,7 @@ def predict_golive_days(
     """Forecast the days to go-live of recent sales, and log the error next to that of the 30-day rule."""
     tables = InputTables(spark, data_dir)
     software = silver.CRM_COMPANIES.load(tables, "crm_company_id", "current_software")
-    deals = lookup(silver.DEALS.load(tables), software, "crm_company_id", row_key="deal_id")
+    deals = lookup(silver.DEALS.load(tables), software, "crm_company_id")
     known_at_sale = ("close_date", "daily_routes", "deal_amount", "pipeline", "deal_name", "current_software")
     onboardings = with_progress(deals, load_company_progress(tables)).select(
         "deal_id", "pm_company_id", days_to_golive().alias("actual_days"), *known_at_sale

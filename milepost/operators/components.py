@@ -32,7 +32,7 @@ def connected_components(
     at a connector that is not among the nodes, which links a group without listing its pairs.
     """
     rooted = _follow(nodes.withColumn("root", F.col("node")), component_roots(edges, edges_in_memory=edges_in_memory))
-    return lookup(rooted, rooted.groupBy("root").agg(*figures), "root", row_key="node").drop("root")
+    return lookup(rooted, rooted.groupBy("root").agg(*figures), "root").drop("root")
 
 
 def component_roots(edges: DataFrame, *, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:

@@ -1,25 +1,27 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A side is broadcast only after its size was checked, and modest inputs are joined plainly. Beyond that the
-heaviest keys are counted and cut into slices that go to different tasks. Adaptive execution alone is not
-relied on, because it does not split a join whose other side is already partitioned by the key, as every
-deduplicated table is.
+A lookup makes no more rows than it reads, so adaptive execution can be left to broadcast a dimension that turns
+out small and to split a partition that turns out large. A fan-out is different: its cost lies in its output,
+which Spark does not see coming. Its keys are therefore counted first, and the heavy ones cut into cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.layout import fits_broadcast, is_modest
+from milepost.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
-LOOKUP_SLICE_ROWS = 5_000
-FAN_OUT_SLICE_ROWS = 500
+# Up to this many matches for each row, the input's size is a fair guide to the output's.
+FEW_MATCHES = 16
+PAIRS_PER_CELL = 40_000
+PAIRS_PER_TASK = 2_000_000
 MAX_SLICES_PER_KEY = 50_000
 # Bounds the broadcast list of sliced keys. A key outside it holds at most 1/10,000 of the work and is
 # joined unsliced, so the bound never affects the result.
@@ -31,49 +33,65 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Keys, *, row_key: Keys) -> DataFrame:
-    """Left join to a dimension with one row per key. `row_key` tells the facts of one key apart."""
-    return enrich(facts, [(dimension, on)], row_key=row_key)
+def lookup(facts: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:
+    """Left join to a dimension with one row per key.
+
+    Spark splits a hot partition only if it has shuffled both sides for the join itself, and a deduplicated
+    dimension is partitioned by its key already. Joining on a hash of the key as well gives it that shuffle.
+    """
+    keys = _as_list(on)
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (facts, dimension))
+    return left.join(right, [*keys, "_key_hash"], "left").drop("_key_hash")
+
+
+def enrich(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, Keys]]) -> DataFrame:
+    """`lookup` in several dimensions."""
+    return reduce(lambda rows, dimension: lookup(rows, *dimension), dimensions, facts)
 
 
-def enrich(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, Keys]], *, row_key: Keys) -> DataFrame:
-    """`lookup` in several dimensions, each by columns that `facts` has from the start."""
-    joined = facts
-    for dimension, on in dimensions:
-        keys = _as_list(on)
-        if fits_broadcast(dimension):
-            joined = joined.join(F.broadcast(dimension), keys, "left")
-        elif _as_list(row_key) == keys or is_modest(facts):
-            joined = joined.join(dimension, keys, "left")
-        else:
-            sizes = facts.groupBy(*keys).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
-            slices = _slice_counts(sizes, keys, LOOKUP_SLICE_ROWS)
-            joined = _sliced_left_join(joined, dimension, keys, slices, _as_list(row_key), keys)
-    return joined
+def enrich_wide(facts: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], *, row_key: str) -> DataFrame:
+    """`enrich` for wide facts with a unique `row_key`: only their keys go from one dimension to the next."""
+    keys = [key for _, key in dimensions]
+    return facts.join(enrich(facts.select(row_key, *keys), dimensions).drop(*keys), row_key, "left")
 
 
-def only_known(facts: DataFrame, known: DataFrame, on: Keys, *, row_key: Keys) -> DataFrame:
+def only_known(facts: DataFrame, known: DataFrame, on: Keys) -> DataFrame:
     """Semi join: the facts whose key is among those of `known`, which has each key once."""
     flagged = known.select(*_as_list(on), F.lit(True).alias("_known"))
-    return lookup(facts, flagged, on, row_key=row_key).where("_known").drop("_known")
+    return lookup(facts, flagged, on).where("_known").drop("_known")
 
 
 def fan_out(left: DataFrame, right: DataFrame, on: Keys, *, left_key: Keys, right_key: Keys) -> DataFrame:
-    """Left join in which both sides may hold many rows of a key, told apart by their row keys."""
+    """Left join in which both sides may hold many rows of a key, told apart by their row keys.
+
+    The keys are counted when this is called, so the plan that it returns reads each side once.
+    """
     keys = _as_list(on)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), keys, "left")
-    if is_modest(left) and is_modest(right):
-        return left.join(right, keys, "left")
-    sides = union_all([left.selectExpr(*keys, "1 AS on_left"), right.dropna(subset=keys).select(*keys)])
-    sizes = sides.groupBy(*keys).agg(
-        F.count("on_left").alias("left_rows"), F.count_if(F.isnull("on_left")).alias("right_rows")
+    right = right.dropna(subset=keys)
+    if right.groupBy(*keys).count().where(F.col("count") > FEW_MATCHES).isEmpty():
+        return lookup(left, right, keys)
+
+    sides = union_all([left.selectExpr(*keys, "1 AS on_left"), right.select(*keys)])
+    counts = (F.count("on_left").alias("left_rows"), F.expr("greatest(count_if(on_left IS NULL), 1) AS right_rows"))
+    sizes = sides.groupBy(F.struct(*keys).alias("_sliced_key")).agg(*counts)
+    sizes = materialize(sizes.selectExpr("*", "double(left_rows) * right_rows AS pairs"), "key-sizes")
+    slices, tasks = _slice_counts(sizes), _task_count(sizes)
+
+    # Each left slice of a key meets each right slice of it, so every pair meets exactly once. Naming the number of
+    # tasks keeps adaptive execution from merging the cells again, which look small to it.
+    cell = [*keys, "_left_slice", "_right_slice"]
+    left_cells = _place(left, keys, slices, _as_list(left_key), own="_left", other="_right")
+    right_cells = _place(right, keys, slices, _as_list(right_key), own="_right", other="_left")
+    right_cells = right_cells.drop("_left_slices", "_right_slices").withColumn("_matched", F.lit(True))
+    return (
+        left_cells.repartition(tasks, *cell)
+        .join(right_cells.repartition(tasks, *cell), cell, "left")
+        .where("_matched OR _right_slices = 1")
+        .drop("_left_slice", "_right_slice", "_left_slices", "_right_slices", "_matched")
     )
-    slices = _slice_counts(sizes, keys, FAN_OUT_SLICE_ROWS)
-    return _sliced_left_join(left, right, keys, slices, _as_list(left_key), _as_list(right_key))
 
 
-def reconcile(many: DataFrame, one: DataFrame, on: Keys, *, row_key: Keys) -> DataFrame:
+def reconcile(many: DataFrame, one: DataFrame, on: Keys) -> DataFrame:
     """Full outer join of a side that may repeat keys with a side that does not.
 
     Spark can neither broadcast nor split a full outer join, so this is a lookup plus the rows of
@@ -81,45 +99,31 @@ def reconcile(many: DataFrame, one: DataFrame, on: Keys, *, row_key: Keys) -> Da
     """
     keys = _as_list(on)
     unclaimed = one.join(many.select(*keys).distinct(), keys, "left_anti")
-    return union_all([lookup(many, one, keys, row_key=row_key), unclaimed])
+    return union_all([lookup(many, one, keys), unclaimed])
 
 
 def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _slice_counts(sizes: DataFrame, keys: list[str], slice_rows: int) -> DataFrame:
-    """How many slices each side of the heaviest keys is cut into."""
-    heaviest = (
-        sizes.where(F.greatest("left_rows", "right_rows") > slice_rows)
-        .orderBy(F.expr("(left_rows + 1D) * (right_rows + 1D)").desc(), *keys)
-        .limit(MAX_SLICED_KEYS)
-    )
-    counts = (
-        f"least(ceil({side}_rows / {slice_rows:d}), {MAX_SLICES_PER_KEY:d}) AS _{side}_slices"
-        for side in ("left", "right")
-    )
-    return heaviest.select(F.struct(*keys).alias("_sliced_key"), *map(F.expr, counts))
+def _slice_counts(sizes: DataFrame) -> DataFrame:
+    """How many slices each side of the heaviest keys is cut into. Cells are square where both sides are large."""
 
+    def slices(side: str, other: str) -> str:
+        rows_per_slice = f"greatest({isqrt(PAIRS_PER_CELL):d}, {PAIRS_PER_CELL:d} / {other}_rows)"
+        return f"least(ceil({side}_rows / {rows_per_slice}), {MAX_SLICES_PER_KEY:d}) AS _{side}_slices"
 
-def _sliced_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    slices: DataFrame,
-    left_key: list[str],
-    right_key: list[str],
-) -> DataFrame:
-    """Join each left slice of a key with each right slice of it, so every pair meets exactly once."""
-    cell = ["_left_slice", "_right_slice"]
-    left_cells = _place(left, keys, slices, left_key, own="_left", other="_right")
-    right_cells = _place(right, keys, slices, right_key, own="_right", other="_left")
-    right_cells = right_cells.drop("_left_slices", "_right_slices").withColumn("_matched", F.lit(True))
-    return (
-        left_cells.join(right_cells, keys + cell, "left")
-        .where("_matched OR _right_slices = 1")
-        .drop(*cell, "_left_slices", "_right_slices", "_matched")
-    )
+    heaviest = sizes.where(F.col("pairs") > PAIRS_PER_CELL).orderBy(F.desc("pairs")).limit(MAX_SLICED_KEYS)
+    return materialize(heaviest.selectExpr("_sliced_key", slices("left", "right"), slices("right", "left")), "slices")
+
+
+def _task_count(sizes: DataFrame) -> int:
+    """Enough tasks for the output, for all cores, and for the input as the session would shuffle it."""
+    spark = sizes.sparkSession
+    shuffled = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffled = int(shuffled or spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = sizes.agg(F.sum("pairs")).collect()[0][0]
+    return max(int(pairs // PAIRS_PER_TASK), 2 * spark.sparkContext.defaultParallelism, shuffled)
 
 
 def _place(

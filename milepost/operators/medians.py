@@ -23,7 +23,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bucket_width:
         .withColumns({"below": F.lit(0), "total": F.sum("size").over(Window.partitionBy(*keys))})
     )
     middle_buckets = _holding_the_middle(histogram, keys, "bucket").drop("size")
-    candidates = lookup(counted, middle_buckets, [*keys, "bucket"], row_key=value).where("total IS NOT NULL")
+    candidates = lookup(counted, middle_buckets, [*keys, "bucket"]).where("total IS NOT NULL")
     middle_values = _holding_the_middle(candidates, [*keys, "bucket"], value)
     return middle_values.groupBy(*keys).agg(F.avg(value).alias("median"))
 

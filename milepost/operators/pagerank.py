@@ -17,12 +17,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import LOOKUP_SLICE_ROWS, lookup, union_all
-from milepost.operators.layout import fits_broadcast
-from milepost.sources.scratch import materialize
+from milepost.operators.joins import lookup, union_all
+from milepost.operators.layout import broadcast_if_small
+from milepost.sources.scratch import materialize, scratch_tables
 
 STEPS_PER_CYCLE = 8
 MAX_CYCLES = 200
+SLICE_ROWS = 5_000
 
 # The hub is the node whose id is null. It keeps a share of its score, which stops it from oscillating.
 _HUB = "CAST(NULL AS string)"
@@ -34,24 +35,25 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    slice_rows: int = LOOKUP_SLICE_ROWS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Each `node` with its `score`, once a step changes no score by more than `tolerance` of itself.
 
     `edges` has one row per `source` and `target`, both among the nodes, with a positive `weight`.
     """
-    flows = materialize(_flows(nodes, edges, damping, slice_rows), "rank-flows")
-    scores = flows.where("own_slices > 0").selectExpr("target AS node", "own_slices AS slices", "1D AS score_0")
-    if fits_broadcast(flows):
-        flows = F.broadcast(flows)
-    for _ in range(MAX_CYCLES):
-        for done in range(STEPS_PER_CYCLE):
-            scores = _step(scores, flows, done)
-        trail = materialize(scores, "rank-scores")
-        score, total, change = _best_blend(trail.where("node IS NOT NULL"))
-        if change <= tolerance:
-            return trail.where("node IS NOT NULL").selectExpr("node", f"{score} / {total!r}D AS score")
-        scores = trail.selectExpr("node", "slices", f"{score} AS score_0")
+    with scratch_tables(nodes.sparkSession, "rank") as store:
+        flows = store(_flows(nodes, edges, damping, slice_rows))
+        scores = flows.where("own_slices > 0").selectExpr("target AS node", "own_slices AS slices", "1D AS score_0")
+        flows = broadcast_if_small(flows)
+        for _ in range(MAX_CYCLES):
+            for done in range(STEPS_PER_CYCLE):
+                scores = _step(scores, flows, done)
+            trail = store(scores)
+            real_nodes = trail.where("node IS NOT NULL")
+            score, total, change = _best_blend(real_nodes)
+            if change <= tolerance:
+                return materialize(real_nodes.selectExpr("node", f"{score} / {total!r}D AS score"), "ranks")
+            scores = trail.selectExpr("node", "slices", f"{score} AS score_0")
     raise RuntimeError(f"scores still change by {change:.1e} after {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 
@@ -84,7 +86,7 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float, slice_rows: int)
     ]
     once = [flow(_HUB, _HUB, _HUB_KEEPS, own_slices=hub_slices)]
     kinds = [
-        (lookup(edges, sources, "source", row_key="target"), per_edge),
+        (lookup(edges, sources, "source"), per_edge),
         (sources, per_node),
         (nodes.sparkSession.range(1, numPartitions=1), once),
     ]

@@ -113,7 +113,7 @@ def chain_stops(pages: DataFrame) -> DataFrame:
 def with_chain_stop(pages: DataFrame) -> DataFrame:
     """Add to a page index each chain's `stop_page` and `stop_reason`, and whether the page `is_valid`."""
     is_valid = "stop_page IS NULL OR page_no < stop_page OR (page_no = stop_page AND stop_reason = 'last')"
-    return lookup(pages, chain_stops(pages), CHAIN, row_key="page_no").withColumn("is_valid", F.expr(is_valid))
+    return lookup(pages, chain_stops(pages), CHAIN).withColumn("is_valid", F.expr(is_valid))
 
 
 def chain_outcomes(pages: DataFrame) -> DataFrame:

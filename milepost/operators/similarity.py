@@ -47,7 +47,7 @@ def similarity_join(probes: DataFrame, targets: DataFrame, threshold: float) ->
         (texts.selectExpr(f"digest AS {side}", f"grams AS {side}_grams"), side) for side in ("probe", "target")
     ]
     matches = (
-        enrich(candidates, both_sets, row_key=["probe", "target"])
+        enrich(candidates, both_sets)
         .withColumn("shared", F.size(F.array_intersect("probe_grams", "target_grams")))
         .where(_is_enough("shared", limit))
         .selectExpr("probe", "target", "shared / (probe_size + target_size - shared) AS similarity")
@@ -71,7 +71,7 @@ def _ordered_trigrams(records: DataFrame) -> DataFrame:
         .agg(F.expr("bool_or(is_probe) AS is_probe"), F.expr("bool_or(NOT is_probe) AS is_target"))
         .select("digest", "is_probe", "is_target", F.explode(trigrams("text")).alias("gram"))
     )
-    counted = lookup(occurrences, occurrences.groupBy("gram").count(), "gram", row_key="digest")
+    counted = lookup(occurrences, occurrences.groupBy("gram").count(), "gram")
     in_order = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     return counted.groupBy("digest", "is_probe", "is_target").agg(in_order.alias("grams"))
 

@@ -106,7 +106,7 @@ def link_issues(pm_companies: DataFrame, crm_companies: DataFrame, deals: DataFr
         .when(F.col("sharing_companies") > 1, "shared")
     )
     return (
-        lookup(pm_companies, usage, "crm_company_id", row_key="pm_company_id")
+        lookup(pm_companies, usage, "crm_company_id")
         .withColumn("issue", issue)
         .where("issue IS NOT NULL")
         .selectExpr("pm_company_id", "crm_company_id AS crm_id", "issue", "sharing_companies", "deals")

@@ -92,7 +92,7 @@ def associations(responses: DataFrame) -> DataFrame:
 def deal_records(screened: DataFrame, responses: DataFrame, settings: CrmSettings = CrmSettings()) -> DataFrame:
     """The kept deals, each with the first company it is associated with and links to both."""
     kept = screened.where("verdict = 'kept'")
-    return lookup(kept, associations(responses), ["id", "run"], row_key=["response_id", "pos"]).select(
+    return lookup(kept, associations(responses), ["id", "run"]).select(
         "run",
         "id",
         "company_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.classify import customer_stage, milestone_status, size_cohort
-from milepost.operators.joins import enrich, fan_out, only_known, reconcile, union_all
+from milepost.operators.joins import enrich_wide, fan_out, only_known, reconcile, union_all
 from milepost.plans import silver
 from milepost.plans.milestones import with_milestone_type
 from milepost.sources.tables import InputTables
@@ -82,7 +82,7 @@ def match_companies(crm_companies: DataFrame, pm_companies: DataFrame) -> DataFr
         {"crm_company_id": "customer_key", "company_name": "pm_name", "created_at": "pm_created_at"}
     )
     keyed_crm = crm.selectExpr("*", "crm_company_id AS customer_key")
-    return reconcile(pm, keyed_crm, "customer_key", row_key="pm_company_id").withColumns(
+    return reconcile(pm, keyed_crm, "customer_key").withColumns(
         {"customer_name": F.coalesce("pm_name", "crm_name"), "customer_stage": customer_stage("pm_company_id")}
     )
 
@@ -130,7 +130,7 @@ def task_dimensions(
 def describe_tasks(tasks: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Look up every id column that the tasks have; a null or unknown id leaves nulls."""
     present = [(dimension, column) for column, dimension in dimensions.items() if column in tasks.columns]
-    return enrich(tasks, present, row_key="task_id")
+    return enrich_wide(tasks, present, row_key="task_id")
 
 
 def fact_milestones(tasks: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
@@ -156,7 +156,7 @@ def load_company_links(tables: InputTables) -> DataFrame:
     """`company_links` computed from the ids in the input tables alone, without building the dimension."""
     pm_companies = silver.PM_COMPANIES.load(tables, "pm_company_id", "crm_company_id")
     crm_companies = silver.CRM_COMPANIES.load(tables, "crm_company_id")
-    return only_known(pm_companies, crm_companies, "crm_company_id", row_key="pm_company_id")
+    return only_known(pm_companies, crm_companies, "crm_company_id")
 
 
 def load_task_dimensions(tables: InputTables, customers: DataFrame) -> dict[str, DataFrame]:

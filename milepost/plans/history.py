@@ -78,7 +78,7 @@ def status_transitions(raw_tasks: DataFrame, statuses: DataFrame) -> DataFrame:
         (statuses.selectExpr(f"status_id AS {end}_status_id", f"status_state AS {end}_state"), f"{end}_status_id")
         for end in ("from", "to")
     ]
-    return enrich(counts, states, row_key="run").select(
+    return enrich(counts, states).select(
         "run", "from_status_id", "to_status_id", "from_state", "to_state", "tasks", "reopened"
     )
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from milepost.functions.classify import MILESTONE_DATES, implementation_status
 from milepost.functions.times import days_between
-from milepost.operators.joins import Keys, fan_out, lookup
+from milepost.operators.joins import Keys, fan_out
 from milepost.plans import gold, silver
 from milepost.plans.milestones import load_typed_tasks, milestone_dates
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import InputTables
 
 JOURNEY_VIEW = "view_customer_journey_summary"
@@ -36,7 +37,7 @@ def company_progress(
     links: DataFrame, milestone_facts: DataFrame, dates: Mapping[str, str] = MILESTONE_DATES
 ) -> DataFrame:
     """Each of the `company_links` with its milestone dates."""
-    return lookup(links, milestone_dates(milestone_facts, dates=dates), "pm_company_id", row_key="pm_company_id")
+    return links.join(milestone_dates(milestone_facts, dates=dates), "pm_company_id", "left")
 
 
 def with_progress(deals: DataFrame, companies: DataFrame, row_key: Keys = "deal_id") -> DataFrame:
@@ -103,7 +104,7 @@ def load_company_progress(tables: InputTables) -> DataFrame:
 def customer_journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each won deal: nine milestone dates, an implementation status and two cycle times."""
     tables = InputTables(spark, data_dir)
-    customers = gold.load_customers(tables)
+    customers = materialize(gold.load_customers(tables), "customers")
     deal_facts = gold.fact_deals(silver.DEALS.load(tables), customers)
     return publish_view(journey_summary(deal_facts, customers, load_milestone_tasks(tables)))
 
@@ -124,5 +125,5 @@ def company_milestone_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest completion of the nine milestones, side by side."""
     tables = InputTables(spark, data_dir)
     dates = milestone_dates(load_milestone_tasks(tables))
-    linked = lookup(dates, gold.load_company_links(tables), "pm_company_id", row_key="pm_company_id")
+    linked = dates.join(gold.load_company_links(tables), "pm_company_id", "left")
     return linked.select("pm_company_id", "crm_company_id", *MILESTONE_DATES.values())

@@ -70,7 +70,7 @@ def task_list_bridge(tasks: DataFrame, lists: DataFrame) -> DataFrame:
     """One row per task and list that it names; an unknown list stays, marked as such."""
     pairs = memberships(tasks.select("task_id", "list_ids"), "list_ids", "list_id")
     known = lists.selectExpr("list_id", "true AS list_known", "list_name", "project_id")
-    return lookup(pairs, known, "list_id", row_key="task_id").selectExpr(
+    return lookup(pairs, known, "list_id").selectExpr(
         "task_id", "list_id", "list_known IS TRUE AS list_known", "list_name", "project_id"
     )
 
@@ -79,7 +79,7 @@ def list_owner_bridge(lists: DataFrame, users: DataFrame) -> DataFrame:
     """One row per list and owner; an unknown owner stays, without a name."""
     pairs = memberships(lists.select("list_id", "owner_user_ids"), "owner_user_ids", "user_id")
     names = users.selectExpr("user_id", "full_name AS owner_name")
-    return lookup(pairs, names, "user_id", row_key="list_id").select("list_id", "user_id", "owner_name")
+    return lookup(pairs, names, "user_id").select("list_id", "user_id", "owner_name")
 
 
 def users_with_roles(users: DataFrame, lists: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def attribute_to_deals(typed_tasks: DataFrame, links: DataFrame, deals: DataFram
     """Per deal and milestone type, the completed tasks for which it was the customer's latest deal."""
     completed = milestones_only(typed_tasks).where("completed_at IS NOT NULL")
     completions = (
-        lookup(completed, links, "pm_company_id", row_key="task_id")
+        lookup(completed, links, "pm_company_id")
         .where("crm_company_id IS NOT NULL")
         .groupBy("crm_company_id", F.col("completed_at").alias("time"), "milestone_type")
         .count()

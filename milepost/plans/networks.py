@@ -32,9 +32,9 @@ def identity_clusters(crm_companies: DataFrame, pm_companies: DataFrame, contact
     domain, email = (_node(name, non_empty(F.lower(strip(name)))) for name in ("domain", "email"))
     edges = union_all(
         [
-            _edges(only_known(pm_companies, crm_companies, "crm_company_id", row_key="pm_company_id"), pm, crm),
+            _edges(only_known(pm_companies, crm_companies, "crm_company_id"), pm, crm),
             _edges(crm_companies, crm, domain),
-            _edges(only_known(contacts, pm_companies, "pm_company_id", row_key="company_user_id"), pm, email),
+            _edges(only_known(contacts, pm_companies, "pm_company_id"), pm, email),
         ]
     )
     members = union_all([crm_companies.select(crm.alias("node")), pm_companies.select(pm.alias("node"))])
@@ -56,7 +56,7 @@ def list_groups(lists: DataFrame, tasks: DataFrame) -> DataFrame:
         .withColumn("tie", F.sha2(F.to_json("named"), 224))
         .select("tie", F.explode("named").alias("list_id"))
     )
-    ties = only_known(mentions, lists, "list_id", row_key="tie")
+    ties = only_known(mentions, lists, "list_id")
     figures = (
         F.min("list_id").alias("group_id"),
         F.count("*").alias("group_lists"),
@@ -76,8 +76,8 @@ def handoff_rank(users: DataFrame, tasks: DataFrame) -> DataFrame:
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    handoffs = only_known(handoffs, staff.toDF("source"), "source", row_key="target")
-    handoffs = materialize(only_known(handoffs, staff.toDF("target"), "target", row_key="source"), "handoffs")
+    handoffs = only_known(handoffs, staff.toDF("source"), "source")
+    handoffs = materialize(only_known(handoffs, staff.toDF("target"), "target"), "handoffs")
     received = handoffs.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("received"))
     ranked = pagerank(staff, handoffs).join(received, "node", "left")
     return ranked.selectExpr("node AS user_id", "coalesce(received, 0) AS received", "score")
@@ -89,7 +89,7 @@ def link_suggestions(
     """For each PM company without a working CRM id, all CRM companies with a similar name."""
     plain_name = F.regexp_replace(F.lower("company_name"), r"[^\p{L}\p{Nd}]+", "").alias("text")
     known = crm_companies.selectExpr("crm_company_id", "true AS is_linked")
-    unlinked = lookup(pm_companies, known, "crm_company_id", row_key="pm_company_id").where("is_linked IS NULL")
+    unlinked = lookup(pm_companies, known, "crm_company_id").where("is_linked IS NULL")
     pairs = similarity_join(
         unlinked.select(F.col("pm_company_id").alias("id"), plain_name),
         crm_companies.select(F.col("crm_company_id").alias("id"), plain_name),

@@ -213,7 +213,7 @@ def stalled(
         .withColumn("idle_days", days_between("last_progress_at", F.lit(as_of)))
     )
     overdue = tasks.where(is_overdue("completed_at", "due_date", as_of)).groupBy("pm_company_id").count()
-    return lookup(idle, overdue, "pm_company_id", row_key="deal_id").selectExpr(
+    return lookup(idle, overdue, "pm_company_id").selectExpr(
         "deal_id",
         "pm_company_id",
         "implementation_status",

@@ -193,8 +193,8 @@ JOURNEY_TABLES = (DEALS, CRM_COMPANIES, PM_COMPANIES, TASKS)
 
 def describe_tags(tags: DataFrame, fields: DataFrame, field_groups: DataFrame) -> DataFrame:
     """Every tag with its field and field group; an unknown field or group leaves nulls."""
-    with_field = lookup(tags, fields, "field_id", row_key="tag_id")
-    return lookup(with_field, field_groups, "field_group_id", row_key="tag_id").select(
+    with_field = lookup(tags, fields, "field_id")
+    return lookup(with_field, field_groups, "field_group_id").select(
         "tag_id", "tag_name", "tag_color", "field_id", "field_name", "field_group_id", "field_group_name"
     )
 

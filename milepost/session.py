@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # The JVM never compiles a longer method to machine code, and parsing wide records generates some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A hot join key is split even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that writes to a few run folders keeps a file open in each, instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # No streaming job may drop a late row, so state is never evicted and belongs on disk, not on the heap.

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from milepost.operators import joins
+from milepost.operators import joins, layout
 from milepost.session import build_session
 from tests.helpers import settings, write_tables
 from tests.odd_tables import odd_tables
@@ -28,14 +28,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -57,11 +63,15 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths of huge ones: no broadcasts, many partitions and sliced keys."""
-    monkeypatch.setattr(joins, "LOOKUP_SLICE_ROWS", 5)
-    monkeypatch.setattr(joins, "FAN_OUT_SLICE_ROWS", 2)
+    monkeypatch.setattr(joins, "FEW_MATCHES", 1)
+    monkeypatch.setattr(joins, "PAIRS_PER_CELL", 4)
+    monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", -1)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
         "spark.sql.files.openCostInBytes": "1",
     }
     with settings(spark, large):
