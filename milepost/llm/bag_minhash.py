@@ -45,7 +45,9 @@ def bag_signatures(bags: Bags, components: int) -> np.ndarray:
         np.minimum.at(earliest.ravel(), places.ravel(), np.where(belongs, arrivals / spans, np.inf).ravel())
 
         running = np.flatnonzero(elapsed / spans < earliest.max(axis=1)[owners])
-        seeds, owners, spans, reached, elapsed = (column[running] for column in (seeds, owners, spans, reached, elapsed))
+        seeds, owners, spans, reached, elapsed = (
+            column[running] for column in (seeds, owners, spans, reached, elapsed)
+        )
         drawn += steps
     # Rounding hides the last bits of the logarithms, in which processors may differ.
     return earliest.astype(np.float32).view(np.uint32)

@@ -26,7 +26,9 @@ class SampleBound:
     text_bytes: int
 
 
-def labelled_examples(documents: DataFrame, labels: DataFrame, column: str, bound: SampleBound, store: Store) -> DataFrame:
+def labelled_examples(
+    documents: DataFrame, labels: DataFrame, column: str, bound: SampleBound, store: Store
+) -> DataFrame:
     """A sample with `doc_id`, `text`, the `label` of 0 or 1 that `labels` has in `column`, and a `weight`.
 
     Null labels and ids are passed over. Of several labels or texts of one id the greatest counts. A text with

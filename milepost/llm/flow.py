@@ -31,7 +31,9 @@ def cheapest_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarra
     return flow
 
 
-def _cheapest_path(costs: np.ndarray, flow: np.ndarray, has_more: np.ndarray, has_room: np.ndarray) -> tuple[list, list]:
+def _cheapest_path(
+    costs: np.ndarray, flow: np.ndarray, has_more: np.ndarray, has_room: np.ndarray
+) -> tuple[list, list]:
     """Bellman-Ford over the residual graph. The path is listed backwards, from the receiver that has room."""
     to_supplier, to_receiver = np.where(has_more, 0.0, np.inf), np.full(len(has_room), np.inf)
     supplier_after, receiver_after = np.full(len(has_more), -1), np.full(len(has_room), -1)

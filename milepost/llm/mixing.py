@@ -89,7 +89,7 @@ def mix(documents: DataFrame, weights: DataFrame, **budget: float) -> DataFrame:
     shortened = F.col("row").withField("text", F.left("text", length))
     if "n_chars" in documents.columns:
         shortened = shortened.withField("n_chars", length.cast(documents.schema["n_chars"].dataType))
-    epochs = allocated.select("text", "row", "size", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("words"))
+    epochs = allocated.selectExpr("text", "row", "size", "explode(sequence(taken, 1, -size)) AS words")
     rows = F.when(F.col("words") < F.col("size"), shortened).otherwise(F.col("row"))
     return epochs.select(rows.alias("row")).select("row.*")
 
@@ -143,9 +143,10 @@ def _budgets(keys: DataFrame, weights: DataFrame, budget_share: float, max_epoch
 
 
 def _cuts(summed: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Each budget with the `key` at which its remainder runs out, that key's `copies`, and the `words_left` for them."""
-    crossing = summed.join(broadcast_if_small(budgets), "source").where("remainder BETWEEN before + 1 AND before + size")
-    return budgets.join(crossing.selectExpr("source", "key", "copies", "remainder - before AS words_left"), "source", "left")
+    """Each budget with the `key` at which its remainder runs out, that key's `copies` and their `words_left`."""
+    compared = summed.join(broadcast_if_small(budgets), "source").withColumn("words_left", F.expr("remainder - before"))
+    crossing = compared.where("words_left BETWEEN 1 AND size")
+    return budgets.join(crossing.select("source", "key", "copies", "words_left"), "source", "left")
 
 
 def _number_within_source(rows: DataFrame, name: str) -> DataFrame:

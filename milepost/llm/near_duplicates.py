@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import STRIDE, expand, reduce_each, scramble, to_lists
@@ -77,7 +77,9 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     Of rows with the same id and text, the one whose columns sort first as text stays.
     """
     classes = duplicate_classes(documents, likeness).where("class_size > 1").groupBy("key")
-    fates = classes.agg(F.bool_or("is_representative").alias("one_stays"), F.bool_and("is_representative").alias("all_stay"))
+    fates = classes.agg(
+        F.bool_or("is_representative").alias("one_stays"), F.bool_and("is_representative").alias("all_stay")
+    )
     thinned = materialize(fates.where("NOT all_stay"), "thinned")
     untouched = join_by_key(documents, thinned.select("key"), "left_anti")
     if thinned.where("one_stays").isEmpty():
@@ -127,14 +129,15 @@ def _link(documents: DataFrame, nodes: DataFrame, likeness: Likeness, store: Sto
     roots = component_roots(links)
 
     rooted = store(_with_roots(spokes.drop("neighbour"), roots))
-    divided = rooted.groupBy("bucket").agg(F.expr("min(root) != max(root) AS divided")).where("divided")
+    divided = rooted.groupBy("bucket").agg(_is_divided()).where("divided")
     unsettled = rooted.join(broadcast_if_small(store(divided)), "bucket").select("node", "root").distinct()
     prefixes = _prefixes(sets.join(broadcast_if_small(store(unsettled)), "node"), likeness.threshold, store)
     for pair_up in (_pairs_with_pivots, _pairs_with_outsiders):
         if prefixes.isEmpty():
             break
         entries = store(_with_roots(prefixes, roots))
-        prefixes = store(entries.join(broadcast_if_small(store(_groups(entries))), "shingle").where(_COULD_LINK))
+        grouped = entries.join(broadcast_if_small(store(_groups(entries))), "shingle")
+        prefixes = store(grouped.where("size <= longest_reach AND reach >= smallest_size"))
         more = store(_verified(pair_up(prefixes).distinct(), sets, likeness.threshold))
         if not more.isEmpty():
             links = links.union(more)
@@ -173,8 +176,8 @@ def _prefixes(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
     the node's `reach`. Shingles that no other class has cannot be shared, and most nodes have too many of them.
     """
     occurrences = sets.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    spread = occurrences.groupBy("shingle").agg(F.count("*").alias("nodes"), F.expr("min(root) != max(root) AS shared"))
-    shared = broadcast_if_small(store(spread.where("shared").drop("shared")))
+    spread = occurrences.groupBy("shingle").agg(F.count("*").alias("nodes"), _is_divided())
+    shared = broadcast_if_small(store(spread.where("divided").drop("divided")))
     commonest_first = F.sort_array(F.collect_list(F.struct("nodes", "shingle")), asc=False)["shingle"]
     ranked = occurrences.join(shared, "shingle").groupBy("node", "size").agg(commonest_first.alias("shingles"))
     placed = ranked.select("node", "size", F.posexplode("shingles").alias("commoner", "shingle"))
@@ -183,14 +186,16 @@ def _prefixes(sets: DataFrame, threshold: float, store: Store) -> DataFrame:
     return store(placed.where(overlap >= size * least).select("shingle", "node", "size", reach.alias("reach")))
 
 
-_COULD_LINK = "size <= longest_reach AND reach >= smallest_size"
+def _is_divided() -> Column:
+    """Whether a group has nodes of more than one class."""
+    return F.expr("min(root) != max(root) AS divided")
 
 
 def _groups(entries: DataFrame) -> DataFrame:
-    """For each prefix shingle of several classes, its extremes and its `pivot`: the member that is easiest to link to."""
+    """For each prefix shingle of several classes, its extremes and its `pivot`, the member easiest to link to."""
     pivot = F.max(F.struct(F.expr("reach - size AS ease"), "node", "root", "size", "reach")).alias("pivot")
-    extremes = map(F.expr, ["max(reach) AS longest_reach", "min(size) AS smallest_size", "min(root) != max(root) AS divided"])
-    return entries.groupBy("shingle").agg(pivot, *extremes).where("divided")
+    extremes = (F.max("reach").alias("longest_reach"), F.min("size").alias("smallest_size"))
+    return entries.groupBy("shingle").agg(pivot, *extremes, _is_divided()).where("divided")
 
 
 def _pairs_with_pivots(entries: DataFrame) -> DataFrame:
@@ -200,7 +205,7 @@ def _pairs_with_pivots(entries: DataFrame) -> DataFrame:
 
 def _pairs_with_outsiders(entries: DataFrame) -> DataFrame:
     """The pairs that remain possible once the pivots have gathered their classes; all have a member outside those."""
-    outsiders = entries.where("root != pivot.root").select("shingle", F.struct("node", "root", "size", "reach").alias("other"))
+    outsiders = entries.where("root != pivot.root").selectExpr("shingle", "struct(node, root, size, reach) AS other")
     members = entries.select("shingle", "node", "root", "size", "reach")
     paired = fan_out(members, outsiders, "shingle", left_key="node", right_key="other")
     possible = paired.where("root != other.root AND size <= other.reach AND other.size <= reach")

@@ -38,8 +38,15 @@ COARSE_SHARE = 1 / 256
 
 MANIFEST_SCHEMA = "file string, shard int, block int, first_row bigint, rows bigint, bytes bigint"
 MOVE = pa.schema(
-    {"file": pa.string(), "block": pa.int32(), "first_row": pa.int64(), "end_row": pa.int64(), "target": pa.int32()}
-).append(pa.field("bytes", pa.int64()))
+    {
+        "file": pa.string(),
+        "block": pa.int32(),
+        "first_row": pa.int64(),
+        "end_row": pa.int64(),
+        "bytes": pa.int64(),
+        "target": pa.int32(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -156,7 +163,9 @@ class ShardedCorpus:
         metadata = rows.metadataColumn("_metadata")
         file = F.substring_index(metadata["file_path"], "/", -5)
         shard = F.substring_index(F.substring_index(file, "/", 3), "=", -1).try_cast("int")
-        return rows.withColumns({"shard": shard, place: F.struct(file.alias("file"), metadata["row_index"].alias("row"))})
+        return rows.withColumns(
+            {"shard": shard, place: F.struct(file.alias("file"), metadata["row_index"].alias("row"))}
+        )
 
     def _versions(self) -> list[str]:
         return [marker.partition("/")[0] for marker in self._folder.glob("*/_PUBLISHED")]

@@ -166,7 +166,9 @@ def _log_odds(segments: list[Segment]) -> list[float]:
 def _learn_odds(examples: DataFrame, store: Store) -> list[WordOdds]:
     """Word odds learned without each fold in turn, and then from all examples."""
     whole_words = store(examples.mapInArrow(_word_uses, USES_SCHEMA))
-    stems = (f"if(shiftright(head, {8 * size - 8}) = 0, NULL, head & {mask}), {size}" for size, mask in STEM_MASKS.items())
+    stems = (
+        f"if(shiftright(head, {8 * size - 8}) = 0, NULL, head & {mask}), {size}" for size, mask in STEM_MASKS.items()
+    )
     forms = f"stack({len(STEM_MASKS) + 1}, whole, 0, {', '.join(stems)}) AS (word, form)"
     uses = whole_words.selectExpr("*", forms).where("word IS NOT NULL")
     sums = [

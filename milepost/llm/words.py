@@ -50,7 +50,8 @@ class Words:
         word, piece = expand((self.ends - self.starts + 7) >> 3)
         positions = self.starts[word] + 8 * piece
         bytes_left = (self.ends[word] - positions).view(np.uint64)
-        return reduce_each(np.add, scramble(self._pieces(positions, bytes_left) + bytes_left * STRIDE), run_offsets(word))
+        hashed_pieces = scramble(self._pieces(positions, bytes_left) + bytes_left * STRIDE)
+        return reduce_each(np.add, hashed_pieces, run_offsets(word))
 
     @cached_property
     def heads(self) -> np.ndarray:

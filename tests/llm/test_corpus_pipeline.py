@@ -38,7 +38,9 @@ def test_each_stage_removes_its_cases_and_a_stopped_run_resumes(spark, tmp_path,
     assert ids[0] - ids[1] == Counter(range(200, 240))
     assert ids[1] - ids[2] == Counter([300, 301, 901, 902, 903, None])
     assert ids[2] - ids[3] == Counter([400])
-    before, after = (sum(len(spaced(row["text"])) for row in records(results[name])) for name in ("decontamination", "mixing"))
+    before, after = (
+        sum(len(spaced(row["text"])) for row in records(results[name])) for name in ("decontamination", "mixing")
+    )
     assert after == pytest.approx(1.5 * before, abs=5) and max(ids[4][doc_id] for doc_id in range(200)) == 2
     assert_same_table(shards.select(COLUMNS), results["mixing"])
     assert {shard for shard, in tuples(shards.select("shard"))} <= set(range(corpus_pipeline.SHARDS))

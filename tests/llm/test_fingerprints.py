@@ -32,10 +32,14 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(left, right):
 def test_likeness_estimates_the_similarity_of_texts(spark):
     base = prose(400, "base").split()
     texts = [" ".join(base[:kept] + prose(400 - kept, kept).split()) for kept in (400, 360, 200, 0)]
-    prints = dict(tuples(with_fingerprints(corpus(spark, enumerate(texts)), samples=512).select("doc_id", "fingerprint")))
+    prints = dict(
+        tuples(with_fingerprints(corpus(spark, enumerate(texts)), samples=512).select("doc_id", "fingerprint"))
+    )
     pairs = frame(spark, "other string", [(prints[doc_id],) for doc_id in range(4)])
     estimates = [value for value, in tuples(pairs.select(likeness(F.lit(prints[0]), F.col("other"))))]
-    assert estimates == pytest.approx([weighted_jaccard(Counter(base), Counter(spaced(text))) for text in texts], abs=0.07)
+    assert estimates == pytest.approx(
+        [weighted_jaccard(Counter(base), Counter(spaced(text))) for text in texts], abs=0.07
+    )
     assert estimates[0] == 1
 
 

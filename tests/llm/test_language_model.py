@@ -57,7 +57,9 @@ def test_scores_equal_brute_force_on_odd_rows(spark, order):
     for doc_id, text, _ in rows:
         counts = [ngrams[token,] for token in tokens_of(text)]
         base = sum(math.log10((seen + 0.1) / (contexts[()] + 0.1 * (vocabulary + 1))) for seen in counts)
-        mixtures = (estimates(event, ngrams.__getitem__, contexts.__getitem__, vocabulary) for event in events(text, order))
+        mixtures = (
+            estimates(event, ngrams.__getitem__, contexts.__getitem__, vocabulary) for event in events(text, order)
+        )
         score = sum(math.log10(scored.weights[bucket] @ parts) for bucket, parts in mixtures)
         expected.append((doc_id, bool(doc_id and doc_id % 4), len(counts), sum(map(bool, counts)), base, score))
     assert_same_rows(scored.scores, expected)

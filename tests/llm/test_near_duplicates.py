@@ -79,7 +79,9 @@ def test_classes_equal_comparing_all_pairs(spark):
 
 
 def test_no_link_is_lost_when_one_bucket_holds_every_text(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "band_keys", lambda signatures, bands: np.zeros((len(signatures), bands), np.uint64))
+    monkeypatch.setattr(
+        near_duplicates, "band_keys", lambda signatures, bands: np.zeros((len(signatures), bands), np.uint64)
+    )
     monkeypatch.setattr(layout, "MAX_BROADCAST_BYTES", -1)
     texts = tangled_texts()
     classes = duplicate_classes(corpus(spark, enumerate(texts)), near_duplicates.Likeness(bands=1))

@@ -21,7 +21,9 @@ def test_gradients_equal_finite_differences():
 
     for changed, gradient in enumerate(attention.gradients(network, instances, sizes, labels)):
         nudge = 1e-6 * random.normal(size=gradient.shape)
-        up, down = ([layer + sign * nudge if at == changed else layer for at, layer in enumerate(network)] for sign in (1, -1))
+        up, down = (
+            [layer + sign * nudge if at == changed else layer for at, layer in enumerate(network)] for sign in (1, -1)
+        )
         assert (loss(up) - loss(down)) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 
 
@@ -42,7 +44,9 @@ def spoiled(doc_id):
 
 def test_attention_finds_the_one_bad_passage_and_odd_rows_get_scores(spark):
     rows = [(doc_id, spoiled(doc_id)) for doc_id in range(260)]
-    labels = [(doc_id, int(doc_id % 3 > 0), None) for doc_id in range(200)] + [(None, 0, 0), (900, 1, 0), (903, None, 0)]
+    labels = [
+        (doc_id, int(doc_id % 3 > 0), None) for doc_id in range(200)
+    ] + [(None, 0, 0), (900, 1, 0), (903, None, 0)]
     documents = with_clashing_columns(corpus(spark, rows + ODD_ROWS))
     model = fit_quality(documents, frame(spark, SCHEMAS["labels"], labels))
     scored = records(model.score(documents).select("doc_id", "score", "attention"))
@@ -62,6 +66,8 @@ def test_without_labels_every_text_scores_one_half(spark):
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     good = {row["doc_id"]: row["quality"] for row in read_table(sample_dir, "labels")}
-    judged = [row for row in records(jobs.quality_scores(spark, sample_dir)) if row["held_out"] and row["doc_id"] in good]
+    judged = [
+        row for row in records(jobs.quality_scores(spark, sample_dir)) if row["held_out"] and row["doc_id"] in good
+    ]
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in judged if good[row["doc_id"]] == label]) >= 0.9

@@ -66,7 +66,9 @@ def test_odd_edits_have_defined_results(spark, true_count):
         ([(99, 2, "!"), (0, 3, "1")], "1 two!"),
         ([(0, 99, ""), (0, 0, long)], long),
     ]
-    rows = frame(spark, f"doc_id bigint, text string, edits {EDITS_TYPE}", [(1, "one two", edits) for edits, _ in cases])
+    rows = frame(
+        spark, f"doc_id bigint, text string, edits {EDITS_TYPE}", [(1, "one two", edits) for edits, _ in cases]
+    )
     edited = apply_edits(count_tokens(rows, Tokenizer()), F.col("edits"), Tokenizer())
     assert_same_rows(edited.select("text", "n_tokens"), [(text, true_count(text)) for _, text in cases])
 

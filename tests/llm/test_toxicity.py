@@ -50,13 +50,17 @@ def test_p_values_of_chance_sequences_are_as_rare_as_they_say():
     p_values = np.exp([-chance.surprise(score, length) for score, length in zip(best, lengths)])
     assert chance.decay == pytest.approx(1, abs=0.1)
     assert (p_values < 0.1).mean() == pytest.approx(0.1, abs=0.03)
-    assert chance.joint_surprise([12, 12, 1], 500) > chance.joint_surprise([12], 500) > chance.joint_surprise([12], 5000)
+    assert chance.joint_surprise(
+        [12, 12, 1], 500
+    ) > chance.joint_surprise([12], 500) > chance.joint_surprise([12], 5000)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(i, f"{prose(80, i)} {INSULT if i % 5 == 0 else ''} {prose(20, -i)}") for i in range(1, 300)]
-    labels = [(i, None, int(i % 5 == 0)) for i in range(1, 300)] + [(None, 1, 1), (900, 1, 0), (903, 1, None), (5, 1, 1)]
+    labels = [(i, None, int(i % 5 == 0)) for i in range(1, 300)] + [
+        (None, 1, 1), (900, 1, 0), (903, 1, None), (5, 1, 1)
+    ]
     return fit_toxicity(with_clashing_columns(corpus(spark, rows + ODD_ROWS)), frame(spark, SCHEMAS["labels"], labels))
 
 
@@ -77,7 +81,10 @@ def test_odd_rows_are_clean_and_keep_their_columns(spark, model):
 @pytest.mark.parametrize("labels", [[], [(903, 1, 0), (904, 1, 0)]])
 def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     documents = corpus(spark, ODD_ROWS)
-    scores = {row["score"] for row in records(fit_toxicity(documents, frame(spark, SCHEMAS["labels"], labels)).score(documents))}
+    scores = {
+        row["score"]
+        for row in records(fit_toxicity(documents, frame(spark, SCHEMAS["labels"], labels)).score(documents))
+    }
     assert len(scores) == 1 and 0 < scores.pop() < 0.5
 
 
@@ -95,6 +102,8 @@ def test_the_sample_is_bounded_and_discounts_near_copies(spark):
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     toxic = {row["doc_id"]: row["toxic"] for row in read_table(sample_dir, "labels")}
-    judged = [row for row in records(jobs.toxicity_scores(spark, sample_dir)) if row["held_out"] and row["doc_id"] in toxic]
+    judged = [
+        row for row in records(jobs.toxicity_scores(spark, sample_dir)) if row["held_out"] and row["doc_id"] in toxic
+    ]
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in judged if toxic[row["doc_id"]] == label]) >= 0.95

@@ -29,7 +29,9 @@ def test_spaced_words_and_their_spans(texts):
     expected = [word for text in texts for word in spaced(text)]
     every_word = np.arange(len(words.starts))
     assert words.counts.tolist() == [len(spaced(text)) for text in texts]
-    assert [texts[text][start:end] for text, start, end in zip(words.owners, *words.spans(every_word, every_word))] == expected
+    assert [
+        texts[text][start:end] for text, start, end in zip(words.owners, *words.spans(every_word, every_word))
+    ] == expected
     assert_equal_where_equal(words.hashes.tolist(), expected)
 
 
@@ -61,7 +63,9 @@ def test_sorting_order_is_a_stable_argsort(values):
 
 def test_blocks_cover_every_text_and_are_bounded():
     assert list(blocks(pa.array(["aaa", "bb", "c" * 20, "", "d"]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
-    assert [block.stop - block.start for block in blocks(pa.array([""] * (MAX_BLOCK_TEXTS + 1)))] == [MAX_BLOCK_TEXTS, 1]
+    assert [
+        block.stop - block.start for block in blocks(pa.array([""] * (MAX_BLOCK_TEXTS + 1)))
+    ] == [MAX_BLOCK_TEXTS, 1]
 
 
 def test_bytes_that_are_not_utf8_do_no_harm(spark):
