@@ -3,50 +3,54 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.classify import OTHER
-from milepost.models.training import TRAINING_CUTOFF, fit_and_store, split_at
+from milepost.models.training import TRAINING_CUTOFF, new_model_folder, split_at
+from milepost.operators.joins import lookup
 from milepost.plans.milestones import load_typed_tasks
+from milepost.sources.folders import literal_glob
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 50_000
+# Every description has this word, so its row of the model can carry how common each type is.
+START_MARK = "^"
 
 
-def with_words(tasks: DataFrame) -> DataFrame:
-    """Add the `words` of the whole lower-cased description, after a start mark that even a wordless one has."""
+def words_of(tasks: DataFrame, *columns: str) -> DataFrame:
+    """Some columns with each distinct `word` of the whole lower-cased description.
+
+    A word counts once, so that a long pasted log does not outweigh many short texts.
+    """
     words = F.regexp_extract_all(F.lower("task_description"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return tasks.withColumn("words", F.array_prepend(F.array_distinct(words), "^"))
+    return tasks.select(*columns, F.explode(F.array_prepend(F.array_distinct(words), START_MARK)).alias("word"))
 
 
-def learner() -> Pipeline:
-    """Naive Bayes in which a word counts once, so that a long pasted log does not outweigh many short texts.
+def learn(typed_tasks: DataFrame) -> DataFrame:
+    """Naive Bayes as a table: for every `word` seen, its log-probability in a column for each milestone type."""
+    counts = materialize(words_of(typed_tasks, "milestone_type").groupBy("word", "milestone_type").count(), "words")
+    totals = dict(counts.groupBy("milestone_type").sum("count").collect())
+    by_word = counts.groupBy("word").pivot("milestone_type", sorted(totals)).sum("count").fillna(0)
+    vocabulary = by_word.count()
 
-    The vocabulary is learned and not hashed: smoothing thousands of unused slots would drown the words of
-    the rarer milestones.
-    """
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="milestone_type", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(),
-        ]
-    )
+    def log_probability(milestone: str) -> Column:
+        prior = F.when(F.col("word") == START_MARK, F.log1p(milestone)).otherwise(0)
+        return (F.log1p(milestone) - math.log(totals[milestone] + vocabulary) + prior).alias(milestone)
+
+    return by_word.select("word", *map(log_probability, sorted(totals)))
 
 
-def score(model: PipelineModel, tasks: DataFrame) -> DataFrame:
-    """Add `predicted_type`."""
-    label_index, vocabulary, classifier = model.stages
-    predicted = F.get(F.lit(label_index.labels), F.col("prediction").cast("int")).alias("predicted_type")
-    return classifier.transform(vocabulary.transform(with_words(tasks))).select(*tasks.columns, predicted)
+def score(model: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Add `predicted_type`. Words that the model has never seen say nothing."""
+    evidence = [F.struct(F.sum(name).alias("score"), F.lit(name).alias("type")) for name in model.columns[1:]]
+    likeliest = F.array_max(F.array(*evidence))["type"].alias("predicted_type")
+    return tasks.join(lookup(words_of(tasks, "task_id"), model, "word").groupBy("task_id").agg(likeliest), "task_id")
 
 
 def classify_descriptions(typed_tasks: DataFrame, cutoff: datetime, model_dir: str | None = None) -> DataFrame:
@@ -54,7 +58,9 @@ def classify_descriptions(typed_tasks: DataFrame, cutoff: datetime, model_dir: s
     earlier, later = split_at(typed_tasks.where("task_description != ''"), "created_at", cutoff)
     if earlier.isEmpty():
         return later.withColumn("predicted_type", F.lit(OTHER))
-    return score(fit_and_store(learner(), with_words(earlier), "milestone-type", model_dir), later)
+    location = new_model_folder(typed_tasks.sparkSession, "milestone-type", model_dir)
+    learn(earlier).write.parquet(location)
+    return score(typed_tasks.sparkSession.read.parquet(literal_glob(location)), later)
 
 
 def predict_milestone_from_description(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+import sys
 from datetime import datetime
 
 from pyspark.ml.feature import FeatureHasher
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.classify import size_cohort
-from milepost.models.training import TRAINING_CUTOFF, fit_and_store, split_at
+from milepost.models.training import TRAINING_CUTOFF, split_at, stored_model
 from milepost.operators.joins import lookup
 from milepost.plans import silver
 from milepost.plans.journey import load_company_progress, with_progress
@@ -26,7 +27,8 @@ from milepost.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
 
-LONGEST_FORECAST_DAYS = 730
+# A forecast stays below the square root of the greatest double, so that sums of forecasts are finite too.
+GREATEST_LOG_DAYS = math.log(sys.float_info.max) / 2
 
 
 def _log_size(column: str) -> Column:
@@ -50,7 +52,7 @@ def with_features(onboardings: DataFrame) -> DataFrame:
 
 def score(model: LinearRegressionModel, onboardings: DataFrame) -> DataFrame:
     """Add `predicted_days`."""
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log1p(LONGEST_FORECAST_DAYS)))
+    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(GREATEST_LOG_DAYS))
     return model.transform(with_features(onboardings)).select(
         *onboardings.columns, F.expm1(bounded).alias("predicted_days")
     )
@@ -62,8 +64,8 @@ def forecast(onboardings: DataFrame, cutoff: datetime, model_dir: str | None = N
     training = earlier.where("actual_days IS NOT NULL").withColumn("label", F.log1p("actual_days"))
     if training.isEmpty():
         return later.withColumn("predicted_days", F.lit(float(EXPECTED_GOLIVE_DAYS)))
-    regression = LinearRegression(solver="normal", regParam=0.01)
-    return score(fit_and_store(regression, with_features(training), "golive-days", model_dir), later)
+    model = LinearRegression(solver="normal", regParam=0.01).fit(with_features(training))
+    return score(stored_model(model, onboardings.sparkSession, "golive-days", model_dir), later)
 
 
 def forecast_errors(forecasts: DataFrame) -> Row:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.times import REPORT_TIME, days_between
-from milepost.models.training import TRAINING_CUTOFF, fit_and_store, split_at
+from milepost.models.training import MAX_ITERATIONS, TRAINING_CUTOFF, require_convergence, split_at, stored_model
 from milepost.plans.milestones import load_typed_tasks
 from milepost.sources.tables import InputTables
 
@@ -50,8 +50,10 @@ def estimate_lateness(tasks: DataFrame, cutoff: datetime, model_dir: str | None
         return later.withColumn("late_probability", F.lit(0.5))
     training = with_features(earlier).withColumn("label", F.col("was_late").cast("double"))
     # Without standardisation the penalty holds back rare categories most, such as a new assignee.
-    regression = LogisticRegression(family="binomial", regParam=0.001, standardization=False, maxIter=20, tol=1e-3)
-    return score(fit_and_store(regression, training, "late-tasks", model_dir), later)
+    regression = LogisticRegression(family="binomial", regParam=0.001, standardization=False, tol=1e-3)
+    model = regression.setMaxIter(MAX_ITERATIONS).fit(training)
+    require_convergence(model.summary.totalIterations, "late-tasks")
+    return score(stored_model(model, tasks.sparkSession, "late-tasks", model_dir), later)
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

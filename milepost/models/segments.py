@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.times import REPORT_TIME
+from milepost.models.training import MAX_ITERATIONS, require_convergence
 from milepost.plans.workload import customer_engagement
 from milepost.session import concurrently
 from milepost.sources.scratch import materialize
@@ -44,8 +45,10 @@ def assign_segments(rows: DataFrame, counts: Sequence[str], segments: int = 4, s
     weighted = materialize(points.groupBy("features").agg(F.count("*").cast("double").alias("weight")), "points")
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=60, tol=0.01)
-        return k_means.fit(weighted)
+        k_means = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", tol=0.01)
+        model = k_means.setMaxIter(MAX_ITERATIONS).fit(weighted)
+        require_convergence(model.summary.numIter, "segments")
+        return model
 
     best = min(concurrently(rows.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

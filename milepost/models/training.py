@@ -6,8 +6,8 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.sources.scratch import materialize, scratch_folder
@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 # Models learn from what began before this moment and score the rest, unless they are given another.
 TRAINING_CUTOFF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+# Fits stop at their tolerance. One that gets this far fails instead.
+MAX_ITERATIONS = 1_000
 
 
 def split_at(examples: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -24,11 +26,25 @@ def split_at(examples: DataFrame, time: str, cutoff: datetime) -> tuple[DataFram
     return stored.where(F.col(time) < F.lit(cutoff)), stored.where(F.col(time) >= F.lit(cutoff))
 
 
-def fit_and_store(estimator: Estimator, training: DataFrame, name: str, model_dir: str | None) -> Model:
-    """Fit a model, save it in a new folder under `model_dir` and return it as loaded from there."""
-    parent = model_dir or scratch_folder(training.sparkSession, "models")
+class NotConverged(RuntimeError):
+    """A fit used up its iterations before it met its tolerance."""
+
+
+def require_convergence(iterations: int, name: str) -> None:
+    if iterations >= MAX_ITERATIONS:
+        raise NotConverged(f"the {name} model has not converged after {iterations} iterations")
+
+
+def new_model_folder(spark: SparkSession, name: str, model_dir: str | None) -> str:
+    """Where to save the next model of this name."""
+    parent = model_dir or scratch_folder(spark, "models")
     location = f"{parent}/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    model = estimator.fit(training)
+    log.info("saving the %s model to %s", name, location)
+    return location
+
+
+def stored_model(model: Model, spark: SparkSession, name: str, model_dir: str | None) -> Model:
+    """Save a model in a new folder under `model_dir` and return it as loaded from there."""
+    location = new_model_folder(spark, name, model_dir)
     model.write().save(location)
-    log.info("saved the %s model to %s", name, location)
     return type(model).load(location)

@@ -16,8 +16,8 @@ from milepost.sources.tables import InputTables
 DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most 1/10,000 of the rows.
 QUANTILE_ACCURACY = 10_000
-# A frequent value's count is off by at most 0.1 percent of the rows.
-TRACKED_VALUES = 3_000
+# A frequent value's count is off by at most this part of the share that makes a value frequent.
+FREQUENCY_ERROR = 0.1
 
 TASK_SOURCES = ("assigned_company_id", "assigned_user_id", "created_by_user_id")
 
@@ -62,18 +62,20 @@ def duration_quantiles(typed_tasks: DataFrame) -> DataFrame:
 def dominant_values(rows: DataFrame, fields: Sequence[str], min_share: float = 0.01) -> DataFrame:
     """Per text field, every non-null value that at least `min_share` of all rows hold, with about how many.
 
-    To make up for the sketch's error, values that come within 0.1 percentage points are listed too.
+    To make up for the sketch's error, values that come within a tenth of that share are listed too.
     """
+    error = FREQUENCY_ERROR * min_share
+    tracked = round(3 / error)
     return (
         rows.select(*fields)
         .unpivot([], list(fields), "field", "value")
         .groupBy("field")
         .agg(
             F.count("*").alias("all_rows"),
-            F.expr(f"approx_top_k(value, {TRACKED_VALUES}, {TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL) AS top"),
+            F.expr(f"approx_top_k(value, {tracked}, {tracked}) FILTER (WHERE value IS NOT NULL) AS top"),
         )
         .select("field", "all_rows", F.inline("top"))
-        .where(F.col("count") >= F.col("all_rows") * (min_share - 0.001))
+        .where(F.col("count") >= F.col("all_rows") * (min_share - error))
         .selectExpr("field", "item AS field_value", "count AS estimated_rows")
     )
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
 
-from milepost.models import descriptions, golive, lateness, segments
+from milepost.models import descriptions, golive, lateness, segments, training
 from milepost.models.training import TRAINING_CUTOFF
 from tests.helpers import assert_same_rows, frame, sql_records, utc, write_tables
 
@@ -141,3 +141,28 @@ def test_each_training_saves_its_own_loadable_model(spark, odd_dir, tmp_path):
     saved = list((tmp_path / "golive-days").iterdir())
     assert len(saved) == 2
     assert LinearRegressionModel.load(str(saved[0])).numFeatures > 0
+
+
+def test_the_rarest_word_of_a_large_vocabulary_can_decide(spark):
+    common = " ".join(f"w{number}" for number in range(51_000))
+    earlier = [(kind, common) for kind in ("Training", "Go Live")] * 2 + [("Go Live", "launch"), ("Training", "course")]
+    rows = [(f"old {number}", utc("2024-01-01"), *row) for number, row in enumerate(earlier)]
+    rows += [(word, utc("2025-02-01"), "Other", word) for word in ("launch", "course")]
+    tasks = frame(spark, "task_id string, created_at timestamp, milestone_type string, task_description string", rows)
+    predicted = descriptions.classify_descriptions(tasks, TRAINING_CUTOFF).select("task_id", "predicted_type")
+    assert_same_rows(predicted, [("launch", "Go Live"), ("course", "Training")])
+
+
+def test_a_forecast_can_exceed_two_years(spark):
+    schema = "close_date timestamp, actual_days bigint, daily_routes bigint, deal_amount double, pipeline string"
+    rows = [{"close_date": utc("2020-01-01"), "actual_days": 1500}, {"close_date": utc("2025-02-01")}]
+    onboardings = frame(spark, f"{schema}, deal_name string, current_software string", rows)
+    assert golive.forecast(onboardings, TRAINING_CUTOFF).first().predicted_days == pytest.approx(1500)
+
+
+@pytest.mark.parametrize("module, job", [(lateness, "predict_late_tasks"), (segments, "segment_customers")])
+def test_a_fit_that_runs_out_of_iterations_fails(spark, sample_dir, monkeypatch, module, job):
+    for limited in (module, training):
+        monkeypatch.setattr(limited, "MAX_ITERATIONS", 1)
+    with pytest.raises(training.NotConverged):
+        getattr(module, job)(spark, sample_dir)
