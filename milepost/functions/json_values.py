@@ -10,6 +10,7 @@ variant, so variants are for values of unknown shape and for the few texts that
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -23,12 +24,29 @@ _STRICT = {
 }
 _LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# The JSON numbers that Spark spells differently when it reads them as text, and the other values of a list.
+_RESPELLED = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?+|[eE][+-]?\d++)|-0|-?[1-9]\d{38,}+"
+_PLAIN_ELEMENT = r'"(?:[^"\\]++|\\.)*+"|0|-?[1-9]\d{0,37}+|true|false|null'
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once however often the body mentions it."""
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def keep_digits(text: Column | str, schema: str) -> Column:
+    """Put quotes around the numbers that `schema` reads as text, so that 1200.50 does not become 1200.5."""
+    texts, lists = ("|".join(re.findall(rf"(\w+)`?[ :]{kind}", schema)) for kind in ("string", "array<string>"))
+    places = [rf'"(?:{texts})"\s*+:\s*+']
+    if lists:
+        places.append(rf'(?:"(?:{lists})"\s*+:\s*+\[|\G(?!\A)\s*+,)\s*+(?:(?:{_PLAIN_ELEMENT})\s*+,\s*+)*+')
+    return F.regexp_replace(text, rf"({'|'.join(places)})({_RESPELLED})(?=\s*+[,}}\]])", '$1"$2"')
+
+
+def _members(fields: Mapping[str, str]) -> str:
+    return ",".join(f"`{name}`:{kind}" for name, kind in fields.items())
+
+
 def parse_value(text: Column | str) -> Column:
     """The text as a variant if it is exactly one JSON value, else null."""
     values = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))))
@@ -40,8 +58,8 @@ def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
 
     The types 'string' and 'variant' take a value of any kind.
     """
-    members = ",".join(f"`{name}`:{kind}" for name, kind in fields.items())
-    schema = f"{_END} array<struct<{members},{_END}:boolean>>, unreadable string"
+    text = keep_digits(text, _members(fields))
+    schema = f"{_END} array<struct<{_members(fields)},{_END}:boolean>>, unreadable string"
     wrapped = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
 
     def unwrap(read: Column) -> Column:
@@ -59,7 +77,7 @@ def parse_leniently(text: Column | str, fields: Mapping[str, str]) -> Column:
         members = (F.try_variant_get(value, f"$.{name}", kind).alias(name) for name, kind in fields.items())
         return F.when(value.isNotNull(), F.struct(*members))
 
-    return F.coalesce(parse_object(text, fields), _let(parse_value(text), what_fits))
+    return F.coalesce(parse_object(text, fields), _let(parse_value(keep_digits(text, _members(fields))), what_fits))
 
 
 def to_json_line(*columns: Column | str) -> Column:

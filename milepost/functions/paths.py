@@ -2,9 +2,36 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark passes over names that start with '_' or '.', and cannot list one with ':'. In the zone these characters
+# are escaped: each entry is a pattern that finds one, the character and its stand-in. The first guards the others.
+_ESCAPE = "~x"
+_ESCAPES = (
+    ("~(?=x)", "~", "~x7E"),
+    (":", ":", "~x3A"),
+    ("(?<=/)_(?!SUCCESS$)", "_", "~x5F"),
+    (r"(?<=/)\.(?!\./)", ".", "~x2E"),
+)
+
+
+def readable_path(path: Column | str) -> Column | str:
+    """A path, given as a column or as a text, under which Spark can read the file."""
+    replace = F.regexp_replace if isinstance(path, Column) else lambda text, old, new: re.sub(old, new, text)
+    return reduce(lambda text, escape: replace(text, escape[0], escape[2]), _ESCAPES, path)
+
+
+def original_path(path: Column | str) -> Column | str:
+    """The inverse of `readable_path`."""
+    if isinstance(path, str):
+        return reduce(lambda text, escape: text.replace(escape[2], escape[1]), reversed(_ESCAPES), path)
+    plain = reduce(lambda text, escape: F.replace(text, F.lit(escape[2]), F.lit(escape[1])), reversed(_ESCAPES), path)
+    return F.when(path.contains(_ESCAPE), plain).otherwise(path)
+
 
 def run_day(run: Column | str) -> Column:
     """The `dt` folder value of a run id."""

@@ -14,6 +14,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.layout import broadcast_if_small
 from milepost.sources.scratch import materialize
 
 Keys = str | Sequence[str]
@@ -61,6 +62,16 @@ def only_known(facts: DataFrame, known: DataFrame, on: Keys) -> DataFrame:
     return lookup(facts, flagged, on).where("_known").drop("_known")
 
 
+def with_keys_of(rows: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
+    """The rows whose key, which may be null, a stored table has. They are not shuffled if its keys are few."""
+    return _filter_by_keys(rows, stored, _as_list(on), "left_semi")
+
+
+def without_keys_of(rows: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
+    """The rows that `with_keys_of` leaves out."""
+    return _filter_by_keys(rows, stored, _as_list(on), "left_anti")
+
+
 def fan_out(left: DataFrame, right: DataFrame, on: Keys, *, left_key: Keys, right_key: Keys) -> DataFrame:
     """Left join in which both sides may hold many rows of a key, told apart by their row keys.
 
@@ -106,6 +117,11 @@ def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _filter_by_keys(rows: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
+    listed = broadcast_if_small(stored.select(F.struct(*keys).alias("_listed_key")))
+    return rows.join(listed, F.struct(*keys) == F.col("_listed_key"), how)
+
+
 def _slice_counts(sizes: DataFrame) -> DataFrame:
     """How many slices each side of the heaviest keys is cut into. Cells are square where both sides are large."""
 

@@ -13,9 +13,6 @@ MAX_BROADCAST_BYTES = 32 << 20
 # What a row costs in a join's hash table besides its values.
 ROW_OVERHEAD_BYTES = 32
 
-# With Spark's default threshold this makes 120 MB, about what a single scan task is given anyway.
-MODEST_BROADCAST_MULTIPLE = 12
-
 
 def _input_bytes(rows: DataFrame) -> int:
     """The stored size of everything a DataFrame reads. An input of unknown size counts as enormous."""
@@ -27,16 +24,6 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that `rows` is made from stays within spark.sql.autoBroadcastJoinThreshold."""
-    return _input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
-
-
-def is_modest(rows: DataFrame) -> bool:
-    """Whether `rows` is made from so little that finding its hot keys would cost more than they do."""
-    return _input_bytes(rows) <= MODEST_BROADCAST_MULTIPLE * _settings(rows).autoBroadcastJoinThreshold()
-
-
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its decoded rows are measured to fit; otherwise joins shuffle it.
 

@@ -1,14 +1,19 @@
 """Rewriting JSON records, and listing their keys, at any depth.
 
-Spark's expressions cannot recurse through a document whose schema is unknown, so these two operators
-hand Arrow batches to small Python helpers. Everything around them stays in the JVM.
+Spark's expressions cannot recurse through a document whose schema is unknown, so these operators hand
+Arrow batches to small Python helpers. Everything around them stays in the JVM.
+
+The helpers see an object as a tuple of its members, an array as a list and a number as its own bytes, so no
+key is lost and no digit changes. They walk with explicit stacks, so no depth is too great.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
+from itertools import repeat
 from json.encoder import encode_basestring_ascii as quoted
 
 import pyarrow as pa
@@ -35,77 +40,176 @@ _FLAG_KEYS = {f"{name}?": f"is_{name}" for name in FLAG_NAMES}
 # Objects whose keys are data, and which a table schema can therefore hold only as a list of entries.
 MAP_FIELDS = ("roles_users",)
 
+Members = tuple[tuple[str, object], ...]
+
 _KEYWORDS = {None: "null", True: "true", False: "false"}
+_CLOSING = {"[": "]", "{": "}"}
+_SPACE = re.compile(r"[ \t\r\n]*")
+
 
+def _refuse(text: str) -> None:
+    raise ValueError(f"not JSON at {text[:20]!r}")
 
-def _without_question_marks(members: list[tuple[str, object]]) -> dict[str, object]:
+
+def _parser() -> Callable[[str], object]:
+    """A function that parses exactly one JSON value, or raises ValueError."""
+    decoder = json.JSONDecoder(
+        object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse
+    )
+
+    def parse(text: str) -> object:
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            return _parse_deep(text, decoder)
+
+    return parse
+
+
+def _parse_deep(text: str, decoder: json.JSONDecoder) -> object:
+    """The slower way, which leaves only scalars and empty containers to the recursive decoder."""
+    unclosed: list[tuple[str, list]] = []
+    at = _SPACE.match(text).end()
+    while True:
+        closing, inside = _CLOSING.get(text[at : at + 1]), _SPACE.match(text, at + 1).end()
+        if closing and not text.startswith(closing, inside):
+            unclosed.append((closing, []))
+            at = inside
+            continue
+        value, at = decoder.raw_decode(text, at)
+        at = _SPACE.match(text, at).end()
+        while unclosed:
+            closing, parts = unclosed[-1]
+            parts.append(value)
+            is_key = closing == "}" and len(parts) % 2
+            mark, at = text[at : at + 1], _SPACE.match(text, at + 1).end()
+            if (mark == ":" and type(value) is str) if is_key else mark == ",":
+                break
+            if is_key or mark != closing:
+                _refuse(mark)
+            unclosed.pop()
+            value = parts if closing == "]" else tuple(zip(parts[::2], parts[1::2]))
+        else:
+            return _refuse(text[at:]) if at < len(text) else value
+
+
+def _without_question_marks(members: Members) -> dict[str, object]:
     return {_FLAG_KEYS.get(key) or key.removesuffix("?"): value for key, value in members}
 
 
-def _spell(value: object, map_fields: Collection[str]) -> str:
-    """Compact JSON in which the objects under `map_fields` are spelled as arrays of entries."""
-    kind = type(value)
-    if kind is str:
-        return quoted(value)
-    if kind is bytes:
-        return value.decode()
-    if kind is list:
-        return "[" + ",".join([_spell(element, map_fields) for element in value]) + "]"
-    if kind is dict:
-        return "{" + ",".join([_spell_member(*member, map_fields) for member in value.items()]) + "}"
-    return _KEYWORDS[value]
+def _spell(value: object, by_key: Callable[[Members], dict] = dict, map_fields: Collection[str] = ()) -> str:
+    """Compact JSON with the members that `by_key` gives, and the objects under `map_fields` as arrays of entries."""
+    pieces: list[str] = []
+    unclosed = [(iter([(None, value)]), "", map_fields)]
+    while unclosed:
+        children, closing, maps = unclosed[-1]
+        for key, child in children:
+            label, kind = "" if key is None else f"{quoted(key)}:", type(child)
+            if kind is str:
+                pieces.append(f"{label}{quoted(child)},")
+            elif kind is bytes:
+                pieces.append(f"{label}{child.decode()},")
+            elif kind is tuple and key not in maps:
+                pieces.append(f"{label}{{")
+                unclosed.append((iter(by_key(child).items()), "},", maps))
+                break
+            elif kind is tuple or kind is list:
+                if kind is tuple:
+                    child, maps = [(("key", name), ("value", held)) for name, held in by_key(child).items()], ()
+                pieces.append(f"{label}[")
+                unclosed.append((zip(repeat(None), child), "],", maps))
+                break
+            else:
+                pieces.append(f"{label}{_KEYWORDS[child]},")
+        else:
+            pieces[-1] = pieces[-1].removesuffix(",")
+            pieces.append(closing)
+            unclosed.pop()
+    return "".join(pieces)
+
+
+def _as_text(value: object) -> str | None:
+    """A string as it is, unless it holds half a surrogate pair; null as null; any other value as JSON."""
+    if type(value) is str:
+        return value.encode(errors="replace").decode()
+    return None if value is None else _spell(value)
+
+
+def _items_of(document: object) -> list:
+    """A page's items: the page itself if it is an array, else a non-empty `data`, else `items`."""
+    envelope = dict(document) if type(document) is tuple else {}
+    places = (document, envelope.get("data"), envelope.get("items"))
+    return next((items for items in places if type(items) is list and items), [])
+
+
+def normalized_page(body: Column | str, map_fields: Collection[str] = MAP_FIELDS) -> Column:
+    """A PM page's items, null for those that are no object; null altogether if the body is not JSON.
+
+    An item has its `id` as text, `is_archived` if that is a boolean, and the `record` as a JSON line that a table
+    schema can describe: keys lose a trailing '?' and flags gain 'is_', the later value winning where keys collide.
+    """
+
+    def describe(item: Members) -> tuple:
+        fields = _without_question_marks(item)
+        is_archived = flag if type(flag := fields.get("is_archived")) is bool else None
+        return _as_text(fields.get("id")), is_archived, _spell(item, _without_question_marks, map_fields)
 
+    def normalize(bodies: pa.Array) -> pa.Array:
+        parse, pages = _parser(), []
+        for text in bodies:
+            try:
+                items = _items_of(parse(text.as_py() or ""))
+            except ValueError:
+                pages.append(None)
+            else:
+                pages.append([describe(item) if type(item) is tuple else None for item in items])
+        return pa.array(pages, pa.list_(pa.struct({"id": pa.utf8(), "is_archived": pa.bool_(), "record": pa.utf8()})))
 
-def _spell_member(key: str, value: object, map_fields: Collection[str]) -> str:
-    if key in map_fields and type(value) is dict:
-        entries = [f'{{"key":{quoted(role)},"value":{_spell(holder, ())}}}' for role, holder in value.items()]
-        return f"{quoted(key)}:[{','.join(entries)}]"
-    return f"{quoted(key)}:{_spell(value, map_fields)}"
+    return F.arrow_udf(normalize, "array<struct<id:string,is_archived:boolean,record:string>>")(body)
 
 
-def normalized_items(
-    body: Column | str, items_path: Column | str, map_fields: Collection[str] = MAP_FIELDS
-) -> Column:
-    """A valid page's items as JSON lines that a table schema can describe; null for those that are no object.
+def other_members(line: Column | str, kind: Column | str, known: Mapping[str, Collection[str]]) -> Column:
+    """A map of the members of a JSON object that are not `known` for its `kind`, the last of a repeated key.
 
-    Keys lose a trailing '?' and flags gain 'is_', with the later value winning where keys then collide.
-    Numbers are carried as their own bytes, so no digit changes.
+    A value has its `text`, in which a number is as it was written, and tells whether it `is_nested`.
     """
 
-    def normalize(bodies: pa.Array, paths: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(
-            object_pairs_hook=_without_question_marks, parse_int=str.encode, parse_float=str.encode
-        )
-        pages = []
-        for text, path in zip(bodies, paths.to_pylist()):
-            document = decoder.decode(text.as_py())
-            items = document if path == "$" else document[path.removeprefix("$.")]
-            pages.append([_spell(item, map_fields) if type(item) is dict else None for item in items])
-        return pa.array(pages, pa.list_(pa.string()))
+    def find(lines: pa.Array, kinds: pa.Array) -> pa.Array:
+        parse = _parser()
+        found = [
+            [
+                (_as_text(key), (_as_text(value), type(value) in (tuple, list)))
+                for key, value in dict(parse(text)).items()
+                if key not in known[own_kind]
+            ]
+            for text, own_kind in zip(lines.to_pylist(), kinds.to_pylist())
+        ]
+        return pa.array(found, pa.map_(pa.utf8(), pa.struct({"text": pa.utf8(), "is_nested": pa.bool_()})))
 
-    return F.arrow_udf(normalize, "array<string>")(body, items_path)
+    return F.arrow_udf(find, "map<string,struct<text:string,is_nested:boolean>>")(F.make_valid_utf8(line), kind)
 
 
-def _key_paths(value: object, path: str, found: list[str]) -> None:
-    if type(value) is list:
-        for element in value:
-            _key_paths(element, path + "[]", found)
-    elif type(value) is dict:
-        for key, member in value.items():
-            found.append(f"{path}.{key}")
-            if type(member) in (list, dict):
-                _key_paths(member, found[-1], found)
+def _key_paths(record: Members) -> tuple[str, ...]:
+    found, pending = [], [(record, "")]
+    while pending:
+        value, path = pending.pop()
+        if type(value) is list:
+            pending += zip(value, repeat(f"{path}[]"))
+        elif type(value) is tuple:
+            for key, member in value:
+                found.append(f"{path}.{key}")
+                if type(member) in (list, tuple):
+                    pending.append((member, found[-1]))
+    return tuple(found)
 
 
 def _count_key_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parse = _parser()
     for batch in batches:
-        shapes = Counter()
-        for group, record in zip(*(column.to_pylist() for column in batch.columns)):
-            found: list[str] = []
-            _key_paths(json.loads(record), "", found)
-            shapes[group, tuple(found)] += 1
+        groups, lines = (column.to_pylist() for column in batch.columns)
+        shapes = Counter(zip(groups, map(_key_paths, map(parse, lines))))
         counts = [
-            {"group": group, "key_path": path[1:], "occurrences": times * records, "records": records}
+            {"group": group, "key_path": _as_text(path[1:]), "occurrences": times * records, "records": records}
             for (group, paths), records in shapes.items()
             for path, times in Counter(paths).items()
         ]

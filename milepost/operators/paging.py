@@ -4,8 +4,8 @@ A request's final answer is its response with the greatest `response_id`. A chai
 resource, run and shard. It stops before its first failed or empty page, or after its first last page.
 Pages up to the stop are valid; later ones were fetched ahead and are void.
 
-Chains are resolved on a few numbers per page with aggregates and joins, so bodies are never grouped
-and a long chain is never gathered in one task.
+Each body is parsed once, where it is read. Chains are then resolved on a few numbers per page with
+aggregates and joins, so a long chain is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.classify import first_true
-from milepost.functions.json_values import parse_leniently, parse_value
+from milepost.functions.json_values import keep_digits, parse_leniently, parse_value
 from milepost.functions.text import non_empty
 from milepost.operators.joins import lookup
-from milepost.operators.layout import computed_once, fits_broadcast, spread
+from milepost.operators.layout import computed_once, spread
 from milepost.operators.snapshots import newest
 from milepost.sources.scratch import materialize
 
@@ -46,26 +46,25 @@ def is_paged() -> Column:
 def with_items(responses: DataFrame, fields: str) -> DataFrame:
     """Read page bodies under a schema whose records have the given fields.
 
-    Adds whether the request `failed`, the page's `items` with null for those that are no object, the JSON
-    path `items_path` that they were found at, and the cursor `after` of the next page.
+    Adds whether the request `failed`, the page's `items` with null for those that are no object, and the
+    cursor `after` of the next page.
     """
     items = f"array<struct<{fields}>>"
     envelope = {"results": items, "data": items, "items": items, "paging": "struct<next:struct<after:string>>"}
     is_answered, is_bare = F.col("status") < 400, is_offset_paged() & F.col("body").rlike(r"\A\s*+\[")
-    bare_items = F.try_variant_get(parse_value("body"), "$", items)
+    bare_items = F.try_variant_get(parse_value(keep_digits("body", items)), "$", items)
     read = computed_once(responses, "bare", F.when(is_answered & is_bare, bare_items))
     read = computed_once(read, "envelope", F.when(is_answered & ~is_bare, parse_leniently("body", envelope)))
     places = [
-        (is_cursor_paged(), "$.results", "envelope.results"),
-        (F.isnotnull("bare"), "$", "bare"),
-        (F.array_size("envelope.data") > 0, "$.data", "envelope.data"),
-        (F.lit(True), "$.items", "envelope.items"),
+        (is_cursor_paged(), F.col("envelope.results")),
+        (F.isnotnull("bare"), F.col("bare")),
+        (F.array_size("envelope.data") > 0, F.col("envelope.data")),
+        (F.lit(True), F.col("envelope.items")),
     ]
     return read.select(
         *responses.columns,
         F.expr("bare IS NULL AND envelope IS NULL AS failed"),
-        first_true((applies, F.col(column)) for applies, _, column in places).alias("items"),
-        first_true((applies, path) for applies, path, _ in places).alias("items_path"),
+        first_true(places).alias("items"),
         non_empty("envelope.paging.next.after").alias("after"),
     )
 
@@ -81,8 +80,13 @@ def final_answers(responses: DataFrame, resource: str, fields: Mapping[str, str]
     return newest(answers, ["request_id", "run"]).drop("response_id")
 
 
-def page_index(responses: DataFrame) -> DataFrame:
-    """One slim row per page: its final `response_id`, `attempts`, `records`, `items_path` and `ending`.
+def to_parse(responses: DataFrame) -> DataFrame:
+    """The answers to page requests, shared among all cores."""
+    return spread(responses.where(is_paged()), "response_id")
+
+
+def with_ending(read: DataFrame) -> DataFrame:
+    """Of responses that have the columns of `with_items`: their place, `items`, `records` and `ending`.
 
     `ending` is 'failed', 'empty' or 'last' if the page would stop its chain, else null.
     """
@@ -90,15 +94,19 @@ def page_index(responses: DataFrame) -> DataFrame:
     is_last = F.when(is_cursor_paged(), F.isnull("after")).otherwise(item_count < F.col("page_size"))
     ending = first_true([(F.col("failed"), "failed"), (item_count == 0, "empty"), (is_last, "last")])
     records = F.expr("coalesce(array_size(array_compact(items)), 0) AS records")
-    answer = F.struct("response_id", ending.alias("ending"), records, "items_path")
-    paged = spread(responses.where(is_paged()), "response_id")
-    pages = (
-        with_items(paged, "id string")
-        .select(*CHAIN, "page_no", answer.alias("answer"))
-        .groupBy(*CHAIN, "page_no")
-        .agg(F.max("answer").alias("answer"), F.count("*").alias("attempts"))
-    )
-    return materialize(pages.select(*CHAIN, "page_no", "answer.*", "attempts"), "pages")
+    return read.select(*CHAIN, "page_no", "response_id", ending.alias("ending"), records, "items")
+
+
+def final_pages(answers: DataFrame) -> DataFrame:
+    """A page index, from `with_ending`: per page its `attempts` and final `response_id`, `ending` and `records`."""
+    final = F.max(F.struct("response_id", "ending", "records")).alias("answer")
+    pages = answers.groupBy(*CHAIN, "page_no").agg(final, F.count("*").alias("attempts"))
+    return pages.select(*CHAIN, "page_no", "answer.*", "attempts")
+
+
+def page_index(responses: DataFrame) -> DataFrame:
+    """The stored page index of a log whose records are not wanted."""
+    return materialize(final_pages(with_ending(with_items(to_parse(responses), "id string"))), "pages")
 
 
 def chain_stops(pages: DataFrame) -> DataFrame:
@@ -130,26 +138,18 @@ def chain_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def answered(responses: DataFrame) -> DataFrame:
-    """The responses that can be a valid page, shared among all cores for parsing."""
-    return spread(responses.where("status < 400"), "response_id")
-
+def valid_records(answers: DataFrame) -> DataFrame:
+    """One row per `record` on a valid page, with its `pos` there, from the stored result of `with_ending`.
 
-def valid_pages(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """The responses that a page index finds valid and not without records, each with its `items_path`."""
-    valid = with_chain_stop(pages).where("is_valid AND records > 0").select("response_id", "items_path")
-    # Ids are unique, so the join is even. Either hint spares the bodies from being sorted or broadcast.
-    return responses.join(valid.hint("broadcast" if fits_broadcast(pages) else "shuffle_hash"), "response_id")
+    Nearly all answers are valid. Only the ids of the others are joined, so the records stay where they are.
+    """
+    valid = with_chain_stop(final_pages(answers)).where("is_valid")
+    filled = answers.where("records > 0")
+    void = materialize(filled.select("response_id").join(valid, "response_id", "left_anti"), "void-answers")
+    placed = filled.join(void, "response_id", "left_anti")
+    return placed.selectExpr(*CHAIN, "page_no", "posexplode(items) AS (pos, record)").where("record IS NOT NULL")
 
 
 def page_records(responses: DataFrame, fields: str) -> DataFrame:
-    """One row per record on a valid page, with its `pos` there and a `record` struct of the given fields.
-
-    Bodies are parsed where they are read, so only the fields asked for go into the join.
-    """
-    parsed = with_items(answered(responses), fields).select(*CHAIN, "response_id", "items")
-    return (
-        valid_pages(parsed, page_index(responses))
-        .select(*CHAIN, "response_id", F.posexplode("items").alias("pos", "record"))
-        .where("record IS NOT NULL")
-    )
+    """The `valid_records` of a log, each as a struct of the given fields."""
+    return valid_records(materialize(with_ending(with_items(to_parse(responses), fields)), "answers"))

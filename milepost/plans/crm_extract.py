@@ -65,7 +65,7 @@ def screen_deals(responses: DataFrame, settings: CrmSettings = CrmSettings()) ->
     properties = ddl(dict.fromkeys(DEAL_PROPERTIES, TEXT))
     records = page_records(responses.where(is_cursor_paged()), f"id string, properties struct<{properties}>")
     verdict = deal_verdict(F.col("closedate"), F.col("dealstage"), run_time("run"), settings.lookback_days)
-    flat = records.select("run", "response_id", "pos", "record.id", "record.properties.*")
+    flat = records.select("run", "record.id", "record.properties.*")
     return flat.withColumn("verdict", verdict)
 
 
@@ -134,7 +134,7 @@ def association_issues(screened: DataFrame, responses: DataFrame) -> DataFrame:
 
 def extract_deals(responses: DataFrame, zone: LandingZone, settings: CrmSettings = CrmSettings()) -> DataFrame:
     """Land every run's recently won deals and log its funnel; returns the landed records."""
-    screened = materialize(screen_deals(responses, settings), "screened-deals")
+    screened = screen_deals(responses, settings)
     deals = materialize(deal_records(screened, responses, settings), "deals")
     publish_rows(deals, CRM_DEALS, zone)
     for counts in sorted(qualification_funnel(screened, responses).collect()):
@@ -157,12 +157,15 @@ def extract_companies(
 
 def extract_crm(responses: DataFrame, zone: LandingZone, settings: CrmSettings = CrmSettings()) -> DataFrame:
     """The whole CRM extraction, deals first; returns the landed companies."""
-    return extract_companies(extract_deals(responses, zone, settings), responses, zone, settings)
+    companies = extract_companies(extract_deals(responses, zone, settings), responses, zone, settings)
+    for row in responses.where(is_cursor_paged()).select("run").distinct().collect():
+        zone.note_finished(CRM_DEALS.source, row.run)
+    return companies
 
 
 def unfinished_runs(responses: DataFrame, zone: LandingZone) -> DataFrame:
-    """The responses of the runs that still have to land. Companies land last, so their marker ends a run."""
-    finished = [landed.run for landed in zone.committed_runs(CRM_COMPANIES.source, CRM_COMPANIES.landing_name)]
+    """The responses of the runs that `extract_crm` has not seen through, whether or not they had anything to land."""
+    finished = zone.finished_runs(CRM_DEALS.source)
     return responses.where(~is_among(F.col("run"), finished))
 
 

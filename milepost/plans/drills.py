@@ -11,13 +11,17 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.entities import PM_LISTS
+from milepost.functions.text import is_among
 from milepost.operators.joins import union_all
 from milepost.plans import refresh, silver
 from milepost.plans.landing import with_committed
-from milepost.plans.marks import sync_pm
+from milepost.plans.marks import MARKS_TABLE, sync_pm
+from milepost.plans.pm_extract import EndpointsFailed, PageReader, landing_name, of_endpoints, read_pages
 from milepost.sources.landing import LandedRun, LandingZone
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import InputTables
-from milepost.sources.warehouse import Warehouse
+from milepost.sources.warehouse import Notes, Warehouse
 
 
 class Stopped(Exception):
@@ -29,10 +33,10 @@ class ZoneThatStops(LandingZone):
 
     _last_run: LandedRun | None = None
 
-    def write_runs(self, source: str, records: DataFrame) -> list[LandedRun]:
-        landed = super().write_runs(source, records)
-        self._last_run = max(landed, default=None)
-        return landed
+    def stage_runs(self, source: str, records: DataFrame, staging: str) -> dict[LandedRun, str]:
+        staged = super().stage_runs(source, records, staging)
+        self._last_run = max(staged, default=None)
+        return staged
 
     def commit(self, run: LandedRun) -> None:
         if run == self._last_run:
@@ -43,10 +47,10 @@ class ZoneThatStops(LandingZone):
 class WarehouseThatStops(Warehouse):
     """Stops the job when all gold tables but the milestone fact are written."""
 
-    def write_version(self, table: str, version: str, rows: DataFrame) -> DataFrame:
+    def write_version(self, table: str, version: str, rows: DataFrame, notes: Notes) -> DataFrame:
         if table == refresh.FACT_MILESTONES:
             raise Stopped(table)
-        return super().write_version(table, version, rows)
+        return super().write_version(table, version, rows, notes)
 
 
 def pm_extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +63,34 @@ def pm_extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_committed(run_log, zone).select("entity", "run", "folder", "records", "committed", "mark_after")
 
 
+def pm_extract_isolation(spark: SparkSession, data_dir: str, faulty_resource: str = PM_LISTS.resource) -> DataFrame:
+    """Let one PM endpoint raise an error, extract again without it, and list what each pass left per entity."""
+    tables = InputTables(spark, data_dir)
+    zone, state = LandingZone(spark), Warehouse(spark)
+
+    def read_with_fault(responses: DataFrame) -> DataFrame:
+        fault = F.when(F.col("resource") == faulty_resource, F.raise_error("the drill's deliberate error"))
+        return read_pages(responses).withColumn("failed", fault.otherwise(F.col("failed")))
+
+    def extract(phase: str, read: PageReader) -> DataFrame:
+        errors = {}
+        try:
+            sync_pm(tables.responses(), zone, state, tables.sync_marks(), read=read)
+        except EndpointsFailed as failure:
+            errors = failure.errors
+        resources = of_endpoints(tables.responses()).select("resource").distinct()
+        raised = is_among(F.col("resource"), list(errors))
+        figures = (F.count_distinct("run").alias("committed_runs"), F.count("*").alias("records"))
+        outcome = (
+            resources.select(landing_name("resource").alias("entity"), raised.alias("raised"))
+            .join(zone.read_runs(zone.published_runs("pm")).groupBy("entity").agg(*figures), "entity", "left")
+            .join(state.read_state(MARKS_TABLE).withColumnRenamed("updated_after", "mark"), "entity", "left")
+        )
+        return materialize(outcome.fillna(0).select(F.lit(phase).alias("phase"), "*"), "isolation")
+
+    return extract("faulty", read_with_fault).union(extract("repaired", read_pages))
+
+
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str, new_runs_from: str = "20250630") -> DataFrame:
     """The journey's statuses before a refresh, while it is stopped within gold, and after its restart.
 

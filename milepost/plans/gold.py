@@ -9,6 +9,7 @@ from milepost.functions.classify import customer_stage, milestone_status, size_c
 from milepost.operators.joins import enrich_wide, fan_out, only_known, reconcile, union_all
 from milepost.plans import silver
 from milepost.plans.milestones import with_milestone_type
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import InputTables
 
 CUSTOMER_COLUMNS = (
@@ -161,8 +162,8 @@ def load_company_links(tables: InputTables) -> DataFrame:
 
 def load_task_dimensions(tables: InputTables, customers: DataFrame) -> dict[str, DataFrame]:
     """`task_dimensions` with staff, statuses and types computed from the input tables."""
-    lookups = (table.load(tables) for table in (silver.USERS, silver.TASK_STATUSES, silver.TASK_TYPES))
-    return task_dimensions(customers, *lookups)
+    users = materialize(silver.USERS.load(tables), "users")
+    return task_dimensions(customers, users, silver.TASK_STATUSES.load(tables), silver.TASK_TYPES.load(tables))
 
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:

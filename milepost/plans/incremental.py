@@ -1,8 +1,8 @@
 """Loading tasks as deltas instead of as full snapshots.
 
 A snapshot shows a removal by leaving the record out. A delta cannot, so here archived rows travel and
-are stored like any other, and are hidden only when the table is read. Ids are random, so any
-delta touches every file of the table, and a merge writes it anew.
+are stored like any other, and are hidden only when the table is read. Offered rows are compared with
+the stored ids and times alone, and only those that win are written.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from milepost.functions.times import run_time
 from milepost.operators.snapshots import greatest_run, identified, latest_run, live, newest
 from milepost.plans import silver
 from milepost.plans.marks import default_mark
+from milepost.sources.scratch import scratch_tables
 from milepost.sources.tables import InputTables
 from milepost.sources.warehouse import Warehouse
 
@@ -30,24 +31,25 @@ def changed_since_mark(raw: DataFrame, entity: Entity, marks: DataFrame, *column
     return newest(changed.drop("run"), ["id"], columns)
 
 
-def merge_deltas(stored: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Upsert raw rows by id, as if their runs were applied one after the other in ascending order.
-
-    A row replaces another only if its `updated_at` is strictly greater. At equal times the stored row
-    therefore comes first and then the earlier run, which makes merging the same rows again a no-op.
-    """
-    offers = identified(deltas).withColumn("is_stored", F.lit(False))
-    if stored is not None:
-        offers = offers.unionByName(stored.withColumn("is_stored", F.lit(True)))
+def newest_offers(deltas: DataFrame) -> DataFrame:
+    """Per id, the raw row that would stand if the runs were applied in order: at equal times, the earlier run's."""
     earliness = -F.unix_seconds(run_time("run"))
     others = [name for name in deltas.columns if name not in ("id", "updated_at")]
-    ranked = offers.select("id", "updated_at", "is_stored", earliness.alias("earliness"), *others)
+    ranked = identified(deltas).select("id", "updated_at", earliness.alias("earliness"), *others)
     return newest(ranked, ["id"], deltas.columns)
 
 
 def upsert(warehouse: Warehouse, table: str, deltas: DataFrame) -> DataFrame:
-    """Merge deltas into a stored table, which stays readable as it was until the merge is complete."""
-    return warehouse.replace(table, merge_deltas(warehouse.read_state(table), deltas))
+    """Merge deltas into a stored table, which stays readable as it was until the merge is complete.
+
+    A row replaces a stored one only if its `updated_at` is strictly greater, so merging it again does nothing.
+    """
+    stored, winners = warehouse.read_state(table), newest_offers(deltas)
+    with scratch_tables(warehouse.spark, "delta") as store, warehouse.release() as release:
+        if stored is not None:
+            compared = winners.join(stored.select("id", F.struct("updated_at").alias("stored")), "id", "left")
+            winners = store(compared.where("stored IS NULL OR struct(updated_at) > stored").drop("stored"))
+        return release.upsert(table, winners, ["id"])
 
 
 def tasks_changed_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def tasks_incremental_merge(spark: SparkSession, data_dir: str, warehouse_dir: s
     """Maintain the task table by upserting runs, with archiving as a delete; returns the live tasks.
 
     The backlog of earlier runs is caught up in one merge, and the latest run is then merged as each
-    new run will be. So the table is rewritten twice however many runs are kept.
+    new run will be.
     """
     raw = InputTables(spark, data_dir).raw(PM_TASKS)
     warehouse = Warehouse(spark, warehouse_dir)

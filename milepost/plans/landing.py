@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from milepost.entities import PM_TASKS, RAW_ENTITIES, Entity
 from milepost.functions.json_values import to_json_line
-from milepost.functions.paths import parent_folder
+from milepost.functions.paths import original_path, parent_folder
 from milepost.functions.text import is_among
 from milepost.functions.times import parse_time
+from milepost.operators.joins import union_all
 from milepost.operators.layout import spread
 from milepost.sources.archive import archived_path, restore
 from milepost.sources.landing import LandedRun, LandingZone
@@ -20,6 +21,7 @@ from milepost.sources.raw import (
     enforce_budget,
     good_rows,
     parse_lines,
+    register_open_tables,
     register_raw_tables,
     runs_over_budget,
 )
@@ -36,7 +38,7 @@ def publish_rows(rows: DataFrame, entity: Entity, zone: LandingZone) -> list[Lan
 
 def with_committed(rows: DataFrame, zone: LandingZone) -> DataFrame:
     """Add `committed`: whether each row's `folder` has its marker."""
-    return rows.withColumn("committed", is_among(F.col("folder"), zone.committed_folders()))
+    return rows.withColumn("committed", is_among(F.col("folder"), list(map(original_path, zone.committed_folders()))))
 
 
 def load_report(zone: LandingZone, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
@@ -127,3 +129,22 @@ def raw_tasks_read(spark: SparkSession, data_dir: str, landing_root: str | None
         "list_ids",
         "description",
     )
+
+
+def raw_undeclared_fields(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Offer raw tables with every field that has landed, and list the values of those that no schema declares."""
+    zone = restore(InputTables(spark, data_dir).landing_lines(), landing_root)
+    values = union_all(
+        spark.table(name).select(
+            F.lit(entity.landing_name).alias("entity"), "source_file", "id", F.explode("undeclared")
+        )
+        for entity, name in zip(RAW_ENTITIES, register_open_tables(zone))
+    )
+    return values.where("value.text IS NOT NULL").selectExpr(
+        "entity",
+        "source_file",
+        "id",
+        "key AS field",
+        "if(value.is_nested, NULL, value.text) AS scalar_text",
+        "if(value.is_nested, value.text, NULL) AS nested_json",
+    )

@@ -16,7 +16,7 @@ from milepost.functions.text import is_among, non_empty
 from milepost.functions.times import days, parse_time, run_time
 from milepost.operators.joins import union_all
 from milepost.operators.paging import is_offset_paged, page_records
-from milepost.plans.pm_extract import extract_pm, landing_name
+from milepost.plans.pm_extract import EndpointsFailed, PageReader, extract_pm, landing_name, read_pages
 from milepost.sources.landing import LandingZone
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import InputTables
@@ -90,19 +90,21 @@ def sync_pm(
     state: Warehouse,
     initial_marks: DataFrame,
     endpoints: Sequence[Entity] | None = None,
+    read: PageReader = read_pages,
 ) -> DataFrame:
     """The restartable PM extraction: data, then markers, then marks. Returns the log of landed runs.
 
     What is left to do is read from storage alone. A run without a marker is landed afresh, and a
     committed run that the log lacks moves the marks, so a stop at any point loses and doubles nothing.
+    If some endpoints raise, the others are seen through to their marks before `EndpointsFailed` is raised.
     """
-    finished = [f"{landed.entity}/{landed.run}" for landed in zone.committed_runs("pm")]
+    finished = [f"{landed.entity}/{landed.run}" for landed in zone.published_runs("pm")]
     is_finished = is_among(F.concat_ws("/", landing_name("resource"), "run"), finished)
-    extract_pm(responses.where(~is_finished), zone, endpoints)
+    extraction = extract_pm(responses.where(~is_finished), zone, endpoints, read)
 
     run_log = state.read_state(RUN_LOG_TABLE)
     logged = set() if run_log is None else {row.folder for row in run_log.select("folder").collect()}
-    unlogged = [landed for landed in zone.committed_runs("pm") if landed.folder not in logged]
+    unlogged = [landed for landed in zone.published_runs("pm") if landed.folder not in logged]
     marks = stored_marks(state, initial_marks)
     entries = materialize(marks_after_runs(zone.read_runs(unlogged), marks), "run-log")
     offered = marks.unionByName(entries.selectExpr("entity", "mark_after AS updated_after"))
@@ -112,6 +114,8 @@ def sync_pm(
             RUN_LOG_TABLE: entries if run_log is None else union_all([run_log, entries]),
         }
     )
+    if extraction.errors:
+        raise EndpointsFailed(extraction.errors)
     return stored[RUN_LOG_TABLE]
 
 

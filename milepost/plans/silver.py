@@ -56,6 +56,21 @@ class SilverTable:
         """The table as the rows of one run give it."""
         return snapshot(run_rows, *self.inputs(*names)).select(*self.expressions(*names))
 
+    def for_storage(self, run_rows: DataFrame, stored: DataFrame | None = None, with_extras: bool = False) -> DataFrame:
+        """The table as it is stored, from some rows of one run and what is already `stored` of that run.
+
+        A hidden column holds the raw values that silver drops or converts. With it, further rows of the run
+        can be merged in later, whichever job wrote the table.
+        """
+        kept = {origin: name for name, origin in self.columns.items() if isinstance(origin, str)}
+        rows = run_rows.select(*self.entity.fields)
+        extras = list(self.extras) if with_extras else []
+        if stored is not None:
+            rows = rows.union(stored.select(*(kept.get(name, f"_unconverted.{name}") for name in rows.columns)))
+            extras = [name for name in self.extras if name in stored.columns]
+        unconverted = F.struct(*(name for name in rows.columns if name not in kept))
+        return snapshot(rows).select(*self.expressions(*self.columns, *extras), unconverted.alias("_unconverted"))
+
     def per_run(self, raw: DataFrame, *names: str) -> DataFrame:
         """The table as each run gives it, with the column `run` in front."""
         return all_snapshots(raw, "run", *self.inputs(*names)).select("run", *self.expressions(*names))

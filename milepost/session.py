@@ -39,6 +39,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which hides skew unless this is set.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A session that has read a published table then sees the next refresh without being told.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.paths import readable_path
 from milepost.operators.layout import spread
 from milepost.session import concurrently
-from milepost.sources.landing import DATA_SUFFIX, LINES_PER_FILE, MARKER, LandingZone, StagedFile
+from milepost.sources.landing import DATA_SUFFIX, GZIP, LINES_PER_FILE, MARKER, LandingZone
 
 _CONTINUED = ".continued-"
 
 
+@dataclass(frozen=True)
+class StagedFile:
+    """A written file that waits out of the readers' sight, and the place in the zone that it is meant for."""
+
+    staged_path: str
+    place: str
+
+
 def stage_files(archive: DataFrame, zone: LandingZone, lines_per_file: int = LINES_PER_FILE) -> list[StagedFile]:
     """Write the archived files, gzipped and with their lines in order, to a hidden folder of the zone.
 
@@ -24,9 +35,14 @@ def stage_files(archive: DataFrame, zone: LandingZone, lines_per_file: int = LIN
     suffix = F.when(F.col("file_path").endswith(DATA_SUFFIX), DATA_SUFFIX).otherwise("")
     continuation = F.concat("file_path", F.lit(_CONTINUED), piece.cast("string"), suffix)
     is_continued = (piece > 0) & ~F.col("file_path").endswith(f"/{MARKER}")
-    placed = archive.withColumn("place", F.when(is_continued, continuation).otherwise(F.col("file_path")))
+    place = readable_path(F.when(is_continued, continuation).otherwise(F.col("file_path")))
+    placed = archive.withColumn("place", place)
     in_order = spread(placed.repartition("place"), "place").sortWithinPartitions("place", "line_no")
-    return zone.stage(in_order.select("place", "line_text"), zone.files.make_temporary("_restoring"))
+    staging = zone.files.make_temporary("_restoring")
+    writer = in_order.select("place", "line_text").write.mode("append").partitionBy("place")
+    writer.options(**GZIP).text(zone.files.locate(staging))
+    staged = zone.files.glob(f"{staging}/place=*/*.gz")
+    return [StagedFile(path, unquote(path.split("/")[1].removeprefix("place="))) for path in staged]
 
 
 def deliver_files(files: Sequence[StagedFile], zone: LandingZone) -> None:
@@ -43,6 +59,15 @@ def restore(archive: DataFrame, root: str | None = None) -> LandingZone:
     return zone
 
 
+def as_archive(lines: DataFrame) -> DataFrame:
+    """The `file_path`, `line_no` and `line_text` of lines that come straight from a zone's files."""
+    piece = F.regexp_extract("source_file", rf"\{_CONTINUED}(\d+)", 1).try_cast("bigint")
+    in_file = F.row_number().over(Window.partitionBy("source_file").orderBy("read_order")) - 1
+    line_no = F.coalesce(piece, F.lit(0)) * LINES_PER_FILE + in_file
+    ordered = lines.withColumn("read_order", F.monotonically_increasing_id())
+    return ordered.select(archived_path("source_file").alias("file_path"), line_no.alias("line_no"), "line_text")
+
+
 def archived_path(restored_path: Column | str) -> Column:
     """The path that the archive has for a restored file."""
     return F.substring_index(restored_path, _CONTINUED, 1)

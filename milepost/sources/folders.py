@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ class Folder:
             below += "/*"
         return found
 
+    def partitions(self, table: str, column: str) -> dict[str, str]:
+        """The folder of each value of the column that a written table is partitioned by."""
+        prefix = f"{table}/{column}="
+        return {unquote(path.removeprefix(prefix)): path for path in self.glob(f"{literal_glob(prefix)}*")}
+
     def make(self, relative: str) -> None:
         self._files.mkdirs(self._path(relative))
 

@@ -2,36 +2,42 @@
 
 A run's folder is raw/SOURCE/ENTITY/dt=yyyy-MM-dd/hr=HH/run=RUN. The marker file _SUCCESS, written after
 the data, commits the folder that it lies in. Landed data is never deleted here: when a run is published
-again, its earlier files are kept under _replaced/, where no reader looks.
+again or archived, its files are kept under _replaced/ or _archived/, where no reader of runs looks.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from itertools import groupby
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.entities import Entity
-from milepost.functions.paths import path_segment, path_value, run_folder
-from milepost.session import concurrently, prepare
+from milepost.functions.paths import original_path, path_segment, path_value, readable_path, run_folder
+from milepost.session import prepare
 from milepost.sources.folders import ANY_FILE_AGE, Folder, literal_glob
 from milepost.sources.scratch import scratch_folder
 
 MARKER = "_SUCCESS"
 DATA_SUFFIX = ".json.gz"
 REPLACED = "_replaced"
+ARCHIVED = "_archived"
+_RETIRING = "_retiring"
+_FINISHED = "_finished"
 
 # A gzip file is read by a single task, so files are kept short.
 LINES_PER_FILE = 100_000
 
-_GZIP_TEXT = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-_GZIP_TEXT_SUFFIX = ".txt.gz"
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# Only the CSV writer lets the executors choose a file's extension. With one column and neither quotes nor a
+# separator that JSON can hold, it writes each line as it is.
+_JSON_LINES = {"extension": "json", "quote": "", "sep": "\x01", "maxRecordsPerFile": LINES_PER_FILE, **GZIP}
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}", "lineSep": "\n"}
 
 
@@ -44,18 +50,14 @@ class LandedRun:
     folder: str
 
 
-@dataclass(frozen=True)
-class StagedFile:
-    """A written file that waits out of the readers' sight, and the place in the zone that it is meant for."""
-
-    staged_path: str
-    place: str
+class HiddenFiles(ValueError):
+    """Data files have names that Spark would pass over without a word."""
 
 
 def _runs_in(folders: Iterable[str]) -> list[LandedRun]:
     """The runs of those folders that name one, oldest first."""
     named = ((folder, re.search("run=([^/]*)", folder)) for folder in folders)
-    return sorted(LandedRun(run[1], folder.split("/")[2], folder) for folder, run in named if run)
+    return sorted(LandedRun(original_path(run[1]), folder.split("/")[2], folder) for folder, run in named if run)
 
 
 class LandingZone:
@@ -67,41 +69,26 @@ class LandingZone:
         self.files = Folder(spark, root or scratch_folder(spark, "landing"))
 
     def publish(self, source: str, records: DataFrame) -> list[LandedRun]:
-        """`write_runs` and then `commit` them, oldest first."""
-        landed = self.write_runs(source, records)
-        for run in landed:
-            self.commit(run)
-        return landed
-
-    def write_runs(self, source: str, records: DataFrame) -> list[LandedRun]:
-        """Write each JSON `record` into the folder of its `entity` and `run`, without markers.
+        """Land each JSON `record` in the folder of its `entity` and `run`, and commit the runs oldest first.
 
-        All entities and runs take one pass and no shuffle. A run that is there already, finished or not,
-        is replaced; other runs are left alone, and nothing is written for a run without records.
+        A run that is there already, finished or not, is replaced, one run at a time. Other runs are left
+        alone, and nothing is written for a run without records.
         """
-
-        def move_into_place(file: StagedFile) -> None:
-            name = file.staged_path.rpartition("/")[2].removesuffix(_GZIP_TEXT_SUFFIX)
-            self.files.move(file.staged_path, f"{file.place}/{name}{DATA_SUFFIX}")
-
-        lines = records.select(run_folder(source, "entity", "run").alias("place"), "record")
         with self.files.temporary("_publishing") as staging:
-            files = self.stage(lines, staging, LINES_PER_FILE)
-            landed = _runs_in({file.place for file in files})
-            for run in landed:
+            staged = self.stage_runs(source, records, staging)
+            for run, folder in staged.items():
                 if self.files.matches(literal_glob(run.folder)):
                     self.files.move(run.folder, f"{REPLACED}/{uuid.uuid4().hex}/{run.folder}")
-            concurrently(self.spark, move_into_place, files)
-        return landed
-
-    def stage(self, lines: DataFrame, staging: str, lines_per_file: int = 0) -> list[StagedFile]:
-        """Write a text column as gzipped files into a hidden folder, keeping apart the rows of each `place`."""
-        writer = lines.write.mode("append").partitionBy("place")
-        writer.options(maxRecordsPerFile=lines_per_file, **_GZIP_TEXT).text(self.files.locate(staging))
-        return [
-            StagedFile(path, unquote(path.split("/")[1].removeprefix("place=")))
-            for path in self.files.glob(f"{staging}/place=*/*{_GZIP_TEXT_SUFFIX}")
-        ]
+                self.files.move(folder, run.folder)
+                self.commit(run)
+        return list(staged)
+
+    def stage_runs(self, source: str, records: DataFrame, staging: str) -> dict[LandedRun, str]:
+        """Write all runs in one pass, each to a hidden folder in which its files have their final names."""
+        lines = records.select(run_folder(source, "entity", "run").alias("place"), "record")
+        lines.write.mode("append").partitionBy("place").options(**_JSON_LINES).csv(self.files.locate(staging))
+        staged = self.files.partitions(staging, "place")
+        return {run: staged[run.folder] for run in _runs_in(staged)}
 
     def commit(self, run: LandedRun) -> None:
         self.files.touch(f"{run.folder}/{MARKER}")
@@ -114,36 +101,129 @@ class LandingZone:
         """The committed run folders, oldest first. A run that crossed the hour has two."""
         return _runs_in(self.committed_folders(source, entity))
 
+    def published_runs(self, source: str) -> list[LandedRun]:
+        """The committed runs in the layout that `publish` gives them, found without listing any run's files."""
+        return _runs_in(path.rpartition("/")[0] for path in self.files.glob(f"raw/{source}/*/dt=*/hr=*/run=*/{MARKER}"))
+
     def latest_committed_run(self, entity: Entity) -> list[LandedRun]:
-        """The committed folders of the entity's greatest run with data, found without opening a file."""
-        folders_by_run = defaultdict(list)
-        for landed in reversed(self.committed_runs(entity.source, entity.landing_name)):
-            folders_by_run[landed.run].append(landed)
-        for folders in folders_by_run.values():
-            if with_data := [landed for landed in folders if self.files.matches(self._data_in(landed))]:
+        """The committed folders of the entity's greatest run with data. Older runs' files are not even listed."""
+        for _, folders in groupby(reversed(self._run_folders(entity)), lambda landed: landed.run):
+            markers = [marker for landed in folders for marker in self.files.find(literal_glob(landed.folder), MARKER)]
+            if with_data := list(filter(self.has_data, _runs_in(path.rpartition("/")[0] for path in markers))):
                 return with_data
         return []
 
+    def has_data(self, run: LandedRun) -> bool:
+        return self.files.matches(self._data_in(run))
+
+    def note_finished(self, source: str, run: str) -> None:
+        """Record that all entities of a run have been extracted, including those that had no records."""
+        self.files.touch(f"{_FINISHED}/{source}/{quote(run, safe='')}")
+
+    def finished_runs(self, source: str) -> list[str]:
+        return [unquote(path.rpartition("/")[2]) for path in self.files.glob(f"{_FINISHED}/{source}/*")]
+
+    def retire(self, runs: Iterable[LandedRun]) -> None:
+        """Move the data and markers of some runs to _archived/, after finishing any such move that was stopped.
+
+        A run's folder leaves in one step. Whatever else lay in it is then put back.
+        """
+        self._finish_retiring()
+        for run in runs:
+            self.files.move(run.folder, f"{_RETIRING}/{quote(run.folder, safe='')}")
+            self._finish_retiring()
+
+    def reveal_hidden_files(self) -> list[str]:
+        """Rename what makes reading raise `HiddenFiles`. Rows still report the original paths, which are returned."""
+        hidden = self._hidden_under("raw")
+        for path in reversed(hidden):
+            folder, _, name = path.rpartition("/")
+            self.files.move(path, folder + readable_path(f"/{name}"))
+        return hidden
+
     def read_entities(self, entities: Iterable[Entity]) -> DataFrame:
         """The lines of all the entities' data files at any depth, committed or not.
 
         Columns: `source_file` (its path within the zone), `source`, `entity`, `run` and `line_text`.
+        Raises `HiddenFiles` rather than leave any out.
         """
-        return self._read([literal_glob(entity.folder) for entity in entities])
+        folders = [literal_glob(entity.folder) for entity in entities]
+        self._refuse(self._hidden_under(f"{{{','.join(folders)}}}"))
+        return self._read(folders)
+
+    def read_all(self) -> DataFrame:
+        """Like `read_entities`, for whatever entities there are."""
+        self._refuse(self._hidden_under("raw"))
+        return self._read(["raw"])
 
     def read_runs(self, runs: Iterable[LandedRun]) -> DataFrame:
         """Like `read_entities`, for the data files that lie directly in some run folders."""
+        runs = list(runs)
+        for run in runs:
+            self._refuse(self.files.glob(f"{literal_glob(run.folder)}/[_.]*{DATA_SUFFIX}"))
         return self._read([self._data_in(run) for run in runs])
 
+    def other_files(self) -> DataFrame:
+        """The `source_file` and `content` of what is neither data nor a marker, such as unfinished uploads."""
+        self.files.make("raw")
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._pattern("raw"))
+        return files.where(~F.col("_metadata.file_name").endswith(DATA_SUFFIX)).select(self._source_file(), "content")
+
     def stream_entities(self, entities: Iterable[Entity], files_per_batch: int | None = None) -> DataFrame:
-        """Like `read_entities`, as a stream that picks up each file once, however old it is."""
+        """Like `read_entities`, as a stream that picks up each file once, however old it is.
+
+        A file that is replaced or archived before its turn comes is passed over.
+        """
         self.files.make("raw")
-        reader = self.spark.readStream.options(**ANY_FILE_AGE, **_READ_OPTIONS)
+        self._refuse(self._hidden_under("raw"))
+        reader = self.spark.readStream.options(ignoreMissingFiles=True, **ANY_FILE_AGE, **_READ_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        lines = self._with_lineage(reader.format("text").load(literal_glob(self.files.locate("raw"))))
+        lines = self._with_lineage(reader.format("text").load(self._pattern("raw")))
         return lines.where(F.substring_index("source_file", "/", 3).isin([entity.folder for entity in entities]))
 
+    def stream_replaced_files(self) -> DataFrame:
+        """The former `source_file` of each data file as its run is published again."""
+        self.files.make(REPLACED)
+        reader = self.spark.readStream.format("binaryFile").schema(_WHOLE_FILES).options(
+            **ANY_FILE_AGE, **_READ_OPTIONS
+        )
+        former_path = F.regexp_replace(self._source_file(), f"^{REPLACED}/[^/]*/", "")
+        return reader.load(self._pattern(REPLACED)).select(former_path.alias("source_file"))
+
+    def _run_folders(self, entity: Entity) -> list[LandedRun]:
+        """The outermost folders of an entity that name a run."""
+        found, pending = [], [entity.folder]
+        while pending:
+            for path in self.files.glob(f"{literal_glob(pending.pop())}/*"):
+                if not path.endswith(DATA_SUFFIX):
+                    (found if "run=" in path else pending).append(path)
+        return _runs_in(found)
+
+    def _finish_retiring(self) -> None:
+        for held in self.files.glob(f"{_RETIRING}/*"):
+            folder = unquote(held.partition("/")[2])
+            for path in self.files.glob(f"{literal_glob(held)}/*"):
+                if not path.endswith((f"/{MARKER}", DATA_SUFFIX)):
+                    self.files.move(path, folder + path.removeprefix(held))
+            self.files.move(held, f"{ARCHIVED}/{uuid.uuid4().hex}/{folder}")
+
+    def _hidden_under(self, below: str) -> list[str]:
+        """The data files, and the folders with data files, whose own names start with '_' or '.'; outermost first."""
+        hidden = [path for path in self.files.find(below, "[_.]*") if not path.endswith(f"/{MARKER}")]
+        data = f"*{DATA_SUFFIX}"
+        return [path for path in hidden if path.endswith(DATA_SUFFIX) or self.files.find(literal_glob(path), data)]
+
+    def _refuse(self, hidden: Sequence[str]) -> None:
+        if hidden:
+            raise HiddenFiles(f"Spark cannot read {', '.join(hidden)}; the command reveal-landing renames them")
+
+    def _pattern(self, path: str) -> str:
+        return literal_glob(self.files.locate(path))
+
+    def _source_file(self) -> Column:
+        return original_path(self.files.relative_path(F.col("_metadata.file_path"))).alias("source_file")
+
     @staticmethod
     def _data_in(run: LandedRun) -> str:
         return f"{literal_glob(run.folder)}/*{DATA_SUFFIX}"
@@ -155,7 +235,8 @@ class LandingZone:
 
     def _with_lineage(self, text: DataFrame) -> DataFrame:
         path = self.files.relative_path(F.col("_metadata.file_path"))
-        return text.select(path.alias("source_file"), "value").select(
+        named = text.select(path.alias("path"), "value").withColumn("source_file", original_path(F.col("path")))
+        return named.select(
             "source_file",
             path_segment("source_file", 2).alias("source"),
             path_segment("source_file", 3).alias("entity"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from milepost.entities import RAW_ENTITIES, TEXT, TIME, Entity, ddl
@@ -18,12 +18,15 @@ from milepost.functions.paths import path_value
 from milepost.functions.text import is_filled
 from milepost.functions.times import parse_time
 from milepost.operators.layout import computed_once
+from milepost.operators.nested import other_members
 from milepost.session import concurrently
 from milepost.sources.archive import archived_path
 from milepost.sources.landing import LandedRun, LandingZone
 from milepost.sources.scratch import materialize
 
 MAX_BAD_LINES = 100
+# So many undeclared fields of an entity, the commonest, get a column. All of them are in the map `undeclared`.
+MAX_UNDECLARED_COLUMNS = 1_000
 
 
 class TooManyBadLines(ValueError):
@@ -78,13 +81,14 @@ def _is_mistyped(name: str, kind: str, entities: Sequence[Entity]) -> str:
     return f"{is_wrong} AND entity IN ({declaring})"
 
 
-def good_rows(parsed: DataFrame, entity: Entity) -> DataFrame:
+def good_rows(parsed: DataFrame, entity: Entity, *more: str) -> DataFrame:
     """An entity's good lines as its raw table, followed by the `source_file`, `dt` and `hr` they came from."""
     fields = [f"record.`{name}`" if name in entity.fields else name for name in entity.raw_columns]
     return parsed.where(f"entity = '{entity.landing_name}' AND reason IS NULL").select(
         *fields,
         archived_path("source_file").alias("source_file"),
         *(path_value("source_file", key).alias(key) for key in ("dt", "hr")),
+        *more,
     )
 
 
@@ -127,3 +131,33 @@ def register_raw_tables(zone: LandingZone, entities: Sequence[Entity] = RAW_ENTI
         return name
 
     return concurrently(zone.spark, register, entities)
+
+
+def register_open_tables(zone: LandingZone, entities: Sequence[Entity] = RAW_ENTITIES) -> list[str]:
+    """Like `register_raw_tables`, with a text column for each field that has landed but is not declared.
+
+    A field whose name is taken, in any case of letters, gets '_' appended until it is free. The column
+    `undeclared` maps the exact names to each value's `text` and to whether it `is_nested`.
+    """
+    declared = {entity.landing_name: set(entity.fields) for entity in entities}
+    good = parse_lines(zone.read_entities(entities), entities).where("reason IS NULL")
+    undeclared = other_members("line_text", "entity", declared).alias("undeclared")
+    rows = materialize(good.select("source_file", "run", "reason", "record", undeclared, "entity"), "raw", "entity")
+    counted = rows.selectExpr("entity", "explode(map_keys(undeclared)) AS field").groupBy("entity", "field").count()
+    rank = F.row_number().over(Window.partitionBy("entity").orderBy(F.desc("count"), "field"))
+    ranked = counted.select("entity", rank.alias("rank"), "field")
+    fields = ranked.where(F.col("rank") <= MAX_UNDECLARED_COLUMNS).collect()
+
+    def register(entity: Entity) -> str:
+        table, columns = good_rows(rows, entity, "undeclared"), {}
+        taken = set(table.columns)
+        for _, _, field in sorted(row for row in fields if row.entity == entity.landing_name):
+            name = field
+            while not name or name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            columns[name] = F.try_element_at("undeclared", F.lit(field))["text"]
+        table.withColumns(columns).createOrReplaceTempView(f"raw_{entity.name}")
+        return f"raw_{entity.name}"
+
+    return concurrently(zone.spark, register, entities)

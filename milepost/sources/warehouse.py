@@ -1,33 +1,49 @@
-"""Parquet tables that are replaced in full without a reader ever seeing half of one.
+"""Parquet tables that are replaced or patched without a reader ever seeing half of one.
 
 A refresh writes each table to a new folder, TABLE/VERSION, and then creates the empty file
 _releases/VERSION. Readers use a table's greatest released version. So all tables of one release switch
 at the same moment, and a refresh that stops midway leaves only folders that nobody reads.
+
+A version holds either the whole table or a patch: the rows of all keys that changed since a base version.
+Empty files in its folder are notes on what it was made from. Columns whose names start with '_' are for the
+next writer and are not shown to readers.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.operators.joins import with_keys_of, without_keys_of
 from milepost.session import concurrently, prepare
 from milepost.sources.folders import Folder, literal_glob
 from milepost.sources.scratch import scratch_folder
 
 LOADED_AT = "loaded_at"
+# A table is written anew once its patch would exceed this share of its rows.
+MAX_PATCH_SHARE = 0.25
+
 _RELEASES = "_releases"
+_NOTE = "_note-"
+
+Notes = Mapping[str, str]
 
 
 def _release_number(version: str) -> int:
     return int(version.partition("-")[0])
 
 
+def _shown(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
+
+
 class Warehouse:
     """The stored tables under one location, named like 'silver/crm_deals'. A table has one writer."""
 
@@ -36,7 +52,7 @@ class Warehouse:
         self.spark = prepare(spark)
         self._folder = Folder(spark, location or scratch_folder(spark, "warehouse"))
         self.location = self._folder.location
-        self._written_schemas: dict[str, StructType] = {}
+        self._written_schemas: dict[tuple[str, str], StructType] = {}
 
     def tables(self) -> list[str]:
         """The names of all tables that have a version, released or not."""
@@ -49,7 +65,7 @@ class Warehouse:
         return {table: max(versions) for table, versions in readable.items() if versions}
 
     def read_versions(self, versions: Mapping[str, str]) -> dict[str, DataFrame]:
-        return {table: self._read(table, version) for table, version in versions.items()}
+        return {table: _shown(self.read_version(table, version)) for table, version in versions.items()}
 
     def read_existing(self, *tables: str) -> dict[str, DataFrame]:
         """Those of the tables that exist, all as of one moment."""
@@ -66,14 +82,17 @@ class Warehouse:
         found = self.read_existing(table)
         return found[table].drop(LOADED_AT) if found else None
 
-    @contextmanager
-    def release(self, label: str = "load") -> Iterator[Release]:
-        """Collect table writes, and make them current together if the block ends without an error.
+    def notes(self, table: str, version: str | None = None) -> dict[str, str]:
+        """What the writer of a version, by default the current one, noted about it."""
+        version = version or self.versions(table).get(table)
+        paths = self._folder.glob(f"{literal_glob(table)}/{version}/{_NOTE}*") if version else []
+        return dict(unquote(path.rpartition(f"/{_NOTE}")[2]).split("=", 1) for path in paths)
 
-        The version's name ends with `label`, which can so record what the tables were made from.
-        """
+    @contextmanager
+    def release(self) -> Iterator[Release]:
+        """Collect table writes, and make them current together if the block ends without an error."""
         number = max(map(_release_number, self._names_in(_RELEASES)), default=0) + 1
-        release = Release(self, f"{number:010d}-{uuid.uuid4().hex[:12]}-{label}")
+        release = Release(self, f"{number:010d}-{uuid.uuid4().hex[:12]}")
         yield release
         self._folder.touch(f"{_RELEASES}/{release.version}")
 
@@ -86,29 +105,40 @@ class Warehouse:
         """Replace one table, which `rows` may itself be reading."""
         return self.replace_all({table: rows})[table]
 
-    def write_version(self, table: str, version: str, rows: DataFrame) -> DataFrame:
+    def write_version(self, table: str, version: str, rows: DataFrame, notes: Notes) -> DataFrame:
         """Store a version of a table that stays invisible until it is released."""
-        rows.write.parquet(self._folder.locate(f"{table}/{version}"))
-        self._written_schemas[f"{table}/{version}"] = rows.schema
-        return self._read(table, version)
+        rows.write.parquet(self.locate(table, version))
+        self._written_schemas[table, version] = rows.schema
+        for name, value in notes.items():
+            self._folder.touch(f"{table}/{version}/{_NOTE}" + quote(f"{name}={value}", safe=""))
+        return self.read_version(table, version)
+
+    def read_version(self, table: str, version: str) -> DataFrame:
+        """All rows and all columns of a table as of a version."""
+        own, notes = self.read_folder(table, version), self.notes(table, version)
+        if "base" not in notes:
+            return own
+        return without_keys_of(self.read_folder(table, notes["base"]), own, notes["keys"].split(",")).unionByName(own)
+
+    def read_folder(self, table: str, version: str) -> DataFrame:
+        """What a version itself holds, which may be just a patch."""
+        reader = self.spark.read
+        if (table, version) in self._written_schemas:
+            reader = reader.schema(self._written_schemas[table, version])
+        return reader.parquet(literal_glob(self.locate(table, version)))
+
+    def locate(self, table: str, version: str) -> str:
+        return self._folder.locate(f"{table}/{version}")
 
     def superseded(self, table: str) -> list[str]:
         """The locations of a table's earlier and abandoned versions, for a retention policy to expire."""
         current = self.versions(table).get(table, "0")
-        others = sorted(self._names_in(table) - {current})
-        older = [version for version in others if _release_number(version) <= _release_number(current)]
-        return [self._folder.locate(f"{table}/{version}") for version in older]
+        others = sorted(self._names_in(table) - {current, self.notes(table, current).get("base")})
+        return [self.locate(table, other) for other in others if _release_number(other) <= _release_number(current)]
 
     def _names_in(self, folder: str) -> set[str]:
         return {path.rpartition("/")[2] for path in self._folder.glob(f"{literal_glob(folder)}/[0-9]*")}
 
-    def _read(self, table: str, version: str) -> DataFrame:
-        path = f"{table}/{version}"
-        reader = self.spark.read
-        if path in self._written_schemas:
-            reader = reader.schema(self._written_schemas[path])
-        return reader.parquet(literal_glob(self._folder.locate(path)))
-
 
 class Release:
     """Tables on their way to becoming current together, all stamped with the same load time."""
@@ -118,11 +148,47 @@ class Release:
         self._warehouse = warehouse
         self._loaded_at = datetime.now(timezone.utc)
 
-    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write(self, tables: Mapping[str, DataFrame], notes: Mapping[str, Notes] | None = None) -> dict[str, DataFrame]:
         """Write independent tables side by side; returns the stored rows without their load stamp."""
-        return dict(zip(tables, concurrently(self._warehouse.spark, self._write_table, tables.items())))
 
-    def _write_table(self, named_rows: tuple[str, DataFrame]) -> DataFrame:
-        table, rows = named_rows
+        def write_table(table: str) -> DataFrame:
+            return self._write(table, tables[table], (notes or {}).get(table, {}))
+
+        return dict(zip(tables, concurrently(self._warehouse.spark, write_table, tables)))
+
+    def upsert(
+        self,
+        table: str,
+        delta: DataFrame,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame | None], DataFrame] | None = None,
+        **notes: str,
+    ) -> DataFrame:
+        """Change the rows of the keys that `delta` has; returns the whole table without its load stamp.
+
+        `merge` gets some stored rows, among them all of those keys, or None if there is no table yet, and returns
+        what is to take their place. Without it, the delta's rows replace those of their keys. A small delta is
+        stored as a patch, so the table is scanned once but neither shuffled nor written. It is read several
+        times, so give a stored or cached one.
+        """
+
+        def overwrite(stored: DataFrame | None) -> DataFrame:
+            return delta if stored is None else without_keys_of(stored, delta, keys).unionByName(delta)
+
+        merge, warehouse = merge or overwrite, self._warehouse
+        current = warehouse.versions(table).get(table)
+        if current is None:
+            return self._write(table, merge(None), notes)
+        base = warehouse.notes(table, current).get("base", current)
+        stored = warehouse.read_version(table, current).drop(LOADED_AT)
+        patch = None if base == current else warehouse.read_folder(table, current).drop(LOADED_AT)
+        patch_rows = delta.count() + (patch.count() if patch else 0)
+        if patch_rows > MAX_PATCH_SHARE * warehouse.read_folder(table, base).count():
+            return self._write(table, merge(stored), notes)
+        changed = merge(with_keys_of(stored, delta, keys))
+        patch = without_keys_of(patch, delta, keys).unionByName(changed) if patch else changed
+        return self._write(table, patch, {**notes, "base": base, "keys": ",".join(keys)})
+
+    def _write(self, table: str, rows: DataFrame, notes: Notes) -> DataFrame:
         stamped = rows.withColumn(LOADED_AT, F.lit(self._loaded_at))
-        return self._warehouse.write_version(table, self.version, stamped).drop(LOADED_AT)
+        return _shown(self._warehouse.write_version(table, self.version, stamped, notes)).drop(LOADED_AT)

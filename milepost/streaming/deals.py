@@ -1,7 +1,7 @@
 """The last known version of every deal ever landed, including those that runs no longer hold.
 
-Every run repeats all recent deals and so moves their `last_run`. A batch therefore changes most rows of the
-table, and writing it anew is cheaper than finding and patching them.
+Every run repeats all recent deals and so moves their `last_run`. Only those deals are merged and
+written; the ones that have aged out, which in time are most, stay as they are.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.entities import CRM_DEALS
+from milepost.operators.joins import with_keys_of
 from milepost.operators.snapshots import identified
 from milepost.plans import silver
 from milepost.sources.tables import InputTables
 from milepost.sources.warehouse import Warehouse
-from milepost.streaming.running import replay
+from milepost.streaming.running import cached, replay
 
 KNOWN_DEALS_TABLE = "silver/crm_deals_ever_seen"
 DEAL_VERSIONS_TABLE = "state/deal_versions"
@@ -55,10 +56,10 @@ def upsert_deals(deals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """A job that upserts a stream of raw deals into the stored table of all deals ever seen."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_versions(batch, warehouse.read_state(DEAL_VERSIONS_TABLE))
-        with warehouse.release() as release:
-            versions = release.write({DEAL_VERSIONS_TABLE: merged})[DEAL_VERSIONS_TABLE]
-            release.write({KNOWN_DEALS_TABLE: last_known_deals(versions)})
+        with cached(batch), warehouse.release() as release:
+            versions = release.upsert(DEAL_VERSIONS_TABLE, batch, ["id"], lambda stored: merge_versions(batch, stored))
+            with cached(last_known_deals(with_keys_of(versions, batch, "id"))) as changed:
+                release.upsert(KNOWN_DEALS_TABLE, changed, ["deal_id"])
 
     return deals.writeStream.foreachBatch(store)
 

@@ -1,7 +1,8 @@
 """Picking up landed files as they appear, and appending their records to typed raw tables exactly once.
 
 The entities' tables and the quarantine are partitions of a single Parquet sink. A batch therefore reads
-each file once and commits to all of them together.
+each file once and commits to all of them together. One more partition lists the files of runs that were
+published again, whose rows are then left out in favour of the new ones.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.entities import RAW_ENTITIES, TEXT, Entity, ddl
+from milepost.operators.joins import union_all
+from milepost.operators.layout import broadcast_if_small
 from milepost.sources.archive import archived_path, deliver_files, stage_files
 from milepost.sources.folders import ANY_FILE_AGE, literal_glob
 from milepost.sources.landing import LandingZone
@@ -22,6 +25,7 @@ from milepost.sources.tables import InputTables
 from milepost.streaming.running import DELIVERIES, drain
 
 QUARANTINE = "quarantine"
+WITHDRAWN = "withdrawn"
 
 _ORIGIN = ("entity", "run", "source_file")
 _COMPLAINT = ("reason", "bad_field", "line_text")
@@ -46,7 +50,10 @@ class IngestedTables:
                 "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
             }
         )
-        writer = routed.select(*_ORIGIN, *_COMPLAINT, "record.*", "table").writeStream
+        withdrawn = zone.stream_replaced_files().select(
+            archived_path("source_file").alias("source_file"), F.lit(WITHDRAWN).alias("table")
+        )
+        writer = union_all([routed.select(*_ORIGIN, *_COMPLAINT, "record.*", "table"), withdrawn]).writeStream
         return writer.format("parquet").partitionBy("table").option("path", self.location)
 
     def table(self, entity: Entity) -> DataFrame:
@@ -75,7 +82,9 @@ class IngestedTables:
         )
 
     def _rows(self) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(literal_glob(self.location))
+        rows = self.spark.read.schema(self._schema).parquet(literal_glob(self.location))
+        withdrawn = rows.where(F.col("table") == WITHDRAWN).select("source_file")
+        return rows.join(broadcast_if_small(withdrawn), "source_file", "left_anti")
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from milepost.plans.milestones import milestones_only, with_milestone_type
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import InputTables
 from milepost.sources.warehouse import Warehouse
-from milepost.streaming.running import replay
+from milepost.streaming.running import cached, replay
 
 WEEKLY_COMPLETIONS_TABLE = "gold/weekly_milestone_completions"
 API_ERRORS_TABLE = "gold/api_error_windows"
@@ -72,9 +72,14 @@ def append_to_log(rows: DataFrame, log_dir: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", str(log_dir))
 
 
-def keep_stored(counts: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
-    """A job that replaces a table with a streaming aggregate, which grows with time and not with volume."""
-    return counts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: warehouse.replace(table, batch))
+def keep_stored(counts: DataFrame, warehouse: Warehouse, table: str, key_columns: int = 2) -> DataStreamWriter:
+    """A job that upserts the changed groups of a streaming aggregate, whose first columns are its key."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), warehouse.release() as release:
+            release.upsert(table, batch, counts.columns[:key_columns])
+
+    return counts.writeStream.outputMode("update").foreachBatch(store)
 
 
 def _replay_counts(

@@ -9,17 +9,19 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost import crosscheck
 from milepost.entities import RAW_ENTITIES, ddl
 from milepost.sources import tables
+from milepost.streaming.running import read_inbox
 
 TABLE_SCHEMAS = {
     **{entity.name: ddl(entity.raw_columns) for entity in RAW_ENTITIES if entity not in tables.LOOKUP_ENTITIES},
@@ -68,6 +70,17 @@ def write_tables(folder: Path, **rows: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+class Inbox:
+    def __init__(self, spark, parent, table):
+        self.folder, self.schema = parent / table, TABLE_SCHEMAS[table]
+        self.folder.mkdir()
+        self.stream = read_inbox(spark, self.folder, self.schema)
+
+    def deliver(self, rows):
+        number = len(list(self.folder.iterdir()))
+        pq.write_table(arrow_table(self.schema, rows), self.folder / f"{number}.parquet")
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     return records(pq.read_table(f"{data_dir}/{name}.parquet"))
 
@@ -109,6 +122,19 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Every DataFrame that the block writes, so that its plan can be checked and not just the scan of the result."""
+    written, start_writer = [], DataFrameWriter.__init__
+
+    def note(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written.append(rows)
+        start_writer(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", note):
+        yield written
+
+
 def shuffled_columns(result: DataFrame) -> list[str]:
     """The columns that go into each shuffle of a plan that has not run yet; afterwards Spark lists each twice."""
     with redirect_stdout(StringIO()) as plan:

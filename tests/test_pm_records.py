@@ -4,7 +4,7 @@ import json
 from collections import Counter
 
 from milepost.entities import PM_TASKS
-from milepost.operators.nested import normalized_items
+from milepost.operators.nested import normalized_page
 from milepost.operators.paging import page_records
 from milepost.plans import pm_extract
 from milepost.sources.landing import LandingZone
@@ -18,8 +18,7 @@ def expected_items(data_dir):
 
 
 def normalize(spark, text):
-    page = frame(spark, "body string, path string", [(f"[{text}]", "$")])
-    return page.select(normalized_items("body", "path")).first()[0][0]
+    return frame(spark, "body string", [(f"[{text}]",)]).select(normalized_page("body")).first()[0][0].record
 
 
 def canonical(record):

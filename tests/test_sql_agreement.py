@@ -5,7 +5,7 @@ import pytest
 from milepost import crosscheck
 from milepost.catalog import jobs
 from milepost.session import concurrently
-from tests.helpers import assert_same_table, physical_plan, run_sql
+from tests.helpers import assert_same_table, physical_plan, run_sql, written_frames
 
 JOBS = jobs()
 STATED_IN_SQL = [name for name in JOBS if name in crosscheck.sql_files()]
@@ -28,10 +28,14 @@ JOINS_ON_HOT_KEYS = [
 def test_job_agrees_with_sql(spark, sample_dir, odd_dir, empty_dir, name):
     def run(data_dir):
         result = JOBS[name](spark, data_dir)
-        return data_dir, result.toArrow(), physical_plan(result)
+        return data_dir, result.toArrow(), result
 
-    for data_dir, rows, plan in concurrently(spark, run, [sample_dir, odd_dir, empty_dir]):
+    with written_frames() as steps:
+        outcomes = concurrently(spark, run, [sample_dir, odd_dir, empty_dir])
+    for data_dir, rows, result in outcomes:
         assert_same_table(rows, run_sql(crosscheck.statement(name), data_dir))
+        steps.append(result)
+    for plan in concurrently(spark, physical_plan, steps):
         for slow_path in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert slow_path not in plan
 

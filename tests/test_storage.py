@@ -162,7 +162,7 @@ def test_merging_run_by_run_and_again_equals_one_merge(spark, odd_dir):
     runs = sorted(row.run for row in tasks.select("run").distinct().collect())
     for run in runs + runs[:2]:
         merged = incremental.upsert(warehouse, "t/tasks", tasks.where(F.col("run") == run))
-    assert_same_table(merged, incremental.merge_deltas(None, tasks))
+    assert_same_table(merged, incremental.newest_offers(tasks))
 
 
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
