@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from milepost.catalog import jobs
 from milepost.entities import RAW_ENTITIES, Entity, ddl
-from milepost.plans import raw_reports, refresh, silver
+from milepost.plans import gate, publishing, raw_reports, refresh, retention, silver
 from milepost.plans.crm_extract import CrmSettings, extract_crm, unfinished_runs
 from milepost.plans.landing import load_report
 from milepost.plans.marks import sync_pm
 from milepost.session import build_session
 from milepost.sources.landing import LandingZone
-from milepost.sources.raw import MAX_BAD_LINES
+from milepost.sources.raw import MAX_BAD_LINES, register_open_tables
 from milepost.sources.tables import InputTables
 from milepost.sources.warehouse import Warehouse
 from milepost.streaming.following import follow_journey
@@ -52,6 +52,10 @@ OPTIONS = {
     "--data-dir": {"help": "the folder of the input tables"},
     "--landing-root": {"help": "the root of the landing zone"},
     "--warehouse-dir": {"help": "the folder of the stored tables"},
+    "--archive-dir": {"help": "the folder of the table of archived runs"},
+    "--namespace": {"help": "the catalog namespace that gold is published in"},
+    "--runs-to-keep": {"type": int, "default": 1, "help": "how many committed runs of each entity stay landed"},
+    "--entity": {"help": "an entity's name in the landing zone, such as tasks_search"},
     "--model-dir": {"help": "the folder that models are saved under"},
     "--inbox": {"help": "Parquet files arrive under its crm_deals, crm_companies, pm_companies and pm_tasks"},
     "--checkpoint": {"help": "the folder in which the stream saves its progress"},
@@ -59,7 +63,7 @@ OPTIONS = {
     "--every": {"help": "keep running, at an interval such as '5 minutes'"},
     "--as-of": {"type": utc_time, "help": "the time that reports take as now: an ISO time or 'now'"},
     "--cutoff": {"type": utc_time, "help": "models learn from what began before this time"},
-    "--run": {"help": "extract only this run, such as 20250701T140002Z, even if it has landed"},
+    "--run": {"help": "one run, such as 20250701T140002Z; it is extracted even if it has landed"},
     "--lookback-days": {"type": int, "default": CrmSettings.lookback_days, "help": "how long won deals are kept"},
     "--link-base": {"default": CrmSettings.link_base, "help": "the address under which the CRM shows records"},
     "--max-bad-lines": {"type": int, "default": MAX_BAD_LINES, "help": "the budget of bad lines per run"},
@@ -91,6 +95,41 @@ def inspect_landing_command(spark: SparkSession, args: Arguments) -> DataFrame:
     return LINE_REPORTS[args.report](LandingZone(spark, args.landing_root).read_entities(RAW_ENTITIES))
 
 
+def reveal_landing_command(spark: SparkSession, args: Arguments) -> None:
+    """Rename landed files and folders that start with '_' or '.', so that they can be read."""
+    for path in LandingZone(spark, args.landing_root).reveal_hidden_files():
+        print(path)
+
+
+def archive_landing_command(spark: SparkSession, args: Arguments) -> None:
+    """Move superseded runs from the landing zone to an archive table, and print their folders."""
+    zone, archive = LandingZone(spark, args.landing_root), retention.RunArchive(spark, args.archive_dir)
+    for landed in retention.archive_runs(zone, archive, args.runs_to_keep):
+        print(landed.folder)
+
+
+def restore_run_command(spark: SparkSession, args: Arguments) -> None:
+    """Put an archived run back into the landing zone."""
+    retention.RunArchive(spark, args.archive_dir).restore(args.entity, args.run, args.landing_root)
+
+
+def raw_sql_command(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a query on views such as raw_pm_tasks, which have every field that has landed."""
+    register_open_tables(LandingZone(spark, args.landing_root))
+    return spark.sql(args.query)
+
+
+def gate_silver_command(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Offer new runs to one group of silver tables, holding back those with under half the rows, or the given share."""
+    raws = refresh.raw_inputs(InputTables(spark, args.data_dir), SILVER_GROUPS[args.tables])
+    return gate.gate_runs(raws, Warehouse(spark, args.warehouse_dir), args.min_row_share or gate.MIN_ROW_SHARE)
+
+
+def publish_command(spark: SparkSession, args: Arguments) -> None:
+    """Point the catalog's names at the current gold tables and the journey view."""
+    publishing.publish_gold(Warehouse(spark, args.warehouse_dir), args.namespace)
+
+
 def refresh_command(spark: SparkSession, args: Arguments) -> DataFrame:
     """Refresh silver and gold from the latest committed runs of the landing zone."""
     zone, warehouse = LandingZone(spark, args.landing_root), Warehouse(spark, args.warehouse_dir)
@@ -185,9 +224,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("extract-pm", extract_pm_command, "--data-dir --landing-root --warehouse-dir")
     add("check-landing", check_landing_command, "--landing-root", "--max-bad-lines --output")
     add("inspect-landing", inspect_landing_command, "report --landing-root", "--output")
+    add("reveal-landing", reveal_landing_command, "--landing-root")
+    add("archive-landing", archive_landing_command, "--landing-root --archive-dir", "--runs-to-keep")
+    add("restore-run", restore_run_command, "--entity --run --archive-dir --landing-root")
+    add("raw-sql", raw_sql_command, "query --landing-root", "--output")
     add("refresh", refresh_command, "--landing-root --warehouse-dir", "--max-bad-lines --min-row-share")
     add("refresh-silver", refresh_silver_command, "tables --data-dir --warehouse-dir", "--with-extras --min-row-share")
+    add("gate-silver", gate_silver_command, "tables --data-dir --warehouse-dir", "--min-row-share")
     add("refresh-gold", refresh_gold_command, "--warehouse-dir")
+    add("publish", publish_command, "--warehouse-dir --namespace")
     add("journey", journey_command, "--warehouse-dir", "--output")
     add("sql", sql_command, "query --warehouse-dir", "--output")
     add("superseded", superseded_command, "--warehouse-dir")
@@ -210,4 +255,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(50, truncate=40)
+        result.show(50, truncate=False)
