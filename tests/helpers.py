@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
@@ -14,6 +15,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -49,6 +51,13 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def run_ahead(request: pytest.FixtureRequest, test: Callable, run: Callable) -> dict[object, Future]:
+    """Apply `run` side by side to the selected parameters of a test, because small jobs leave most cores idle."""
+    selected = [item for item in request.session.items if getattr(item, "function", None) is test]
+    with ThreadPoolExecutor(6) as pool:
+        return {value: pool.submit(run, value) for item in selected for value in item.callspec.params.values()}
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows given as tuples, or as dicts whose missing columns are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
