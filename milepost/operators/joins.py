@@ -72,10 +72,13 @@ def without_keys_of(rows: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
     return _filter_by_keys(rows, stored, _as_list(on), "left_anti")
 
 
-def fan_out(left: DataFrame, right: DataFrame, on: Keys, *, left_key: Keys, right_key: Keys) -> DataFrame:
+def fan_out(
+    left: DataFrame, right: DataFrame, on: Keys, *, left_key: Keys, right_key: Keys, pairs_per_cell: int | None = None
+) -> DataFrame:
     """Left join in which both sides may hold many rows of a key, told apart by their row keys.
 
-    The keys are counted when this is called, so the plan that it returns reads each side once.
+    The keys are counted when this is called, so the plan that it returns reads each side once. Where each pair
+    leads to much work, give fewer `pairs_per_cell` than the usual ones.
     """
     keys = _as_list(on)
     right = right.dropna(subset=keys)
@@ -86,7 +89,7 @@ def fan_out(left: DataFrame, right: DataFrame, on: Keys, *, left_key: Keys, righ
     counts = (F.count("on_left").alias("left_rows"), F.expr("greatest(count_if(on_left IS NULL), 1) AS right_rows"))
     sizes = sides.groupBy(F.struct(*keys).alias("_sliced_key")).agg(*counts)
     sizes = materialize(sizes.selectExpr("*", "double(left_rows) * right_rows AS pairs"), "key-sizes")
-    slices, tasks = _slice_counts(sizes), _task_count(sizes)
+    slices, tasks = _slice_counts(sizes, pairs_per_cell or PAIRS_PER_CELL), _task_count(sizes)
 
     # Each left slice of a key meets each right slice of it, so every pair meets exactly once. Naming the number of
     # tasks keeps adaptive execution from merging the cells again, which look small to it.
@@ -122,14 +125,14 @@ def _filter_by_keys(rows: DataFrame, stored: DataFrame, keys: list[str], how: st
     return rows.join(listed, F.struct(*keys) == F.col("_listed_key"), how)
 
 
-def _slice_counts(sizes: DataFrame) -> DataFrame:
+def _slice_counts(sizes: DataFrame, pairs_per_cell: int) -> DataFrame:
     """How many slices each side of the heaviest keys is cut into. Cells are square where both sides are large."""
 
     def slices(side: str, other: str) -> str:
-        rows_per_slice = f"greatest({isqrt(PAIRS_PER_CELL):d}, {PAIRS_PER_CELL:d} / {other}_rows)"
+        rows_per_slice = f"greatest({isqrt(pairs_per_cell):d}, {pairs_per_cell:d} / {other}_rows)"
         return f"least(ceil({side}_rows / {rows_per_slice}), {MAX_SLICES_PER_KEY:d}) AS _{side}_slices"
 
-    heaviest = sizes.where(F.col("pairs") > PAIRS_PER_CELL).orderBy(F.desc("pairs")).limit(MAX_SLICED_KEYS)
+    heaviest = sizes.where(F.col("pairs") > pairs_per_cell).orderBy(F.desc("pairs")).limit(MAX_SLICED_KEYS)
     return materialize(heaviest.selectExpr("_sliced_key", slices("left", "right"), slices("right", "left")), "slices")
 
 
