@@ -36,6 +36,8 @@ from milepost.operators.layout import broadcast_if_small
 from milepost.sources.scratch import Store, materialize
 
 SIGNATURE_BLOCK_BYTES = 1 << 18
+# A large class is cut finely before it meets the texts that might still link to it, as each such pair is shuffled.
+PAIRS_PER_CELL = 100
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 SLACK = 1e-12
 
@@ -207,6 +209,6 @@ def _pairs_with_outsiders(entries: DataFrame) -> DataFrame:
     """The pairs that remain possible once the pivots have gathered their classes; all have a member outside those."""
     outsiders = entries.where("root != pivot.root").selectExpr("shingle", "struct(node, root, size, reach) AS other")
     members = entries.select("shingle", "node", "root", "size", "reach")
-    paired = fan_out(members, outsiders, "shingle", left_key="node", right_key="other")
+    paired = fan_out(members, outsiders, "shingle", left_key="node", right_key="other", pairs_per_cell=PAIRS_PER_CELL)
     possible = paired.where("root != other.root AND size <= other.reach AND other.size <= reach")
     return possible.selectExpr("least(node, other.node) AS node", "greatest(node, other.node) AS neighbour")
