@@ -97,6 +97,28 @@ def test_a_landing_zone_can_be_inspected_like_its_archive(spark, odd_dir, tmp_pa
         assert shown in capsys.readouterr().out
 
 
+def test_upkeep_commands(spark, tmp_path, capsys):
+    note = "a note far longer than a narrow column of the console could show"
+    contents = {"_SUCCESS": None, "a.json.gz": f'{{"note":"{note}"}}'}
+    files = [(f"raw/crm/deals/run={number}/{name}", text) for number in "12" for name, text in contents.items()]
+    deals = [{"id": "d", "run": "1"}]
+    data_dir = write_tables(tmp_path, landing_lines=[(path, 0, None, text) for path, text in files], crm_deals=deals)
+    zone = restore(InputTables(spark, data_dir).landing_lines(), str(tmp_path / "landing"))
+    places = {"landing_root": tmp_path / "landing", "archive_dir": tmp_path / "archive"}
+
+    run("reveal-landing", landing_root=tmp_path / "landing")
+    run("archive-landing", **places)
+    assert capsys.readouterr().out.splitlines() == ["raw/crm/deals/run=1"]
+    run("restore-run", entity="deals", run="1", **places)
+    assert [landed.run for landed in zone.committed_runs()] == ["1", "2"]
+    main(["raw-sql", "SELECT note FROM raw_crm_deals", f"--landing-root={tmp_path / 'landing'}"])
+    assert capsys.readouterr().out.count(note) == 2
+
+    for command in ("gate-silver crm --data-dir=" + data_dir, "refresh-gold", "publish --namespace=from_the_shell"):
+        run(command, warehouse_dir=tmp_path / "warehouse")
+    assert spark.newSession().sql("SELECT deal_id FROM from_the_shell.fact_deals").first().deal_id == "d"
+
+
 def test_only_versions_that_no_reader_gets_are_listed_for_expiry(spark, tmp_path, capsys):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.replace_all({"silver/a": spark.range(1), "gold/b": spark.range(1)})

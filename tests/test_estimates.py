@@ -63,3 +63,8 @@ def test_a_value_at_the_threshold_is_found_among_far_more_values_than_the_sketch
     value = F.expr("CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN 'rare' ELSE string(id) END")
     found = estimates.dominant_values(spark.range(500_000).select(value.alias("source")), ["source"]).collect()
     assert [(row.field_value, row.estimated_rows) for row in found] == [("one percent", pytest.approx(5_000, abs=500))]
+
+
+def test_a_small_share_lists_thousands_of_values(spark):
+    rows = spark.range(8_000).selectExpr("string(id % 4000) AS source")
+    assert estimates.dominant_values(rows, ["source"], min_share=1 / 4000).count() == 4000

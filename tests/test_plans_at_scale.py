@@ -37,4 +37,5 @@ def test_no_input_is_scanned_more_than_twice(spark, odd_dir, as_if_large, job):
 
 def test_task_descriptions_are_shuffled_at_most_twice(spark, odd_dir, as_if_large):
     shuffles = shuffled_columns(gold.gold_fact_milestones(spark, odd_dir))
+    # Deduplication shuffles them once inside a struct. Only the final join may shuffle them under their own name.
     assert len(shuffles) > 12 and sum("task_description#" in columns for columns in shuffles) <= 1
