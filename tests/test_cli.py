@@ -10,7 +10,7 @@ from milepost.plans import gold, journey, raw_reports, refresh, silver, workload
 from milepost.sources.archive import restore
 from milepost.sources.tables import InputTables
 from milepost.sources.warehouse import Warehouse
-from tests.helpers import assert_same_table, utc
+from tests.helpers import assert_same_table, utc, write_tables
 from tests.odd_tables import RUNS
 
 

@@ -5,7 +5,7 @@ import pytest
 from milepost import crosscheck
 from milepost.catalog import jobs
 from milepost.session import concurrently
-from tests.helpers import assert_same_table, physical_plan, run_sql, written_frames
+from tests.helpers import assert_same_table, physical_plan, run_ahead, run_sql, written_frames
 
 JOBS = jobs()
 STATED_IN_SQL = [name for name in JOBS if name in crosscheck.sql_files()]
@@ -24,17 +24,28 @@ JOINS_ON_HOT_KEYS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_agrees_with_sql(spark, sample_dir, odd_dir, empty_dir, name):
-    def run(data_dir):
-        result = JOBS[name](spark, data_dir)
-        return data_dir, result.toArrow(), result
+@pytest.fixture(scope="module")
+def outcomes(spark, sample_dir, odd_dir, empty_dir, request):
+    """Each job's rows on each set of tables, and every DataFrame that the jobs returned or stored on the way."""
+
+    def run(name):
+        results = {data_dir: JOBS[name](spark, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)}
+        steps.extend(results.values())
+        return {data_dir: result.toArrow() for data_dir, result in results.items()}
 
     with written_frames() as steps:
-        outcomes = concurrently(spark, run, [sample_dir, odd_dir, empty_dir])
-    for data_dir, rows, result in outcomes:
+        return run_ahead(request, test_job_agrees_with_sql, run), steps
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_job_agrees_with_sql(outcomes, name):
+    results, _ = outcomes
+    for data_dir, rows in results[name].result().items():
         assert_same_table(rows, run_sql(crosscheck.statement(name), data_dir))
-        steps.append(result)
+
+
+def test_no_step_of_any_job_takes_a_slow_path(spark, outcomes):
+    _, steps = outcomes
     for plan in concurrently(spark, physical_plan, steps):
         for slow_path in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert slow_path not in plan
