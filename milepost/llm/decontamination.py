@@ -1,10 +1,12 @@
 """Finding benchmark items in a corpus by greedy string tiling, even where their sentences were reordered.
 
 1. Every run of `min_match` words of an item is a seed. A Bloom filter of the seeds, whose size is bounded
-   whatever the benchmark's, lets one scan reduce each document to an excerpt of the words that could match.
-2. Excerpts and items are joined on the seeds they share. An item leaves out its commonest seeds as long as
+   whatever the benchmark's, lets one scan reduce each document to the places where it may have one.
+2. Documents and items are joined on the seeds they share. An item leaves out its commonest seeds as long as
    those alone could not cover enough of it, so stock phrases make no pairs and no overlap is lost.
-3. Each pair is tiled. The document is contaminated if the tiles cover `min_coverage` of the item's words.
+3. Each pair is tiled on just the words that their shared seeds cover, as no tile can have any other. So a page
+   that quotes a whole benchmark is not copied once for each item, and its pairs are spread over all tasks.
+4. The document is contaminated if the tiles cover `min_coverage` of the item's words.
 
 Words are runs of letters and digits in lower case. A null text is empty, and a document or item of fewer
 than `min_match` words matches nothing. Every row is judged by its own text, so null and repeated ids do no
@@ -19,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +29,7 @@ from milepost.llm.arrays import from_lists, to_lists
 from milepost.llm.frames import document_key, join_by_key, unpack, unused_name, with_text_columns, workspace
 from milepost.llm.tiling import greedy_tiles
 from milepost.llm.words import plain_words
+from milepost.operators.joins import with_keys_of
 from milepost.operators.layout import broadcast_if_small
 from milepost.sources.scratch import materialize
 
@@ -63,15 +66,13 @@ def find_overlaps(
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     with workspace(documents.sparkSession, "tiling") as store:
         items = store(_items(benchmark, min_match))
-        excerpts = store(_excerpts(documents, _seed_filter(items), min_match))
-        sightings = excerpts.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
-        probes = store(_probes(items, sightings, min_match, min_coverage))
-        pairs = sightings.join(broadcast_if_small(probes), "seed").select("key", "item").distinct()
-        tiled = (
-            pairs.join(excerpts.drop("seeds"), "key")
-            .join(broadcast_if_small(items.drop("seeds")), "item")
-            .mapInArrow(partial(_tile, min_match=min_match), from_arrow_schema(OVERLAP))
-        )
+        sighted = store(_sightings(documents, _seed_filter(items), min_match))
+        seen = sighted.select("key", _each_seed())
+        probes = store(_probes(items, seen, min_match, min_coverage))
+        pairs = store(seen.join(broadcast_if_small(probes), "seed").select("key", "item").distinct())
+        items = broadcast_if_small(items)
+        matched = _shared_seeds(pairs, items, sighted).join(items, "item")
+        tiled = matched.mapInArrow(partial(_tile, min_match=min_match), from_arrow_schema(OVERLAP))
         return materialize(tiled.where(F.col("coverage") >= min_coverage), "overlaps")
 
 
@@ -119,15 +120,19 @@ def _seed_filter(items: DataFrame) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
 
-def _excerpts(documents: DataFrame, seed_filter: Broadcast, min_match: int) -> DataFrame:
-    """Of each document that may share a seed: those seeds, and the words they cover with their positions."""
-    schema = "seeds array<bigint>, words array<bigint>, starts array<int>, ends array<int>"
+def _each_seed() -> Column:
+    return F.explode(F.array_distinct("seeds")).alias("seed")
+
+
+def _sightings(documents: DataFrame, seed_filter: Broadcast, min_match: int) -> DataFrame:
+    """Of each document that may share a seed: those `seeds`, the number of each one's first word, and its span."""
+    schema = "seeds array<bigint>, places array<int>, starts array<int>, ends array<int>"
     keyed = documents.select(document_key(documents).alias("key"), "text")
-    excerpts = with_text_columns(keyed, partial(_excerpt, seed_filter=seed_filter, min_match=min_match), schema)
-    return excerpts.where(F.size("seeds") > 0).drop("text").dropDuplicates(["key"])
+    sighted = with_text_columns(keyed, partial(_sight, seed_filter=seed_filter, min_match=min_match), schema)
+    return sighted.where(F.size("seeds") > 0).drop("text").dropDuplicates(["key"])
 
 
-def _excerpt(texts: pa.Array, seed_filter: Broadcast, min_match: int) -> dict:
+def _sight(texts: pa.Array, seed_filter: Broadcast, min_match: int) -> dict:
     words = plain_words(texts)
     seeds, last_words = words.ngrams(min_match)
     cells = seed_filter.value[seeds.view(np.int64) & (len(seed_filter.value) - 1)]
@@ -135,27 +140,22 @@ def _excerpt(texts: pa.Array, seed_filter: Broadcast, min_match: int) -> dict:
         passing = np.flatnonzero(cells >> (seeds >> place & 63) & 1)
         seeds, last_words, cells = seeds[passing], last_words[passing], cells[passing]
 
-    covered = np.unique(last_words[:, None] - np.arange(min_match))
-    followed = last_words[last_words + 1 < words.offsets[words.owners[last_words] + 1]]
-    kept = np.union1d(covered, followed + 1)
-    offsets = np.searchsorted(kept, words.offsets)
-    starts, ends = words.spans(kept, kept)
-    return {
-        "seeds": to_lists(seeds, np.searchsorted(last_words, words.offsets)),
-        "words": to_lists(np.where(np.isin(kept, covered), words.hashes[kept], GAP), offsets),
-        "starts": to_lists(starts, offsets),
-        "ends": to_lists(ends, offsets),
-    }
+    first_words = last_words - (min_match - 1)
+    places = first_words - words.offsets[words.owners[first_words]]
+    starts, ends = words.spans(first_words, last_words)
+    offsets = np.searchsorted(last_words, words.offsets)
+    columns = {"seeds": seeds, "places": places, "starts": starts, "ends": ends}
+    return {name: to_lists(values, offsets) for name, values in columns.items()}
 
 
-def _probes(items: DataFrame, sightings: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _probes(items: DataFrame, seen: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     """For each item, rare seeds of which every document that covers enough of it must have one.
 
     A word is as common as the commonest seed over it. If a document must cover n words, seeds that are
     commoner than the item's nth commonest word cover fewer than n, so it has one of the others too.
     """
     placed = items.select("item", F.posexplode("seeds").alias("place", "seed"))
-    counted = placed.join(sightings.groupBy("seed").count(), "seed", "left").fillna({"count": 0})
+    counted = placed.join(seen.groupBy("seed").count(), "seed", "left").fillna({"count": 0})
     seeds = counted.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("place", "count", "seed"))).alias("seeds"))
     words = f"size(seeds) + {min_match - 1}"
     over_word = f"slice(seeds, greatest(word - {min_match - 1}, 1), least(word, {min_match}))"
@@ -165,12 +165,35 @@ def _probes(items: DataFrame, sightings: DataFrame, min_match: int, min_coverage
     return limited.select("item", "most", F.inline("seeds")).where("count BETWEEN 1 AND most").select("item", "seed")
 
 
+def _shared_seeds(pairs: DataFrame, items: DataFrame, sighted: DataFrame) -> DataFrame:
+    """For each pair, the document's sightings of the item's seeds in reading order: at most one for each word."""
+    wanted = pairs.join(items, "item").select("key", "item", _each_seed())
+    each_sighting = "inline(arrays_zip(places, seeds, starts, ends)) AS (place, seed, start, end)"
+    sightings = with_keys_of(sighted, pairs, "key").selectExpr("key", each_sighting)
+    in_order = F.sort_array(F.collect_list(F.array("place", "seed", "start", "end")))
+    return wanted.join(sightings, ["key", "seed"]).groupBy("key", "item").agg(F.flatten(in_order).alias("shared"))
+
+
 def _tile(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         coverages, tilings = [], []
-        columns = (from_lists(batch[name]) for name in ("item_words", "words", "starts", "ends"))
-        for item, excerpt, starts, ends in zip(*columns):
-            tiles = greedy_tiles(item.tolist(), excerpt.tolist(), min_match)
+        for item, seeds, shared in zip(*(from_lists(batch[name]) for name in ("item_words", "seeds", "shared"))):
+            item = item.tolist()
+            excerpt, starts, ends = _excerpt(item, seeds.tolist(), shared.reshape(-1, 4).tolist(), min_match)
+            tiles = greedy_tiles(item, excerpt, min_match)
             coverages.append(sum(tile.length for tile in tiles) / len(item))
-            tilings.append([(starts[there], ends[there + length - 1], here, length) for here, there, length in tiles])
+            tilings.append([(starts[there], ends[there + length], here, length) for here, there, length in tiles])
         yield pa.record_batch([batch["key"], batch["item_id"], coverages, tilings], schema=OVERLAP)
+
+
+def _excerpt(item: list[int], seeds: list[int], sightings: list[list[int]], min_match: int) -> tuple[list, dict, dict]:
+    """The document's words under the sightings, which are the item's own, and where seeds start and end in its text."""
+    in_item = {seed: place for place, seed in enumerate(seeds)}
+    words, starts, ends, covered = [], {}, {}, 0
+    for place, seed, start, end in sightings:
+        if place > covered:
+            words.append(GAP)
+        words += item[in_item[seed] + max(covered - place, 0) : in_item[seed] + min_match]
+        covered = place + min_match
+        starts[len(words) - min_match], ends[len(words)] = start, end
+    return words, starts, ends
