@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from milepost.entities import TEXT, Entity, ddl
 from milepost.functions.paths import parent_folder
-from milepost.functions.text import is_among, non_empty
+from milepost.functions.text import non_empty
 from milepost.functions.times import days, parse_time, run_time
-from milepost.operators.joins import union_all
+from milepost.operators.joins import union_all, without_keys_of
+from milepost.operators.layout import text_table
 from milepost.operators.paging import is_offset_paged, page_records
 from milepost.plans.pm_extract import EndpointsFailed, PageReader, extract_pm, landing_name, read_pages
-from milepost.sources.landing import LandingZone
+from milepost.sources.landing import LandedRun, LandingZone
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import InputTables
 from milepost.sources.warehouse import Warehouse
@@ -25,6 +26,7 @@ from milepost.sources.warehouse import Warehouse
 MARKS_TABLE = "state/sync_marks"
 RUN_LOG_TABLE = "state/landed_runs"
 FIRST_LOOKBACK_DAYS = 7
+_RUN_KEY = ["entity", "run"]
 
 # The spellings of a record's modification time, in order of preference.
 TIME_KEYS = ("updated_at", "updatedAt", "modifiedAt")
@@ -94,17 +96,19 @@ def sync_pm(
 ) -> DataFrame:
     """The restartable PM extraction: data, then markers, then marks. Returns the log of landed runs.
 
-    What is left to do is read from storage alone. A run without a marker is landed afresh, and a
-    committed run that the log lacks moves the marks, so a stop at any point loses and doubles nothing.
+    What is left to do is read from storage alone. A run with neither a marker nor a log entry is landed afresh,
+    and a committed run that the log lacks moves the marks, so a stop at any point loses and doubles nothing.
+    A logged run that has since been archived does not come back.
     If some endpoints raise, the others are seen through to their marks before `EndpointsFailed` is raised.
     """
-    finished = [f"{landed.entity}/{landed.run}" for landed in zone.published_runs("pm")]
-    is_finished = is_among(F.concat_ws("/", landing_name("resource"), "run"), finished)
-    extraction = extract_pm(responses.where(~is_finished), zone, endpoints, read)
-
     run_log = state.read_state(RUN_LOG_TABLE)
-    logged = set() if run_log is None else {row.folder for row in run_log.select("folder").collect()}
-    unlogged = [landed for landed in zone.published_runs("pm") if landed.folder not in logged]
+    finished = _run_table(zone, zone.published_runs("pm"))
+    if run_log is not None:
+        finished = finished.unionByName(run_log.select(finished.columns))
+    pending = without_keys_of(responses.withColumn("entity", landing_name("resource")), finished, _RUN_KEY)
+    extraction = extract_pm(pending.drop("entity"), zone, endpoints, read)
+
+    unlogged = _unlogged_runs(zone, run_log)
     marks = stored_marks(state, initial_marks)
     entries = materialize(marks_after_runs(zone.read_runs(unlogged), marks), "run-log")
     offered = marks.unionByName(entries.selectExpr("entity", "mark_after AS updated_after"))
@@ -119,6 +123,19 @@ def sync_pm(
     return stored[RUN_LOG_TABLE]
 
 
+def _run_table(zone: LandingZone, runs: Sequence[LandedRun]) -> DataFrame:
+    return text_table(zone.spark, entity=[landed.entity for landed in runs], run=[landed.run for landed in runs])
+
+
+def _unlogged_runs(zone: LandingZone, run_log: DataFrame | None) -> list[LandedRun]:
+    """The committed runs that the log lacks. The log, which outlasts the zone's runs, is joined and not collected."""
+    published = zone.published_runs("pm")
+    if run_log is None:
+        return published
+    missing = set(_run_table(zone, published).join(run_log, _RUN_KEY, "left_anti").collect())
+    return [landed for landed in published if (landed.entity, landed.run) in missing]
+
+
 def advance_sync_marks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the newest modification time seen per PM entity into the stored high-water marks."""
     tables = InputTables(spark, data_dir)

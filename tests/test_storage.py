@@ -12,6 +12,7 @@ from milepost.entities import PM_TASKS, PM_USERS
 from milepost.plans import crm_extract, incremental, marks, refresh, silver
 from milepost.plans.drills import Stopped, ZoneThatStops
 from milepost.plans.landing import publish_rows, read_within_budget
+from milepost.plans.retention import RunArchive, archive_runs
 from milepost.sources.landing import REPLACED, LandingZone
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import InputTables
@@ -121,6 +122,17 @@ def test_empty_and_outdated_runs_leave_the_mark_alone(spark, tmp_path):
     assert tuples(state.read_state(marks.MARKS_TABLE)) == [("users_search", week_before_first)]
 
 
+def test_a_sync_does_not_land_archived_runs_again(spark):
+    zone, state, no_marks = LandingZone(spark), Warehouse(spark), frame(spark, "sync_marks", [])
+    pulls = [(FIRST, "2025-06-01"), (SECOND, "2025-06-02"), (THIRD, "2025-06-03")]
+    marks.sync_pm(user_pages(spark, *pulls[:2]), zone, state, no_marks)
+    assert [landed.run for landed in archive_runs(zone, RunArchive(spark))] == [FIRST]
+
+    run_log = marks.sync_pm(user_pages(spark, *pulls), zone, state, no_marks)
+    assert [landed.run for landed in zone.committed_runs()] == [SECOND, THIRD]
+    assert_same_rows(run_log.select("run", "mark_after"), [(run, utc(time)) for run, time in pulls])
+
+
 def test_advancing_marks_again_changes_nothing(spark, sample_dir, tmp_path):
     first, second = (marks.advance_sync_marks(spark, sample_dir, str(tmp_path)) for _ in range(2))
     settled = first.selectExpr("entity", "records", "new_mark AS previous_mark", "new_mark")
