@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # How many consecutive runs of a record one aggregate puts side by side.
 RUNS_PER_BLOCK = 6
 
+_RUN_HINT = "latest_run_hint"
+
 
 def _deciding_columns(rows: DataFrame, keys: Sequence[str], wanted: Sequence[str]) -> list[str]:
     """The columns besides the keys, up to the last one wanted. Later ones cannot change the answer."""
@@ -37,8 +39,20 @@ def newest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) ->
     return greatest.select(*(name if name in keys else f"newest.{name}" for name in columns))
 
 
+def with_run_hint(raw: DataFrame, run: str) -> DataFrame:
+    """Note with a table the run that is probably its latest, such as that of its newest folder."""
+    return raw.withMetadata("run", {_RUN_HINT: run})
+
+
 def greatest_run(raw: DataFrame) -> Column:
-    """The id of a table's latest run as a scalar subquery; null for an empty table."""
+    """The id of a table's latest run as a scalar subquery; null for an empty table.
+
+    Runs before a hinted one are not read, provided that a row bears the hint out. So a hint that an empty
+    folder or a later filter has made wrong costs time but never changes the answer.
+    """
+    hint = raw.schema["run"].metadata.get(_RUN_HINT)
+    if hint and not (recent := raw.select("run").where(F.col("run") >= hint)).isEmpty():
+        raw = recent
     return raw.select(F.max("run")).scalar()
 
 

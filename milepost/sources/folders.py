@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # By default a file stream skips any file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# What Spark calls the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def literal_glob(path: str) -> str:

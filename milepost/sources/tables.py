@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from milepost import entities
 from milepost.entities import Entity, ddl
+from milepost.operators.snapshots import with_run_hint
 from milepost.session import prepare
+from milepost.sources.folders import NULL_PARTITION, Folder
 
 RESPONSES_SCHEMA = (
     "response_id bigint, resource string, run string, shard bigint, page_no int, page_size int, "
@@ -37,13 +39,16 @@ class InputTables:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = prepare(spark)
         self.location = str(location).rstrip("/")
+        self._files = Folder(spark, self.location)
 
     def raw(self, entity: Entity) -> DataFrame:
-        """All kept runs of an entity."""
+        """All kept runs of an entity. Where its table is partitioned by run, the folder names point to the latest."""
         if entity in LOOKUP_ENTITIES:
             lookups = self._read("pm_lookups", LOOKUPS_SCHEMA)
             return lookups.where(F.col("entity") == LOOKUP_ENTITIES[entity]).drop("entity")
-        return self._read(entity.name, ddl(entity.raw_columns))
+        rows = self._read(entity.name, ddl(entity.raw_columns))
+        runs = self._files.partitions(f"{entity.name}.parquet", "run").keys() - {NULL_PARTITION}
+        return with_run_hint(rows, max(runs)) if runs else rows
 
     def responses(self) -> DataFrame:
         """The log of both services' answers, retries included."""

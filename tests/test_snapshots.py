@@ -2,8 +2,10 @@ from random import Random
 
 import pytest
 
+from milepost.entities import PM_USERS
 from milepost.operators.snapshots import all_snapshots, consecutive_snapshots, current, newest
 from milepost.plans import history, incremental, journey, silver
+from milepost.sources.tables import InputTables
 from tests.helpers import assert_same_rows, assert_same_table, frame, physical_plan, shuffled_columns
 
 RAW = "id string, run string, updated_at int, is_archived boolean, name string"
@@ -68,6 +70,27 @@ def test_a_table_partitioned_by_run_gives_the_same_rows_and_is_pruned(spark, odd
         assert_same_table(job(spark, str(tmp_path)), job(spark, odd_dir))
 
 
+def users_by_run(spark, folder):
+    rows = [{"id": "old", "run": "r1"}, {"id": "new", "run": "r2"}, {"id": "no run"}]
+    frame(spark, "pm_users", rows).write.partitionBy("run").parquet(f"{folder}/pm_users.parquet")
+    return folder / "pm_users.parquet"
+
+
+def test_the_files_of_older_runs_are_not_opened(spark, tmp_path):
+    for part in users_by_run(spark, tmp_path).glob("run=r1/*.parquet"):
+        # The damage is made up for the test: whatever opens this file fails.
+        part.write_bytes(b"not a Parquet file")
+    assert_same_rows(silver.silver_pm_users(spark, str(tmp_path)).select("user_id"), [("new",)])
+
+
+def test_a_misleading_folder_name_does_not_change_the_latest_run(spark, tmp_path):
+    table = users_by_run(spark, tmp_path)
+    earlier = InputTables(spark, str(tmp_path)).raw(PM_USERS).where("run < 'r2'")
+    assert_same_rows(current(earlier, "id"), [("old",)])
+    (table / "run=r3").mkdir()
+    assert_same_rows(silver.silver_pm_users(spark, str(tmp_path)).select("user_id"), [("new",)])
+
+
 def test_the_journey_reads_no_descriptions(spark, sample_dir):
     assert "description" not in physical_plan(journey.customer_journey_summary(spark, sample_dir))
 
