@@ -2,63 +2,124 @@
 
 from __future__ import annotations
 
-import numpy as np
+from collections import defaultdict, deque
+from collections.abc import Hashable, Iterator, Sequence
+from dataclasses import dataclass, field
 
+SOURCE, SINK, HUB = "source", "sink", "hub"
 
-def cheapest_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """How much each supplier sends to each receiver, by successive shortest paths.
+Flow = dict[tuple[int, int], int]
 
-    `costs[i, j]` is a whole, non-negative price per unit. Every supply is placed and no capacity is exceeded.
+
+def cheapest_flow(
+    supplies: Sequence[int], capacities: Sequence[int], costs: Sequence[Sequence[int]] | None = None
+) -> Flow:
+    """The positive amounts by (supplier, receiver). Every supply is placed and no capacity is exceeded.
+
+    `costs[i][j]` is a whole, non-negative price per unit. Without costs, a supplier's own receiver is free and all
+    others cost the same. Those are then reached through one hub, so the network grows with the number of places
+    and not with its square.
     """
-    left, room = np.array(supplies, np.int64), np.array(capacities, np.int64)
-    if left.sum() > room.sum():
-        raise ValueError(f"capacities of {room.sum()} in all cannot hold {left.sum()}")
-    flow = np.zeros(costs.shape, np.int64)
-
-    def push(suppliers: list[int], receivers: list[int]) -> None:
-        """Each supplier sends more to its receiver, and all but the last send less to the next one."""
-        given_up = (suppliers[:-1], receivers[1:])
-        amount = min(left[suppliers[-1]], room[receivers[0]], *flow[given_up])
-        flow[suppliers, receivers] += amount
-        flow[given_up] -= amount
-        left[suppliers[-1]] -= amount
-        room[receivers[0]] -= amount
-
-    for supplier, receiver in np.argwhere(costs == 0):
-        push([supplier], [receiver])
-    while left.any():
-        push(*_cheapest_path(costs, flow, left > 0, room > 0))
-    return flow
-
-
-def _cheapest_path(
-    costs: np.ndarray, flow: np.ndarray, has_more: np.ndarray, has_room: np.ndarray
-) -> tuple[list, list]:
-    """Bellman-Ford over the residual graph. The path is listed backwards, from the receiver that has room."""
-    to_supplier, to_receiver = np.where(has_more, 0.0, np.inf), np.full(len(has_room), np.inf)
-    supplier_after, receiver_after = np.full(len(has_more), -1), np.full(len(has_room), -1)
-    changed = np.flatnonzero(has_more)
-    while len(changed):
-        offers = to_supplier[changed, None] + costs[changed]
-        reached = _improve(to_receiver, receiver_after, offers, changed)
-        if not len(reached):
-            break
-        refunds = np.where(flow.T[reached] > 0, to_receiver[reached, None] - costs.T[reached], np.inf)
-        changed = _improve(to_supplier, supplier_after, refunds, reached)
-
-    suppliers, receivers = [], []
-    receiver = np.argmin(np.where(has_room, to_receiver, np.inf))
-    while receiver >= 0:
-        receivers.append(receiver)
-        suppliers.append(receiver_after[receiver])
-        receiver = supplier_after[suppliers[-1]]
-    return suppliers, receivers
-
-
-def _improve(distances: np.ndarray, reached_after: np.ndarray, offers: np.ndarray, origins: np.ndarray) -> np.ndarray:
-    """Take the best of the offers, one row for each origin, wherever it is shorter; return those places."""
-    best = offers.min(axis=0)
-    shorter = np.flatnonzero(best < distances)
-    distances[shorter] = best[shorter]
-    reached_after[shorter] = origins[offers[:, shorter].argmin(axis=0)]
-    return shorter
+    total = int(sum(supplies))
+    if total > sum(capacities):
+        raise ValueError(f"capacities of {sum(capacities)} in all cannot hold {total}")
+    network, suppliers, receivers = _Network(), range(len(supplies)), range(len(capacities))
+    for supplier in suppliers:
+        network.connect(SOURCE, ("from", supplier), int(supplies[supplier]), 0)
+    for receiver in receivers:
+        network.connect(("to", receiver), SINK, int(capacities[receiver]), 0)
+
+    if costs is None:
+        prices = {(place, place): 0 for place in suppliers if place in receivers}
+        into_hub = [network.connect(("from", supplier), HUB, total, 1) for supplier in suppliers]
+        out_of_hub = [network.connect(HUB, ("to", receiver), total, 0) for receiver in receivers]
+    else:
+        prices = {(old, new): int(costs[old][new]) for old in suppliers for new in receivers}
+        into_hub = out_of_hub = []
+    direct = {ends: network.connect(("from", ends[0]), ("to", ends[1]), total, price) for ends, price in prices.items()}
+
+    network.saturate()
+    return {ends: arc.sent for ends, arc in direct.items() if arc.sent} | dict(_through_hub(into_hub, out_of_hub))
+
+
+@dataclass(slots=True, eq=False)
+class _Arc:
+    """An arc of the residual graph. What is sent along it becomes room on the arc `back`."""
+
+    head: Hashable
+    room: int
+    price: int
+    back: _Arc = field(init=False, repr=False)
+
+    @property
+    def sent(self) -> int:
+        return self.back.room
+
+
+class _Network:
+    """Successive shortest paths, taking all paths of the same price and number of arcs in one phase."""
+
+    def __init__(self) -> None:
+        self._arcs: dict[Hashable, list[_Arc]] = defaultdict(list)
+
+    def connect(self, tail: Hashable, head: Hashable, capacity: int, price: int) -> _Arc:
+        arc, back = _Arc(head, capacity, price), _Arc(tail, 0, -price)
+        arc.back, back.back = back, arc
+        self._arcs[tail].append(arc)
+        self._arcs[head].append(back)
+        return arc
+
+    def saturate(self) -> None:
+        while SINK in (distances := self._distances()):
+            on_shortest_paths = {
+                node: [arc for arc in self._arcs[node] if distances.get(arc.head) == (price + arc.price, steps + 1)]
+                for node, (price, steps) in distances.items()
+            }
+            self._block(on_shortest_paths)
+
+    def _distances(self) -> dict[Hashable, tuple[int, int]]:
+        """By Bellman-Ford, the lowest price from the source to each node in reach, and the fewest arcs at it."""
+        distances, changed = {SOURCE: (0, 0)}, [SOURCE]
+        while changed:
+            improved = {}
+            for node in changed:
+                price, steps = distances[node]
+                for arc in self._arcs[node]:
+                    offer = (price + arc.price, steps + 1)
+                    if arc.room and (arc.head not in distances or offer < distances[arc.head]):
+                        distances[arc.head] = improved[arc.head] = offer
+            changed = list(improved)
+        return distances
+
+    @staticmethod
+    def _block(untried: dict[Hashable, list[_Arc]]) -> None:
+        """Send along an acyclic choice of arcs until each of its paths from source to sink has a full one."""
+        path: list[_Arc] = []
+        while untried[SOURCE]:
+            node = path[-1].head if path else SOURCE
+            if node == SINK:
+                amount = min(arc.room for arc in path)
+                for arc in path:
+                    arc.room -= amount
+                    arc.back.room += amount
+                path = []
+            elif not untried[node]:
+                untried[path.pop().back.head].pop()
+            elif untried[node][-1].room:
+                path.append(untried[node][-1])
+            else:
+                untried[node].pop()
+
+
+def _through_hub(into_hub: list[_Arc], out_of_hub: list[_Arc]) -> Iterator[tuple[tuple[int, int], int]]:
+    """Pair what enters the hub with what leaves it, in order, so that each supplier has few receivers."""
+    waiting = deque((receiver, arc.sent) for receiver, arc in enumerate(out_of_hub) if arc.sent)
+    for supplier, arc in enumerate(into_hub):
+        left = arc.sent
+        while left:
+            receiver, wanted = waiting.popleft()
+            amount = min(left, wanted)
+            yield (supplier, receiver), amount
+            left -= amount
+            if amount < wanted:
+                waiting.appendleft((receiver, wanted - amount))

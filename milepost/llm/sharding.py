@@ -3,8 +3,9 @@
 Documents are grouped into blocks by a hash of their text, and a manifest lists the rows and bytes of each block
 in each file. To reshard, a minimum-cost flow from the old shard sizes to the new capacities says how many bytes
 each shard sends to each other one. Each sender then picks blocks to match, and only the files that hold such
-blocks are written again. Files are never changed or removed: a new manifest takes effect in one step, so a job
-that stops midway leaves the corpus as it was.
+blocks are written again. The flow sees one total for each shard and a sender one for each of its 1,536 blocks,
+however many files there are. Files are never changed or removed: a new manifest takes effect in one step, so a
+job that stops midway leaves the corpus as it was.
 
 A document's `size` is the UTF-8 bytes of its text, none for null, plus 8. Every row is stored once, also repeated
 rows and rows with a null id. Equal texts share a shard unless their block is too large for the room there is.
@@ -16,8 +17,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from milepost.llm.flow import cheapest_flow
+from milepost.llm.flow import Flow, cheapest_flow
 from milepost.llm.frames import unused_name, workspace
 from milepost.operators.layout import broadcast_if_small
 from milepost.sources.folders import Folder, literal_glob
@@ -37,23 +36,17 @@ PARTS_PER_SHARD = 6
 COARSE_SHARE = 1 / 256
 
 MANIFEST_SCHEMA = "file string, shard int, block int, first_row bigint, rows bigint, bytes bigint"
-MOVE = pa.schema(
-    {
-        "file": pa.string(),
-        "block": pa.int32(),
-        "first_row": pa.int64(),
-        "end_row": pa.int64(),
-        "bytes": pa.int64(),
-        "target": pa.int32(),
-    }
+TRANSFER = pa.schema({"shard": pa.int32(), "target": pa.int32(), "amount": pa.int64()})
+STRETCH = pa.schema(
+    {"shard": pa.int32(), "block": pa.int32(), "first_byte": pa.int64(), "end_byte": pa.int64(), "target": pa.int32()}
 )
 
 
 @dataclass(frozen=True)
 class Resharding:
-    """The planned bytes from each old shard to each new one, and what carrying that out came to."""
+    """The planned bytes by (old shard, new shard), and what carrying that out came to."""
 
-    flow: np.ndarray
+    flow: Flow
     moved_bytes: int
     rewritten_files: int
 
@@ -115,18 +108,17 @@ class ShardedCorpus:
         `costs[old, new]` is a whole price per byte, for shards that are not equally far apart. By default staying
         is free and every move costs the same. Documents are never split, so a shard can end slightly over.
         """
-        sizes = self.sizes()
-        costs = 1 - np.eye(len(sizes), len(capacities)) if costs is None else np.asarray(costs)[: len(sizes)]
-        flow = cheapest_flow(sizes, capacities, costs)
-        senders = {
-            old: {int(new): int(amounts[new]) for new in sorted(np.flatnonzero(amounts), key=lambda new: new != old)}
-            for old, amounts in enumerate(flow)
-            if amounts.sum() > amounts[old : old + 1].sum()
-        }
+        flow = cheapest_flow(self.sizes(), capacities, costs)
+        senders = {old for old, new in flow if old != new}
+        planned = [dict(zip(TRANSFER.names, (*ends, amount))) for ends, amount in flow.items() if ends[0] in senders]
+        if not planned:
+            return Resharding(flow, 0, 0)
+        transfers = self._spark.createDataFrame(pa.Table.from_pylist(planned, TRANSFER)).groupBy("shard")
         manifest = self.manifest()
+        blocks = manifest.groupBy("shard", "block").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
         with workspace(self._spark, "resharding") as store:
-            sending = manifest.where(F.col("shard").isin(list(senders))).groupBy("shard")
-            moves = store(sending.applyInArrow(lambda entries: _pick_moves(entries, senders), from_arrow_schema(MOVE)))
+            leaving = blocks.groupBy("shard").cogroup(transfers).applyInArrow(_pick_leaving, from_arrow_schema(STRETCH))
+            moves = store(_row_ranges(manifest, leaving))
             affected = dict(moves.groupBy("file").sum("bytes").collect())
             if affected:
                 self._commit(self._moved(list(affected), moves), kept=manifest.join(moves, "file", "left_anti"))
@@ -185,42 +177,55 @@ def _with_parts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("part", F.expr(f"int(block div {BLOCKS_PER_PART})"))
 
 
-def _pick_moves(entries: pa.Table, senders: dict[int, dict[int, int]]) -> pa.Table:
-    """The row ranges that leave one shard, by first fit into its transfers, of which staying comes first.
+def _pick_leaving(blocks: pa.Table, transfers: pa.Table) -> pa.Table:
+    """The stretches of blocks that leave one shard, by first fit into its transfers, of which staying comes first.
 
     Parts that can stay as a whole do, so their files are not touched. Of the other blocks, the coarse ones are
     placed while there is still room to choose, and the fine ones then fill up each transfer closely.
     """
-    shard = entries["shard"][0].as_py()
-    room = dict(senders[shard])
+    if not len(transfers):
+        return STRETCH.empty_table()
+    shard = transfers["shard"][0].as_py()
+    amounts = zip(transfers["target"].to_pylist(), transfers["amount"].to_pylist())
+    room = dict(sorted(amounts, key=lambda transfer: (transfer[0] != shard, transfer[0])))
     coarse = COARSE_SHARE * max(room.values())
-    parts = entries["block"].to_numpy() // BLOCKS_PER_PART
-    part_sizes, staying = np.bincount(parts, entries["bytes"].to_numpy()), []
+    parts = blocks["block"].to_numpy() // BLOCKS_PER_PART
+    part_sizes, staying = np.bincount(parts, blocks["bytes"].to_numpy()), []
     for part in np.argsort(-part_sizes, kind="stable"):
         if 0 < part_sizes[part] <= room.get(shard, 0):
             room[shard] -= int(part_sizes[part])
             staying.append(part)
 
-    in_order = sorted(entries.filter(~np.isin(parts, staying)).to_pylist(), key=itemgetter("block", "file"))
-    blocks = [list(runs) for _, runs in groupby(in_order, itemgetter("block"))]
-    sized = [(sum(run["bytes"] for run in runs), runs) for runs in blocks]
+    stretches, unplaced = [], blocks.filter(~np.isin(parts, staying)).to_pylist()
+    for block in sorted(unplaced, key=lambda block: (-max(block["bytes"], coarse), block["block"])):
+        target = next((target for target, free in room.items() if free >= block["bytes"]), max(room, key=room.get))
+        stretches += _deal(block, room, target if block["bytes"] <= room[target] + coarse else None)
+    return pa.Table.from_pylist([stretch for stretch in stretches if stretch["target"] != shard], STRETCH)
 
-    moves = []
-    for size, runs in sorted(sized, key=lambda block: -max(block[0], coarse)):
-        target = next((target for target, free in room.items() if free >= size), max(room, key=room.get))
-        fits = size <= room[target] + coarse
-        for run in runs:
-            moves += _deal(run, room, target if fits else None)
-    return pa.Table.from_pylist([move for move in moves if move["target"] != shard], MOVE)
 
-
-def _deal(run: dict, room: dict[int, int], only_target: int | None) -> Iterator[dict]:
-    """Send a block's rows in one file to a given target, or else share them out to wherever most room is left."""
-    row, end, row_bytes = run["first_row"], run["first_row"] + run["rows"], run["bytes"] / run["rows"]
+def _deal(block: dict, room: dict[int, int], only_target: int | None) -> Iterator[dict]:
+    """Send a block to a given target, or else share its rows out to wherever most room is left."""
+    row, end, size = 0, block["rows"], block["bytes"]
     while row < end:
         target = max(room, key=room.get) if only_target is None else only_target
-        fitting = max(int(room[target] / row_bytes), 1) if only_target is None and room[target] > 0 else end - row
-        rows = min(fitting, end - row)
-        room[target] -= round(rows * row_bytes)
-        yield {**run, "first_row": row, "end_row": row + rows, "target": target, "bytes": round(rows * row_bytes)}
-        row += rows
+        fitting = max(room[target] * end // size, 1) if only_target is None and room[target] > 0 else end
+        stop = min(row + fitting, end)
+        first_byte, end_byte = size * row // end, size * stop // end
+        room[target] -= end_byte - first_byte
+        yield {**block, "first_byte": first_byte, "end_byte": end_byte, "target": target}
+        row = stop
+
+
+def _row_ranges(manifest: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The rows of each file that make up the stretches, when a block's files are laid end to end."""
+    bytes_so_far = F.sum("bytes").over(Window.partitionBy("shard", "block").orderBy("file"))
+    runs = manifest.withColumn("before", bytes_so_far - F.col("bytes")).join(stretches, ["shard", "block"])
+
+    def row_at(byte: str) -> Column:
+        return F.expr(f"first_row + bigint(round(least(greatest({byte} - before, 0), bytes) / bytes * rows))")
+
+    first, end = row_at("first_byte"), row_at("end_byte")
+    moved = F.round((end - first) / F.col("rows") * F.col("bytes")).cast("bigint")
+    return runs.where(first < end).select(
+        "file", "block", first.alias("first_row"), end.alias("end_row"), moved.alias("bytes"), "target"
+    )

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from milepost.llm.flow import cheapest_flow
 from milepost.llm.sharding import ShardedCorpus
+from milepost.session import changed_settings
 from milepost.sources.folders import Folder
 from tests.helpers import assert_same_rows, assert_same_table, records, tuples
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
@@ -18,6 +19,13 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
 THREE_AMOUNTS = st.lists(st.integers(0, 3), min_size=3, max_size=3)
 
 
+def as_matrix(flow, suppliers, receivers):
+    matrix = np.zeros((suppliers, receivers), np.int64)
+    for ends, amount in flow.items():
+        matrix[ends] = amount
+    return matrix
+
+
 @given(THREE_AMOUNTS, THREE_AMOUNTS, st.lists(st.integers(0, 9), min_size=9, max_size=9))
 @settings(max_examples=150, deadline=None)
 def test_no_placement_is_cheaper_than_the_flow(supplies, capacities, prices):
@@ -29,11 +37,28 @@ def test_no_placement_is_cheaper_than_the_flow(supplies, capacities, prices):
         for placement in product(range(3), repeat=len(units))
         if all(placement.count(receiver) <= room for receiver, room in enumerate(capacities))
     )
-    flow = cheapest_flow(supplies, capacities, costs)
+    flow = as_matrix(cheapest_flow(supplies, capacities, costs), 3, 3)
     assert flow.sum(axis=1).tolist() == supplies and (flow.sum(axis=0) <= capacities).all() and (flow >= 0).all()
     assert (flow * costs).sum() == cheapest
 
 
+@given(st.lists(st.integers(0, 9), max_size=7), st.lists(st.integers(0, 20), max_size=7))
+@settings(max_examples=150, deadline=None)
+def test_without_prices_only_what_cannot_stay_moves(supplies, capacities):
+    assume(sum(supplies) <= sum(capacities))
+    flow = as_matrix(cheapest_flow(supplies, capacities), len(supplies), len(capacities))
+    assert flow.sum(axis=1).tolist() == supplies and (flow.sum(axis=0) <= capacities).all()
+    assert flow.diagonal().tolist() == list(map(min, supplies, capacities))
+
+
+def test_the_flow_between_tens_of_thousands_of_shards_stays_sparse():
+    sizes = random.Random(1).choices(range(9 * 10**8, 11 * 10**8), k=20_000)
+    capacity = -(-sum(sizes) // 30_000)
+    flow = cheapest_flow(sizes, [capacity] * 30_000)
+    assert sum(amount for (old, new), amount in flow.items() if old != new) == sum(sizes) - 20_000 * capacity
+    assert len(flow) <= 50_000
+
+
 def assert_gapless(shards):
     slots = defaultdict(list)
     for shard, slot in tuples(shards.read().select("shard", "slot")):
@@ -68,9 +93,11 @@ def test_growing_and_shrinking_move_the_fewest_bytes(spark, tmp_path):
         shards.reshard([total - 1])
 
 
-def test_copies_of_one_row_are_spread_when_no_shard_can_hold_them(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_file", ["0", "35"])
+def test_copies_of_one_row_are_spread_when_no_shard_can_hold_them(spark, tmp_path, rows_per_file):
     rows = [(1, prose(20, "hot"))] * 600 + [(doc_id, prose(20, doc_id)) for doc_id in range(200)]
-    shards = ShardedCorpus.create(corpus(spark, rows), str(tmp_path), 4)
+    with changed_settings(spark, {"spark.sql.files.maxRecordsPerFile": rows_per_file}):
+        shards = ShardedCorpus.create(corpus(spark, rows), str(tmp_path), 4)
     capacities = shards.even_capacities(4)
     shards.reshard(capacities)
     assert shards.sizes() == pytest.approx(capacities, rel=0.02)
