@@ -1,10 +1,11 @@
 """Finding and masking personal data.
 
 A regular expression proposes spans, a checksum or a rule of structure confirms them, and the words nearby raise
-or lower their score. Each kind is searched for on its own, leftmost and without overlaps, and a proposal that
-fails its check is not tried again in a shorter form. Emails, IP addresses, card numbers and international phone
-numbers are always reported. The other kinds are reported if they score high enough, which for the ambiguous ones
-takes a telling word, and if no span of an earlier kind contains them.
+or lower their score. Each kind is searched for on its own, leftmost and without overlaps. Emails, IP addresses,
+card numbers and international phone numbers are always reported, and their patterns take in all digits that follow.
+The other kinds are reported if they score high enough, which for the ambiguous ones takes a telling word, and if
+no span of an earlier kind contains them. Among them are the cards and phones that stand right next to another
+number, as in a row of a table, and so fail the check together with it.
 
 All patterns run in linear time. Spans depend on the text alone, so ids may be null or repeated, and a null text
 is empty.
@@ -40,7 +41,10 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Recognizer:
-    """`hint` is a simple pattern that every text with a confirmed span has, so that most texts are passed over."""
+    """`hint` is a simple pattern that every text with a confirmed span has, so that most texts are passed over.
+
+    Where a pattern `may_overrun` into the next words, a proposal that fails is tried again without its last ones.
+    """
 
     kind: str
     hint: str
@@ -50,16 +54,24 @@ class Recognizer:
     words_for: str
     words_against: str = ""
     always_reported: bool = False
+    may_overrun: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
-        for match in regex.finditer(self.pattern, text):
-            if self.confirm(match[0]):
-                start, end = match.span()
+        pattern, end = regex.compile(self.pattern), 0
+        while end < len(text) and (match := pattern.search(text, end)):
+            confirmed = self._confirmed(match[0])
+            start, end = match.start(), match.start() + max(len(confirmed or match[0]), 1)
+            if confirmed:
                 around = f"{text[max(start - CONTEXT_CHARS, 0) : start]} {text[end : end + CONTEXT_CHARS]}"
                 nearby = set(re.findall(r"[^\W\d_]+", around.lower()))
                 leaning = nearby.isdisjoint(self.words_against.split()) - nearby.isdisjoint(self.words_for.split())
                 yield Span(self.kind, start, end, round(min(max(self.score + CONTEXT_WEIGHT * leaning, 0), 1), 2))
 
+    def _confirmed(self, proposal: str) -> str:
+        while proposal and not self.confirm(proposal):
+            proposal = proposal.rpartition(" ")[0] if self.may_overrun else ""
+        return proposal
+
 
 def _digits(text: str) -> list[int]:
     return [int(character) for character in text if character.isdigit()]
@@ -99,6 +111,7 @@ def is_social_security_number(text: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+CARD_WORDS = "card credit debit visa mastercard amex cvv karte kreditkarte carte tarjeta"
 PHONE_WORDS = "phone telephone tel call mobile cell fax whatsapp telefon handy téléphone portable teléfono móvil"
 REFERENCE_WORDS = "order invoice tracking serial sku isbn imei ticket"
 
@@ -129,7 +142,7 @@ RECOGNIZERS = (
         pattern=r"[0-9](?:[ -]?[0-9])++",
         confirm=is_card_number,
         score=0.7,
-        words_for="card credit debit visa mastercard amex cvv karte kreditkarte carte tarjeta",
+        words_for=CARD_WORDS,
         words_against=REFERENCE_WORDS,
         always_reported=True,
     ),
@@ -146,10 +159,34 @@ RECOGNIZERS = (
     Recognizer(
         kind="iban",
         hint=r"[A-Z]{2}[0-9]{2}",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}[0-9])?)\b",
+        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
         confirm=is_iban,
         score=0.85,
         words_for="iban account bank transfer konto compte cuenta",
+        may_overrun=True,
+    ),
+    Recognizer(
+        kind="adjoining_card",
+        hint=r"[0-9](?:[ -]?[0-9]){14}",
+        # Fifteen or sixteen digits in the issuers' ranges: unbroken, or grouped as they are printed on a card.
+        pattern=(
+            r"(?<![\w.-])(?:[2-6][0-9]{15}|3[47][0-9]{13}"
+            r"|[2-6][0-9]{3}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}([ -])[0-9]{6}\2[0-9]{5})(?![\w-])"
+        ),
+        confirm=is_card_number,
+        score=0.55,
+        words_for=CARD_WORDS,
+        words_against=REFERENCE_WORDS,
+    ),
+    Recognizer(
+        kind="adjoining_phone",
+        hint=r"\+[0-9]",
+        pattern=r"(?<!\w)\+[0-9]{1,15}+(?:[ ().-]{1,2}[0-9]{1,12}+){0,7}(?![0-9])",
+        confirm=is_phone_number,
+        score=0.5,
+        words_for=PHONE_WORDS,
+        words_against=REFERENCE_WORDS,
+        may_overrun=True,
     ),
     Recognizer(
         kind="ssn",
