@@ -3,6 +3,8 @@
 import json
 from collections import Counter
 
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -118,6 +120,28 @@ def test_an_endpoint_that_raises_holds_back_only_itself(spark, tmp_path):
     assert_same_rows(unbroken, [(row[1], row[-1]) for row in expected if row[0] == "repaired" and row[-1]])
 
 
+@pytest.fixture
+def bulky_dir(spark, tmp_path, monkeypatch):
+    """A log with 24 MB of pages for one task, and a parser that runs out of memory on more than 10 MB at once."""
+    body = json.dumps([{"id": "t", "description": "x" * (512 << 10)}])
+    log = responses(("lists/search", "[{}]"), *(("tasks/search", body, {"shard": shard}) for shard in range(48)))
+
+    def within_memory(bodies: pa.Array) -> pa.Array:
+        if bodies.nbytes > 10 << 20:
+            raise MemoryError(f"a batch of {bodies.nbytes} bytes")
+        return bodies
+
+    guard = F.arrow_udf(within_memory, "string")
+    monkeypatch.setattr(pm_extract, "to_parse", lambda pages: pages.coalesce(1))
+    monkeypatch.setattr(pm_extract, "normalized_page", lambda body, maps: nested.normalized_page(guard(body), maps))
+    return write_tables(tmp_path, api_responses=log)
+
+
+def test_endpoints_that_are_tried_again_are_parsed_a_few_megabytes_at_a_time(spark, bulky_dir):
+    outcome = drills.pm_extract_isolation(spark, bulky_dir).where("entity = 'tasks_search'")
+    assert_same_rows(outcome.select("phase", "raised", "records"), [("faulty", False, 48), ("repaired", False, 48)])
+
+
 def test_a_run_that_lands_again_is_ingested_once(spark, tmp_path):
     log = frame(spark, "api_responses", responses(("deals", f'{{"results":[{{"id":"d","properties":{{{WON}}}}}]}}')))
     zone, tables = LandingZone(spark), IngestedTables(spark, tmp_path / "tables")
