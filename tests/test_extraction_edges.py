@@ -142,6 +142,12 @@ def test_endpoints_that_are_tried_again_are_parsed_a_few_megabytes_at_a_time(spa
     assert_same_rows(outcome.select("phase", "raised", "records"), [("faulty", False, 48), ("repaired", False, 48)])
 
 
+def test_bulky_pages_land_whole_though_parsed_a_few_megabytes_at_a_time(spark, bulky_dir):
+    landed = pm_extract.pm_extract_records(spark, bulky_dir).where("entity = 'tasks_search'")
+    lengths = landed.select("shard", F.length(F.get_json_object("record", "$.description")))
+    assert_same_rows(lengths, [(shard, 512 << 10) for shard in range(48)])
+
+
 def test_a_run_that_lands_again_is_ingested_once(spark, tmp_path):
     log = frame(spark, "api_responses", responses(("deals", f'{{"results":[{{"id":"d","properties":{{{WON}}}}}]}}')))
     zone, tables = LandingZone(spark), IngestedTables(spark, tmp_path / "tables")
