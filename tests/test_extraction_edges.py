@@ -1,6 +1,7 @@
 """Exact digits, deep records, failing endpoints and repeated runs. All JSON here is made up for the tests."""
 
 import json
+import sys
 from collections import Counter
 
 import pyarrow as pa
@@ -148,6 +149,27 @@ def test_bulky_pages_land_whole_though_parsed_a_few_megabytes_at_a_time(spark, b
     assert_same_rows(lengths, [(shard, 512 << 10) for shard in range(48)])
 
 
+def test_the_records_of_one_batch_do_not_pile_up_in_the_parser(spark, tmp_path, monkeypatch):
+    def page(shard):
+        return json.dumps([{"id": f"{shard}-{pos}", "name": "x" * 30} for pos in range(500)])
+
+    bodies = {shard: page(shard) for shard in range(200)} | {0: None, 70: "not JSON", 199: "[]"}
+    log = responses(*(("tasks/search", body, {"shard": shard}) for shard, body in bodies.items()))
+    items_of, live_objects = nested._items_of, []
+
+    def within_memory(document):
+        live_objects.append(sys.getallocatedblocks())
+        if live_objects[-1] - live_objects[0] > 100_000:
+            raise MemoryError(f"the records of {len(live_objects)} pages are held at once")
+        return items_of(document)
+
+    monkeypatch.setattr(pm_extract, "to_parse", lambda pages: pages.coalesce(1))
+    monkeypatch.setattr(nested, "_items_of", within_memory)
+    landed = pm_extract.pm_extract_records(spark, write_tables(tmp_path, api_responses=log))
+    expected = [(shard, pos, f"{shard}-{pos}") for shard in bodies.keys() - {0, 70, 199} for pos in range(500)]
+    assert sorted(tuples(landed.select("shard", "pos", "id"))) == sorted(expected)
+
+
 def test_a_run_that_lands_again_is_ingested_once(spark, tmp_path):
     log = frame(spark, "api_responses", responses(("deals", f'{{"results":[{{"id":"d","properties":{{{WON}}}}}]}}')))
     zone, tables = LandingZone(spark), IngestedTables(spark, tmp_path / "tables")
