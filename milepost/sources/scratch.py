Retry only the parsing per endpoint when a PM endpoint raises

Symptom: After one endpoint raised, pm_extract_isolation ran the whole extraction again for each of the ten endpoints: a scan of the response log, chain resolution, publishing and a recount of the records.
Evidence: On the small input it read 133,814 rows in 113 file scans and 211 stages. On the large input it was stopped in its first phase, when the application passed 1,500 MB, having shuffled 83 MB.
Fix: The log is split by resource once and each endpoint parses only its own part. Those that get through are resolved and published together, and counted while they are written. An error in any other step still holds back only its own endpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 671 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.05 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1720 -> 1431 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 19.09 -> 10.93 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 605 -> 589 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.55 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 67 -> 69 MB.

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from milepost.sources.folders import Folder, literal_glob
 
@@ -49,6 +50,33 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: _write_and_read(rows, shared.locate(f"{folder}/{uuid.uuid4().hex}"))
 
 
+@contextmanager
+def split_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """A stored copy in which a filter on `column` opens no other value's files; it goes when the block ends."""
+    shared = Folder(rows.sparkSession, _shared_folder(rows.sparkSession))
+    with shared.temporary(f"by-{column}") as folder:
+        yield _write_and_read(rows, shared.locate(folder), column)
+
+
+class ScratchParts:
+    """A scratch table whose named parts are written by separate jobs, so that one can fail without the others."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+        self._locations: dict[str, str] = {}
+        self._schema: StructType | None = None
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        location = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(location)
+        self._locations[name], self._schema = location, rows.schema
+
+    def read(self, *names: str) -> DataFrame:
+        """One or more of the written parts, in a single scan."""
+        return self._spark.read.schema(self._schema).parquet(*(literal_glob(self._locations[name]) for name in names))
+
+
 def _write_and_read(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(location)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(location))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.entities import CRM_DEALS, PM_USERS
 from milepost.operators import nested
+from milepost.operators.joins import union_all
 from milepost.plans import crm_extract, drills, landing, marks, pm_extract
 from milepost.sources.folders import Folder
 from milepost.sources.landing import LandingZone
@@ -121,6 +122,94 @@ def test_an_endpoint_that_raises_holds_back_only_itself(spark, tmp_path):
     assert_same_rows(unbroken, [(row[1], row[-1]) for row in expected if row[0] == "repaired" and row[-1]])
 
 
+def raising_for(resource, column):
+    fault = F.when(F.col("resource") == resource, F.raise_error("made up for the test"))
+    return fault.otherwise(F.col(column))
+
+
+def read_with_faulty_lists(pages):
+    return pm_extract.read_pages(pages).withColumn("failed", raising_for("lists/search", "failed"))
+
+
+@pytest.fixture
+def uneven_dir(spark, tmp_path):
+    """A log with repeated and null ids, a retry, a void page, an odd resource and endpoints without records."""
+    log = responses(
+        ("lists/search", '[{"id":"l"}]'),
+        ("tasks/search", '[{"id":"retried"}]'),
+        ("tasks/search", '[{"id":"t"},{"id":"t"},{"id":null},7]'),
+        ("tasks/search", '[{"id":"void"}]', {"page_no": 1}),
+        ("users/search", '[{"id":"u"}]'),
+        ("a%2F b=1/search", "[{}]"),
+        ("fields/search", "[]"),
+        ("tags/search", None),
+        (None, '[{"id":"of no endpoint"}]'),
+    )
+    return write_tables(tmp_path, api_responses=log)
+
+
+UNEVEN_RECORDS = [
+    ("tasks_search", '{"id":"t"}'),
+    ("tasks_search", '{"id":"t"}'),
+    ("tasks_search", '{"id":null}'),
+    ("a%2F b=1_search", "{}"),
+    ("users_search", '{"id":"u"}'),
+    ("lists_search", '{"id":"l"}'),
+]
+
+
+def assert_all_landed_but(failed, extraction, zone):
+    expected = [row for row in UNEVEN_RECORDS if row[0].replace("_", "/") not in failed]
+    assert list(extraction.errors) == failed
+    assert_same_rows(zone.read_runs(zone.committed_runs()).select("entity", "line_text"), expected)
+    assert_same_rows(union_all(extraction.records).select("entity", "record"), expected)
+
+
+def test_an_error_costs_one_more_scan_of_the_log_and_the_others_land_together(spark, uneven_dir, as_if_large, caplog):
+    zone = LandingZone(spark)
+    with written_frames() as written:
+        log = InputTables(spark, uneven_dir).responses()
+        extraction = pm_extract.extract_pm(log, zone, read=read_with_faulty_lists)
+    assert_all_landed_but(["lists/search"], extraction, zone)
+    assert "5 of 6 endpoints got through, with 5 records" in caplog.text
+    assert f"run {RUN} of tags/search is incomplete" in caplog.text
+    assert sum(any("api_responses" in path for path in rows.inputFiles()) for rows in written) == 2
+    assert sum(rows.columns == ["place", "record"] for rows in written) == 1
+    assert not any("body#" in columns for rows in written for columns in shuffled_columns(rows))
+
+
+@pytest.mark.parametrize(
+    "read, failed",
+    [(pm_extract.read_pages, ["users/search"]), (read_with_faulty_lists, ["lists/search", "users/search"])],
+)
+def test_an_endpoint_that_cannot_be_published_holds_back_only_itself(spark, uneven_dir, monkeypatch, read, failed):
+    zone, move = LandingZone(spark), Folder.move
+
+    def move_all_but_users(folder, source, target):
+        if "users_search" in target:
+            raise OSError("made up for the test")
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "move", move_all_but_users)
+    extraction = pm_extract.extract_pm(InputTables(spark, uneven_dir).responses(), zone, read=read)
+    assert_all_landed_but(failed, extraction, zone)
+
+
+def test_an_endpoint_whose_responses_cannot_be_read_holds_back_only_itself(spark, uneven_dir):
+    log = InputTables(spark, uneven_dir).responses().withColumn("body", raising_for("users/search", "body"))
+    zone = LandingZone(spark)
+    assert_all_landed_but(["users/search"], pm_extract.extract_pm(log, zone), zone)
+
+
+@pytest.mark.parametrize("others", [[], ["fields/search", "tags/search"]])
+def test_nothing_lands_if_the_only_endpoint_with_records_raises(spark, uneven_dir, caplog, others):
+    log = InputTables(spark, uneven_dir).responses().where(F.col("resource").isin("lists/search", *others))
+    zone = LandingZone(spark)
+    assert list(pm_extract.extract_pm(log, zone, read=read_with_faulty_lists).errors) == ["lists/search"]
+    assert f"{len(others)} of {len(others) + 1} endpoints got through, with 0 records" in caplog.text
+    assert not zone.files.matches("raw/*")
+
+
 @pytest.fixture
 def bulky_dir(spark, tmp_path, monkeypatch):
     """A log with 24 MB of pages for one task, and a parser that runs out of memory on more than 10 MB at once."""
