Read each landed run once per pass in the isolation drill

Symptom: After each pass, pm_extract_isolation unzipped the runs that the pass had just read back for its run log, and scanned the response log again for the same list of endpoints.
Evidence: On the large input the two reports read 336,683 landed lines and 120,456 responses, of 887,208 rows in all.
Fix: The endpoints are listed once. A pass's own runs take their counts from its read-back in the run log. Runs of an earlier pass are still read from their files, so doubled or lost lines still show.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 671 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.05 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1720 -> 1431 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 19.09 -> 10.93 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 605 -> 589 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.55 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 67 -> 69 MB.

@@ -6,18 +6,21 @@ renaming are good enough for the jobs to recover there.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.entities import PM_LISTS
+from milepost.functions.paths import original_path
 from milepost.functions.text import is_among
 from milepost.operators.joins import union_all
+from milepost.operators.layout import text_table
 from milepost.plans import refresh, silver
 from milepost.plans.landing import with_committed
-from milepost.plans.marks import MARKS_TABLE, sync_pm
-from milepost.plans.pm_extract import EndpointsFailed, PageReader, landing_name, of_endpoints, read_pages
+from milepost.plans.marks import MARKS_TABLE, RUN_LOG_TABLE, sync_pm
+from milepost.plans.pm_extract import EndpointsFailed, PageReader, landing_name, of_endpoints, read_pages, resources_in
 from milepost.sources.landing import LandedRun, LandingZone
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import InputTables
@@ -67,23 +70,24 @@ def pm_extract_isolation(spark: SparkSession, data_dir: str, faulty_resource: st
     """Let one PM endpoint raise an error, extract again without it, and list what each pass left per entity."""
     tables = InputTables(spark, data_dir)
     zone, state = LandingZone(spark), Warehouse(spark)
+    resources = text_table(spark, resource=resources_in(of_endpoints(tables.responses())))
 
     def read_with_fault(responses: DataFrame) -> DataFrame:
         fault = F.when(F.col("resource") == faulty_resource, F.raise_error("the drill's deliberate error"))
         return read_pages(responses).withColumn("failed", fault.otherwise(F.col("failed")))
 
     def extract(phase: str, read: PageReader) -> DataFrame:
-        errors = {}
+        errors, earlier_runs = {}, set(zone.published_runs("pm"))
         try:
             sync_pm(tables.responses(), zone, state, tables.sync_marks(), read=read)
         except EndpointsFailed as failure:
             errors = failure.errors
-        resources = of_endpoints(tables.responses()).select("resource").distinct()
+        runs = _records_per_run(zone, state.read_state(RUN_LOG_TABLE), earlier_runs)
         raised = is_among(F.col("resource"), list(errors))
-        figures = (F.count_distinct("run").alias("committed_runs"), F.count("*").alias("records"))
+        figures = (F.count_distinct("run").alias("committed_runs"), F.sum("records").alias("records"))
         outcome = (
             resources.select(landing_name("resource").alias("entity"), raised.alias("raised"))
-            .join(zone.read_runs(zone.published_runs("pm")).groupBy("entity").agg(*figures), "entity", "left")
+            .join(runs.groupBy("entity").agg(*figures), "entity", "left")
             .join(state.read_state(MARKS_TABLE).withColumnRenamed("updated_after", "mark"), "entity", "left")
         )
         return materialize(outcome.fillna(0).select(F.lit(phase).alias("phase"), "*"), "isolation")
@@ -91,6 +95,19 @@ def pm_extract_isolation(spark: SparkSession, data_dir: str, faulty_resource: st
     return extract("faulty", read_with_fault).union(extract("repaired", read_pages))
 
 
+def _records_per_run(zone: LandingZone, run_log: DataFrame, earlier_runs: Collection[LandedRun]) -> DataFrame:
+    """The `entity`, `run` and number of `records` that read back from each committed PM run after a pass.
+
+    The pass has just read its own runs back to log them. The earlier runs are read anew, because their log entries
+    would not show whether the pass lost or doubled any of their lines.
+    """
+    committed = zone.published_runs("pm")
+    new_folders = [original_path(run.folder) for run in committed if run not in earlier_runs]
+    logged = run_log.where(F.col("folder").isin(new_folders)).select("entity", "run", "records")
+    earlier_lines = zone.read_runs(run for run in committed if run in earlier_runs)
+    return logged.union(earlier_lines.groupBy("entity", "run").count())
+
+
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str, new_runs_from: str = "20250630") -> DataFrame:
     """The journey's statuses before a refresh, while it is stopped within gold, and after its restart.
 

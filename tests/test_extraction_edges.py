@@ -3,6 +3,7 @@
 import json
 import sys
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -210,6 +211,31 @@ def test_nothing_lands_if_the_only_endpoint_with_records_raises(spark, uneven_di
     assert not zone.files.matches("raw/*")
 
 
+def test_the_isolation_report_reads_neither_the_log_nor_the_runs_just_landed_again(spark, uneven_dir):
+    with written_frames() as written:
+        outcome = drills.pm_extract_isolation(spark, uneven_dir).select("phase", "entity", "committed_runs", "records")
+    others = [("tasks_search", 1, 3), ("users_search", 1, 1), ("a%2F b=1_search", 1, 1)]
+    others += [("fields_search", 0, 0), ("tags_search", 0, 0)]
+    expected = [(phase, *row) for phase in ("faulty", "repaired") for row in others]
+    assert_same_rows(outcome, [*expected, ("faulty", "lists_search", 0, 0), ("repaired", "lists_search", 1, 1)])
+    faulty, repaired = (" ".join(rows.inputFiles()) for rows in written if "phase" in rows.columns)
+    assert "api_responses" not in faulty + repaired and "/raw/pm/" not in faulty
+    assert "/raw/pm/tasks_search/" in repaired and "/raw/pm/lists_search/" not in repaired
+
+
+def test_the_isolation_report_shows_lines_that_the_second_pass_doubled(spark, tmp_path, monkeypatch):
+    def doubling_sync(log, zone, *arguments, **options):
+        for path in zone.files.find("raw", "*.json.gz"):
+            landed = Path(zone.files.locate(path).removeprefix("file:"))
+            landed.with_name(f"again-{landed.name}").write_bytes(landed.read_bytes())
+        return marks.sync_pm(log, zone, *arguments, **options)
+
+    monkeypatch.setattr(drills, "sync_pm", doubling_sync)
+    data_dir = write_tables(tmp_path, api_responses=responses(("tasks/search", '[{"id":"t"}]')))
+    outcome = drills.pm_extract_isolation(spark, data_dir).select("phase", "committed_runs", "records")
+    assert_same_rows(outcome, [("faulty", 1, 1), ("repaired", 1, 2)])
+
+
 @pytest.fixture
 def bulky_dir(spark, tmp_path, monkeypatch):
     """A log with 24 MB of pages for one task, and a parser that runs out of memory on more than 10 MB at once."""
