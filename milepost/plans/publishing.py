@@ -105,12 +105,16 @@ def gold_catalog_publish(
         InputTables(spark, data_dir), (*silver.JOURNEY_TABLES, *refresh.PLAIN_DIMENSIONS.values())
     )
 
-    def publish(phase: str, raws: dict[silver.SilverTable, DataFrame]) -> DataFrame:
-        refresh.refresh_silver(raws, warehouse)
+    def publish(
+        phase: str, raws: dict[silver.SilverTable, DataFrame], runs: dict[silver.SilverTable, list[str]]
+    ) -> DataFrame:
+        refresh.refresh_silver(raws, warehouse, runs=runs)
         refresh.refresh_gold(warehouse)
         publish_gold(warehouse, namespace)
         seen = describe_namespace(spark.newSession(), namespace).toArrow()
         return spark.createDataFrame(seen).select(F.lit(phase).alias("phase"), "*")
 
     earlier = {table: raw.where(F.col("run") < new_runs_from) for table, raw in raws.items()}
-    return publish("first", earlier).union(publish("second", raws))
+    runs = refresh.list_runs(raws)
+    earlier_runs = {table: [run for run in runs[table] if run < new_runs_from] for table in runs}
+    return publish("first", earlier, earlier_runs).union(publish("second", raws, runs))

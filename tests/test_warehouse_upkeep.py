@@ -19,6 +19,7 @@ from tests.helpers import (
     shuffled_columns,
     tuples,
     utc,
+    write_tables,
     written_frames,
 )
 
@@ -101,6 +102,36 @@ def test_empty_tables_give_no_verdicts_and_empty_published_tables(spark, empty_d
     assert tuples(published.agg(F.count_distinct("phase", "table_name"), F.max("row_count"))) == [(14, 0)]
 
 
+def test_both_publications_share_one_search_for_the_latest_runs(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path,
+        pm_tasks=[*tasks("1", "abcd"), *tasks("2", "aab"), {"run": "2"}, *tasks("3", "abc"), *tasks(None, "z")],
+        crm_deals=[{"id": "only new", "run": "4"}],
+        pm_users=[{"id": "only old", "run": ""}],
+    )
+    searches, collect = [], type(spark.range(0)).collect
+
+    def noting_collect(rows):
+        if any(data_dir in path for path in rows.inputFiles()):
+            searches.append(rows)
+        return collect(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", noting_collect)
+    published = publishing.gold_catalog_publish(spark, data_dir, new_runs_from="3")
+    assert_same_rows(
+        published.where("row_count > 0").select("phase", "table_name", "row_count").distinct(),
+        [
+            ("first", "fact_implementation_milestones", 2),
+            ("first", "dim_users", 1),
+            ("second", "fact_implementation_milestones", 3),
+            ("second", "dim_users", 1),
+            ("second", "fact_deals", 1),
+            ("second", JOURNEY_VIEW, 1),
+        ],
+    )
+    assert len(searches) == 1
+
+
 def test_another_session_reads_gold_by_name_and_sees_each_refresh(spark, odd_dir, tmp_path):
     report = records(
         publishing.gold_catalog_publish(spark, odd_dir, str(tmp_path / "it's here"), namespace="published")
