@@ -11,7 +11,7 @@ import uuid
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.paths import parent_folder, path_segment, path_value
@@ -44,11 +44,15 @@ class RunArchive:
         return self._read("")
 
     def add(self, landed_lines: DataFrame) -> None:
-        """Store and verify the lines of whole folders, which take the place of any earlier copy of those."""
-        lines = as_archive(landed_lines).withColumn("folder", parent_folder("file_path"))
+        """Store and verify the lines of whole folders, which take the place of any earlier copy of those.
+
+        The landed lines are checksummed on their way in, and the stored copy must read back with the same checksum.
+        """
+        landed = Observation()
+        lines = as_archive(landed_lines).withColumn("folder", parent_folder("file_path")).observe(landed, *_checksum())
         with self.files.temporary("_adding") as staging:
             lines.write.partitionBy("folder").parquet(self.files.locate(f"{staging}/lines"), compression="zstd")
-            if _checksum(self._read(f"{staging}/lines")) != _checksum(lines):
+            if self._read(f"{staging}/lines").agg(*_checksum()).collect()[0].asDict() != landed.get:
                 raise ArchiveMismatch(f"nothing was added to {self.files.location}")
             for staged in self.files.partitions(f"{staging}/lines", "folder").values():
                 partition = staged.rpartition("/")[2]
@@ -68,9 +72,9 @@ class RunArchive:
         return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(literal_glob(self.files.locate(path)))
 
 
-def _checksum(lines: DataFrame) -> tuple:
+def _checksum() -> tuple[Column, Column]:
     hashes = F.xxhash64("file_path", "line_no", "line_text").cast("decimal(20)")
-    return tuple(lines.agg(F.count("*"), F.sum(hashes)).collect()[0])
+    return F.count("*").alias("lines"), F.sum(hashes).alias("hashes")
 
 
 def superseded_runs(zone: LandingZone, runs_to_keep: int = 1) -> list[LandedRun]:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from milepost.entities import CRM_DEALS, RAW_ENTITIES
 from milepost.functions.paths import original_path, readable_path
@@ -132,3 +133,45 @@ def test_a_stopped_archiving_is_repeated_and_its_run_restored(spark, monkeypatch
     archive.restore("deals", "1", zone.files.location)
     restored = zone.read_runs(zone.committed_runs()[:1]).select("source_file", "line_text")
     assert tuples(restored) == [(f"{DEALS}/run=1/_a.json.gz", text) for text in texts]
+
+
+@pytest.mark.parametrize("texts", [['{"id":1}', '{"id":1}', None, "", " ", "b\u00e4d"], []])
+def test_archiving_reads_each_landed_line_once(spark, texts):
+    path, reads = f"{DEALS}/run=1/a.json.gz", spark.sparkContext.accumulator(0)
+    landed = frame(spark, "source_file string, line_text string", [(path, text) for text in texts])
+    counted = F.udf(lambda text: reads.add(1) or text, "string")("line_text")
+    archive = retention.RunArchive(spark)
+    archive.add(landed.withColumn("line_text", counted))
+    assert_same_rows(archive.lines().drop("folder"), [(path, *line) for line in enumerate(texts)])
+    assert reads.value == len(texts)
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda lines: lines.where("line_no > 0"),
+        lambda lines: lines.withColumn("line_text", F.upper("line_text")),
+        lambda lines: lines.withColumn("line_no", 1 - F.col("line_no")),
+    ],
+    ids=["lost", "altered", "swapped"],
+)
+def test_a_run_stays_if_its_archived_lines_read_back_differently(spark, monkeypatch, damage):
+    files = {f"{DEALS}/run={run}/{name}": ["a", "b"] for run in "12" for name in ("a.json.gz", "_SUCCESS")}
+    zone, archive = restore(frame(spark, "landing_lines", line_rows(files))), retention.RunArchive(spark)
+    read = archive._read
+    with monkeypatch.context() as damaging, pytest.raises(retention.ArchiveMismatch):
+        # The damage is made up for the test.
+        damaging.setattr(archive, "_read", lambda path: damage(read(path)))
+        retention.archive_runs(zone, archive)
+    assert [landed.run for landed in zone.committed_runs()] == ["1", "2"]
+    assert archive.lines().isEmpty()
+
+
+def test_a_run_whose_files_have_no_lines_is_archived(spark, tmp_path):
+    for run in "12":
+        (folder := tmp_path / DEALS / f"run={run}").mkdir(parents=True)
+        (folder / "a.json.gz").write_bytes(gzip.compress(b""))
+        (folder / "_SUCCESS").touch()
+    zone, archive = LandingZone(spark, str(tmp_path)), retention.RunArchive(spark)
+    assert [landed.run for landed in retention.archive_runs(zone, archive)] == ["1"]
+    assert [landed.run for landed in zone.committed_runs()] == ["2"] and archive.lines().isEmpty()
